@@ -13,10 +13,10 @@ QUALIFY row_id = max(row_id) OVER (PARTITION BY trans_num)
 
 COMPLETE_ROWS = """
 SELECT 'any_column' AS policy, row_id, trans_num, cc_num, unix_time, amt, is_fraud FROM card_transactions
-WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(amt + lat + long + merch_lat + merch_long)
+WHERE COLUMNS(*) IS NOT NULL AND isfinite(amt + lat + long + merch_lat + merch_long)
 UNION ALL
 SELECT 'critical_columns', row_id, trans_num, cc_num, unix_time, amt, is_fraud FROM card_transactions
-WHERE cc_num IS NOT NULL AND unix_time IS NOT NULL AND NOT isnan(amt) AND is_fraud IS NOT NULL
+WHERE cc_num IS NOT NULL AND unix_time IS NOT NULL AND isfinite(amt) AND is_fraud IS NOT NULL
 """
 
 MEAN_FILLED = f"""

@@ -12,7 +12,8 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def number(column: str) -> str:
-    return f"nullif({column}::DOUBLE, 'NaN')"
+    """The column with null for NaN. Parquet statistics leave NaN out, so DuckDB would fold ``isnan`` to false."""
+    return f"CASE WHEN isfinite({column}::DOUBLE) THEN {column}::DOUBLE END"
 
 
 def flag(condition: str) -> str:
@@ -59,7 +60,7 @@ def _strict(column: str, pattern: str) -> str:
 PAID_AT = _strict("trans_date_trans_time", "%Y-%m-%d %H:%M:%S")
 BORN_ON = f"({_strict('dob', '%Y-%m-%d')})::DATE"
 AGE = f"floor((({PAID_AT})::DATE - {BORN_ON}) / 365)::INTEGER"
-ANGLE = """CASE WHEN NOT isnan(lat + long + merch_lat + merch_long) THEN 2 * asin(sqrt(least(1,
+ANGLE = """CASE WHEN isfinite(lat + long + merch_lat + merch_long) THEN 2 * asin(sqrt(least(1,
     pow(sin(radians(merch_lat - lat) / 2), 2)
     + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2)))) END"""
 

@@ -14,7 +14,7 @@ scores AS (
         sum(is_fraud) OVER (PARTITION BY model_name, holdout)::BIGINT AS frauds,
         rank() OVER (PARTITION BY model_name, holdout ORDER BY probability)
             + (count(*) OVER (PARTITION BY model_name, holdout, probability) - 1) / 2 AS mean_rank
-    FROM holdout_scores WHERE NOT isnan(probability) AND is_fraud IN (0, 1)
+    FROM holdout_scores WHERE isfinite(probability) AND is_fraud IN (0, 1)
     WINDOW falling AS (PARTITION BY model_name, holdout ORDER BY probability DESC)
 )"""
 

@@ -32,7 +32,7 @@ FROM counted WHERE cc_num IS NOT NULL AND unix_time IS NOT NULL
 
 FEATURE_VECTORS = """
 SELECT row_id, [amt, city_pop, lat, long, merch_lat, merch_long] AS features, is_fraud
-FROM card_transactions WHERE NOT isnan(amt + city_pop + lat + long + merch_lat + merch_long)
+FROM card_transactions WHERE isfinite(amt + city_pop + lat + long + merch_lat + merch_long)
 """
 
 AGE_GROUPS = f"""

@@ -20,7 +20,7 @@ NUMERIC_PROFILE = each(
 
 MISSING_VALUES = each(
     """SELECT '@' AS column_name, count(*) - count(@) AS null_count,
-        count(*) FILTER (typeof(@) = 'DOUBLE' AND isnan(TRY_CAST(@ AS DOUBLE))) AS nan_count,
+        count(*) FILTER (typeof(@) = 'DOUBLE' AND NOT isfinite(TRY_CAST(@ AS DOUBLE))) AS nan_count,
         count(*) FILTER (@::VARCHAR = '') AS empty_count, null_count + nan_count + empty_count AS missing_count
     FROM card_transactions""",
     TRANSACTION_SCHEMA.names,
@@ -40,8 +40,8 @@ _RULES = {
     "card_time": "cc_num IS NOT NULL AND unix_time IS NOT NULL",
     "time_text": f"{PAID_AT} IS NOT NULL",
     "birth_date": f"{BORN_ON} IS NOT NULL",
-    "amount": "amt > -1 AND NOT isnan(amt)",
-    "coordinates": "NOT isnan(lat + long + merch_lat + merch_long)",
+    "amount": "amt > -1 AND isfinite(amt)",
+    "coordinates": "isfinite(lat + long + merch_lat + merch_long)",
     "gender": "gender IN ('F', 'M')",
     "category": f"category IN {MERCHANT_CATEGORIES}",
 }

@@ -108,7 +108,7 @@ SELECT request_key AS request_id, list(x ORDER BY place) AS features FROM featur
 """
 
 DEFAULT_DECISIONS = f"""
-SELECT model_name, row_id, {_DECISION.format(decision=0.5, review=0.2)} FROM holdout_scores WHERE NOT isnan(probability)
+SELECT model_name, row_id, {_DECISION.format(decision=0.5, review=0.2)} FROM holdout_scores WHERE isfinite(probability)
 """
 
 REQUEST_DECISIONS = f"""
