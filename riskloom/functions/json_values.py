@@ -1,7 +1,7 @@
 """JSON members read by their real type.
 
-``from_json`` turns ``17`` into ``"17"`` and can't tell an absent member from a wrongly typed one.
-Payloads are therefore parsed into variants, which remember the type that was sent.
+With plain types, ``from_json`` turns ``17`` into ``"17"`` and can't tell an absent member from a
+wrongly typed one. The wanted members are therefore read as variants, which remember what was sent.
 """
 
 from collections.abc import Iterable
@@ -10,17 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_json(text: Column) -> Column:
-    """The one JSON value in ``text`` as a variant; null if there is none, or anything follows it."""
-    # Spark stops reading after the first value. Inside an array it has to read on to the bracket.
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
-    return F.when(F.size(values) == 1, F.get(values, 0))
-
-
-def members(document: Column, path: str, names: Iterable[str]) -> Column:
-    """A struct of the named members, case-sensitive, of the object at ``path``; null if it is no object."""
-    fields = ", ".join(f"`{name}`: variant" for name in names)
-    return F.try_variant_get(document, path, f"struct<{fields}>")
+def object_layout(members: Iterable[str], **objects: str) -> str:
+    """The type to parse an object into: a variant per member, and the given layout for each inner object."""
+    types = dict.fromkeys(members, "variant") | objects
+    return f"struct<{', '.join(f'`{name}`: {layout}' for name, layout in types.items())}>"
 
 
 def is_given(value: Column) -> Column:

@@ -1,7 +1,7 @@
 """The four kinds of classifier and their settings."""
 
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, classification
@@ -107,4 +107,7 @@ def model_spec(family: str, **settings: Any) -> ModelSpec:
     """The named family with the given settings; the inverse of ``ModelSpec.settings``."""
     if family not in FAMILIES:
         raise ValueError(f"unknown model family {family!r}; use one of {list(FAMILIES)}")
+    known = [field.name for field in fields(FAMILIES[family])]
+    if unknown := sorted(set(settings) - set(known)):
+        raise ValueError(f"{family} has no setting {', '.join(unknown)}; it has {', '.join(known)}")
     return FAMILIES[family](**settings)

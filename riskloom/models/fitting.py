@@ -4,7 +4,7 @@ import math
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegressionModel
@@ -24,7 +24,8 @@ MODEL_FILE = "model.json"
 # A fit makes hundreds of short passes: a task should have enough rows to be worth its start,
 # and no more than fit in memory.
 _FEWEST_ROWS_PER_TASK = 20_000
-_MOST_ROWS_PER_TASK = 1_000_000
+_MOST_ROWS_PER_TASK = 250_000
+_MOST_FITS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,9 @@ class FittedModel:
         features = features or self.features
         if isinstance(self.model, LogisticRegressionModel):
             # A freshly fitted one refers to its training session, and so can't be sent to the executors.
-            terms = (f"{float(weight)!r}D * {_value_sql(name)}" for weight, name in zip(self.model.coefficients, features))
-            return rows.withColumn(name, 1 / (1 + F.exp(-self.model.intercept - F.expr(" + ".join(terms)))))
+            weights = zip(self.model.coefficients.toArray().tolist(), features)
+            margin = F.expr(" + ".join(f"{weight!r}D * {_value_sql(feature)}" for weight, feature in weights))
+            return rows.withColumn(name, 1 / (1 + F.exp(-self.model.intercept - margin)))
         outputs = {self.model.rawPredictionCol: "", self.model.predictionCol: "", self.model.probabilityCol: "_classes"}
         scored = self.model.transform(rows.withColumn("features", _vector(features)), outputs)
         return scored.select(*rows.columns, vector_to_array("_classes")[FRAUD].alias(name))
@@ -68,13 +70,14 @@ class FittedModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, cached and laid out for repeated fits."""
+    """Labelled rows, cached and laid out for repeated fits, of which ``fits_at_once`` keep the cluster busy."""
 
     rows: DataFrame
     features: Sequence[str]
+    fits_at_once: int
 
     def where(self, condition: Column) -> "TrainingSet":
-        return TrainingSet(self.rows.where(condition), self.features)
+        return replace(self, rows=self.rows.where(condition))
 
     def fit(self, spec: ModelSpec) -> FittedModel:
         sizes = class_sizes(self.rows)
@@ -92,11 +95,12 @@ class TrainingSet:
 
 @contextmanager
 def training_set(
-    rows: DataFrame, features: Sequence[str], key: str = "row_id", keep: Sequence[str] = (), fits_at_once: int = 1
+    rows: DataFrame, features: Sequence[str], key: str = "row_id", keep: Sequence[str] = (), fits: int = 1
 ) -> Iterator[TrainingSet]:
     """Cache the labelled rows for a ``with`` block, placed by ``key`` so that a rerun fits the same model.
 
-    ``keep`` names further columns to filter on. The cluster's cores are shared among ``fits_at_once`` fits.
+    ``keep`` names further columns to filter on. The cluster's cores are shared among ``fits`` fits.
+    Each caches a binned copy of its own, so the larger the table, the fewer run at once.
     """
     require_columns(rows, [key, LABEL, *features])
     spark = rows.sparkSession
@@ -104,11 +108,12 @@ def training_set(
     shared_folder(spark)
     labelled = rows.where(F.col(LABEL).isin(LEGITIMATE, FRAUD)).select(key, LABEL, *keep, *features)
     size = labelled.count()
-    cores = math.ceil(spark.sparkContext.defaultParallelism / fits_at_once)
-    tasks = max(min(size // _FEWEST_ROWS_PER_TASK, cores), size // _MOST_ROWS_PER_TASK + 1)
+    cores = spark.sparkContext.defaultParallelism
+    share = math.ceil(cores / min(fits, _MOST_FITS_AT_ONCE))
+    tasks = max(min(size // _FEWEST_ROWS_PER_TASK, share), size // _MOST_ROWS_PER_TASK + 1)
     cached = labelled.repartition(tasks, key).sortWithinPartitions(key).persist()
     try:
-        yield TrainingSet(cached, features)
+        yield TrainingSet(cached, features, min(math.ceil(2 * cores / tasks), _MOST_FITS_AT_ONCE))
     finally:
         cached.unpersist()
 

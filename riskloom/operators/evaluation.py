@@ -104,21 +104,27 @@ def choose_thresholds(curve: DataFrame, groups: Sequence[str], target_precision:
     return curve.groupBy(*groups).agg(F.max_by(choice, merit).alias("best")).select(*groups, "best.*")
 
 
+def percent_histogram(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group and whole ``percent`` that a score reaches, at most 99: its ``frauds`` and ``legitimate`` rows."""
+    probability = F.col("probability")
+    # Multiplying can cross a whole number, as 0.29 * 100 does, so the nearest percent is checked against the score.
+    nearest = F.rint(probability * 100)
+    reached = (nearest - (probability < nearest / 100).cast("int")).cast("int")
+    return _count_classes(scores, groups, F.greatest(F.least(reached, F.lit(99)), F.lit(0)).alias("percent"))
+
+
 def threshold_sweep(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and ``threshold_percent`` from 1 to 99: counts and quality; ``is_best`` marks the first best F1.
 
     Each score is counted once, under the highest whole percent that flags it.
     """
-    probability = F.col("probability")
-    nearest = F.rint(probability * 100)
-    highest = (nearest - (probability < nearest / 100).cast("int")).cast("int")
-    counted = _count_classes(scores, groups, F.greatest(F.least(highest, F.lit(99)), F.lit(0)).alias("percent"))
     by_percent = F.map_from_entries(F.collect_list(F.struct("percent", F.struct("frauds", "legitimate"))))
-    grid = counted.groupBy(*groups).agg(by_percent.alias("counts"))
+    grid = percent_histogram(scores, groups).groupBy(*groups).agg(by_percent.alias("counts"))
     grid = grid.withColumn("threshold_percent", F.explode(F.sequence(F.lit(0), F.lit(99))))
 
     rising = Window.partitionBy(*groups).orderBy("threshold_percent")
-    flagged, passed = rising.rowsBetween(0, Window.unboundedFollowing), rising.rowsBetween(Window.unboundedPreceding, -1)
+    flagged = rising.rowsBetween(0, Window.unboundedFollowing)
+    passed = rising.rowsBetween(Window.unboundedPreceding, -1)
     here = F.try_element_at("counts", F.col("threshold_percent"))
     frauds, legitimate = F.coalesce(here["frauds"], F.lit(0)), F.coalesce(here["legitimate"], F.lit(0))
     swept = grid.select(

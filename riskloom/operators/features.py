@@ -8,7 +8,7 @@ from riskloom.functions.numbers import as_number
 from riskloom.functions.times import age_in_years, night_flag, parse_date, parse_time, weekend_flag
 from riskloom.operators.outliers import with_logarithms
 from riskloom.operators.velocity import with_card_history
-from riskloom.schemas import COORDINATES
+from riskloom.schemas import COORDINATES, LABEL
 
 # The raw columns that features are derived from.
 FEATURE_INPUTS = (
@@ -25,6 +25,7 @@ FEATURE_INPUTS = (
 
 # The continuous measures that outlier checks look at.
 MEASURES = ("amount", "city_population", "customer_age", "distance_to_merchant")
+_OTHER_MEASURED = ("merchant_category", "gender", "transaction_hour", "day_of_week", "transaction_month")
 
 
 def with_measures(payments: DataFrame) -> DataFrame:
@@ -57,7 +58,8 @@ def with_flags(measured: DataFrame) -> DataFrame:
     )
 
 
-def with_all_features(payments: DataFrame) -> DataFrame:
-    """Add measures, flags, ``amount_log``, velocity and ``transaction_frequency`` to distinct payments."""
-    counted = with_card_history(with_measures(payments)).withColumnRenamed("prior_count", "transaction_frequency")
+def all_features(payments: DataFrame) -> DataFrame:
+    """Each distinct payment's id and label with its measures, flags, ``amount_log`` and card counts."""
+    measured = with_measures(payments).select("row_id", LABEL, "cc_num", "unix_time", *MEASURES, *_OTHER_MEASURED)
+    counted = with_card_history(measured).withColumnRenamed("prior_count", "transaction_frequency")
     return with_logarithms(with_flags(counted), ["amount"])

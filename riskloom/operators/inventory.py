@@ -57,6 +57,12 @@ def with_expiry(listing: DataFrame, keep: int = KEPT_RUNS) -> DataFrame:
     return lookup_join(objects, oldest_kept, ["area"]).withColumn("expired", expired).drop("oldest_kept")
 
 
+def expired_runs(objects: DataFrame) -> DataFrame:
+    """Per expired run in the result of ``with_expiry``: its ``object_count`` and the ``freed_bytes``."""
+    runs = objects.where("expired").groupBy("area", "run_id")
+    return runs.agg(F.count("*").alias("object_count"), F.sum("size_bytes").alias("freed_bytes"))
+
+
 def missing_outputs(listing: DataFrame, expected: Mapping[str, Sequence[str]] = EXPECTED_OUTPUTS) -> DataFrame:
     """One row per run and expected artifact whose ``problem`` is that it is ``absent`` or ``empty``."""
     names = F.coalesce(*(F.when(F.col("area") == area, F.lit(list(wanted))) for area, wanted in expected.items()))

@@ -3,20 +3,14 @@
 Everything here is a projection, so it works alike on a stream and on a stored topic.
 """
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_values import (
-    is_given,
-    json_class,
-    json_integer,
-    json_number,
-    json_string,
-    members,
-    parse_json,
-)
+from riskloom.functions.json_values import is_given, json_class, json_integer, json_number, json_string, object_layout
 from riskloom.functions.missing import is_floating, nan_to_null
 from riskloom.functions.times import iso_text, parse_date, parse_iso_time, parse_time, time_text, utc_clock, utc_now
 from riskloom.operators.shaping import with_computed_once
@@ -48,6 +42,17 @@ EVENT_FIELDS = {
     "true_fraud_label": json_class,
 }
 
+_PREDICTION_LAYOUT = object_layout(
+    ["event_id", "cc_num", "processed_at"],
+    original_data=object_layout(["category", "amt", "velocity_last_24h", "true_fraud_label"]),
+    prediction=object_layout(["Prediction", "Status", "Action", "Probability", "Confidence"]),
+)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed_text",
+}
+
 
 def payment_events(messages: DataFrame) -> DataFrame:
     """The messages that hold a JSON object, with ``EVENT_FIELDS``; null where absent or of another type."""
@@ -66,27 +71,26 @@ def parse_requests(messages: DataFrame) -> DataFrame:
     # The arrival time, unlike the clock, gives a replayed message the same score.
     defaults["trans_date_trans_time"] = time_text(F.col("broker_time"))
 
-    fields = {
-        name: F.when(is_given(_field(name)), read(_field(name))).otherwise(defaults[name])
-        for name, read in REQUEST_FIELDS.items()
-    }
-    fields["event_id"] = json_string(_field("event_id"))
-    passed_on = {
-        "sent_cc_num": json_integer(_field("cc_num")),
-        "unix_time": json_integer(_field("unix_time")),
-        "true_fraud_label": json_class(_field("true_fraud_label")),
-    }
-    records = _with_record(messages, {**REQUEST_FIELDS, **EVENT_FIELDS})
-    typed = with_computed_once(records, "request", F.struct(*(value.alias(name) for name, value in fields.items())))
-
-    # After defaults, only a wrongly typed field is still null.
-    well_typed = F.expr(" AND ".join(f"request.`{name}` IS NOT NULL" for name in REQUEST_FIELDS))
-    real_time = parse_time(F.col("request.trans_date_trans_time")).isNotNull()
-    sound = well_typed & real_time & parse_date(F.col("request.dob")).isNotNull()
-    status = F.when(F.col("record").isNull(), "malformed").when(sound, "ok").otherwise("bad_field")
-    judged = typed.withColumns({"parse_status": status, **passed_on})
-    masked = judged.withColumn("request", F.when(F.col("parse_status") == "ok", F.col("request")))
-    return masked.select(*messages.columns, "parse_status", "request.*", *passed_on)
+    readers = REQUEST_FIELDS | {name: EVENT_FIELDS[name] for name in ("event_id", "unix_time", "true_fraud_label")}
+    sent = F.struct(*(read(_field(name)).alias(name) for name, read in readers.items()))
+    typed = with_computed_once(_with_record(messages, readers), "sent", sent)
+
+    readable = {name: F.col(f"sent.{name}") for name in REQUEST_FIELDS}
+    request = [F.col("sent.event_id"), *(F.coalesce(value, defaults[name]).alias(name) for name, value in readable.items())]
+    readable["trans_date_trans_time"] = parse_time(readable["trans_date_trans_time"])
+    readable["dob"] = parse_date(readable["dob"])
+    has_bad_field = reduce(operator.or_, (value.isNull() & is_given(_field(name)) for name, value in readable.items()))
+    status = F.when(F.col("record").isNull(), "malformed").when(has_bad_field, "bad_field").otherwise("ok")
+
+    judged = with_computed_once(typed, "parse_status", status)
+    return judged.withColumn("request", F.when(F.col("parse_status") == "ok", F.struct(*request))).select(
+        *messages.columns,
+        "parse_status",
+        "request.*",
+        F.col("sent.cc_num").alias("sent_cc_num"),
+        "sent.unix_time",
+        "sent.true_fraud_label",
+    )
 
 
 def parse_predictions(messages: DataFrame) -> DataFrame:
@@ -95,28 +99,22 @@ def parse_predictions(messages: DataFrame) -> DataFrame:
     ``prediction`` is 0, 1 or null and a missing ``probability`` is 0. Other absent or wrongly typed members are null.
     """
     document = F.col("document")
-    parsed = with_computed_once(messages, "document", parse_json(F.col("payload"))).withColumns(
-        {
-            "top": members(document, "$", ["event_id", "cc_num", "processed_at"]),
-            "asked": members(document, "$.original_data", ["category", "amt", "velocity_last_24h", "true_fraud_label"]),
-            "answer": members(document, "$.prediction", ["Prediction", "Status", "Action", "Probability", "Confidence"]),
-        }
-    )
-    return parsed.select(
+    asked, answer = document["original_data"], document["prediction"]
+    return _with_document(messages, _PREDICTION_LAYOUT).select(
         *messages.columns,
-        F.col("answer").isNotNull().alias("has_prediction"),
-        json_string(F.col("top.event_id")).alias("event_id"),
-        json_string(F.col("top.cc_num")).alias("cc_num"),
-        parse_iso_time(json_string(F.col("top.processed_at"))).alias("processed_at"),
-        json_string(F.col("asked.category")).alias("category"),
-        json_number(F.col("asked.amt")).alias("amount"),
-        json_number(F.col("asked.velocity_last_24h")).alias("velocity_last_24h"),
-        json_class(F.col("asked.true_fraud_label")).alias("true_fraud_label"),
-        json_class(F.col("answer.Prediction")).alias("prediction"),
-        json_string(F.col("answer.Status")).alias("status"),
-        json_string(F.col("answer.Action")).alias("action"),
-        F.coalesce(json_number(F.col("answer.Probability")), F.lit(0.0)).alias("probability"),
-        F.btrim(json_string(F.col("answer.Confidence")), F.lit("%")).try_cast("double").alias("confidence"),
+        answer.isNotNull().alias("has_prediction"),
+        json_string(document["event_id"]).alias("event_id"),
+        json_string(document["cc_num"]).alias("cc_num"),
+        parse_iso_time(json_string(document["processed_at"])).alias("processed_at"),
+        json_string(asked["category"]).alias("category"),
+        json_number(asked["amt"]).alias("amount"),
+        json_number(asked["velocity_last_24h"]).alias("velocity_last_24h"),
+        json_class(asked["true_fraud_label"]).alias("true_fraud_label"),
+        json_class(answer["Prediction"]).alias("prediction"),
+        json_string(answer["Status"]).alias("status"),
+        json_string(answer["Action"]).alias("action"),
+        F.coalesce(json_number(answer["Probability"]), F.lit(0.0)).alias("probability"),
+        F.btrim(json_string(answer["Confidence"]), F.lit("%")).try_cast("double").alias("confidence"),
     )
 
 
@@ -170,11 +168,21 @@ def prediction_messages(scored: DataFrame, batch_id: int) -> DataFrame:
     return scored.withColumns(message).select(*MESSAGE_SCHEMA.names)
 
 
-def _with_record(messages: DataFrame, names: Iterable[str]) -> DataFrame:
+def _with_document(messages: DataFrame, layout: str) -> DataFrame:
+    """Add ``document``: the payload's members in ``layout``, or null unless the payload is one JSON object."""
+    # Spark stops reading after the first value. With a value of ours behind it, it has to read to the end.
+    framed = F.concat(F.lit('{"values": ['), "payload", F.lit(", null]}"))
+    frame = F.from_json(framed, f"values array<{layout}>, flawed_text string", _STRICT_JSON)
+    # The reader also carries on after an error, so a flawed text counts only if its syntax proves sound.
+    is_valid = F.col("frame.flawed_text").isNull() | F.try_parse_json("frame.flawed_text").isNotNull()
+    document = F.when((F.size("frame.values") == 2) & is_valid, F.get("frame.values", 0))
+    return with_computed_once(messages, "frame", frame).withColumn("document", document).drop("frame")
+
+
+def _with_record(messages: DataFrame, names: Collection[str]) -> DataFrame:
     """Add ``record``: the payload's ``data`` member if that is an object, else the payload, else null."""
-    document = F.col("document")
-    parsed = with_computed_once(messages, "document", parse_json(F.col("payload")))
-    record = F.coalesce(members(document, "$.data", names), members(document, "$", names))
+    parsed = _with_document(messages, object_layout(names, data=object_layout(names)))
+    record = F.coalesce("document.data", F.col("document").dropFields("data"))
     return with_computed_once(parsed, "record", record).drop("document")
 
 

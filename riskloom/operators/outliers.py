@@ -72,6 +72,24 @@ def capped_counts(bounds: Mapping[str, Bounds]) -> dict[str, Column]:
     return counts
 
 
+def box_plots(rows: DataFrame, columns: Sequence[str], factor: float = IQR_FACTOR) -> DataFrame:
+    """Per column: exact quartiles, the farthest values within the interquartile bounds, and the numbers beyond."""
+    boxes = []
+    for name, quartiles in exact_quantiles(rows, columns, [0.25, 0.5, 0.75]).items():
+        value = as_number(name)
+        lower, upper = map(F.lit, iqr_bounds(quartiles[0], quartiles[2], factor))
+        box = F.struct(
+            F.lit(name).alias("column_name"),
+            F.min(F.when(value >= lower, value)).alias("lower_whisker"),
+            *(F.lit(edge).cast("double").alias(label) for label, edge in zip(("q1", "median", "q3"), quartiles)),
+            F.max(F.when(value <= upper, value)).alias("upper_whisker"),
+            F.count_if(value < lower).alias("outliers_below"),
+            F.count_if(value > upper).alias("outliers_above"),
+        )
+        boxes.append(box)
+    return rows.agg(F.array(*boxes).alias("boxes")).select(F.inline("boxes"))
+
+
 def with_logarithms(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_log``: ln(1 + x), null where x is missing or at most -1."""
     return rows.withColumns({f"{name}_log": F.log1p(as_number(name)) for name in columns})

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from riskloom.operators.imputation import is_complete
 from riskloom.operators.moments import fit_moments
 from riskloom.operators.ordering import top_per_group
 from riskloom.operators.quantiles import exact_quantiles
-from riskloom.operators.shaping import numeric_columns, require_columns, text_columns
+from riskloom.operators.shaping import numeric_columns, require_columns, text_columns, with_computed_once
 from riskloom.schemas import COORDINATES, GENDERS, LABEL, MERCHANT_CATEGORIES
 from riskloom.session import run_together
 from riskloom.sources.tables import small_table
@@ -34,6 +35,18 @@ _SKETCH_BITS = 14
 _MERGE_GROUPS = 256
 
 
+def describe_table(rows: DataFrame) -> dict[str, Any]:
+    """Size and column types of a table, and count, mean, spread and range of each numeric column."""
+    numeric = numeric_columns(rows)
+    moments = fit_moments(rows, numeric) if numeric else {}
+    return {
+        "rows": rows.count(),
+        "files": len(rows.inputFiles()),
+        "columns": dict(rows.dtypes),
+        "numeric_columns": {name: figures._asdict() for name, figures in moments.items()},
+    }
+
+
 def missing_counts(rows: DataFrame) -> DataFrame:
     """Per column: ``null_count``, ``nan_count``, ``empty_count`` and their sum, ``missing_count``."""
     counts = []
@@ -79,15 +92,14 @@ def top_values(rows: DataFrame, count: int = 10) -> DataFrame:
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Per column: the exact ``present_count`` and a HyperLogLog ``distinct_estimate``, without null and NaN."""
-    sketches = []
-    for name in rows.columns:
-        # Hashing gives every type a form that the sketch takes, and keeps it from skipping empty text.
-        present = is_complete(rows, [name])
-        sketch = F.hll_sketch_agg(F.when(present, F.xxhash64(name)), _SKETCH_BITS)
-        sketches.append(
-            F.struct(F.lit(name).alias("column_name"), F.count_if(present).alias("present"), sketch.alias("sketch"))
-        )
-    partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(F.array(*sketches).alias("columns"))
+    # Hashing gives every type a form that the sketch takes, and keeps it from skipping empty text.
+    hashes = F.array(*(F.when(is_complete(rows, [name]), F.xxhash64(name)) for name in rows.columns))
+    sketches = [
+        f"struct(count(hashes[{index}]) AS present, hll_sketch_agg(hashes[{index}], {_SKETCH_BITS}) AS sketch)"
+        for index in range(len(rows.columns))
+    ]
+    by_task = with_computed_once(rows, "hashes", hashes).groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+    partial = by_task.agg(F.expr(f"array({', '.join(sketches)}) AS columns"))
     merged = [
         f"struct('{name}' AS column_name, coalesce(sum(columns[{index}].present), 0) AS present_count,"
         f" hll_sketch_estimate(hll_union_agg(columns[{index}].sketch)) AS distinct_estimate)"

@@ -8,12 +8,14 @@ list is bracketed again, which narrows it a thousandfold each time. No row is ev
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import as_number
+from riskloom.session import run_together
 
 Quantiles = dict[str, list[float | None]]
 
@@ -24,7 +26,7 @@ class _Search(NamedTuple):
     column: str
     probability: float
     share: float
-    size: int
+    size: float = math.inf
     low: float = -math.inf
     high: float = math.inf
 
@@ -62,14 +64,19 @@ def exact_quantiles(
     returns. They never change the result, which rests on exact counts alone.
     """
     values = _numbers(rows, columns)
-    row_count = values.count()
-    searches = [_Search(name, p, share=p, size=row_count) for name in columns for p in probabilities]
+    searches = [_Search(name, p, share=p) for name in columns for p in probabilities]
+    first_sketch = partial(_sketch_edges, values, searches, sketch_error)
+    row_count, edges = run_together(rows.sparkSession, [values.count, first_sketch])
     found = {}
-    while searches:
-        cells = _count_cells(values, _bracket(values, searches, sketch_error, list_limit))
-        narrowed = [_narrow(search, cells[search.column]) for search in searches if search.column in cells]
+    while edges:
+        brackets = defaultdict(list)
+        for search, (low, high) in edges.items():
+            listed = 4 * sketch_error * min(search.size, row_count) <= list_limit
+            brackets[search.column].append(_Bracket(low, high, listed))
+        cells = _count_cells(values, brackets)
+        narrowed = [_narrow(search, cells[search.column]) for search in edges]
         found.update({(search.column, search.probability): search.low for search in narrowed})
-        searches = [search for search in narrowed if search.low != search.high]
+        edges = _sketch_edges(values, [search for search in narrowed if search.low != search.high], sketch_error)
     return {name: [found.get((name, p)) for p in probabilities] for name in columns}
 
 
@@ -77,10 +84,10 @@ def _numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*(as_number(name).alias(name) for name in columns))
 
 
-def _bracket(
-    values: DataFrame, searches: Sequence[_Search], error: float, list_limit: int
-) -> dict[str, list[_Bracket]]:
-    """Sketch each searched range and read off a value on either side of the wanted rank."""
+def _sketch_edges(values: DataFrame, searches: Sequence[_Search], error: float) -> dict[_Search, list[float]]:
+    """Sketch each searched range that has values, and read off one on either side of the wanted rank."""
+    if not searches:
+        return {}
     sides = {search: (max(search.share - 2 * error, 0.0), min(search.share + 2 * error, 1.0)) for search in searches}
     shares = sorted({share for pair in sides.values() for share in pair})
     ranges = sorted({(search.column, search.low, search.high) for search in searches})
@@ -91,43 +98,35 @@ def _bracket(
         )
     )
     sketches = dict(zip(ranges, inside.approxQuantile(inside.columns, shares, error)))
-    brackets = defaultdict(list)
-    for search in searches:
-        if sketch := sketches[search.column, search.low, search.high]:
-            low, high = (sketch[shares.index(share)] for share in sides[search])
-            brackets[search.column].append(_Bracket(low, high, listed=4 * error * search.size <= list_limit))
-    return brackets
+    return {
+        search: [sketch[shares.index(share)] for share in sides[search]]
+        for search in searches
+        if (sketch := sketches[search.column, search.low, search.high])
+    }
 
 
 def _count_cells(values: DataFrame, brackets: dict[str, list[_Bracket]]) -> dict[str, list[_Cell]]:
     """Count each bracket edge and each value of a listed bracket singly, and the stretches between as wholes."""
-    if not brackets:
-        return {}
-    placed = values.selectExpr(f"inline(array({', '.join(_cell_sql(*item) for item in brackets.items())}))")
+    names, column, value = list(brackets), F.col("column"), F.col("value")
+    stretch, is_single = F.lit(0), F.lit(False)
+    # Edges are looked up by column, so that the generated code doesn't grow with the number of columns.
+    for slot in range(max(map(len, brackets.values()))):
+        in_slot = [own[slot % len(own)] for own in brackets.values()]
+        low, high, listed = (F.lit(list(per_column))[column] for per_column in zip(*in_slot))
+        stretch += (value > low).cast("int") + (value > high).cast("int")
+        is_single |= (value == low) | (value == high) | (listed & value.between(low, high))
     counted = (
-        placed.where(F.col("value").isNotNull())
-        .groupBy("name", "stretch", "single")
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
+        values.select(F.posexplode(F.array(*names)).alias("column", "value"))
+        .where(value.isNotNull())
+        .groupBy(column, stretch.alias("stretch"), F.when(is_single, value).alias("single"))
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
     )
     cells = defaultdict(list)
-    for name, *cell in sorted(counted.select("name", "low", "high", "size").collect()):
-        cells[name].append(_Cell(*cell))
+    for position, *cell in sorted(counted.select(column, "low", "high", "size").collect()):
+        cells[names[position]].append(_Cell(*cell))
     return cells
 
 
-def _cell_sql(name: str, brackets: Sequence[_Bracket]) -> str:
-    value = f"`{name}`"
-    passed, singled = [], []
-    for bracket in brackets:
-        low, high = f"double('{bracket.low!r}')", f"double('{bracket.high!r}')"
-        passed.append(f"int({value} > {low}) + int({value} > {high})")
-        singled.append(f"{value} >= {low} AND {value} <= {high}" if bracket.listed else f"{value} IN ({low}, {high})")
-    return (
-        f"struct('{name}' AS name, {value} AS value, {' + '.join(passed)} AS stretch,"
-        f" IF({' OR '.join(singled)}, {value}, NULL) AS single)"
-    )
-
-
 def _narrow(search: _Search, cells: Sequence[_Cell]) -> _Search:
     rank = max(math.ceil(search.probability * sum(cell.size for cell in cells)), 1)
     for cell in cells:

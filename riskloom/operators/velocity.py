@@ -1,176 +1,135 @@
 """How busy a card has been before each of its payments.
 
-One card may hold a large part of the table, so no window runs over a card's raw rows. Payments are
-first counted per card and second. Each card-day then looks at its own counts and those of the day
-before, two days of seconds at most, and the results are joined back to the payments.
+An ordinary card's payments are shuffled and sorted once, which both drops their repeats and counts
+them. A hot card may hold a large part of the table, so no window runs over its rows. They are first
+counted per second; each card-day then looks at its own counts and those of the day before, two days
+of seconds at most, and the results are joined back to the payments.
 
-Rows without card or time get 0 and are never counted. The input should hold no repeated rows.
+Payments need ``cc_num``, ``unix_time`` and a key. Rows with one key must be copies of each other.
+Rows without card or time get 0 and are never counted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import DAY_SECONDS, epoch_day
-from riskloom.operators.joins import lookup_join
-from riskloom.operators.ordering import number_within
+from riskloom.operators.dedup import count_copies
+from riskloom.operators.hot_keys import HOT_KEY_ROWS, split_hot_keys
 
 VELOCITY = "velocity_last_24h"
 
-# Payments of one card and second are ordered in blocks of 2 ** this many consecutive row ids.
+# A hot card's payments of one second are ordered in blocks of 2 ** this many consecutive row ids.
 _BLOCK_BITS = 18
 
 
-def with_velocity(payments: DataFrame, card: str = "cc_num", time: str = "unix_time") -> DataFrame:
-    """Add ``velocity_last_24h``: the card's payments 1 to 86,400 seconds earlier."""
-    cell = ["_card", "_time"]
-    keyed = _keyed(payments, card, time)
-    counts = _two_day_frames(_count_cells(keyed, cell)).withColumn("_velocity", _before(1) - _before(DAY_SECONDS + 1))
-    joined = keyed.join(counts.where("_days_back = 0").select(*cell, "_velocity"), cell, "left")
-    return joined.select(*payments.columns, _if_known(F.col("_velocity")).alias(VELOCITY))
+def with_velocity(payments: DataFrame, key: str = "row_id", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Each distinct payment with its ``copies`` and ``velocity_last_24h``: the card's payments 1 to 86,400 s before."""
+    return _count_by_card(payments, key, [VELOCITY], _hot_card_velocity, hot_rows)
 
 
-def with_card_history(
-    payments: DataFrame, card: str = "cc_num", time: str = "unix_time", row_id: str = "row_id"
-) -> DataFrame:
-    """Add ``velocity_last_24h`` and two counts that order a second's payments by ``row_id``.
+def with_card_history(payments: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """As ``with_velocity``, with two more counts that order a second's payments by ``row_id``.
 
     ``velocity_by_position`` also counts the earlier payments of the same second, and
     ``prior_count`` counts all of the card's earlier payments.
     """
-    cell = ["_card", "_time", "_block"]
-    keyed = _keyed(payments, card, time).withColumn("_block", F.coalesce(F.shiftright(row_id, _BLOCK_BITS), F.lit(0)))
-    earlier_in_cell = Window.partitionBy(*cell).orderBy(row_id).rowsBetween(Window.unboundedPreceding, -1)
-    placed = keyed.withColumn("_place", F.count_if("_known").over(earlier_in_cell))
-    return placed.join(_cell_history(_count_cells(keyed, cell)), cell, "left").select(
-        *payments.columns,
-        _if_known(F.col("_velocity")).alias(VELOCITY),
-        _if_known(F.col("_recent") + F.col("_place")).alias("velocity_by_position"),
-        _if_known(F.col("_prior") + F.col("_place")).alias("prior_count"),
-    )
+    counts = [VELOCITY, "velocity_by_position", "prior_count"]
+    return _count_by_card(payments, "row_id", counts, _hot_card_history, hot_rows)
 
 
-def with_velocity_on_arrival(
-    events: DataFrame, history: DataFrame, key: str, arrival: Sequence[str], chunk_rows: int = 250_000
-) -> DataFrame:
-    """Add ``velocity_last_24h`` as it was known when each event arrived: later arrivals don't count.
+def two_day_frames(rows: DataFrame, time: str) -> DataFrame:
+    """Each row in its own ``_day``, at that day's ``_second``, and again in the next day at a negative one."""
+    days_back = F.col("_days_back")
+    second = F.pmod(time, F.lit(DAY_SECONDS)) - days_back * DAY_SECONDS
+    doubled = rows.withColumn("_days_back", F.explode(F.lit([0, 1])))
+    return doubled.withColumns({"_day": epoch_day(F.col(time)) + days_back, "_second": second}).drop("_days_back")
 
-    ``history`` holds the events that arrived before all of ``events``. Both have ``cc_num`` and
-    ``unix_time``, never null. A busy card-day is cut into chunks of ``chunk_rows`` arrivals, each of
-    which starts from the counts per second of everything before it.
-    """
-    card_day = ["_card", "_day"]
-    arrivals = _two_day_frames(_keyed(events, "cc_num", "unix_time")).select(key, *arrival, *card_day, "_second")
-    arrivals = number_within(arrivals, card_day, arrival, "_turn").drop(*arrival)
-    arrivals = arrivals.withColumns({"_chunk": F.expr(f"_turn DIV {chunk_rows}"), "_payments": F.lit(1)})
-    past = _two_day_frames(_keyed(history, "cc_num", "unix_time")).withColumn("_chunk", F.lit(-1))
-
-    entries = arrivals.unionByName(_opening_counts(arrivals, past), allowMissingColumns=True)
-    counted = entries.repartition(*card_day, "_chunk").withColumn(VELOCITY, _earlier_turns_in_window())
-    return events.join(counted.where("_turn >= 0 AND _second >= 0").select(key, VELOCITY), key)
-
-
-def _opening_counts(arrivals: DataFrame, past: DataFrame) -> DataFrame:
-    """For each chunk and second, the payments that arrived before the chunk, as entries of turn -1."""
-    card_day, cell = ["_card", "_day"], ["_card", "_day", "_second", "_chunk"]
-    last_chunks = arrivals.groupBy(*card_day).agg(F.max("_chunk").alias("_last_chunk"))
-    earlier = lookup_join(past.select(*cell).union(arrivals.select(*cell)), last_chunks, card_day, "inner")
-    counts = earlier.where("_chunk < _last_chunk").groupBy(*cell, "_last_chunk").count()
-    by_chunk = Window.partitionBy(*card_day, "_second").orderBy("_chunk")
-    # A second's count stays the same up to the next chunk that adds to it.
-    chunks = F.sequence(F.col("_chunk") + 1, F.coalesce(F.lead("_chunk").over(by_chunk), F.col("_last_chunk")))
-    totals = counts.withColumns({"_payments": F.sum("count").over(by_chunk), "_chunks": chunks})
-    return totals.select(*card_day, "_second", "_payments", F.explode("_chunks").alias("_chunk"), F.lit(-1).alias("_turn"))
-
-
-def _earlier_turns_in_window() -> Column:
-    """The chunk's payments of earlier turns that lie 1 to 86,400 seconds before the row.
-
-    Those are today's at an earlier time of day, plus yesterday's except those at an earlier time of
-    day. One time of day is earlier than another if they agree in their leading decimal digits and
-    its next digit is smaller, so running sums per digit count them without pairing any rows.
-    """
-
-    def running(payments: str, *digits: str) -> str:
-        group = ", ".join(["_card", "_day", "_chunk", *digits])
-        return f"sum({payments}) OVER (PARTITION BY {group} ORDER BY _turn ROWS UNBOUNDED PRECEDING)"
 
-    time_of_day, signed = f"pmod(_second, {DAY_SECONDS})", "IF(_second < 0, -_payments, _payments)"
-    terms = [running("IF(_second < 0, _payments, 0)")]
-    for unit in (10_000, 1_000, 100, 10, 1):
-        leading, digit = f"{time_of_day} DIV {10 * unit}", f"{time_of_day} DIV {unit} % 10"
-        cases = [f"WHEN {own} THEN {running(f'IF({digit} < {own}, {signed}, 0)', leading)}" for own in range(1, 10)]
-        terms.append(f"CASE {digit} {' '.join(cases)} ELSE 0 END")
-    return F.expr(" + ".join(terms))
+def sum_before(value: Column, by_time: WindowSpec, seconds: int) -> Column:
+    """The sum over rows at least ``seconds`` earlier.
 
+    Velocity is the difference of two such growing sums; Spark would add up a sliding one anew for every row.
+    """
+    return F.coalesce(F.sum(value).over(by_time.rangeBetween(Window.unboundedPreceding, -seconds)), F.lit(0))
 
-def _cell_history(cells: DataFrame) -> DataFrame:
-    """The three counts of ``with_card_history`` for the first payment of each cell."""
-    earlier_days = Window.partitionBy("_card").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = cells.groupBy("_card", epoch_day(F.col("_time")).alias("_day")).agg(F.sum("_payments").alias("_payments"))
-    carried = days.select("_card", "_day", _total(F.col("_payments"), earlier_days).alias("_earlier_days"))
 
-    earlier_cells = _card_day().orderBy("_second", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    counts = _two_day_frames(cells).withColumns(
+def _count_by_card(
+    payments: DataFrame, key: str, counts: Sequence[str], count_hot: Callable[[DataFrame], DataFrame], hot_rows: int
+) -> DataFrame:
+    ordinary, hot = split_hot_keys(payments, "cc_num", hot_rows)
+    known = F.col("cc_num").isNotNull() & F.col("unix_time").isNotNull()
+    masked = [F.when(F.col("_known"), F.col(name).cast("long")).otherwise(0).alias(name) for name in counts]
+    columns = [*payments.columns, "copies", *masked]
+    counted = _ordinary_card_history(ordinary, key).withColumn("_known", known).select(*columns)
+    if hot is None:
+        return counted
+    # The distinct rows feed both sides of a join, and are shuffled only once if both ask the same of
+    # them. So both read `copies`, and the join keys are never null, which spares one side a filter.
+    # Rows without a time get a scattered one, so that they don't all meet in one task.
+    keyed = count_copies(hot).withColumns(
         {
-            "_in_frame": _total(F.col("_payments"), earlier_cells),
-            "_today": _total(F.when(F.col("_days_back") == 0, F.col("_payments")), earlier_cells),
+            "_known": known & (F.col("copies") > 0),
+            "_card": F.coalesce("cc_num", F.lit(0)),
+            "_time": F.coalesce("unix_time", F.shiftright(F.xxhash64(key), 40)),
         }
     )
-    counts = counts.withColumns({"_earlier_seconds": _before(1), "_expired": _before(DAY_SECONDS + 1)})
-    return (
-        counts.where("_days_back = 0")
-        .join(carried, ["_card", "_day"], "left")
-        .selectExpr(
-            "_card",
-            "_time",
-            "_block",
-            "_earlier_seconds - _expired AS _velocity",
-            "_in_frame - _expired AS _recent",
-            "_earlier_days + _today AS _prior",
-        )
-    )
+    return counted.unionByName(count_hot(keyed).select(*columns))
 
 
-def _keyed(payments: DataFrame, card: str, time: str) -> DataFrame:
-    """Null-free join keys. Null filters would differ between the sides and make Spark compute the input twice."""
-    return payments.withColumns(
+def _ordinary_card_history(payments: DataFrame, key: str) -> DataFrame:
+    by_time = Window.partitionBy("cc_num").orderBy(F.asc_nulls_last("unix_time"))
+    in_order = by_time.orderBy(F.asc_nulls_last("unix_time"), key)
+    ranked = payments.withColumns(
         {
-            "_known": F.col(card).isNotNull() & F.col(time).isNotNull(),
-            "_card": F.coalesce(F.col(card), F.lit(0).cast(payments.schema[card].dataType)),
-            "_time": F.coalesce(F.col(time).cast("long"), F.lit(0)),
+            "copies": F.count("*").over(in_order.rangeBetween(Window.currentRow, Window.currentRow)),
+            "prior_count": F.dense_rank().over(in_order) - 1,
+            "_is_first_copy": F.row_number().over(in_order) == F.rank().over(in_order),
         }
     )
+    earlier, expired = (sum_before(F.lit(1), by_time, seconds) for seconds in (1, DAY_SECONDS + 1))
+    recent = {VELOCITY: earlier - expired, "velocity_by_position": F.col("prior_count") - expired}
+    return ranked.where("_is_first_copy").withColumns(recent)
 
 
-def _count_cells(keyed: DataFrame, cell: Sequence[str]) -> DataFrame:
-    return keyed.groupBy(*cell).agg(F.count_if("_known").alias("_payments"))
+def _hot_card_velocity(keyed: DataFrame) -> DataFrame:
+    cell = ["_card", "_time"]
+    return keyed.join(_cell_frames(keyed, cell).where("_second >= 0").select(*cell, VELOCITY), cell, "left")
 
 
-def _two_day_frames(cells: DataFrame) -> DataFrame:
-    """Each cell in its own day and again in the next, where its ``_second`` is negative."""
-    time, days_back = F.col("_time"), F.col("_days_back")
-    return cells.withColumn("_days_back", F.explode(F.lit([0, 1]))).withColumns(
-        {"_day": epoch_day(time) + days_back, "_second": F.pmod(time, F.lit(DAY_SECONDS)) - days_back * DAY_SECONDS}
+def _hot_card_history(keyed: DataFrame) -> DataFrame:
+    """A payment follows the card's earlier days, its day's earlier cells and its own cell's lower row ids."""
+    cell = ["_card", "_time", "_block"]
+    keyed = keyed.withColumn("_block", F.coalesce(F.shiftright("row_id", _BLOCK_BITS), F.lit(0)))
+    frames, today = _cell_frames(keyed, cell), F.when(F.col("_second") >= 0, F.col("_payments"))
+
+    days = frames.groupBy("_card", "_day").agg(F.sum(today).alias("_payments"))
+    by_day = Window.partitionBy("_card").orderBy("_day")
+    carried = days.select("_card", "_day", _sum_of_earlier_rows(F.col("_payments"), by_day).alias("_earlier_days"))
+
+    by_cell = Window.partitionBy("_card", "_day").orderBy("_second", "_block")
+    in_frame, in_day = (_sum_of_earlier_rows(payments, by_cell) for payments in (F.col("_payments"), today))
+    cells = (
+        frames.withColumns({"_recent": in_frame - F.col("_expired"), "_in_day": in_day})
+        .where("_second >= 0")
+        .join(carried, ["_card", "_day"], "left")
+        .select(*cell, VELOCITY, "_recent", (F.col("_earlier_days") + F.col("_in_day")).alias("_prior"))
     )
 
-
-def _before(seconds: int) -> Column:
-    """The frame's payments at least ``seconds`` earlier.
-
-    Velocity is the difference of two such growing sums; Spark would add up a sliding one anew for every row.
-    """
-    return _total(F.col("_payments"), _card_day().orderBy("_second").rangeBetween(Window.unboundedPreceding, -seconds))
-
-
-def _card_day() -> WindowSpec:
-    return Window.partitionBy("_card", "_day")
+    in_cell = _sum_of_earlier_rows(F.col("_known").cast("int"), Window.partitionBy(*cell).orderBy("row_id"))
+    placed = keyed.withColumn("_place", in_cell).join(cells, cell, "left")
+    place = F.col("_place")
+    return placed.withColumns({"velocity_by_position": F.col("_recent") + place, "prior_count": F.col("_prior") + place})
 
 
-def _total(value: Column, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(value).over(window), F.lit(0))
+def _cell_frames(keyed: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The ``two_day_frames`` of the cells, with their payments, velocity and the frame's ``_expired`` payments."""
+    frames = two_day_frames(keyed.groupBy(*cell).agg(F.count_if("_known").alias("_payments")), "_time")
+    by_second = Window.partitionBy("_card", "_day").orderBy("_second")
+    earlier, expired = (sum_before(F.col("_payments"), by_second, seconds) for seconds in (1, DAY_SECONDS + 1))
+    return frames.withColumns({VELOCITY: earlier - expired, "_expired": expired})
 
 
-def _if_known(count: Column) -> Column:
-    return F.when(F.col("_known"), count).otherwise(0)
+def _sum_of_earlier_rows(value: Column, in_order: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

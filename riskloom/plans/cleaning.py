@@ -34,17 +34,17 @@ def engineer(payments: DataFrame, ids_name_rows: bool = True, audit: bool = Fals
     never compared and the id is the key; otherwise the key is a hash of the whole row.
     """
     already_derived = set(CLEAN_COLUMNS) <= set(payments.columns)
-    inputs = ["row_id", *(CLEAN_COLUMNS if already_derived else (*FEATURE_INPUTS, LABEL))]
-    require_columns(payments, inputs)
-    audited = [null_cells(payments.columns).alias("raw_nulls")] if audit else []
-    if ids_name_rows:
-        distinct = count_copies(payments.select(*inputs, *audited)).withColumn("row_key", F.col("row_id"))
+    require_columns(payments, ["row_id", *(CLEAN_COLUMNS if already_derived else (*FEATURE_INPUTS, LABEL))])
+    bookkeeping = {"row_key": F.col("row_id") if ids_name_rows else F.md5(F.to_json(F.struct("*")))}
+    if audit:
+        bookkeeping["raw_nulls"] = null_cells(payments.columns)
+    keyed = payments.withColumns(bookkeeping)
+    if already_derived:
+        derived = count_copies(keyed.select("row_id", *CLEAN_COLUMNS, *bookkeeping))
     else:
-        row_key = F.xxhash64(F.to_json(F.struct(*payments.columns)))
-        distinct = count_copies(payments).select(*inputs, *audited, "copies", row_key.alias("row_key"))
-    bookkeeping = [name for name in distinct.columns if name not in inputs]
-    derived = distinct if already_derived else with_flags(with_velocity(with_measures(distinct)))
-    return materialize(derived.select("row_id", *CLEAN_COLUMNS, *bookkeeping), "engineered")
+        measured = with_measures(keyed).select("row_id", "cc_num", "unix_time", *MEASURES, *MODE_FILLED, *bookkeeping)
+        derived = with_flags(with_velocity(measured, key="row_key"))
+    return materialize(derived.select("row_id", *CLEAN_COLUMNS, *bookkeeping, "copies"), "engineered")
 
 
 def fit_fills(engineered: DataFrame) -> Fills:

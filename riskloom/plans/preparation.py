@@ -36,7 +36,7 @@ from riskloom.session import run_together
 from riskloom.sources.deliveries import ingest_deliveries
 from riskloom.sources.files import Location, report
 from riskloom.sources.run_store import DATA_AREA, SPLIT_TABLES, RunArea, require_outputs, unfinished_outputs
-from riskloom.sources.tables import observed, read_table, save_parquet, small_table, write_table
+from riskloom.sources.tables import format_of, observed, read_table, save_parquet, small_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -198,6 +198,13 @@ def prepare_deliveries(source: Location, root: Location, force: bool = False, **
     return prepare(ingest_deliveries(source, area.folder(run_id)).sound, root, chosen, run_id)
 
 
+def prepare_source(source: Location, root: Location, force: bool = False, **settings: Any) -> PreparedRun:
+    """Prepare what lies at ``source``, be it CSV deliveries or a typed table of payments."""
+    if format_of(source.require()) == "csv":
+        return prepare_deliveries(source, root, force, **settings)
+    return prepare(read_table(source), root, PreparationSettings(source=source.path, **settings), force=force)
+
+
 def _write_rows(
     engineered: DataFrame, statistics: Statistics, keys: list[str], raw_width: int, folder: Location
 ) -> DataFrame:

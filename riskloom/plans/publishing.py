@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +12,32 @@ from riskloom.operators.messages import payment_envelopes
 from riskloom.operators.ordering import Numbered, number_rows
 from riskloom.schemas import PAYMENT_TOPIC
 from riskloom.sources.files import Location
-from riskloom.sources.topics import append_to_topic
+from riskloom.sources.topics import append_to_topic, send_to_kafka
 
 log = logging.getLogger(__name__)
 
+# Sends a table of messages and returns their number.
+Sender = Callable[[DataFrame], int]
 
-def publish_payments(payments: DataFrame, topic: Location) -> int:
+
+def sender_to_topic(topic: Location) -> Sender:
+    return lambda messages: append_to_topic(messages, topic, PAYMENT_TOPIC)
+
+
+def sender_to_kafka(servers: str, topic: str = PAYMENT_TOPIC) -> Sender:
+    return lambda messages: send_to_kafka(messages.withColumn("topic", F.lit(topic)), servers)
+
+
+def publish_payments(payments: DataFrame, send: Sender) -> int:
     """Send each distinct payment once, and return the number of messages."""
-    return _send(payment_envelopes(payments.distinct(), F.col("row_id")), topic)
+    return send(payment_envelopes(payments.distinct(), F.col("row_id")))
 
 
 def replay_payments(
-    payments: DataFrame, topic: Location, events: int | None = None, per_second: float | None = None,
+    payments: DataFrame,
+    send: Sender,
+    events: int | None = None,
+    per_second: float | None = None,
     seed: int = DEFAULT_SEED,
 ) -> int:
     """Send ``events`` payments drawn with replacement, by default as many as there are, as load for a scorer.
@@ -42,7 +57,8 @@ def replay_payments(
         if per_second:
             time.sleep(max(started + (sent + 1) / per_second - time.monotonic(), 0))
             due = min(max(int((time.monotonic() - started) * per_second), sent + 1), events)
-        sent += _send(_draw(pool, sent, due, seed), topic)
+        sent += send(_draw(pool, sent, due, seed))
+        log.info("replayed %d of %d events", sent, events)
     return sent
 
 
@@ -50,9 +66,3 @@ def _draw(pool: Numbered, first: int, end: int, seed: int) -> DataFrame:
     draws = pool.rows.sparkSession.range(first, end).toDF("draw")
     drawn = draws.withColumn("place", random_index(F.col("draw"), pool.size, seed, "replay")).join(pool.rows, "place")
     return payment_envelopes(drawn, F.concat_ws("-", "row_id", "draw"))
-
-
-def _send(messages: DataFrame, topic: Location) -> int:
-    sent = append_to_topic(messages, topic, PAYMENT_TOPIC)
-    log.info("sent %d messages to %s", sent, topic)
-    return sent

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import utc_now
 from riskloom.models.bundle import ScoringBundle
-from riskloom.operators.dedup import distinct_payments
 from riskloom.operators.features import FEATURE_INPUTS
 from riskloom.operators.messages import REQUEST_FIELDS, parse_requests, prediction_struct
 from riskloom.operators.monitoring import BATCH_SIZE, batch_statistics
@@ -28,7 +27,7 @@ DECISION_COLUMNS = ("probability", "prediction", "status", "action", "confidence
 
 def score_history(payments: DataFrame, bundle: ScoringBundle, root: Location) -> DataFrame:
     """Score each distinct stored payment with its real velocity. A rerun replaces the same model's predictions."""
-    requests = with_velocity(distinct_payments(payments, "trans_num", LABEL, *FEATURE_INPUTS))
+    requests = with_velocity(payments.select("row_id", "trans_num", LABEL, *FEATURE_INPUTS))
     predictions = bundle.score(requests).select("row_id", "trans_num", LABEL, VELOCITY, *DECISION_COLUMNS)
     return save_parquet(predictions, root / "predictions" / f"run_{quote(bundle.run_id, safe='')}.parquet")
 

@@ -31,6 +31,8 @@ SEARCH_SPACE = {
     "min_split_gain": (0.0, 0.1, 0.2),
     "fraud_weight": (5.0, 10.0, 20.0),
 }
+SEARCH_CANDIDATES = 5
+SEARCH_FOLDS = 3
 
 _SUMMARY = "training_summary"
 TRAINING_OUTPUTS = (*BUNDLE_FILES, "model", f"{_SUMMARY}.json")
@@ -62,7 +64,7 @@ def train_with_random_search(
     prepared: PreparedRun,
     root: Location,
     candidates: list[ModelSpec] | None = None,
-    folds: int = 3,
+    folds: int = SEARCH_FOLDS,
     target_precision: float = TARGET_PRECISION,
 ) -> tuple[TrainedRun, CrossValidation]:
     """Like ``train``, on a stratified split and with the candidate of best cross-validated F1, which is returned too."""
@@ -78,7 +80,9 @@ def train_with_random_search(
     return _release(model, rows, prepared, folder, target_precision), winner
 
 
-def draw_candidates(count: int = 5, trees: int = BoostedTrees.trees, seed: int = DEFAULT_SEED) -> list[ModelSpec]:
+def draw_candidates(
+    count: int = SEARCH_CANDIDATES, trees: int = BoostedTrees.trees, seed: int = DEFAULT_SEED
+) -> list[ModelSpec]:
     """``count`` different random settings from ``SEARCH_SPACE``."""
     drawn = random.Random(seed).sample(list(itertools.product(*SEARCH_SPACE.values())), count)
     return [BoostedTrees(trees=trees, **dict(zip(SEARCH_SPACE, values))) for values in drawn]

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,10 +39,12 @@ _MODULES = (
 )
 
 
-def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
-        return False
-    return inspect.get_annotations(member) == {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+def _jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The module's own public functions of the form ``job(spark, data_dir) -> DataFrame``."""
+    shape = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+    functions = (member for member in vars(module).values() if inspect.isfunction(member))
+    own = (job for job in functions if job.__module__ == module.__name__ and not job.__name__.startswith("_"))
+    return {job.__name__: job for job in own if inspect.get_annotations(job) == shape}
 
 
-JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in vars(module).items() if _is_job(job)}
+JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}

@@ -99,3 +99,11 @@ SELECT holdout, CASE is_fraud WHEN 1 THEN 'fraud' WHEN 0 THEN 'legitimate' ELSE
     100 * row_count / holdout_rows AS percent
 FROM (SELECT DISTINCT holdout, row_id, is_fraud FROM holdout_scores) GROUP BY holdout, class_name
 """
+
+SCORE_HISTOGRAM = f"""
+WITH {_SCORE_STEPS}
+SELECT model_name, step::INTEGER AS "percent", count(*) FILTER (is_fraud = 1) AS frauds,
+    count(*) FILTER (is_fraud = 0) AS legitimate
+FROM scores JOIN range(100) steps(step) ON probability >= step / 100 AND (probability < (step + 1) / 100 OR step = 99)
+WHERE holdout = 'test' GROUP BY ALL
+"""

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.binning import COHORTS, bin_code, bin_name, bins_from_settings
 from riskloom.functions.geo import EARTH_RADIUS_KM, EARTH_RADIUS_MILES, central_angle, distance_flags
-from riskloom.operators.dedup import distinct_payments
 from riskloom.operators.encoding import bin_columns, fit_encoders, one_hot_encode, save_encoders
-from riskloom.operators.features import FEATURE_INPUTS, with_all_features, with_measures
+from riskloom.operators.features import all_features, with_measures
 from riskloom.operators.imputation import fill_missing, fit_medians
 from riskloom.operators.outliers import with_logarithms
 from riskloom.operators.scaling import Scaler, fit_scaler
@@ -26,8 +25,7 @@ REPORT_AGE_CODES = {"Youth": 0, "Adult": 1, "Senior": 2, "Elderly": 3}
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, calendar, age and per-card velocity features of each distinct payment."""
-    payments = distinct_payments(load_payments(spark, data_dir), *FEATURE_INPUTS, LABEL)
-    return with_all_features(payments).select(
+    return all_features(load_payments(spark, data_dir)).select(
         "row_id",
         "amount",
         "merchant_category",
@@ -62,7 +60,7 @@ def merchant_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_velocity_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's earlier payments: all, and those of the last 24 hours with and without the same second."""
-    payments = distinct_payments(load_payments(spark, data_dir), "cc_num", "unix_time").dropna()
+    payments = load_payments(spark, data_dir).select("row_id", "cc_num", "unix_time").dropna()
     return with_card_history(payments).select(
         "row_id", "cc_num", "prior_count", "velocity_by_position", F.col(VELOCITY).alias("velocity_strict")
     )
@@ -142,5 +140,5 @@ def standard_scale_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _skewed_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    payments = distinct_payments(load_payments(spark, data_dir), "cc_num", "unix_time", "amt", "city_pop")
+    payments = load_payments(spark, data_dir).select("row_id", "cc_num", "unix_time", "amt", "city_pop")
     return with_velocity(payments).selectExpr("row_id", "amt AS amount", VELOCITY, "city_pop AS city_population")

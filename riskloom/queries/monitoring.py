@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import monitoring
 from riskloom.operators.messages import parse_predictions, payment_events
+from riskloom.plans.analytics import summarize_predictions
 from riskloom.sources.files import report
-from riskloom.sources.tables import load, save_parquet
+from riskloom.sources.tables import load, save_parquet, table_location
+from riskloom.sources.topics import read_payloads
 from riskloom.sources.workspace import new_workspace
 
 
 def prediction_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, alert rate, and mean and highest fraud probability over the whole prediction topic."""
-    return monitoring.prediction_totals(_predictions(spark, data_dir))
+    return summarize_predictions(table_location(spark, data_dir, "prediction_messages"))
 
 
 def top_risk_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +24,7 @@ def top_risk_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's true label against its latest prediction: hits, misses, false alarms, unscored and orphans."""
     output = new_workspace(spark, "reconcile_predictions")
-    events = payment_events(load(spark, data_dir, "transaction_messages"))
+    events = payment_events(read_payloads(table_location(spark, data_dir, "transaction_messages")))
     reconciled = save_parquet(monitoring.reconcile(events, _predictions(spark, data_dir)), output / "outcomes.parquet")
     report(output, "live_quality", monitoring.outcome_summary(reconciled).first().asDict())
     return reconciled
@@ -50,7 +52,7 @@ def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_predictions(load(spark, data_dir, "prediction_messages"))
+    return parse_predictions(read_payloads(table_location(spark, data_dir, "prediction_messages")))
 
 
 def _both_topics(spark: SparkSession, data_dir: str) -> DataFrame:

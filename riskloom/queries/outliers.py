@@ -9,7 +9,7 @@ from riskloom.operators.moments import fit_moments
 from riskloom.operators.quantiles import approximate_quantiles
 from riskloom.operators.scaling import fit_scaler
 from riskloom.plans.cleaning import CAPPED, clean, fit_caps, tame_outliers
-from riskloom.schemas import LABEL, LOG_COLUMNS
+from riskloom.schemas import LABEL, LOG_COLUMNS, SKEWED_COLUMNS
 from riskloom.session import run_together
 from riskloom.sources.files import report
 from riskloom.sources.tables import load_payments, observed, save_parquet, small_table
@@ -85,5 +85,11 @@ def log_and_cap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("row_id", *LOG_COLUMNS, *CAPPED)
 
 
+def feature_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of each cleaned measure and logarithm, which show how far the logarithms tame the tails."""
+    logged = outliers.with_logarithms(clean(load_payments(spark, data_dir)), SKEWED_COLUMNS)
+    return outliers.box_plots(logged, [*SKEWED_COLUMNS, *LOG_COLUMNS, *CAPPED])
+
+
 def _measures(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     return with_measures(load_payments(spark, data_dir)).select("row_id", *also, *MEASURES)

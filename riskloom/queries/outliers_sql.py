@@ -1,7 +1,8 @@
 """The results of ``outliers``, in DuckDB SQL."""
 
 from riskloom.operators.features import MEASURES
-from riskloom.queries.common_sql import AGE, ANGLE, CAPPED_STEPS, each, flag, number
+from riskloom.queries.common_sql import AGE, ANGLE, CAPPED_STEPS, CLEANED_STEPS, each, flag, logarithm, number
+from riskloom.schemas import LOG_COLUMNS, SKEWED_COLUMNS
 
 MEASURE_STEPS = f"""
 measures AS (
@@ -55,3 +56,24 @@ LOGGED_AND_CAPPED = f"""
 WITH {CAPPED_STEPS}
 SELECT row_id, amount_log, velocity_last_24h_log, city_population_log, customer_age, distance_to_merchant FROM capped
 """
+
+_BOXED = [*SKEWED_COLUMNS, *LOG_COLUMNS, "customer_age", "distance_to_merchant"]
+
+BOX_PLOTS = f"""
+WITH {CLEANED_STEPS},
+logged AS (SELECT *, {each(f"{logarithm('@')} AS @_log", SKEWED_COLUMNS)} FROM cleaned),
+cells AS (
+    FROM (VALUES {each("('@')", _BOXED)}) names(column_name)
+    LEFT JOIN ({each("SELECT '@' AS column_name, @::DOUBLE AS x FROM logged", _BOXED, " UNION ALL ")})
+    USING (column_name)
+),
+boxes AS (
+    SELECT column_name, quantile_disc(x, 0.25) AS q1, quantile_disc(x, 0.5) AS median, quantile_disc(x, 0.75) AS q3,
+        q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+    FROM cells GROUP BY column_name
+)
+SELECT column_name, min(x) FILTER (x >= low) AS lower_whisker, q1, median, q3,
+    max(x) FILTER (x <= high) AS upper_whisker, count(*) FILTER (x < low) AS outliers_below,
+    count(*) FILTER (x > high) AS outliers_above
+FROM boxes JOIN cells USING (column_name) GROUP BY ALL
+"""

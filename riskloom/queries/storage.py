@@ -60,9 +60,8 @@ def expire_old_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_workspace(spark, "expire_old_runs")
     objects = inventory.with_expiry(load(spark, data_dir, "artifact_objects"))
     fate = F.when(F.col("expired"), "delete").otherwise("survive")
-    stored = save_parquet(objects.withColumn("fate", fate).drop("expired"), output / "objects.parquet", ["fate"])
-    expired = stored.where(F.col("fate") == "delete").groupBy("area", "run_id")
-    return expired.agg(F.count("*").alias("object_count"), F.sum("size_bytes").alias("freed_bytes"))
+    stored = save_parquet(objects.withColumn("fate", fate), output / "objects.parquet", folders_by=["fate"])
+    return inventory.expired_runs(stored)
 
 
 def validate_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

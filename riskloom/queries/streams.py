@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from riskloom.operators.velocity import VELOCITY
 from riskloom.plans.lifecycle import retrain_and_score
 from riskloom.plans.preparation import PreparationSettings
-from riskloom.plans.publishing import publish_payments, replay_payments
+from riskloom.plans.publishing import publish_payments, replay_payments, sender_to_topic
 from riskloom.plans.scoring import DECISION_COLUMNS
 from riskloom.queries.scoring import saved_bundle
 from riskloom.sources.files import Location, report
 from riskloom.sources.tables import load, load_payments, table_location
-from riskloom.sources.topics import read_topic, stream_in_arrival_order, stream_topic
+from riskloom.sources.topics import read_topic, stream_topic
 from riskloom.sources.workspace import new_workspace
 from riskloom.streaming.analytics import ActionTotals, HourlyStatistics
 from riskloom.streaming.cards import CardSessions, CardVelocity, LiveVelocityScorer
 from riskloom.streaming.events import UniqueEvents
 from riskloom.streaming.job import running
 from riskloom.streaming.matching import PredictionMatcher
+from riskloom.streaming.replay import drain_in_arrival_order
 from riskloom.streaming.scoring import CONSUMER_GROUP, ContinuousScorer, RequestParser, Scorer
 
 PAYMENTS = "transaction_messages"
@@ -31,7 +32,8 @@ def publish_transaction_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct stored payment as a keyed JSON envelope, read back from the topic it was sent to."""
     output = new_workspace(spark, "publish_transaction_events")
     topic = output / f"{PAYMENTS}.parquet"
-    report(output, "publishing", {"messages_sent": publish_payments(load_payments(spark, data_dir), topic)})
+    sent = publish_payments(load_payments(spark, data_dir), sender_to_topic(topic))
+    report(output, "publishing", {"messages_sent": sent})
     return _sent_messages(topic)
 
 
@@ -39,7 +41,8 @@ def replay_sampled_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load for a scorer: as many events as there are payments, drawn with replacement, each under a new event id."""
     output = new_workspace(spark, "replay_sampled_events")
     topic = output / f"{PAYMENTS}.parquet"
-    report(output, "publishing", {"messages_sent": replay_payments(load_payments(spark, data_dir), topic)})
+    sent = replay_payments(load_payments(spark, data_dir), sender_to_topic(topic))
+    report(output, "publishing", {"messages_sent": sent})
     return _sent_messages(topic)
 
 
@@ -71,8 +74,8 @@ def resume_continuous_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_stream_with_live_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decision per payment event, using the card's real velocity as known when the event arrived."""
-    output = new_workspace(spark, "score_stream_with_live_velocity")
-    decisions = LiveVelocityScorer(output, saved_bundle(spark, data_dir)).drain(_replay(data_dir, PAYMENTS, output))
+    scorer = LiveVelocityScorer(new_workspace(spark, "score_stream_with_live_velocity"), saved_bundle(spark, data_dir))
+    decisions = drain_in_arrival_order(scorer, table_location(spark, data_dir, PAYMENTS))
     return decisions.select("event_id", "cc_num", VELOCITY, "probability", "action")
 
 
@@ -92,20 +95,20 @@ def retrain_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment event once, from its first arrival, however much later it is resent."""
-    output = new_workspace(spark, "stream_unique_events")
-    return UniqueEvents(output).drain(_replay(data_dir, PAYMENTS, output))
+    job = UniqueEvents(new_workspace(spark, "stream_unique_events"))
+    return drain_in_arrival_order(job, table_location(spark, data_dir, PAYMENTS))
 
 
 def stream_card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed payment's 24-hour card velocity by event time, equal to the value used in training."""
-    output = new_workspace(spark, "stream_card_velocity")
-    return CardVelocity(output).drain(_replay(data_dir, PAYMENTS, output))
+    job = CardVelocity(new_workspace(spark, "stream_card_velocity"))
+    return drain_in_arrival_order(job, table_location(spark, data_dir, PAYMENTS))
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's bursts of streamed payments, separated by more than half an hour of silence."""
-    output = new_workspace(spark, "stream_card_sessions")
-    return CardSessions(output).drain(_replay(data_dir, PAYMENTS, output))
+    job = CardSessions(new_workspace(spark, "stream_card_sessions"))
+    return drain_in_arrival_order(job, table_location(spark, data_dir, PAYMENTS))
 
 
 def stream_prediction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,18 +124,14 @@ def stream_hourly_prediction_stats(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment message with the delay of every answer within ten minutes, or with none."""
-    output = new_workspace(spark, "stream_match_predictions")
-    return PredictionMatcher(output).drain(_replay(data_dir, PAYMENTS, output), _replay(data_dir, PREDICTIONS, output))
+    job = PredictionMatcher(new_workspace(spark, "stream_match_predictions"))
+    return drain_in_arrival_order(job, *(table_location(spark, data_dir, topic) for topic in (PAYMENTS, PREDICTIONS)))
 
 
 def _stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return stream_topic(table_location(spark, data_dir, topic))
 
 
-def _replay(data_dir: str, topic: str, output: Location) -> DataFrame:
-    return stream_in_arrival_order(table_location(output.spark, data_dir, topic), output / f"ordered_{topic}")
-
-
 def _sent_messages(topic: Location) -> DataFrame:
     decoded = read_topic(topic).withColumn("data", F.from_json("payload", f"data struct<{_SENT_FIELDS}>")["data"])
     return decoded.select("data.*", "msg_key", "payload").select(

@@ -13,7 +13,6 @@ log = logging.getLogger(__name__)
 class FileInfo(NamedTuple):
     path: str
     size: int
-    modified_ms: int
 
 
 class Location:
@@ -38,6 +37,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The full name, with scheme and host, by which Spark reports this location."""
+        system, path = self.hadoop()
+        return system.makeQualified(path).toUri().toString().rstrip("/")
+
     def exists(self) -> bool:
         system, path = self.hadoop()
         return system.exists(path)
@@ -74,11 +78,12 @@ class Location:
             if status.isDirectory():
                 yield from child.data_files()
             else:
-                yield FileInfo(child.path, status.getLen(), status.getModificationTime())
+                yield FileInfo(child.path, status.getLen())
 
-    def set_modified(self, epoch_ms: int) -> None:
-        system, path = self.hadoop()
-        system.setTimes(path, epoch_ms, -1)
+    def glob(self, pattern: str) -> list["Location"]:
+        """What matches a pattern below this folder, such as ``batch=*/part={1,2}``."""
+        system, path = (self / pattern).hadoop()
+        return [Location(self.spark, status.getPath().toString()) for status in system.globStatus(path) or []]
 
     def read_text(self) -> str:
         system, path = self.hadoop()

@@ -69,6 +69,8 @@ def write_table(
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}; use one of {SAVE_MODES}")
+    if mode == "overwrite" and _is_read_by(rows, location):
+        raise ValueError(f"overwriting {location} would destroy the rows that are to be written")
     file_format = file_format or format_of(location)
     if file_format == "csv":
         texts = [name for name, kind in rows.dtypes if kind == "string"]
@@ -77,6 +79,11 @@ def write_table(
     rows.write.format(file_format).mode(mode).options(**options).save(location.path)
 
 
+def right_size(rows: DataFrame) -> DataFrame:
+    """The rows in even partitions of the session's advisory size, so that a write leaves no tiny or huge files."""
+    return rows.hint("rebalance")
+
+
 def save_parquet(rows: DataFrame, location: Location, folders_by: Sequence[str] = ()) -> DataFrame:
     """Store a job's output, replacing what an earlier attempt left there, and read it back."""
     rows.write.partitionBy(*folders_by).mode("overwrite").parquet(location.path)
@@ -94,3 +101,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     layout = StructType.fromDDL(schema)
     records = json.dumps([dict(zip(layout.names, row, strict=True)) for row in rows])
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(layout))))
+
+
+def _is_read_by(rows: DataFrame, location: Location) -> bool:
+    prefix = f"{location.uri()}/"
+    return location.exists() and any(f"{file}/".startswith(prefix) for file in rows.inputFiles())

@@ -1,8 +1,6 @@
 """Topics of keyed JSON messages, stored as Parquet in ``MESSAGE_SCHEMA`` or served by Kafka."""
 
-import math
 import re
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +12,7 @@ from riskloom.sources.tables import observed
 
 # By default a micro-batch gives each core this much of a stored topic.
 BATCH_BYTES_PER_CORE = 32 * 2**20
+_FEWEST_BYTES_PER_TASK = 2**19
 
 TOPIC_PARTITIONS = 16
 
@@ -23,38 +22,23 @@ def read_topic(topic: Location) -> DataFrame:
     return topic.require().spark.read.schema(MESSAGE_SCHEMA).parquet(topic.path, recursiveFileLookup=True)
 
 
+def read_payloads(topic: Location) -> DataFrame:
+    """As ``read_topic``, for a job that decodes every message."""
+    return _spread_for_decoding(read_topic(topic), topic)
+
+
 def stream_topic(topic: Location, batch_bytes: int | None = None) -> DataFrame:
     """A stored topic as a stream from its start, oldest file first, including files that arrive later.
 
     A micro-batch takes whole files up to ``batch_bytes``, and at least one.
     """
-    reader = topic.require().spark.readStream.schema(MESSAGE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes or _batch_bytes(topic.spark))
+    reader = topic.require().spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes or default_batch_bytes(topic.spark))
     # Files may be of any age: by default the source ignores those a week older than the newest.
     reader = reader.option("maxFileAge", "36500d")
-    if topic.is_folder():
-        return reader.parquet(topic.path)
     # The source takes a single file only if its name is written as a pattern.
-    return reader.parquet(re.sub(r"([^/]+)$", r"{\1}", topic.path))
-
-
-def stream_in_arrival_order(archive: Location, staging: Location, batch_bytes: int | None = None) -> DataFrame:
-    """Replay an archive whose files are in any order, so that no batch precedes an earlier arrival.
-
-    An archive larger than one batch is sorted into ``staging`` once; a restart finds it there.
-    """
-    spark = archive.require().spark
-    batch_bytes = batch_bytes or _batch_bytes(spark)
-    ready = staging / "_ORDERED"
-    if not ready.exists():
-        size = archive.size()
-        if size <= batch_bytes:
-            return stream_topic(archive, batch_bytes)
-        files = math.ceil(size / min(batch_bytes, BATCH_BYTES_PER_CORE))
-        read_topic(archive).repartitionByRange(files, *ARRIVAL_ORDER).write.mode("overwrite").parquet(staging.path)
-        _age_by_name(staging)
-        ready.write_text("")
-    return stream_topic(staging, batch_bytes)
+    path = topic.path if topic.is_folder() else re.sub(r"([^/]+)$", r"{\1}", topic.path)
+    return _spread_for_decoding(reader.parquet(path), topic)
 
 
 def append_to_topic(messages: DataFrame, topic: Location, name: str, partitions: int = TOPIC_PARTITIONS) -> int:
@@ -100,21 +84,25 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def send_to_kafka(messages: DataFrame, servers: str) -> None:
-    """Send each message to the topic that it names, at least once."""
-    records = messages.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    return messages.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+
+
+def send_to_kafka(messages: DataFrame, servers: str) -> int:
+    """Send each message to the topic that it names, at least once, and return how many there were."""
+    records, sent = observed(to_kafka_records(messages), {"messages": F.count("*")})
     records.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    return sent.get["messages"]
 
 
-def _batch_bytes(spark: SparkSession) -> int:
+def default_batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def _age_by_name(folder: Location) -> None:
-    """The stream takes files by modification time, but ranges are numbered in the names and written in any order."""
-    files = sorted(folder.data_files())
-    newest_ms = max(file.modified_ms for file in files)
-    for age, file in enumerate(reversed(files)):
-        Location(folder.spark, file.path).set_modified(newest_ms - 1000 * age)
-    if any(first.modified_ms >= second.modified_ms for first, second in pairwise(sorted(folder.data_files()))):
-        raise RuntimeError(f"an ordered replay needs a file system that can set modification times: {folder}")
+def _spread_for_decoding(messages: DataFrame, topic: Location) -> DataFrame:
+    """Deal out a topic too small to give every core a split: JSON costs far more than its compressed bytes suggest."""
+    size = topic.size()
+    tasks = min(size // _FEWEST_BYTES_PER_TASK, topic.spark.sparkContext.defaultParallelism)
+    if tasks < 2 or size > default_batch_bytes(topic.spark) // 4:
+        return messages
+    return messages.repartition(tasks, "partition_id", "msg_offset")

@@ -7,12 +7,14 @@ which spread a busy card over many tasks.
 """
 
 from abc import abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.bundle import ScoringBundle
 from riskloom.operators.joins import lookup_join
+from riskloom.operators.live_velocity import with_velocity_on_arrival
 from riskloom.operators.messages import (
     REQUEST_FIELDS,
     parse_predictions,
@@ -21,7 +23,7 @@ from riskloom.operators.messages import (
     prediction_messages,
 )
 from riskloom.operators.sessions import card_sessions
-from riskloom.operators.velocity import VELOCITY, with_velocity, with_velocity_on_arrival
+from riskloom.operators.velocity import VELOCITY, with_velocity
 from riskloom.schemas import ARRIVAL_ORDER, MESSAGE_SCHEMA, REQUEST_SCHEMA
 from riskloom.sources.files import Location
 from riskloom.streaming.events import first_arrivals
@@ -66,8 +68,8 @@ class CardVelocity(_CardEventJob):
         changed = _with_neighbours(days, 1)
         stored = self.velocities.read_before(batch_id, _with_neighbours(changed, -1))
         affected, unaffected = _split_by_card(stored, events)
-        recounted = with_velocity(affected.drop(VELOCITY).unionByName(events.drop("amt")))
-        self.velocities.replace(changed, recounted.unionByName(unaffected), batch_id)
+        recounted = with_velocity(affected.drop(VELOCITY).unionByName(events.drop("amt")), key="event_id")
+        self.velocities.replace(changed, recounted.drop("copies").unionByName(unaffected), batch_id)
 
     def result(self) -> DataFrame:
         return self.velocities.read()
@@ -93,15 +95,19 @@ class CardSessions(_CardEventJob):
 
 
 class LiveVelocityScorer(_CardEventJob):
-    """Scores each event once, with its card's velocity as known on arrival instead of the sender's claim."""
+    """Scores each event once, with its card's velocity as known on arrival instead of the sender's claim.
+
+    ``predictions`` and ``forward`` are as in ``scoring.Scorer``.
+    """
 
     event_fields = (
         f"broker_time timestamp_ntz, partition_id bigint, msg_offset bigint, true_fraud_label int, {REQUEST_SCHEMA}"
     )
 
-    def __init__(self, folder: Location, bundle: ScoringBundle):
+    def __init__(self, folder: Location, bundle: ScoringBundle, forward: Callable[[DataFrame], object] | None = None):
         super().__init__(folder)
         self.bundle = bundle
+        self.forward = forward
         self.predictions = BatchLog(folder / "prediction_messages.parquet", MESSAGE_SCHEMA)
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -111,7 +117,9 @@ class LiveVelocityScorer(_CardEventJob):
     def write_events(self, events: DataFrame, days: set[int], batch_id: int) -> None:
         history = self.events.read_before(batch_id, _with_neighbours(days, -1))
         requests = with_velocity_on_arrival(events.drop(VELOCITY), history, "event_id", ARRIVAL_ORDER)
-        self.predictions.append(prediction_messages(self.bundle.score(requests), batch_id), batch_id)
+        published = self.predictions.append(prediction_messages(self.bundle.score(requests), batch_id), batch_id)
+        if self.forward:
+            self.forward(published)
 
     def result(self) -> DataFrame:
         """The published decisions, decoded."""

@@ -5,18 +5,20 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.session import session_settings
+from riskloom.session import is_local, session_settings
 from riskloom.sources.files import Location
 
-# State lives on the executors' disks rather than their heaps, and each batch uploads only its changes.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # State lives on the executors' disks rather than their heaps, and each batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A cached batch is read at once and dropped, which doesn't repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -53,7 +55,7 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(poll_seconds * 1000)} milliseconds")
-        with session_settings(self.folder.spark, _STATE_SETTINGS):
+        with session_settings(self.folder.spark, _stream_settings(self.folder.spark)):
             return writer.start()
 
     def drain(self, *streams: DataFrame) -> DataFrame:
@@ -82,3 +84,10 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return _STREAM_SETTINGS
+    # State partitions are never coalesced, and a single process would open a store for each of the default 200.
+    return _STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

@@ -94,7 +94,7 @@ class Scorer(_RequestJob):
     least once, for instance to send them to Kafka.
     """
 
-    def __init__(self, folder: Location, bundle: ScoringBundle, forward: Callable[[DataFrame], None] | None = None):
+    def __init__(self, folder: Location, bundle: ScoringBundle, forward: Callable[[DataFrame], object] | None = None):
         super().__init__(folder)
         self.bundle = bundle
         self.forward = forward

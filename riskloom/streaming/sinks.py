@@ -1,5 +1,6 @@
 """Two kinds of Parquet output that a repeated micro-batch leaves unchanged."""
 
+import math
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -51,8 +52,15 @@ class BatchLog(_BatchFolders):
     """Rows that are only ever added."""
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's rows and return them as read back."""
-        self._write(rows, batch_id)
+        """Store the batch's rows and return them as read back.
+
+        What an earlier attempt stored in full stays, since a stream may already have read those files.
+        """
+        if (self._folder(batch_id) / "_SUCCESS").exists():
+            # A stateful stream commits its state only as the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._write(rows, batch_id)
         return self._read([self._folder(batch_id)])
 
     def read(self) -> DataFrame:
@@ -60,8 +68,8 @@ class BatchLog(_BatchFolders):
 
     def read_before(self, batch_id: int, parts: Iterable[int]) -> DataFrame:
         """What earlier batches added to the given parts."""
-        folders = (self._folder(earlier, part) for part in parts for earlier in range(batch_id))
-        return self._read(folder for folder in folders if folder.exists())
+        folders = self.location.glob(f"batch=*/{PART}={{{','.join(map(str, parts))}}}")
+        return self._read(folder for folder in folders if folder.path.split("/")[-2] != self._folder(batch_id).name)
 
 
 class CurrentTable(_BatchFolders):
@@ -97,19 +105,29 @@ class CurrentTable(_BatchFolders):
         written = dict.fromkeys(self.parts_written(batch_id), batch_id)
         index = {part: batch for part, batch in previous.items() if part not in parts} | written
         (self._indexes / str(batch_id)).write_json(index)
-        self._created |= written.items()
-        self._remove_superseded(in_use={*previous.items(), *index.items()})
-
-    def _index(self, before: float = float("inf")) -> dict[int, int]:
-        for batch_id in sorted(map(int, self._indexes.children()), reverse=True):
-            file = self._indexes / str(batch_id)
-            if batch_id < before and file.size():
-                return {int(part): batch for part, batch in file.read_json().items()}
-        return {}
-
-    def _remove_superseded(self, in_use: set[tuple[int, int]]) -> None:
-        """Remove the versions of parts that this object wrote and neither of the last two indexes names."""
-        for part, batch_id in self._created - in_use:
-            system, path = self._folder(batch_id, part).hadoop()
+        made = [self._indexes / str(batch_id), *(self._folder(batch_id, part) for part in written)]
+        self._created.update(location.path for location in made)
+        self._remove_superseded(in_use=self._paths_of(batch_id) | self._paths_of(self._newest_index(batch_id)))
+
+    def _newest_index(self, before: float) -> int | None:
+        batch_ids = sorted(map(int, self._indexes.children()), reverse=True)
+        return next((batch for batch in batch_ids if batch < before and (self._indexes / str(batch)).size()), None)
+
+    def _index(self, before: float = math.inf) -> dict[int, int]:
+        batch_id = self._newest_index(before)
+        stored = {} if batch_id is None else (self._indexes / str(batch_id)).read_json()
+        return {int(part): batch for part, batch in stored.items()}
+
+    def _paths_of(self, batch_id: int | None) -> set[str]:
+        """That batch's index and the folders it names."""
+        if batch_id is None:
+            return set()
+        folders = (self._folder(batch, part) for part, batch in self._index(batch_id + 1).items())
+        return {location.path for location in (self._indexes / str(batch_id), *folders)}
+
+    def _remove_superseded(self, in_use: set[str]) -> None:
+        """Remove what this very object wrote and the last two versions of the table no longer need."""
+        for own_path in self._created - in_use:
+            system, path = Location(self.location.spark, own_path).hadoop()
             system.delete(path, True)
         self._created &= in_use

@@ -3,19 +3,22 @@ from pathlib import Path
 
 import pytest
 
+from riskloom.plans.preparation import PreparedRun
+from riskloom.queries.preparation import prepared_run
 from riskloom.session import build_session
 from riskloom.sources.files import Location
 from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with a half-hour offset and daylight saving, which no result may depend on."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )
@@ -43,6 +46,12 @@ def empty_dir(tmp_path_factory) -> str:
     return awkward_tables.write_all(tmp_path_factory.mktemp("empty"), empty=True)
 
 
+@pytest.fixture(scope="session")
+def prepared(spark, data_dir, tmp_path_factory) -> PreparedRun:
+    """The sample payments, prepared once for all tests that only read them."""
+    return prepared_run(data_dir, Location(spark, str(tmp_path_factory.mktemp("prepared"))))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))

@@ -1,19 +1,42 @@
 """Helpers for comparing tables and for stating expected results by brute force."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def make_table(spark: SparkSession, rows: Iterable[Sequence | dict], layout: StructType | str) -> DataFrame:
+    schema = StructType.fromDDL(layout) if isinstance(layout, str) else layout
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
 def records(table: DataFrame) -> list[dict]:
     return table.toArrow().to_pylist()
 
 
+def frame(table: DataFrame) -> pd.DataFrame:
+    return table.toArrow().to_pandas()
+
+
+def final_plan(table: DataFrame) -> str:
+    """The physical plan that computed the table, after adaptive execution has had its say."""
+    table.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def by_key(table: DataFrame, key: str, value: str) -> dict:
     pairs = table.select(key, value).collect()
     assert len(dict(pairs)) == len(pairs), f"{key} is not unique"
