@@ -17,6 +17,10 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Inferred null filters narrow a state's schema except in a batch without data, where a restart would reject it.
+    "spark.sql.constraintPropagation.enabled": "false",
     # A cached batch is read at once and dropped, which doesn't repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
