@@ -2,8 +2,7 @@
 
 import math
 import time
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Model
@@ -17,7 +16,7 @@ from riskloom.operators.shaping import require_columns
 from riskloom.operators.splits import FRAUD, LEGITIMATE, class_sizes, with_class_weights
 from riskloom.schemas import LABEL
 from riskloom.sources.files import Location
-from riskloom.sources.workspace import shared_folder
+from riskloom.sources.workspace import checkpoint
 
 MODEL_FILE = "model.json"
 
@@ -70,57 +69,49 @@ class FittedModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, cached and laid out for repeated fits, of which ``fits_at_once`` keep the cluster busy."""
+    """Labelled feature vectors laid out for repeated fits, of which ``fits_at_once`` keep the cluster busy."""
 
-    rows: DataFrame
+    vectors: DataFrame
     features: Sequence[str]
     fits_at_once: int
 
+    @classmethod
+    def of(
+        cls, rows: DataFrame, features: Sequence[str], key: str = "row_id", keep: Sequence[str] = (), fits: int = 1
+    ) -> "TrainingSet":
+        """The labelled rows, placed by ``key`` so that a rerun fits the same model.
+
+        ``keep`` names further columns to filter on. The cluster's cores are shared among ``fits`` fits.
+        Each caches a binned copy of its own, so the larger the table, the fewer run at once.
+        """
+        require_columns(rows, [key, LABEL, *features])
+        labelled = rows.where(F.col(LABEL).isin(LEGITIMATE, FRAUD))
+        size, cores = labelled.count(), rows.sparkSession.sparkContext.defaultParallelism
+        share = math.ceil(cores / min(fits, _MOST_FITS_AT_ONCE))
+        tasks = max(min(size // _FEWEST_ROWS_PER_TASK, share), size // _MOST_ROWS_PER_TASK + 1)
+        placed = labelled.repartition(tasks, key).sortWithinPartitions(key)
+        # Every pass of a fit sends its input's lineage to every task, so that is cut here.
+        vectors = checkpoint(placed.select(LABEL, *keep, _vector(features).alias("features")))
+        return cls(vectors, list(features), min(math.ceil(2 * cores / tasks), _MOST_FITS_AT_ONCE))
+
     def where(self, condition: Column) -> "TrainingSet":
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self, vectors=self.vectors.where(condition))
 
     def fit(self, spec: ModelSpec) -> FittedModel:
-        sizes = class_sizes(self.rows)
+        sizes = class_sizes(self.vectors)
         total_weight = sizes[LEGITIMATE] + spec.fraud_weight * sizes[FRAUD]
         if not total_weight:
             raise ValueError("the training data is empty")
         # Declaring both classes keeps the output two wide when the rows happen to hold only one.
         label = F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        weighted = with_class_weights(self.rows, spec.fraud_weight)
-        examples = weighted.select(label, "weight", _vector(self.features).alias("features"))
+        examples = with_class_weights(self.vectors, spec.fraud_weight).select(label, "weight", "features")
         started = time.monotonic()
         model = spec.classifier(total_weight).setWeightCol("weight").fit(examples)
-        return FittedModel(spec, list(self.features), model, time.monotonic() - started)
-
-
-@contextmanager
-def training_set(
-    rows: DataFrame, features: Sequence[str], key: str = "row_id", keep: Sequence[str] = (), fits: int = 1
-) -> Iterator[TrainingSet]:
-    """Cache the labelled rows for a ``with`` block, placed by ``key`` so that a rerun fits the same model.
-
-    ``keep`` names further columns to filter on. The cluster's cores are shared among ``fits`` fits.
-    Each caches a binned copy of its own, so the larger the table, the fewer run at once.
-    """
-    require_columns(rows, [key, LABEL, *features])
-    spark = rows.sparkSession
-    # Boosting cuts its ever longer lineage only if there is a checkpoint folder.
-    shared_folder(spark)
-    labelled = rows.where(F.col(LABEL).isin(LEGITIMATE, FRAUD)).select(key, LABEL, *keep, *features)
-    size = labelled.count()
-    cores = spark.sparkContext.defaultParallelism
-    share = math.ceil(cores / min(fits, _MOST_FITS_AT_ONCE))
-    tasks = max(min(size // _FEWEST_ROWS_PER_TASK, share), size // _MOST_ROWS_PER_TASK + 1)
-    cached = labelled.repartition(tasks, key).sortWithinPartitions(key).persist()
-    try:
-        yield TrainingSet(cached, features, min(math.ceil(2 * cores / tasks), _MOST_FITS_AT_ONCE))
-    finally:
-        cached.unpersist()
+        return FittedModel(spec, self.features, model, time.monotonic() - started)
 
 
 def fit_model(spec: ModelSpec, rows: DataFrame, features: Sequence[str]) -> FittedModel:
-    with training_set(rows, features) as training:
-        return training.fit(spec)
+    return TrainingSet.of(rows, features).fit(spec)
 
 
 def _vector(features: Sequence[str]) -> Column:

@@ -73,7 +73,8 @@ def _with_earlier_arrivals(arrivals: DataFrame, arrival: Sequence[str]) -> DataF
     digits = arrivals.withColumn("_unit", F.explode(F.lit(_DIGIT_UNITS))).selectExpr(
         "*", f"{time_of_day} DIV (10 * _unit) AS _leading", f"{time_of_day} DIV _unit % 10 AS _digit"
     )
-    so_far = Window.partitionBy(*_CHUNK, "_unit", "_leading").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, 0)
+    alike = Window.partitionBy(*_CHUNK, "_unit", "_leading")
+    so_far = alike.orderBy(*arrival).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = [
         F.expr(f"count_if(IF(_second >= 0, _digit < {own}, _digit + int(_unit = 1) > {own}))").over(so_far)
         for own in range(10)

@@ -74,16 +74,11 @@ def parse_requests(messages: DataFrame) -> DataFrame:
     readers = REQUEST_FIELDS | {name: EVENT_FIELDS[name] for name in ("event_id", "unix_time", "true_fraud_label")}
     sent = F.struct(*(read(_field(name)).alias(name) for name, read in readers.items()))
     typed = with_computed_once(_with_record(messages, readers), "sent", sent)
+    judged = with_computed_once(typed, "parse_status", _parse_status())
 
-    readable = {name: F.col(f"sent.{name}") for name in REQUEST_FIELDS}
-    request = [F.col("sent.event_id"), *(F.coalesce(value, defaults[name]).alias(name) for name, value in readable.items())]
-    readable["trans_date_trans_time"] = parse_time(readable["trans_date_trans_time"])
-    readable["dob"] = parse_date(readable["dob"])
-    has_bad_field = reduce(operator.or_, (value.isNull() & is_given(_field(name)) for name, value in readable.items()))
-    status = F.when(F.col("record").isNull(), "malformed").when(has_bad_field, "bad_field").otherwise("ok")
-
-    judged = with_computed_once(typed, "parse_status", status)
-    return judged.withColumn("request", F.when(F.col("parse_status") == "ok", F.struct(*request))).select(
+    filled = (F.coalesce(f"sent.{name}", defaults[name]).alias(name) for name in REQUEST_FIELDS)
+    request = F.when(F.col("parse_status") == "ok", F.struct("sent.event_id", *filled))
+    return judged.withColumn("request", request).select(
         *messages.columns,
         "parse_status",
         "request.*",
@@ -186,6 +181,14 @@ def _with_record(messages: DataFrame, names: Collection[str]) -> DataFrame:
     return with_computed_once(parsed, "record", record).drop("document")
 
 
+def _parse_status() -> Column:
+    """A field is bad if the ``record`` gives it, but its typed value in ``sent`` is of no use."""
+    usable = {name: F.col(f"sent.{name}") for name in REQUEST_FIELDS}
+    usable |= {"trans_date_trans_time": parse_time(usable["trans_date_trans_time"]), "dob": parse_date(usable["dob"])}
+    has_bad_field = reduce(operator.or_, (value.isNull() & is_given(_field(name)) for name, value in usable.items()))
+    return F.when(F.col("record").isNull(), "malformed").when(has_bad_field, "bad_field").otherwise("ok")
+
+
 def _field(name: str) -> Column:
     return F.col(f"record.`{name}`")
 

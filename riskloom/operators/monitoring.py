@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import risk_tier_counts
 from riskloom.operators.evaluation import quality_columns
+from riskloom.operators.hot_keys import HOT_KEY_ROWS, split_hot_keys
 from riskloom.operators.ordering import number_within
 from riskloom.schemas import ARRIVAL_ORDER
 
@@ -88,10 +89,14 @@ def outcome_summary(reconciled: DataFrame) -> DataFrame:
     return counts.withColumns(quality_columns("true_positive", "false_positive", "false_negative"))
 
 
-def with_batch_numbers(log: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+def with_batch_numbers(log: DataFrame, batch_size: int = BATCH_SIZE, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``batch_no``, which cuts each tracking run into consecutive batches, from 1."""
-    numbered = number_within(log, ["tracker_run"], ["logged_at", "request_id"], "batch_no")
-    return numbered.withColumn("batch_no", F.expr(f"batch_no DIV {batch_size} + 1"))
+    order = ["logged_at", "request_id"]
+    ordinary, hot = split_hot_keys(log, "tracker_run", hot_rows)
+    numbered = ordinary.withColumn("_place", F.row_number().over(Window.partitionBy("tracker_run").orderBy(*order)) - 1)
+    if hot is not None:
+        numbered = numbered.unionByName(number_within(hot, ["tracker_run"], order, "_place"))
+    return numbered.withColumn("batch_no", F.expr(f"_place DIV {batch_size} + 1")).drop("_place")
 
 
 def batch_statistics(log: DataFrame, batch: Sequence[str]) -> DataFrame:

@@ -30,6 +30,7 @@ LEGITIMATE, FRAUD = 0, 1
 PartSizes = Callable[[Mapping[int, int]], Mapping[int, Mapping[Any, int]]]
 
 _BITS_PER_PASS = 10
+_OVERDRAW = 8
 
 
 class _Cut(NamedTuple):
@@ -48,14 +49,21 @@ def require_share(name: str, share: float) -> None:
 
 
 def sample_rows(rows: DataFrame, count: int, key: str = "row_id", seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly ``count`` random rows, or all if there are fewer."""
-    return rows.orderBy(random_long(F.col(key), seed, "sample"), key).limit(count)
+    """Exactly ``count`` of the distinct rows at random, or all if there are fewer.
+
+    They are those with the lowest draws, so only rows below a cut-off that lets enough through are shuffled.
+    """
+    draw = random_share(F.col(key), seed, "sample")
+    cut_off = _OVERDRAW * count / max(rows.count(), 1)
+    while cut_off < 1 and rows.where(draw < cut_off).select(key).distinct().count() < count:
+        cut_off *= _OVERDRAW
+    return rows.where(draw < cut_off).distinct().orderBy(draw, key).limit(count)
 
 
 def sample_share(rows: DataFrame, share: float, key: str = "row_id", seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each row with probability ``share``."""
+    """Each distinct row with probability ``share``."""
     require_share("the sample share", share)
-    return rows.where(random_share(F.col(key), seed, "sample") < share)
+    return rows.where(random_share(F.col(key), seed, "sample") < share).distinct()
 
 
 def with_random_split(
@@ -83,7 +91,7 @@ def stratified_split(
     key: str = "row_id",
     seed: int = DEFAULT_SEED,
 ) -> Column:
-    """The split of each of ``rows``: exactly ``test_share`` of a class is test, ``validation_share`` of the rest validation."""
+    """Each row's split: exactly ``test_share`` of a class is test, and ``validation_share`` of the rest validation."""
     require_share("the test share", test_share)
     if validation_share:
         require_share("the validation share", validation_share)

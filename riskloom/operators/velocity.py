@@ -119,8 +119,7 @@ def _hot_card_history(keyed: DataFrame) -> DataFrame:
 
     in_cell = _sum_of_earlier_rows(F.col("_known").cast("int"), Window.partitionBy(*cell).orderBy("row_id"))
     placed = keyed.withColumn("_place", in_cell).join(cells, cell, "left")
-    place = F.col("_place")
-    return placed.withColumns({"velocity_by_position": F.col("_recent") + place, "prior_count": F.col("_prior") + place})
+    return placed.selectExpr("*", "_recent + _place AS velocity_by_position", "_prior + _place AS prior_count")
 
 
 def _cell_frames(keyed: DataFrame, cell: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from riskloom.models.families import BoostedTrees, ModelSpec
 from riskloom.models.fitting import FittedModel, fit_model
 from riskloom.models.validation import CrossValidation, best_candidate, cross_validate
 from riskloom.operators.evaluation import choose_thresholds, evaluate, score_curve
-from riskloom.operators.splits import stratified_fold, stratified_split, undersample_mark, with_validation_rows
+from riskloom.operators.splits import stratified_split, undersample_mark, with_validation_rows
 from riskloom.plans.preparation import PreparedRun
 from riskloom.schemas import FEATURE_COLUMNS, LABEL
 from riskloom.sources.files import Location, report
@@ -67,12 +67,11 @@ def train_with_random_search(
     folds: int = SEARCH_FOLDS,
     target_precision: float = TARGET_PRECISION,
 ) -> tuple[TrainedRun, CrossValidation]:
-    """Like ``train``, on a stratified split and with the candidate of best cross-validated F1, which is returned too."""
+    """Like ``train``, on a stratified split and with the candidate of best mean fold F1, which is returned too."""
     rows = prepared.complete_rows()
     rows = _with_fit_mark(rows.withColumn("split", stratified_split(rows)))
     fit_rows = rows.where("used_in_fit")
-    dealt = fit_rows.withColumn("fold", stratified_fold(fit_rows, folds))
-    tried = cross_validate(candidates or draw_candidates(), dealt, FEATURE_COLUMNS, folds)
+    tried = cross_validate(candidates or draw_candidates(), fit_rows, FEATURE_COLUMNS, folds)
     winner = best_candidate(tried)
     folder = _run_folder(root)
     report(folder, "search", {"winner": winner.summary(), "candidates": [candidate.summary() for candidate in tried]})

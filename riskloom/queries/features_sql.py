@@ -38,7 +38,8 @@ FROM card_transactions WHERE isfinite(amt + city_pop + lat + long + merch_lat +
 AGE_GROUPS = f"""
 SELECT row_id, customer_age, ['Youth', 'Adult', 'Senior', 'Elderly'][age_code + 1] AS age_bin, age_code
 FROM (
-    SELECT row_id, {AGE} AS customer_age, CASE WHEN customer_age BETWEEN 0 AND 99 THEN customer_age // 25 END AS age_code
+    SELECT row_id, {AGE} AS customer_age,
+        CASE WHEN customer_age BETWEEN 0 AND 99 THEN customer_age // 25 END AS age_code
     FROM card_transactions
 )
 """

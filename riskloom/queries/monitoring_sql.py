@@ -67,7 +67,8 @@ WITH positions AS (
     FROM consumer_commits GROUP BY ALL
 ),
 ends AS (SELECT topic, partition_id, max(msg_offset) + 1 AS log_end_offset FROM {_BOTH_TOPICS} GROUP BY ALL)
-SELECT *, coalesce(sum(offset_lag) FILTER (offset_lag > 0) OVER (PARTITION BY group_name, topic), 0)::BIGINT AS total_lag
+SELECT *,
+    coalesce(sum(offset_lag) FILTER (offset_lag > 0) OVER (PARTITION BY group_name, topic), 0)::BIGINT AS total_lag
 FROM (SELECT *, log_end_offset - current_offset AS offset_lag FROM positions LEFT JOIN ends USING (topic, partition_id))
 """
 

@@ -29,7 +29,8 @@ def approximate_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(
         spark,
         [(name, counts[name], q1, q2, q3, *outliers.iqr_bounds(q1, q3)) for name, (q1, q2, q3) in quartiles.items()],
-        "measure string, value_count bigint, q1 double, median double, q3 double, lower_bound double, upper_bound double",
+        "measure string, value_count bigint, q1 double, median double, q3 double,"
+        " lower_bound double, upper_bound double",
     )
 
 
@@ -45,7 +46,8 @@ def remove_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = materialize(_measures(spark, data_dir, "trans_num", LABEL), "measures")
     kept = outliers.remove_outliers(measures, outliers.fit_iqr_bounds(measures, MEASURES))
     before, after = run_together(spark, [measures.count, kept.count])
-    report(new_workspace(spark, "remove_outlier_rows"), "outliers", {"rows_kept": after, "rows_removed": before - after})
+    output = new_workspace(spark, "remove_outlier_rows")
+    report(output, "outliers", {"rows_kept": after, "rows_removed": before - after})
     return kept.drop(*MEASURES)
 
 

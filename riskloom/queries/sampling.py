@@ -10,17 +10,17 @@ from riskloom.sources.files import report
 from riskloom.sources.tables import load_payments, observed, save_parquet
 from riskloom.sources.workspace import materialize, new_workspace
 
-SAMPLE_COLUMNS = ("trans_num", "cc_num", "category", "amt", LABEL)
+SAMPLE_COLUMNS = ("row_id", "trans_num", "cc_num", "category", "amt", LABEL)
 
 
 def sample_fixed_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random sample of exactly 100 payments."""
-    return splits.sample_rows(distinct_payments(load_payments(spark, data_dir), *SAMPLE_COLUMNS), 100)
+    return splits.sample_rows(load_payments(spark, data_dir).select(*SAMPLE_COLUMNS), 100)
 
 
 def sample_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random tenth of the payments."""
-    return splits.sample_share(distinct_payments(load_payments(spark, data_dir), *SAMPLE_COLUMNS), 0.1)
+    return splits.sample_share(load_payments(spark, data_dir).select(*SAMPLE_COLUMNS), 0.1)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_workspace(spark, "random_split")
     split = splits.with_random_split(distinct_payments(load_payments(spark, data_dir), LABEL))
     stored = save_parquet(split, output / "split.parquet")
-    report(output, "split", {"classes": [line.asDict() for line in splits.class_distribution(stored, "split").collect()]})
+    classes = splits.class_distribution(stored, "split").collect()
+    report(output, "split", {"classes": [line.asDict() for line in classes]})
     return stored
 
 

@@ -38,8 +38,10 @@ def rejoin_features_and_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "features.csv": distinct_payments(payments, "cc_num", "amt", "city_pop", "unix_time"),
         "labels.csv": distinct_payments(payments, LABEL).dropna(),
     }
-    features, labels = run_together(spark, [partial(_through_csv, rows, output / name) for name, rows in tables.items()])
-    paired, counts = observed(features.join(labels, "row_id", "left"), {"unlabelled": F.count_if(F.col(LABEL).isNull())})
+    reloads = [partial(_through_csv, rows, output / name) for name, rows in tables.items()]
+    features, labels = run_together(spark, reloads)
+    paired = features.join(labels, "row_id", "left")
+    paired, counts = observed(paired, {"unlabelled": F.count_if(F.col(LABEL).isNull())})
     stored = save_parquet(paired, output / "paired.parquet")
     report(output, "feature_rows", counts.get)
     return stored

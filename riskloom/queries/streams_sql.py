@@ -113,7 +113,8 @@ FROM card_events
 CARD_SESSIONS = f"""
 WITH {_CARD_EVENT_STEPS},
 gaps AS (SELECT *, unix_time - lag(unix_time) OVER (PARTITION BY cc_num ORDER BY unix_time) AS gap FROM card_events)
-SELECT cc_num, min(unix_time) AS first_time, max(unix_time) AS last_time, count(*) AS event_count, max(amt) AS max_amount
+SELECT cc_num, min(unix_time) AS first_time, max(unix_time) AS last_time, count(*) AS event_count,
+    max(amt) AS max_amount
 FROM (SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY cc_num ORDER BY unix_time) AS session_no FROM gaps)
 GROUP BY cc_num, session_no
 """

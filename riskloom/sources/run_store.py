@@ -16,7 +16,6 @@ log = logging.getLogger(__name__)
 DATA_AREA = "data_artifacts"
 MODEL_AREA = "model_artifacts"
 INFERENCE_AREA = "inference_artifacts"
-EXPERIMENT_AREA = "experiment_artifacts"
 
 RUN_ID_FORMAT = "%Y%m%d%H%M%S"
 KEPT_RUNS = 5

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import utc_clock
-from riskloom.schemas import ARRIVAL_ORDER, MESSAGE_SCHEMA
+from riskloom.schemas import MESSAGE_SCHEMA
 from riskloom.sources.files import Location
 from riskloom.sources.tables import observed
 

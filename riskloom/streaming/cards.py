@@ -80,8 +80,8 @@ class CardSessions(_CardEventJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        layout = f"cc_num bigint, first_time bigint, last_time bigint, event_count bigint, max_amount double, {PART} int"
-        self.sessions = CurrentTable(folder / "sessions", layout)
+        fields = "cc_num bigint, first_time bigint, last_time bigint, event_count bigint, max_amount double"
+        self.sessions = CurrentTable(folder / "sessions", f"{fields}, {PART} int")
 
     def write_events(self, events: DataFrame, days: set[int], batch_id: int) -> None:
         # An event can extend a session that ended the evening before, or fall inside any that ends later.

@@ -164,8 +164,9 @@ def prediction_messages() -> list[dict]:
         *_NO_OBJECTS,
     ]
     rows = [message(n, payload, 60 + 5 * n, n % 2, PREDICTION_TOPIC) for n, payload in enumerate(payloads)]
-    delays = (-0.000001, 0, 600, 600.000001)
-    return rows + [message(900 + n, answer("evt_102", n % 2), 700 + d, 0, PREDICTION_TOPIC) for n, d in enumerate(delays)]
+    for n, delay in enumerate((-0.000001, 0, 600, 600.000001)):
+        rows.append(message(900 + n, answer("evt_102", n % 2), 700 + delay, 0, PREDICTION_TOPIC))
+    return rows
 
 
 def consumer_commits() -> list[tuple]:
@@ -256,7 +257,8 @@ def saved_artifacts() -> list[tuple]:
     def stump(feature: str, threshold: float, gain: float) -> list[dict]:
         return [{"feature": feature, "threshold": threshold, "left": 2, "right": 1}, {"leaf": gain}, {"leaf": -0.01}]
 
-    indicators = ["gender_M", "gender_m", "gender_F", *(f"merchant_category_{x}" for x in ("home", "travel", "misc_pos"))]
+    indicators = ["gender_M", "gender_m", "gender_F"]
+    indicators += [f"merchant_category_{label}" for label in ("home", "travel", "misc_pos")]
     numbers = ["amount_log", "velocity_last_24h", "velocity_last_24h_log", "city_population_log", "is_weekend"]
     bins = ["customer_age_binned", "transaction_hour_binned", "distance_to_merchant_binned", "location_mismatch"]
     names = ["unheard_of", *indicators, "merchant_category_kids___pets", *numbers, *bins, "day_of_week", "amount"]
@@ -277,7 +279,7 @@ def saved_artifacts() -> list[tuple]:
         "20240201_000000": files | model,
         "20240301_000000": files | {"features.json": ["amount"]},
     }
-    return [(f"{run}/{name}", run, name, json.dumps(body)) for run, saved in runs.items() for name, body in saved.items()]
+    return [(f"{run}/{name}", run, name, json.dumps(body)) for run in runs for name, body in runs[run].items()]
 
 
 def write_messages(file: Path, messages: list[dict]) -> None:
@@ -295,6 +297,7 @@ def write_all(folder: Path, empty: bool = False) -> str:
     logged |= {"inference_time_ms": real, "fraud_probability": real, "predicted_class": small}
     commit = {"group_name": text, "topic": text, "partition_id": whole, "next_offset": whole, "committed_at": time}
     score = {"row_id": whole, "model_name": text, "holdout": text, "probability": real, "is_fraud": small}
+    saved_file = dict.fromkeys(["artifact_path", "run_id", "file_name", "content"], text)
     tables = {
         "card_transactions": (payments(), to_arrow_schema(TRANSACTION_SCHEMA)),
         "transaction_messages": (payment_messages(), to_arrow_schema(MESSAGE_SCHEMA)),
@@ -304,7 +307,7 @@ def write_all(folder: Path, empty: bool = False) -> str:
         "holdout_scores": (holdout_scores(), score),
         "name_genders": (name_genders(), {"first": text, "last": text, "gender": text, "looked_up_at": time}),
         "artifact_objects": (artifact_objects(), {"object_key": text, "size_bytes": whole, "modified_at": time}),
-        "saved_artifacts": (saved_artifacts(), dict.fromkeys(["artifact_path", "run_id", "file_name", "content"], text)),
+        "saved_artifacts": (saved_artifacts(), saved_file),
     }
     for name, (rows, fields) in tables.items():
         schema = pa.schema(fields)

@@ -1,4 +1,4 @@
-"""Payloads are judged as a strict JSON parser would judge them, and published ones decode to what was sent."""
+"""Payloads are read as strictly as JSON demands, and published ones decode to what was sent."""
 
 import json
 import math
@@ -44,7 +44,9 @@ def test_exactly_the_damaged_payloads_that_are_no_json_object_are_malformed(spar
     messages = make_table(spark, [message(*numbered) for numbered in enumerate(payloads)], MESSAGE_SCHEMA)
 
     status = by_key(parse_requests(messages.repartition(4)), "msg_offset", "parse_status")
-    assert [text for offset, text in enumerate(payloads) if (status[offset] == "malformed") == is_json_object(text)] == []
+    accepted = {payloads[offset] for offset in status if status[offset] != "malformed"}
+    assert len(status) == len(payloads)
+    assert accepted == set(filter(is_json_object, payloads))
 
 
 def test_published_envelopes_hold_each_distinct_payment_unchanged(spark, awkward_dir):

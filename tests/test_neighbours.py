@@ -26,7 +26,7 @@ def fraud_distances(model_rows) -> pd.DataFrame:
 
 
 def lumpy_points(count: int) -> list[tuple]:
-    """A third are one point, a third lie on a coarse grid full of ties, and the rest are scattered with far outliers."""
+    """A third are one point, a third lie on a coarse grid full of ties, and the rest are scattered widely."""
     draw = random.Random(4)
     kinds = [
         lambda: (1.0, 1.0, 0, 0),

@@ -8,11 +8,13 @@ from itertools import accumulate
 import pytest
 
 from riskloom.operators.features import MEASURES
+from riskloom.operators.monitoring import with_batch_numbers
 from riskloom.operators.ordering import number_within, running_totals
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.queries import cleaning, evaluation, evaluation_sql, outliers, outliers_sql, profiling
 from riskloom.schemas import RAW_MEASURES
 from riskloom.session import session_settings
+from riskloom.sources.tables import load
 from tests.support import by_key, make_table, records, run_sql
 
 TABLES = pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
@@ -48,6 +50,12 @@ def test_numbers_and_totals_carry_over_the_slices_of_a_large_group(spark):
     assert totals == {key: total for group in members.values() for key, total in zip(group, accumulate(group.values()))}
 
 
+def test_a_hot_tracking_run_is_cut_into_the_same_batches(spark, awkward_dir):
+    log = load(spark, awkward_dir, "inference_log")
+    as_hot = by_key(with_batch_numbers(log, 7, hot_rows=50), "request_id", "batch_no")
+    assert as_hot == by_key(with_batch_numbers(log, 7), "request_id", "batch_no")
+
+
 @pytest.mark.parametrize("effort", [{}, {"sketch_error": 0.02, "list_limit": 3}], ids=["one pass", "many passes"])
 def test_exact_quantiles_do_not_depend_on_the_sketch(spark, effort):
     draw, shares = random.Random(2), [0.0, 0.25, 0.5, 0.75, 1.0]

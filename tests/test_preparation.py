@@ -56,7 +56,8 @@ def test_a_run_holds_its_splits_and_is_reused_until_it_is_damaged_or_forced(paym
     for split, side, kind in (("train", "X", "csv"), ("test", "X", "parquet"), ("test", "Y", "csv")):
         columns = FEATURE_COLUMNS if side == "X" else ["is_fraud"]
         expected = first.rows().where(f"split = '{split}'").select("row_id", *columns)
-        assert_same_rows(records(read_table(first.folder / f"{side}_{split}.{kind}", expected.schema)), records(expected))
+        exported = read_table(first.folder / f"{side}_{split}.{kind}", expected.schema)
+        assert_same_rows(records(exported), records(expected))
     assert first.recipe().names == list(FEATURE_NAMES)
     assert prepare(payments, folder, settings).run_id == first.run_id
 

@@ -104,6 +104,12 @@ def test_choices_depend_on_the_seed_but_not_on_order_or_partitions(spark):
     assert all(other != same for other, same in zip(choices(rows, 43), usual))
 
 
+def test_copies_change_no_sample_however_many_there_are(spark):
+    rows = labels(spark, 60, 0)
+    flooded = rows.union(spark.range(5000).selectExpr("7L AS row_id", "0 AS is_fraud"))
+    assert splits.sample_rows(flooded, 10).collect() == splits.sample_rows(rows, 10).collect()
+
+
 def test_new_payments_move_no_old_one_across_the_split(spark):
     few, many = (by_key(splits.with_random_split(labels(spark, size, 0)), "row_id", "split") for size in (100, 900))
     assert few.items() <= many.items()

@@ -90,7 +90,8 @@ def test_prepared_deliveries_count_padded_repeats_once_and_keep_rows_that_only_s
     deliver(folder, "b.csv", [line(1, category=" home "), line(3, unix_time=later), line(4, row_id="", cc_num="")])
 
     run = prepare_source(folder / "deliveries", folder / "store", formats=("csv",))
-    assert run.rows().select("row_id", "velocity_last_24h").sort("row_id").collect() == [(None, 0), (1, 0), (1, 0), (3, 2)]
+    velocities = run.rows().select("row_id", "velocity_last_24h").sort("row_id")
+    assert velocities.collect() == [(None, 0), (1, 0), (1, 0), (3, 2)]
     assert prepare_source(folder / "deliveries", folder / "store", formats=("csv",)).run_id == run.run_id
 
 
@@ -131,7 +132,7 @@ def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
 
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session_on(master: str) -> Mock:
-        return Mock(**{"conf.get.return_value": None, "sparkContext": Mock(master=master, getCheckpointDir=lambda: None)})
+        return Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
 
     assert "riskloom-" in workspace.shared_folder(session_on("local[2]")).name
     for master in ("yarn", "local-cluster[2,1,1024]"):

@@ -72,8 +72,8 @@ def test_a_job_that_breaks_off_and_restarts_in_small_batches_ends_alike(spark, d
 def test_a_late_event_merges_two_sessions_across_midnight(folder, tmp_path):
     midnight = 20_000 * 86_400
     for batch, times in enumerate([(-1900, 1700, 3501), (-100,)]):
-        payloads = [event(time, unix_time=midnight + time, amt=float(time)) for time in times]
-        write_messages(tmp_path / "topic" / f"{batch}.parquet", [message(*sent) for sent in enumerate(payloads, 9 * batch)])
+        payloads = enumerate((event(time, unix_time=midnight + time, amt=float(time)) for time in times), 9 * batch)
+        write_messages(tmp_path / "topic" / f"{batch}.parquet", [message(*numbered) for numbered in payloads])
         sessions = CardSessions(folder / "job").drain(stream_topic(folder / "topic"))
     assert sorted(sessions.collect()) == [
         (CARD, midnight - 1900, midnight + 1700, 3, 1700.0),

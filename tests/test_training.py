@@ -155,8 +155,8 @@ def test_imbalance_remedies_are_compared_on_one_test_split(prepared, model_rows,
 
     assert set(rows.tuned_threshold) == {tuned}
     assert min(held_out_auc(rows, "weighted_probability"), held_out_auc(rows, "oversampled_probability")) >= 0.7
-    strategies = (folder / "strategies.json").read_json()
-    assert strategies["oversampled_tuned"]["f1"] == pytest.approx(f1(test.is_fraud, test.oversampled_probability >= tuned))
+    reported = (folder / "strategies.json").read_json()["oversampled_tuned"]
+    assert reported["f1"] == pytest.approx(f1(test.is_fraud, test.oversampled_probability >= tuned))
     origins = frame(read_table(folder / "train_resampled.parquet"))[["base_row_id", "neighbour_row_id"]].dropna()
     assert set(rows.split[origins.to_numpy(int).ravel()]) == {"train"}
 
@@ -203,7 +203,7 @@ def test_one_class_can_be_fitted_but_no_rows_cannot(spark, folder):
         fit_model(DecisionTree(), rows.where("x < 0"), ["x"])
 
 
-@pytest.mark.parametrize("settings", [{"family": "oracle"}, {"family": "decision_tree", "trees": 3}])
+@pytest.mark.parametrize("settings", [{"family": "crystal_ball"}, {"family": "decision_tree", "trees": 3}])
 def test_unknown_families_and_settings_are_refused(settings):
     with pytest.raises(ValueError):
         model_spec(**settings)
