@@ -8,14 +8,12 @@ list is bracketed again, which narrows it a thousandfold each time. No row is ev
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import as_number
-from riskloom.session import run_together
 
 Quantiles = dict[str, list[float | None]]
 
@@ -26,7 +24,7 @@ class _Search(NamedTuple):
     column: str
     probability: float
     share: float
-    size: float = math.inf
+    size: int
     low: float = -math.inf
     high: float = math.inf
 
@@ -44,7 +42,7 @@ class _Cell(NamedTuple):
 
 
 def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.001
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.005
 ) -> Quantiles:
     """Per column, values whose rank is within ``rank_error`` of each probability. One pass."""
     found = _numbers(rows, columns).approxQuantile(list(columns), list(probabilities), rank_error)
@@ -64,19 +62,14 @@ def exact_quantiles(
     returns. They never change the result, which rests on exact counts alone.
     """
     values = _numbers(rows, columns)
-    searches = [_Search(name, p, share=p) for name in columns for p in probabilities]
-    first_sketch = partial(_sketch_edges, values, searches, sketch_error)
-    row_count, edges = run_together(rows.sparkSession, [values.count, first_sketch])
+    row_count = values.count()
+    searches = [_Search(name, p, share=p, size=row_count) for name in columns for p in probabilities if row_count]
     found = {}
-    while edges:
-        brackets = defaultdict(list)
-        for search, (low, high) in edges.items():
-            listed = 4 * sketch_error * min(search.size, row_count) <= list_limit
-            brackets[search.column].append(_Bracket(low, high, listed))
-        cells = _count_cells(values, brackets)
-        narrowed = [_narrow(search, cells[search.column]) for search in edges]
+    while searches:
+        cells = _count_cells(values, _bracket(values, searches, sketch_error, list_limit))
+        narrowed = [_narrow(search, cells[search.column]) for search in searches if search.column in cells]
         found.update({(search.column, search.probability): search.low for search in narrowed})
-        edges = _sketch_edges(values, [search for search in narrowed if search.low != search.high], sketch_error)
+        searches = [search for search in narrowed if search.low != search.high]
     return {name: [found.get((name, p)) for p in probabilities] for name in columns}
 
 
@@ -84,25 +77,30 @@ def _numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*(as_number(name).alias(name) for name in columns))
 
 
-def _sketch_edges(values: DataFrame, searches: Sequence[_Search], error: float) -> dict[_Search, list[float]]:
-    """Sketch each searched range that has values, and read off one on either side of the wanted rank."""
-    if not searches:
-        return {}
+def _bracket(
+    values: DataFrame, searches: Sequence[_Search], error: float, list_limit: int
+) -> dict[str, list[_Bracket]]:
+    """Sketch each searched range and read off a value on either side of the wanted rank.
+
+    All sketches of a range are merged in one task, so they see no more values than their precision
+    needs. A bracket that misses its rank only costs another pass.
+    """
     sides = {search: (max(search.share - 2 * error, 0.0), min(search.share + 2 * error, 1.0)) for search in searches}
     shares = sorted({share for pair in sides.values() for share in pair})
-    ranges = sorted({(search.column, search.low, search.high) for search in searches})
-    inside = values.select(
+    sizes = {(search.column, search.low, search.high): search.size for search in searches}
+    inside = values.withColumn("_draw", F.rand(0)).select(
         *(
-            F.when(F.col(name).between(low, high), F.col(name)).alias(f"range_{index}")
-            for index, (name, low, high) in enumerate(ranges)
+            F.when(F.col(name).between(low, high) & (F.col("_draw") < error**-2 / size), F.col(name)).alias(f"_{index}")
+            for index, ((name, low, high), size) in enumerate(sizes.items())
         )
     )
-    sketches = dict(zip(ranges, inside.approxQuantile(inside.columns, shares, error)))
-    return {
-        search: [sketch[shares.index(share)] for share in sides[search]]
-        for search in searches
-        if (sketch := sketches[search.column, search.low, search.high])
-    }
+    sketches = dict(zip(sizes, inside.approxQuantile(inside.columns, shares, error)))
+    brackets = defaultdict(list)
+    for search in searches:
+        sketch = sketches[search.column, search.low, search.high]
+        low, high = (sketch[shares.index(share)] for share in sides[search]) if sketch else (search.low, search.low)
+        brackets[search.column].append(_Bracket(low, high, listed=4 * error * search.size <= list_limit))
+    return brackets
 
 
 def _count_cells(values: DataFrame, brackets: dict[str, list[_Bracket]]) -> dict[str, list[_Cell]]:

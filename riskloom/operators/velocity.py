@@ -23,6 +23,9 @@ VELOCITY = "velocity_last_24h"
 # A hot card's payments of one second are ordered in blocks of 2 ** this many consecutive row ids.
 _BLOCK_BITS = 18
 
+# Looking back a day from any earlier time would overflow, and one such message must not stop a stream.
+_EARLIEST_TIME = -(2**63) + DAY_SECONDS + 1
+
 
 def with_velocity(payments: DataFrame, key: str = "row_id", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Each distinct payment with its ``copies`` and ``velocity_last_24h``: the card's payments 1 to 86,400 s before."""
@@ -79,9 +82,10 @@ def _count_by_card(
 
 
 def _ordinary_card_history(payments: DataFrame, key: str) -> DataFrame:
-    by_time = Window.partitionBy("cc_num").orderBy(F.asc_nulls_last("unix_time"))
-    in_order = by_time.orderBy(F.asc_nulls_last("unix_time"), key)
-    ranked = payments.withColumns(
+    by_time = Window.partitionBy("cc_num").orderBy(F.asc_nulls_last("_time"))
+    in_order = by_time.orderBy(F.asc_nulls_last("_time"), key)
+    time = F.when(F.col("unix_time") < _EARLIEST_TIME, _EARLIEST_TIME).otherwise(F.col("unix_time"))
+    ranked = payments.withColumn("_time", time).withColumns(
         {
             "copies": F.count("*").over(in_order.rangeBetween(Window.currentRow, Window.currentRow)),
             "prior_count": F.dense_rank().over(in_order) - 1,

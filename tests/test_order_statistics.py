@@ -56,18 +56,19 @@ def test_a_hot_tracking_run_is_cut_into_the_same_batches(spark, awkward_dir):
     assert as_hot == by_key(with_batch_numbers(log, 7), "request_id", "batch_no")
 
 
-@pytest.mark.parametrize("effort", [{}, {"sketch_error": 0.02, "list_limit": 3}], ids=["one pass", "many passes"])
+@pytest.mark.parametrize("effort", [{}, {"sketch_error": 0.02, "list_limit": 3}, {"sketch_error": 0.1}])
 def test_exact_quantiles_do_not_depend_on_the_sketch(spark, effort):
     draw, shares = random.Random(2), [0.0, 0.25, 0.5, 0.75, 1.0]
     rows = [
         {
             "spread": draw.lognormvariate(0, 30) * draw.choice([-1, 1]),
             "tied": draw.choice([0.0, -0.0, 0.0, 7.0, draw.random(), math.nan, None]),
+            "rare": 5.0 if number == 77 else None,
             "absent": None,
         }
-        for _ in range(3001)
+        for number in range(3001)
     ]
-    table = make_table(spark, rows, "spread double, tied double, absent double")
+    table = make_table(spark, rows, "spread double, tied double, rare double, absent double")
 
     found = exact_quantiles(table, table.columns, shares, **effort)
     assert found.pop("absent") == [None] * len(shares)

@@ -46,7 +46,7 @@ def counted_by_hand(rows: list[tuple]) -> list[dict]:
 @pytest.mark.parametrize("hot_rows", [HOT_KEY_ROWS, 100, 1], ids=["no card hot", "some cards hot", "all cards hot"])
 def test_counts_equal_brute_force(spark, hot_rows):
     rows = crowded_payments()
-    rows += rows[:40] + rows[:1] * 25
+    rows += rows[:40] + rows[:1] * 25 + [(2**40, 7, -(2**63)), (2**41, 7, 2**63 - 1)]
     payments, expected = make_table(spark, rows, LAYOUT), counted_by_hand(rows)
 
     assert_same_rows(records(with_card_history(payments, hot_rows)), expected)
