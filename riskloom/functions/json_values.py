@@ -16,25 +16,25 @@ def object_layout(members: Iterable[str], **objects: str) -> str:
     return f"struct<{', '.join(f'`{name}`: {layout}' for name, layout in types.items())}>"
 
 
-def is_given(value: Column) -> Column:
-    """Whether the member is there and not JSON ``null``."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def is_given(member: str) -> Column:
+    """Whether the member, named like ``record.amt``, is there and not JSON ``null``."""
+    return F.expr(f"{member} IS NOT NULL AND NOT is_variant_null({member})")
 
 
-def json_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def json_string(member: str) -> Column:
+    return F.expr(f"IF(schema_of_variant({member}) = 'STRING', try_cast({member} AS string), NULL)")
 
 
-def json_integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def json_integer(member: str) -> Column:
+    return F.expr(f"IF(schema_of_variant({member}) = 'BIGINT', try_cast({member} AS bigint), NULL)")
 
 
-def json_number(value: Column) -> Column:
+def json_number(member: str) -> Column:
     # Of all other JSON types, only strings and booleans would survive the cast.
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return F.expr(f"IF(schema_of_variant({member}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({member} AS double))")
 
 
-def json_class(value: Column) -> Column:
+def json_class(member: str) -> Column:
     """The number 0 or 1 as an integer; null for anything else."""
-    number = json_number(value)
+    number = json_number(member)
     return F.when(number.isin(0.0, 1.0), number.try_cast("int"))

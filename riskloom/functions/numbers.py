@@ -7,12 +7,10 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.missing import nan_to_null
-
 
 def as_number(name: str) -> Column:
     """A numeric column as a double, with null in place of NaN."""
-    return nan_to_null(F.col(name).cast("double"))
+    return F.expr(f"nanvl(double(`{name}`), NULL)")
 
 
 def flag(condition: Column) -> Column:

@@ -57,7 +57,7 @@ _STRICT_JSON = {
 def payment_events(messages: DataFrame) -> DataFrame:
     """The messages that hold a JSON object, with ``EVENT_FIELDS``; null where absent or of another type."""
     records = _with_record(messages, EVENT_FIELDS).where(F.col("record").isNotNull())
-    return records.withColumns({name: read(_field(name)) for name, read in EVENT_FIELDS.items()}).drop("record")
+    return records.withColumns({name: read(f"record.{name}") for name, read in EVENT_FIELDS.items()}).drop("record")
 
 
 def parse_requests(messages: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def parse_requests(messages: DataFrame) -> DataFrame:
     defaults["trans_date_trans_time"] = time_text(F.col("broker_time"))
 
     readers = REQUEST_FIELDS | {name: EVENT_FIELDS[name] for name in ("event_id", "unix_time", "true_fraud_label")}
-    sent = F.struct(*(read(_field(name)).alias(name) for name, read in readers.items()))
+    sent = F.struct(*(read(f"record.{name}").alias(name) for name, read in readers.items()))
     typed = with_computed_once(_with_record(messages, readers), "sent", sent)
     judged = with_computed_once(typed, "parse_status", _parse_status())
 
@@ -93,23 +93,22 @@ def parse_predictions(messages: DataFrame) -> DataFrame:
 
     ``prediction`` is 0, 1 or null and a missing ``probability`` is 0. Other absent or wrongly typed members are null.
     """
-    document = F.col("document")
-    asked, answer = document["original_data"], document["prediction"]
+    asked, answer = "document.original_data", "document.prediction"
     return _with_document(messages, _PREDICTION_LAYOUT).select(
         *messages.columns,
-        answer.isNotNull().alias("has_prediction"),
-        json_string(document["event_id"]).alias("event_id"),
-        json_string(document["cc_num"]).alias("cc_num"),
-        parse_iso_time(json_string(document["processed_at"])).alias("processed_at"),
-        json_string(asked["category"]).alias("category"),
-        json_number(asked["amt"]).alias("amount"),
-        json_number(asked["velocity_last_24h"]).alias("velocity_last_24h"),
-        json_class(asked["true_fraud_label"]).alias("true_fraud_label"),
-        json_class(answer["Prediction"]).alias("prediction"),
-        json_string(answer["Status"]).alias("status"),
-        json_string(answer["Action"]).alias("action"),
-        F.coalesce(json_number(answer["Probability"]), F.lit(0.0)).alias("probability"),
-        F.btrim(json_string(answer["Confidence"]), F.lit("%")).try_cast("double").alias("confidence"),
+        F.col(answer).isNotNull().alias("has_prediction"),
+        json_string("document.event_id").alias("event_id"),
+        json_string("document.cc_num").alias("cc_num"),
+        parse_iso_time(json_string("document.processed_at")).alias("processed_at"),
+        json_string(f"{asked}.category").alias("category"),
+        json_number(f"{asked}.amt").alias("amount"),
+        json_number(f"{asked}.velocity_last_24h").alias("velocity_last_24h"),
+        json_class(f"{asked}.true_fraud_label").alias("true_fraud_label"),
+        json_class(f"{answer}.Prediction").alias("prediction"),
+        json_string(f"{answer}.Status").alias("status"),
+        json_string(f"{answer}.Action").alias("action"),
+        F.coalesce(json_number(f"{answer}.Probability"), F.lit(0.0)).alias("probability"),
+        F.btrim(json_string(f"{answer}.Confidence"), F.lit("%")).try_cast("double").alias("confidence"),
     )
 
 
@@ -185,12 +184,8 @@ def _parse_status() -> Column:
     """A field is bad if the ``record`` gives it, but its typed value in ``sent`` is of no use."""
     usable = {name: F.col(f"sent.{name}") for name in REQUEST_FIELDS}
     usable |= {"trans_date_trans_time": parse_time(usable["trans_date_trans_time"]), "dob": parse_date(usable["dob"])}
-    has_bad_field = reduce(operator.or_, (value.isNull() & is_given(_field(name)) for name, value in usable.items()))
-    return F.when(F.col("record").isNull(), "malformed").when(has_bad_field, "bad_field").otherwise("ok")
-
-
-def _field(name: str) -> Column:
-    return F.col(f"record.`{name}`")
+    any_bad = reduce(operator.or_, (value.isNull() & is_given(f"record.{name}") for name, value in usable.items()))
+    return F.when(F.col("record").isNull(), "malformed").when(any_bad, "bad_field").otherwise("ok")
 
 
 def _to_json(*fields: Column) -> Column:

@@ -42,8 +42,8 @@ def prediction_totals(predictions: DataFrame) -> DataFrame:
 
 def riskiest_predictions(predictions: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` parsed prediction messages of highest probability, ties to the lower partition and offset."""
-    order = [F.desc("probability"), F.col("partition_id"), F.col("msg_offset")]
-    top = predictions.where("has_prediction").select(
+    order = [-F.col("probability"), "partition_id", "msg_offset"]
+    line = F.struct(
         "partition_id",
         "msg_offset",
         F.coalesce("cc_num", F.lit("")).alias("cc_num"),
@@ -52,7 +52,9 @@ def riskiest_predictions(predictions: DataFrame, count: int = 5) -> DataFrame:
         "probability",
         F.when(F.col("prediction") == 1, "FRAUD").otherwise("CLEAN").alias("status"),
     )
-    return top.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("risk_rank"), "*")
+    entries = predictions.where("has_prediction").select(F.struct(*order, line.alias("line")).alias("entry"))
+    top = entries.orderBy("entry").limit(count).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    return top.select(F.posexplode("entries")).selectExpr("pos + 1 AS risk_rank", "col.line.*")
 
 
 def answers(predictions: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.binning import COHORTS
 from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.functions.missing import null_cells
 from riskloom.operators.encoding import cohort_code_columns, indicator_columns
@@ -42,6 +43,8 @@ log = logging.getLogger(__name__)
 
 EXPORT_FORMATS = ("parquet", "csv")
 
+_MODEL_COLUMNS = (*FEATURE_COLUMNS, LABEL)
+
 _ROWS_TABLE = "model_rows.parquet"
 _STATISTICS_FILE = "statistics.json"
 _METRICS = "preparation_metrics"
@@ -134,7 +137,7 @@ class PreparedRun:
 
     def complete_rows(self) -> DataFrame:
         """The rows that a model can learn from. An amount of -1 or less has no logarithm."""
-        return self.rows().dropna(subset=[*FEATURE_COLUMNS, LABEL])
+        return self.rows().dropna(subset=_MODEL_COLUMNS)
 
     def recipe(self) -> FeatureRecipe:
         return FeatureRecipe.load(self.folder)
@@ -145,6 +148,16 @@ class PreparedRun:
         return small_table(self.folder.spark, [stage.values() for stage in stages], _STAGE_LAYOUT)
 
 
+def complete_model_rows(payments: DataFrame) -> DataFrame:
+    """The complete rows that preparing ``payments`` would give, unsplit and unsaved, for a job that stores its own."""
+    engineered = engineer(payments)
+    statistics = Statistics.fit(engineered)
+    logged = with_logarithms(fill_missing(engineered, statistics.fills), SKEWED_COLUMNS)
+    # Only these can leave a feature null. A filter on the features themselves would compute them all twice.
+    complete = logged.dropna(subset=[*LOG_COLUMNS, *COHORTS, "day_of_week", LABEL])
+    return statistics.encode(complete).select("row_id", *_MODEL_COLUMNS)
+
+
 def newest_prepared_run(root: Location) -> PreparedRun | None:
     area = RunArea(root, DATA_AREA)
     runs = (PreparedRun(area.folder(run_id)) for run_id in area.runs())
@@ -208,19 +221,18 @@ def prepare_source(source: Location, root: Location, force: bool = False, **sett
 def _write_rows(
     engineered: DataFrame, statistics: Statistics, keys: list[str], raw_width: int, folder: Location
 ) -> DataFrame:
-    model_columns = [*FEATURE_COLUMNS, LABEL]
     staged = engineered.withColumns({"engineered_nulls": null_cells(CLEAN_COLUMNS), "raw_label": F.col(LABEL)})
     staged = fill_missing(staged, statistics.fills).withColumn("filled_nulls", null_cells(CLEAN_COLUMNS))
-    staged = statistics.encode(staged).withColumn("encoded_nulls", null_cells(model_columns))
+    staged = statistics.encode(staged).withColumn("encoded_nulls", null_cells(_MODEL_COLUMNS))
     stages = F.array(
         _stage_figures("raw", raw_width, "raw_nulls", "raw_label", rows="copies"),
         _stage_figures("deduplicated", raw_width, "raw_nulls", "raw_label"),
         _stage_figures("engineered", len(CLEAN_COLUMNS), "engineered_nulls", "raw_label"),
         _stage_figures("missing_handled", len(CLEAN_COLUMNS), "filled_nulls", LABEL),
-        _stage_figures("encoded", len(model_columns), "encoded_nulls", LABEL),
+        _stage_figures("encoded", len(_MODEL_COLUMNS), "encoded_nulls", LABEL),
     )
     staged, observation = observed(staged, {"stages": stages, **split_class_counts(["train", "test"])})
-    rows = save_parquet(staged.select(*keys, *model_columns, "split"), folder / _ROWS_TABLE)
+    rows = save_parquet(staged.select(*keys, *_MODEL_COLUMNS, "split"), folder / _ROWS_TABLE)
     figures = observation.get
     report(folder, _METRICS, {**figures, "stages": [stage.asDict() for stage in figures["stages"]]})
     return rows

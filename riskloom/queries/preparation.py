@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.splits import FRAUD
-from riskloom.plans.preparation import PreparationSettings, PreparedRun, prepare
+from riskloom.plans.preparation import PreparationSettings, PreparedRun, complete_model_rows, prepare
 from riskloom.plans.resampling import split_and_oversample
 from riskloom.schemas import LABEL, LOG_COLUMNS, NOMINAL_COLUMNS
 from riskloom.sources.files import Location
@@ -65,9 +65,9 @@ def prepared_run(data_dir: str, root: Location) -> PreparedRun:
 
 
 def oversampled_rows(data_dir: str, root: Location) -> DataFrame:
-    return split_and_oversample(prepared_run(data_dir, root).complete_rows(), root / "oversampled")
+    return split_and_oversample(complete_model_rows(load_payments(root.spark, data_dir)), root / "oversampled")
 
 
 def _frauds(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = prepared_run(data_dir, new_workspace(spark, "fraud_neighbours")).complete_rows()
+    rows = complete_model_rows(load_payments(spark, data_dir))
     return checkpoint(rows.where(F.col(LABEL) == FRAUD).select("row_id", *LOG_COLUMNS, *NOMINAL_COLUMNS))

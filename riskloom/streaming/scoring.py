@@ -100,8 +100,11 @@ class Scorer(_RequestJob):
         self.forward = forward
         self.predictions = BatchLog(folder / "prediction_messages.parquet", MESSAGE_SCHEMA)
 
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return self.bundle.score(super().transform(messages))
+
     def write_requests(self, requests: DataFrame, batch_id: int) -> None:
-        published = self.predictions.append(prediction_messages(self.bundle.score(requests), batch_id), batch_id)
+        published = self.predictions.append(prediction_messages(requests, batch_id), batch_id)
         if self.forward:
             self.forward(published)
 

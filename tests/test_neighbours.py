@@ -36,7 +36,7 @@ def lumpy_points(count: int) -> list[tuple]:
     return [(row_id, *kinds[place % 3]()) for place, row_id in enumerate(draw.sample(range(-5000, 5000), count))]
 
 
-@pytest.mark.parametrize("count", [0, 1, 4, 1500])
+@pytest.mark.parametrize("count", [0, 1, 4, 1500, 3000])
 def test_search_is_exact_among_copies_ties_and_outliers(spark, count):
     points = make_table(spark, lumpy_points(count), LAYOUT)
     expected = true_neighbours(all_distances(frame(points), ["x", "y"], ["kind", "flag"])) if count else []
