@@ -7,7 +7,6 @@ from argparse import Action, ArgumentParser, Namespace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.cli.arguments import SparkPath, add_command, add_model, add_store, load_bundle, print_json
 from riskloom.cli.models import add_model_spec, chosen_spec
@@ -110,7 +109,7 @@ def score_as_group(spark: SparkSession, arguments: Namespace) -> None:
     scorer = ContinuousScorer.open(
         arguments.store, load_bundle(arguments), arguments.group, read_topic(arguments.topic), commits, arguments.reset
     )
-    _wait_until_stopped(scorer.start(stream_topic(arguments.topic), poll_seconds=arguments.poll_seconds), arguments)
+    _poll(scorer, [stream_topic(arguments.topic)], arguments)
     print(scorer.predictions.location)
 
 
@@ -170,17 +169,19 @@ def _drain_or_poll(job: StreamJob, topics: list[Location], arguments: Namespace)
     if arguments.poll_seconds is None:
         job.drain(*streams)
     else:
-        _wait_until_stopped(job.start(*streams, poll_seconds=arguments.poll_seconds), arguments)
+        _poll(job, streams, arguments)
 
 
-def _wait_until_stopped(query: StreamingQuery, arguments: Namespace) -> None:
-    """Return once the time is up or the process is asked to end, after the batch in progress. A failure is raised."""
+def _poll(job: StreamJob, streams: list[DataFrame], arguments: Namespace) -> None:
+    """Run until the time is up or the process is asked to end, and let the batch in progress finish."""
     deadline, asked_to_end = time.monotonic() + arguments.stop_after, threading.Event()
     handlers = {kind: signal.signal(kind, lambda *_: asked_to_end.set()) for kind in (signal.SIGINT, signal.SIGTERM)}
     try:
-        with running(query):
-            while not (query.awaitTermination(0.2) or asked_to_end.is_set() or time.monotonic() > deadline):
-                pass
+        with running(job.start(*streams, poll_seconds=arguments.poll_seconds)) as query:
+            while query.isActive and not asked_to_end.is_set() and time.monotonic() < deadline:
+                time.sleep(0.2)
+        if failure := query.exception():
+            raise failure
     finally:
         for kind, handler in handlers.items():
             signal.signal(kind, handler)

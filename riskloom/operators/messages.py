@@ -9,10 +9,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from riskloom.functions.json_values import is_given, json_class, json_integer, json_number, json_string, object_layout
 from riskloom.functions.missing import is_floating, nan_to_null
-from riskloom.functions.times import iso_text, parse_date, parse_iso_time, parse_time, time_text, utc_clock, utc_now
+from riskloom.functions.times import iso_text, parse_date, parse_iso_time, parse_time, time_text, utc_now
 from riskloom.operators.shaping import with_computed_once
 from riskloom.schemas import LABEL, MESSAGE_SCHEMA, PAYMENT_DEFAULTS, PREDICTION_TOPIC, TRANSACTION_SCHEMA
 
@@ -117,22 +118,14 @@ def payment_envelopes(payments: DataFrame, event_key: Column) -> DataFrame:
 
     The label travels as ``true_fraud_label``. The event id is ``evt_<event_key>_<epoch seconds>``.
     """
-    now = F.current_timestamp()
-    fields = [field for field in payments.schema if field.name in TRANSACTION_SCHEMA.names]
-    data = F.struct(
-        *(
-            (nan_to_null(F.col(field.name)) if is_floating(field.dataType) else F.col(field.name)).alias(
-                "true_fraud_label" if field.name == LABEL else field.name
-            )
-            for field in fields
-        ),
-        iso_text(utc_clock(now)).alias("event_timestamp"),
-        F.concat_ws("_", F.lit("evt"), event_key, F.unix_seconds(now)).alias("event_id"),
-    )
+    sent_at = iso_text(utc_now())
+    event_id = F.concat_ws("_", F.lit("evt"), event_key, F.unix_seconds(F.current_timestamp()))
+    members = [_as_member(field) for field in payments.schema if field.name in TRANSACTION_SCHEMA.names]
+    data = F.struct(*members, sent_at.alias("event_timestamp"), event_id.alias("event_id"))
     return payments.select(
-        utc_clock(now).alias("broker_time"),
+        utc_now().alias("broker_time"),
         F.col("cc_num").cast("string").alias("msg_key"),
-        _to_json(iso_text(utc_clock(now)).alias("timestamp"), data.alias("data")).alias("payload"),
+        _to_json(sent_at.alias("timestamp"), data.alias("data")).alias("payload"),
     )
 
 
@@ -188,5 +181,11 @@ def _parse_status() -> Column:
     return F.when(F.col("record").isNull(), "malformed").when(any_bad, "bad_field").otherwise("ok")
 
 
+def _as_member(field: StructField) -> Column:
+    """JSON has no NaN, so that is sent as null."""
+    value = nan_to_null(F.col(field.name)) if is_floating(field.dataType) else F.col(field.name)
+    return value.alias("true_fraud_label" if field.name == LABEL else field.name)
+
+
 def _to_json(*fields: Column) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
