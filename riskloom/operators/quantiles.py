@@ -2,7 +2,7 @@
 
 Spark's exact percentile gathers every distinct value in one task. Here a sketch brackets each
 wanted rank instead, and a counting pass finds the value inside the bracket. A bracket too wide to
-list is bracketed again, which narrows it a thousandfold each time. No row is ever shuffled.
+list is bracketed again, which narrows it a thousandfold each time. Only counts are shuffled.
 """
 
 import math
@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import as_number
@@ -35,12 +35,6 @@ class _Bracket(NamedTuple):
     listed: bool
 
 
-class _Cell(NamedTuple):
-    low: float
-    high: float
-    size: int
-
-
 def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.005
 ) -> Quantiles:
@@ -54,20 +48,19 @@ def exact_quantiles(
     columns: Sequence[str],
     probabilities: Sequence[float],
     sketch_error: float = 0.00025,
-    list_limit: int = 20_000,
+    list_limit: int = 200_000,
 ) -> Quantiles:
     """Per column, value number ``ceil(p * n)`` of its ``n`` values for each probability ``p``.
 
     ``sketch_error`` and ``list_limit`` trade the number of passes against the size of what each
-    returns. They never change the result, which rests on exact counts alone.
+    gathers. They never change the result, which rests on exact counts alone.
     """
     values = _numbers(rows, columns)
     row_count = values.count()
     searches = [_Search(name, p, share=p, size=row_count) for name in columns for p in probabilities if row_count]
     found = {}
     while searches:
-        cells = _count_cells(values, _bracket(values, searches, sketch_error, list_limit))
-        narrowed = [_narrow(search, cells[search.column]) for search in searches if search.column in cells]
+        narrowed = _narrow(searches, _count_cells(values, _bracket(values, searches, sketch_error, list_limit)))
         found.update({(search.column, search.probability): search.low for search in narrowed})
         searches = [search for search in narrowed if search.low != search.high]
     return {name: [found.get((name, p)) for p in probabilities] for name in columns}
@@ -103,7 +96,7 @@ def _bracket(
     return brackets
 
 
-def _count_cells(values: DataFrame, brackets: dict[str, list[_Bracket]]) -> dict[str, list[_Cell]]:
+def _count_cells(values: DataFrame, brackets: dict[str, list[_Bracket]]) -> DataFrame:
     """Count each bracket edge and each value of a listed bracket singly, and the stretches between as wholes."""
     names, column, value = list(brackets), F.col("column"), F.col("value")
     stretch, is_single = F.lit(0), F.lit(False)
@@ -113,22 +106,26 @@ def _count_cells(values: DataFrame, brackets: dict[str, list[_Bracket]]) -> dict
         low, high, listed = (F.lit(list(per_column))[column] for per_column in zip(*in_slot))
         stretch += (value > low).cast("int") + (value > high).cast("int")
         is_single |= (value == low) | (value == high) | (listed & value.between(low, high))
-    counted = (
+    return (
         values.select(F.posexplode(F.array(*names)).alias("column", "value"))
         .where(value.isNotNull())
         .groupBy(column, stretch.alias("stretch"), F.when(is_single, value).alias("single"))
-        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
+        .agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .withColumn("column", F.lit(names)[column])
+    )
+
+
+def _narrow(searches: Sequence[_Search], cells: DataFrame) -> list[_Search]:
+    """Each search, confined to the cell that holds its rank. That of a column without values ends here."""
+    wanted = {(search.column, search.probability) for search in searches}
+    rising = Window.partitionBy("column").orderBy("low")
+    below = F.sum("size").over(rising) - F.col("size")
+    total = F.sum("size").over(rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    rank = F.greatest(F.ceil(F.col("probability") * F.col("total")), F.lit(1)) - F.col("below")
+    holding = (
+        cells.withColumns({"below": below, "total": total})
+        .withColumn("probability", F.explode(F.lit(sorted({float(probability) for _, probability in wanted}))))
+        .where(rank.between(1, F.col("size")))
+        .select("column", "probability", rank / F.col("size"), "size", "low", "high")
     )
-    cells = defaultdict(list)
-    for position, *cell in sorted(counted.select(column, "low", "high", "size").collect()):
-        cells[names[position]].append(_Cell(*cell))
-    return cells
-
-
-def _narrow(search: _Search, cells: Sequence[_Cell]) -> _Search:
-    rank = max(math.ceil(search.probability * sum(cell.size for cell in cells)), 1)
-    for cell in cells:
-        if rank <= cell.size:
-            break
-        rank -= cell.size
-    return search._replace(share=rank / cell.size, size=cell.size, low=cell.low, high=cell.high)
+    return [_Search(*cell) for cell in holding.collect() if cell[:2] in wanted]

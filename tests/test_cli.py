@@ -119,6 +119,13 @@ def test_a_live_table_is_brought_up_to_date(riskloom, table, folder):
     )
 
 
+def test_deliveries_are_ingested(riskloom, folder):
+    sound = ",".join(map(str, awkward_tables.payment(1).values()))
+    (folder / "may.csv").write_text(f"header\n{sound}\n1,2,3\n")
+    riskloom("ingest", folder / "may.csv", folder / "out")
+    assert (folder / "out" / "ingestion.json").read_json() == {"sound_rows": 1, "quarantined_lines": 1}
+
+
 def test_a_ready_made_job_is_written_converted_and_described(riskloom, awkward_dir, folder):
     assert all(job.__doc__ for job in JOBS.values())
     riskloom("run", "count_missing_values", awkward_dir, "--output", folder / "missing.json")
