@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from riskloom.cli import models, streams, tables
@@ -24,14 +25,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status: 1 if it refused its input or found no model."""
+    """Run one command and return its exit status: 1 if it refused its input or output, or found no model."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     spark = spark or build_session(arguments.master)
     try:
         arguments.handler(spark, locate_paths(arguments, spark))
-    except (FileNotFoundError, NoTrainedModel, ValueError) as refusal:
+    except (AnalysisException, FileNotFoundError, NoTrainedModel, ValueError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

@@ -232,7 +232,7 @@ def _write_rows(
         _stage_figures("encoded", len(_MODEL_COLUMNS), "encoded_nulls", LABEL),
     )
     staged, observation = observed(staged, {"stages": stages, **split_class_counts(["train", "test"])})
-    rows = save_parquet(staged.select(*keys, *_MODEL_COLUMNS, "split"), folder / _ROWS_TABLE)
+    rows = save_parquet(staged.select(*keys, *_MODEL_COLUMNS, "split"), folder / _ROWS_TABLE, mode="overwrite")
     figures = observation.get
     report(folder, _METRICS, {**figures, "stages": [stage.asDict() for stage in figures["stages"]]})
     return rows

@@ -29,7 +29,8 @@ def score_history(payments: DataFrame, bundle: ScoringBundle, root: Location) ->
     """Score each distinct stored payment with its real velocity. A rerun replaces the same model's predictions."""
     requests = with_velocity(payments.select("row_id", "trans_num", LABEL, *FEATURE_INPUTS))
     predictions = bundle.score(requests).select("row_id", "trans_num", LABEL, VELOCITY, *DECISION_COLUMNS)
-    return save_parquet(predictions, root / "predictions" / f"run_{quote(bundle.run_id, safe='')}.parquet")
+    table = root / "predictions" / f"run_{quote(bundle.run_id, safe='')}.parquet"
+    return save_parquet(predictions, table, mode="overwrite")
 
 
 def score_and_track(

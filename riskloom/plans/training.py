@@ -107,7 +107,7 @@ def _release(
     scores = _score_with_saved_copy(model, rows, folder)
 
     curve = score_curve(scores.where(F.col("split") == "validation"), ["split"])
-    curve = save_parquet(curve, folder / "validation_curve.parquet")
+    curve = save_parquet(curve, folder / "validation_curve.parquet", mode="overwrite")
     choice = choose_thresholds(curve, ["split"], target_precision).first()
     thresholds = Thresholds.from_document(choice.asDict() if choice else {})
 
@@ -132,7 +132,7 @@ def _score_with_saved_copy(model: FittedModel, rows: DataFrame, folder: Location
     differs = F.col("used_in_fit") & (F.col("probability") != F.col("original"))
     compared = both.select("row_id", LABEL, "split", "used_in_fit", "probability", differs.alias("differs"))
     compared, check = observed(compared, {"differing": F.count_if("differs")})
-    scores = save_parquet(compared.drop("differs"), folder / "scores.parquet")
+    scores = save_parquet(compared.drop("differs"), folder / "scores.parquet", mode="overwrite")
     if check.get["differing"]:
         raise RuntimeError(f"the model saved in {folder} scores {check.get['differing']} rows unlike the fitted one")
     return scores

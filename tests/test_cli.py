@@ -16,6 +16,7 @@ from tests import awkward_tables
 from tests.support import records
 
 SMALL_MODEL = ("--settings", '{"trees": 2, "max_depth": 3}')
+WRITTEN_LAST = {DATA_AREA: "settings.json", MODEL_AREA: "thresholds.json"}
 
 
 @pytest.fixture
@@ -59,7 +60,7 @@ def test_search_prepares_the_payments_if_the_store_has_no_run(riskloom, table, f
     assert list(decision) == ["Prediction", "Status", "Action", "Probability", "Confidence"]
 
 
-def test_a_repeated_run_id_reuses_its_stages_and_resumes_its_stream(riskloom, table, folder, tmp_path):
+def test_a_repeated_run_id_resumes_its_stream_and_redoes_only_unfinished_stages(riskloom, table, folder, tmp_path):
     run_id, store = "20240601000000", folder / "store"
     command = ("retrain-and-score", table("card_transactions"), folder / "topic", "--store", store, "--run-id", run_id)
     listings = []
@@ -75,6 +76,17 @@ def test_a_repeated_run_id_reuses_its_stages_and_resumes_its_stream(riskloom, ta
     first, second = (json.loads(row["payload"])["prediction"] for row in published)
     assert first == second
 
+    last_files = [store / "artifacts" / area / run_id / name for area, name in WRITTEN_LAST.items()]
+    for file in last_files:
+        file.write_text("")
+    riskloom(*command, *SMALL_MODEL)
+    assert all(file.read_json() for file in last_files)
+
+
+def test_scoring_the_history_again_replaces_its_predictions(riskloom, table, folder):
+    command = ("score-history", table("card_transactions"), "--store", folder, "--artifacts", table("saved_artifacts"))
+    assert json.loads(riskloom(*command)) == json.loads(riskloom(*command))
+
 
 def test_requests_are_logged_in_numbered_batches_of_a_hundred(riskloom, table, folder):
     riskloom("score-requests", table("inference_log"), "--store", folder, "--artifacts", table("saved_artifacts"))
@@ -119,10 +131,11 @@ def test_a_live_table_is_brought_up_to_date(riskloom, table, folder):
     )
 
 
-def test_deliveries_are_ingested(riskloom, folder):
+def test_deliveries_are_ingested_but_never_over_an_existing_table(riskloom, folder):
     sound = ",".join(map(str, awkward_tables.payment(1).values()))
     (folder / "may.csv").write_text(f"header\n{sound}\n1,2,3\n")
     riskloom("ingest", folder / "may.csv", folder / "out")
+    riskloom("ingest", folder / "may.csv", folder / "out", status=1)
     assert (folder / "out" / "ingestion.json").read_json() == {"sound_rows": 1, "quarantined_lines": 1}
 
 
