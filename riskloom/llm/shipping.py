@@ -1,0 +1,44 @@
+"""Making this library importable in the executors' Python workers."""
+
+import io
+import weakref
+import zipfile
+from collections.abc import Iterator
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+from riskloom.sources.workspace import new_workspace
+
+_SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's source to present and future executors, once per application."""
+    if spark.sparkContext in _SUPPLIED:
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, source in _sources(files("riskloom"), "riskloom"):
+            archive.writestr(name, source)
+
+    folder = new_workspace(spark, "library")
+    target = folder / f"{folder.name}.zip"
+    system, path = target.hadoop()
+    stream = system.create(path, False)
+    try:
+        stream.write(packed.getvalue())
+    finally:
+        stream.close()
+    spark.sparkContext.addPyFile(target.uri())
+    _SUPPLIED.add(spark.sparkContext)
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
