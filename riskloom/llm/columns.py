@@ -12,8 +12,8 @@ def named(name: str) -> Column:
 
 
 def text_of(name: str) -> Column:
-    """A text column with null read as empty."""
-    return F.coalesce(named(name).cast("string"), F.lit(""))
+    """A text column, or a field such as ``row.text``, with null read as empty."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def carried(keep: Iterable[str], results: Iterable[str]) -> list[Column]:

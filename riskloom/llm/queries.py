@@ -8,12 +8,28 @@ from pyspark.sql import functions as F
 from riskloom.llm import secret_scan
 from riskloom.llm.byte_bpe import BytePairCodec, decode_ids, encode_texts
 from riskloom.llm.columns import format_spans
+from riskloom.llm.fingerprints import fingerprint_documents
+from riskloom.llm.near_duplicates import near_duplicate_classes
+from riskloom.llm.packing import cut_into_pieces, pack_pieces
+from riskloom.llm.personal_data import PATTERN_KINDS, SpanTagger, find_personal_data
+from riskloom.llm.personal_data_examples import example_table
+from riskloom.llm.quality_model import QualityModel
 from riskloom.llm.quality_rules import MINIMAL, STANDARD, rule_ablations, rule_ledger
 from riskloom.llm.token_files import read_token_files, write_token_files
 from riskloom.llm.tokenizing import Vocabulary, tokenizer_file
+from riskloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from riskloom.sources.tables import load
 from riskloom.sources.workspace import new_workspace
 
+URL_RULES = (
+    UrlRule(BLOCK, "net"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+# Words that mark a URL as gambling, adult, drug or advertising spam.
+SPAM_WORDS = ("casino", "poker", "bets", "betting", "adult", "porn", "xxx", "pills", "viagra", "ads", "spam")
+
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as bit-packed token files, and report each document's place and checksum from them."""
@@ -23,6 +39,12 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    classes = near_duplicate_classes(load(spark, data_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode its ids again, with a digest of either result."""
     codec = BytePairCodec.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -31,6 +53,33 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    vocabulary = Vocabulary(tokenizer_file("byte_bpe_50k.json"))
+    pieces = cut_into_pieces(load(spark, data_dir, "documents"), vocabulary, end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, by the patterns and by a tagger fitted on the built-in examples."""
+    tagger = SpanTagger.fit(example_table(spark))
+    spans = F.col("spans")
+    by_pattern = F.filter(spans, lambda span: span.by_pattern)
+    report = _span_report(spans, [*PATTERN_KINDS, *tagger.kinds], by_pattern, PATTERN_KINDS)
+    return find_personal_data(load(spark, data_dir, "documents"), tagger).select("doc_id", *report)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page. The templates learn from the rules, and elsewhere from spam words in the URL."""
+    spam = F.col("url").rlike(f"(?i)(?<![a-z])({'|'.join(SPAM_WORDS)})(?![a-z])")
+    return judge_urls(load(spark, data_dir, "pages"), URL_RULES, bad=spam)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, to be stored and compared with that of a later crawl."""
+    return fingerprint_documents(load(spark, data_dir, "documents"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets. A source stands for an owner, and each of its documents for a repository."""
     scanned = secret_scan.scan_secrets(load(spark, data_dir, "documents"), "source", "doc_id")
@@ -64,6 +113,15 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_ablations(rule_ledger(load(spark, data_dir, "documents")))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality. The labels of a third of the ids are held out of the fit."""
+    docs = load(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = QualityModel.fit(docs, load(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _span_report(spans: Column, kinds: Sequence[str], base: Column, base_kinds: Sequence[str]) -> list[Column]:
     """Counts and a digest of the spans that fixed patterns found, and all spans as text."""
     return [
