@@ -15,6 +15,7 @@ the Jaccard similarity as long as nothing is moved, and less once something is.
 No bucket is capped and no candidate is passed over.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.alignment import aligns
-from riskloom.llm.batches import Ragged, map_values
+from riskloom.llm.batches import BATCH_BYTES, Ragged, bounded, map_values
 from riskloom.llm.columns import named, text_of
 from riskloom.llm.components import LINKS_PER_TASK, connected_components
 from riskloom.llm.hashing import label_occurrences
@@ -150,17 +151,8 @@ def _contents(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _undecided(crowded: DataFrame, roots: DataFrame, contents: DataFrame, matching: Matching) -> DataFrame:
     """The members that share enough shingles with other classes for a link to be possible, with their ``root``."""
-
-    def shingled(words: pa.Array) -> tuple:
-        rows = Ragged.of_binary(words, np.uint32).rows()
-        return ([label_occurrences(matching.sketch.shingles(row)).view(np.int64) for row in rows],)
-
     nodes = crowded.select("node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    listed = map_values(nodes.join(contents, "node"), [F.col("words")], shingled, "all array<long>", ["node", "root"])
-    shingles = materialize(listed, "shingles").select("node", "root", F.explode("all").alias("shingle"))
-    mixed = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
-    foreign = lookup_join(shingles, mixed, ["shingle"], "inner").groupBy("node", "root").agg(F.count("*").alias("n"))
-
+    foreign = nodes.join(_foreign_shingles(nodes.join(contents, "node"), matching.sketch), "node")
     shortest = crowded.groupBy("pivot").agg(F.min("size").alias("shortest"))
     share, partner_size = matching.aligned_share, F.greatest("n", "shortest")
     may_link = F.col("n") * share.denominator >= (F.col("size") + partner_size) * share.numerator
@@ -168,6 +160,30 @@ def _undecided(crowded: DataFrame, roots: DataFrame, contents: DataFrame, matchi
     return materialize(undecided.select("pivot", "node", "root", "size"), "undecided")
 
 
+def _foreign_shingles(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
+    """The number ``n`` of each node's shingles that another class holds too.
+
+    A batch sends one row per distinct shingle, so a passage that all its texts share travels once.
+    """
+
+    def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, 1, BATCH_BYTES):
+            own = [label_occurrences(sketch.shingles(row)) for row in Ragged.of_binary(batch["words"], "u4").rows()]
+            holders = pa.table(batch.select(["node", "root"])).take(np.repeat(np.arange(len(own)), list(map(len, own))))
+            grouped = holders.append_column("shingle", [np.concatenate(own).view(np.int64)]).group_by("shingle", False)
+            yield from grouped.aggregate([("root", "min"), ("root", "max"), ("node", "list")]).to_batches()
+
+    def by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(list(np.unique(batch["node_list"].flatten(), return_counts=True)), ["node", "n"])
+
+    layout = "shingle long, root_min long, root_max long, node_list array<long>"
+    shingles = materialize(texts.select("node", "root", "words").mapInArrow(by_shingle, layout), "shingles")
+    mixed = shingles.groupBy("shingle").agg((F.min("root_min") < F.max("root_max")).alias("mixed")).where("mixed")
+    holders = lookup_join(shingles, mixed, ["shingle"], "left_semi").select("node_list")
+    return holders.mapInArrow(by_node, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
+
+
 def _meetings(members: DataFrame, matching: Matching) -> DataFrame:
     """Tasks in which each block of strays meets every other block. Strays are all but the largest class."""
     class_sizes = members.groupBy("pivot", "root").count()
@@ -192,7 +208,7 @@ def _links(tasks: DataFrame, contents: DataFrame, matching: Matching) -> DataFra
         words = Ragged.of_binary(block["words"].combine_chunks(), np.uint32)
         buckets = block["buckets"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
         after = _merge_classes(before, [matching.sketch.shingles(row) for row in words.rows()], buckets, matching)
-        return pa.table({"node": before[before != after], "root": after[before != after]})
+        return pa.table(list(np.unique([before[before != after], after[before != after]], axis=1)), ["node", "root"])
 
     blocks = tasks.select("pivot", "task", "node", "root").join(contents, "node").groupBy("pivot", "task")
     return blocks.applyInArrow(link, "node long, root long").distinct()
