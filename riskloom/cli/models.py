@@ -13,8 +13,11 @@ from riskloom.models.bundle import NoTrainedModel
 from riskloom.models.families import FAMILIES, BoostedTrees, ModelSpec, model_spec
 from riskloom.operators.splits import TEST_SHARE
 from riskloom.plans import scoring, training
-from riskloom.plans.preparation import EXPORT_FORMATS, PreparedRun, newest_prepared_run, prepare_source
-from riskloom.sources.tables import read_table
+from riskloom.plans.backtest import backtest
+from riskloom.plans.configured import ConfiguredRun, FeatureSettings, prepare_configured
+from riskloom.plans.preparation import EXPORT_FORMATS, PreparedRun, newest_prepared_run, prepare_source, refresh
+from riskloom.sources.run_store import KEPT_RUNS
+from riskloom.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,27 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--fit-on", choices=("all", "train"), default="all", help="the rows that statistics come from")
     parser.add_argument("--force", action="store_true", help="prepare anew even if the newest run is complete")
 
+    parser = add_command(commands, "refresh", refresh_runs)
+    parser.add_argument("payments", type=SparkPath, help="the folder that payments are delivered to")
+    add_store(parser)
+    parser.add_argument("--keep", type=int, default=KEPT_RUNS, help="the runs that don't expire")
+    parser.add_argument("--force", action="store_true", help="prepare anew even if no payment has arrived")
+
+    parser = add_command(commands, "prepare-configured", prepare_by_settings)
+    parser.add_argument("payments", type=SparkPath)
+    parser.add_argument("settings", type=SparkPath, help="a JSON file with the settings that differ from the defaults")
+    add_store(parser)
+
+    parser = add_command(commands, "serve-features", serve_features)
+    parser.add_argument("requests", type=SparkPath, help="a table of request_id and the struct input_data")
+    parser.add_argument("output", type=SparkPath)
+    add_store(parser)
+
+    parser = add_command(commands, "backtest", backtest_models)
+    parser.add_argument("payments", type=SparkPath)
+    parser.add_argument("artifacts", type=SparkPath, help="a table of the JSON files of saved runs")
+    parser.add_argument("output", type=SparkPath)
+
     parser = add_command(commands, "train", train)
     _add_training_input(parser)
     add_model_spec(parser)
@@ -76,6 +100,30 @@ def prepare(spark: SparkSession, arguments: Namespace) -> None:
     print(run.folder)
 
 
+def refresh_runs(spark: SparkSession, arguments: Namespace) -> None:
+    """Prepare a new run if payments have arrived since the last, and list the runs that expire."""
+    refreshed = refresh(arguments.payments, arguments.store, arguments.keep, arguments.force)
+    print_json(refreshed._asdict() | {"run": refreshed.run.run_id})
+
+
+def prepare_by_settings(spark: SparkSession, arguments: Namespace) -> None:
+    """Prepare payments with the fills, outlier rule, bins, scaling and encoding of a settings file."""
+    settings = FeatureSettings.from_document(arguments.settings.require().read_json())
+    print(prepare_configured(read_table(arguments.payments), arguments.store, settings).folder)
+
+
+def serve_features(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the features that the newest configured run gives each request."""
+    requests = read_table(arguments.requests).select("request_id", "input_data.*")
+    write_table(ConfiguredRun.newest(arguments.store).serve(requests), arguments.output)
+
+
+def backtest_models(spark: SparkSession, arguments: Namespace) -> None:
+    """Score the payments with every saved model version, and print how they compare."""
+    compared = backtest(read_table(arguments.payments), read_table(arguments.artifacts), arguments.output)
+    print_json([run.asDict() for run in compared.collect()])
+
+
 def train(spark: SparkSession, arguments: Namespace) -> None:
     """Fit a model on the newest prepared run, tune its thresholds and release it to the scorers."""
     spec = chosen_spec(arguments)

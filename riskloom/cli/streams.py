@@ -4,6 +4,8 @@ import signal
 import threading
 import time
 from argparse import Action, ArgumentParser, Namespace
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +16,20 @@ from riskloom.operators.messages import parse_predictions
 from riskloom.operators.monitoring import riskiest_predictions
 from riskloom.plans.analytics import summarize_predictions
 from riskloom.plans.lifecycle import retrain_and_score
+from riskloom.plans.message_loop import run_message_loop
 from riskloom.plans.preparation import PreparationSettings
 from riskloom.plans.publishing import publish_payments, replay_payments, sender_to_kafka, sender_to_topic
 from riskloom.sources.files import Location
 from riskloom.sources.tables import read_table
 from riskloom.sources.topics import read_payloads, read_topic, send_to_kafka, stream_kafka, stream_topic
-from riskloom.streaming.analytics import ActionTotals, HourlyStatistics
+from riskloom.streaming.analytics import ActionTotals, HourlyStatistics, RiskiestPayments
 from riskloom.streaming.cards import CardSessions, CardVelocity, LiveVelocityScorer
 from riskloom.streaming.events import UniqueEvents
 from riskloom.streaming.job import StreamJob, running
 from riskloom.streaming.matching import PredictionMatcher
+from riskloom.streaming.replay import OrderedJob
 from riskloom.streaming.scoring import CONSUMER_GROUP, START_POSITIONS, ContinuousScorer, RequestParser, Scorer
+from riskloom.streaming.tracking import BatchTracker
 
 # The tables that can be kept up to date, and the topics that each is made from.
 LIVE_TABLES = {
@@ -34,6 +39,7 @@ LIVE_TABLES = {
     "card-sessions": (CardSessions, ["payments"]),
     "action-totals": (ActionTotals, ["predictions"]),
     "hourly-statistics": (HourlyStatistics, ["predictions"]),
+    "riskiest-payments": (RiskiestPayments, ["predictions"]),
     "matches": (PredictionMatcher, ["payments", "predictions"]),
 }
 
@@ -77,6 +83,15 @@ def add_commands(commands: Action) -> None:
     _add_stream_source(parser)
     _add_polling(parser, default=None)
 
+    parser = add_command(commands, "track", track)
+    parser.add_argument("log", type=SparkPath, help="a Parquet file or folder of scored requests")
+    parser.add_argument("--close", action="store_true", help="end the tracking, and store the short batches too")
+    add_store(parser)
+
+    parser = add_command(commands, "message-loop", message_loop)
+    parser.add_argument("payments", type=SparkPath)
+    add_model(parser)
+
     parser = add_command(commands, "analytics", analytics)
     parser.add_argument("topic", type=SparkPath, help="a stored prediction topic")
 
@@ -120,7 +135,7 @@ def retrain(spark: SparkSession, arguments: Namespace) -> None:
         _stream(arguments.topic, arguments),
         arguments.store,
         arguments.run_id,
-        PreparationSettings(source=arguments.payments.path),
+        PreparationSettings(source=arguments.payments.fingerprint()),
         chosen_spec(arguments),
     )
     print(scorer.predictions.location)
@@ -137,6 +152,20 @@ def maintain(spark: SparkSession, arguments: Namespace) -> None:
     job.result().show(truncate=60)
 
 
+def track(spark: SparkSession, arguments: Namespace) -> None:
+    """Log the statistics of every 100 requests that a tracking run has collected since the last call."""
+    tracker = BatchTracker(arguments.store / "streams" / "tracking")
+    tracker.catch_up(arguments.log)
+    (tracker.close() if arguments.close else tracker.result()).show(truncate=60)
+
+
+def message_loop(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish stored payments, score them off the topic, and print how the decisions compare with the labels."""
+    folder = arguments.store / "streams" / "message-loop"
+    run_message_loop(read_table(arguments.payments), load_bundle(arguments), folder)
+    print((folder / "reconciliation.json").read_text())
+
+
 def analytics(spark: SparkSession, arguments: Namespace) -> None:
     """Print the totals of a prediction topic and its five riskiest payments."""
     riskiest = riskiest_predictions(parse_predictions(read_payloads(arguments.topic)))
@@ -165,23 +194,43 @@ def _stream(topic: Location, arguments: Namespace) -> DataFrame:
 
 
 def _drain_or_poll(job: StreamJob, topics: list[Location], arguments: Namespace) -> None:
-    streams = [_stream(topic, arguments) for topic in topics]
-    if arguments.poll_seconds is None:
-        job.drain(*streams)
+    if arguments.poll_seconds is None and arguments.kafka:
+        job.drain(*(_stream(topic, arguments) for topic in topics))
+    elif arguments.poll_seconds is None:
+        job.catch_up(*topics, batch_bytes=arguments.batch_bytes)
+    elif isinstance(job, OrderedJob) and not arguments.kafka:
+        with _until_stopped(arguments.stop_after) as goes_on_after:
+            job.catch_up(*topics, batch_bytes=arguments.batch_bytes)
+            while goes_on_after(arguments.poll_seconds):
+                job.catch_up(*topics, batch_bytes=arguments.batch_bytes)
     else:
-        _poll(job, streams, arguments)
+        _poll(job, [_stream(topic, arguments) for topic in topics], arguments)
 
 
 def _poll(job: StreamJob, streams: list[DataFrame], arguments: Namespace) -> None:
-    """Run until the time is up or the process is asked to end, and let the batch in progress finish."""
-    deadline, asked_to_end = time.monotonic() + arguments.stop_after, threading.Event()
+    """Run until stopped, and let the batch in progress finish."""
+    with (
+        _until_stopped(arguments.stop_after) as goes_on_after,
+        running(job.start(*streams, poll_seconds=arguments.poll_seconds)) as query,
+    ):
+        while query.isActive and goes_on_after(0.2):
+            pass
+    if failure := query.exception():
+        raise failure
+
+
+@contextmanager
+def _until_stopped(seconds: float) -> Iterator[Callable[[float], bool]]:
+    """Yield a function that pauses, and then tells whether time is left and nobody has asked the process to end."""
+    deadline, asked_to_end = time.monotonic() + seconds, threading.Event()
     handlers = {kind: signal.signal(kind, lambda *_: asked_to_end.set()) for kind in (signal.SIGINT, signal.SIGTERM)}
+
+    def goes_on_after(pause: float) -> bool:
+        time.sleep(0 if asked_to_end.is_set() else pause)
+        return not asked_to_end.is_set() and time.monotonic() < deadline
+
     try:
-        with running(job.start(*streams, poll_seconds=arguments.poll_seconds)) as query:
-            while query.isActive and not asked_to_end.is_set() and time.monotonic() < deadline:
-                time.sleep(0.2)
-        if failure := query.exception():
-            raise failure
+        yield goes_on_after
     finally:
         for kind, handler in handlers.items():
             signal.signal(kind, handler)

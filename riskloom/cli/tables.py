@@ -1,12 +1,13 @@
 """Commands that run a ready-made job, look at tables, or move them."""
 
-from argparse import Action, Namespace, RawDescriptionHelpFormatter
+from argparse import Action, ArgumentParser, Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import SparkSession
 
 from riskloom.cli.arguments import SparkPath, add_command, add_store, print_json
 from riskloom.operators import inventory
 from riskloom.operators.profiling import describe_table
+from riskloom.plans.compaction import FileSizing, resize_table
 from riskloom.queries.catalog import JOBS
 from riskloom.sources.deliveries import ingest_deliveries
 from riskloom.sources.run_store import KEPT_RUNS, list_objects
@@ -24,11 +25,19 @@ def add_commands(commands: Action) -> None:
 
     parser = add_command(commands, "describe", describe)
     parser.add_argument("table", type=SparkPath)
+    _add_line_breaks(parser)
 
     parser = add_command(commands, "convert", convert)
     parser.add_argument("source", type=SparkPath)
     parser.add_argument("target", type=SparkPath)
     parser.add_argument("--mode", choices=SAVE_MODES, default="error", help="what to do if the target exists")
+    _add_line_breaks(parser)
+
+    parser = add_command(commands, "resize", resize)
+    parser.add_argument("source", type=SparkPath)
+    parser.add_argument("target", type=SparkPath)
+    parser.add_argument("--rows-per-file", type=int, default=FileSizing.rows_per_file)
+    parser.add_argument("--most-files", type=int, default=FileSizing.most_files)
 
     parser = add_command(commands, "ingest", ingest)
     parser.add_argument("deliveries", type=SparkPath, help="a CSV file or a folder of them")
@@ -51,12 +60,19 @@ def run_job(spark: SparkSession, arguments: Namespace) -> None:
 
 def describe(spark: SparkSession, arguments: Namespace) -> None:
     """Print a table's size, column types and numeric statistics."""
-    print_json(describe_table(read_table(arguments.table)))
+    print_json(describe_table(read_table(arguments.table, multiLine=arguments.multi_line)))
 
 
 def convert(spark: SparkSession, arguments: Namespace) -> None:
     """Copy a table into evenly sized files of the format that the target's extension names."""
-    write_table(right_size(read_table(arguments.source)), arguments.target, arguments.mode)
+    rows = read_table(arguments.source, multiLine=arguments.multi_line)
+    write_table(right_size(rows), arguments.target, arguments.mode)
+
+
+def resize(spark: SparkSession, arguments: Namespace) -> None:
+    """Copy a table that has far too many or too few files into a fitting number; leave any other alone."""
+    sizing = FileSizing(arguments.rows_per_file, arguments.most_files)
+    print_json(resize_table(arguments.source, arguments.target, sizing)._asdict())
 
 
 def ingest(spark: SparkSession, arguments: Namespace) -> None:
@@ -75,3 +91,7 @@ def review_runs(spark: SparkSession, arguments: Namespace) -> None:
     for title, rows in lists.items():
         print(title)
         rows.orderBy(*rows.columns).show(arguments.show, truncate=False)
+
+
+def _add_line_breaks(parser: ArgumentParser) -> None:
+    parser.add_argument("--multi-line", action="store_true", help="records may span lines, so files are not split")

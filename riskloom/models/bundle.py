@@ -50,9 +50,9 @@ class ScoringBundle:
         return scored.withColumns(decision_columns(F.col("probability"), self.thresholds))
 
     @classmethod
-    def from_table(cls, artifacts: DataFrame) -> "ScoringBundle":
-        """The newest run with a model in a table of JSON files: ``run_id``, ``file_name``, ``content``."""
-        run_id = artifacts.where(F.col("file_name") == MODEL_FILE).agg(F.max("run_id")).first()[0]
+    def from_table(cls, artifacts: DataFrame, run_id: str | None = None) -> "ScoringBundle":
+        """A run, by default the newest with a model, from a table of ``run_id``, ``file_name`` and JSON ``content``."""
+        run_id = run_id or artifacts.where(F.col("file_name") == MODEL_FILE).agg(F.max("run_id")).first()[0]
         if run_id is None:
             raise NoTrainedModel(f"no saved run has a {MODEL_FILE}; train a model first")
         files = artifacts.where((F.col("run_id") == run_id) & F.col("file_name").isin(*BUNDLE_FILES))

@@ -77,6 +77,8 @@ class RandomForest(ModelSpec):
 
 @dataclass(frozen=True, kw_only=True)
 class BoostedTrees(ModelSpec):
+    """``min_leaf_weight`` and ``min_split_gain`` are sums over rows, where MLlib takes both per unit of weight."""
+
     family = "boosted_trees"
     fitted_type = classification.GBTClassificationModel
 
@@ -88,13 +90,14 @@ class BoostedTrees(ModelSpec):
     seed: int = DEFAULT_SEED
 
     def classifier(self, total_weight: float) -> Estimator:
+        if 2 * self.min_leaf_weight >= total_weight:
+            raise ValueError(f"rows that weigh {total_weight} are too few for leaves of {self.min_leaf_weight}")
         return classification.GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
-            # MLlib takes the leaf weight as a share of the whole, and only below one half.
-            minWeightFractionPerNode=min(self.min_leaf_weight / total_weight, 0.499),
-            minInfoGain=self.min_split_gain,
+            minWeightFractionPerNode=self.min_leaf_weight / total_weight,
+            minInfoGain=self.min_split_gain / total_weight,
             maxBins=SPLIT_BINS,
             seed=self.seed,
         )

@@ -4,6 +4,7 @@ import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegressionModel
@@ -25,6 +26,8 @@ MODEL_FILE = "model.json"
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 250_000
 _MOST_FITS_AT_ONCE = 16
+# Fits on a small table share this many tasks.
+_TASKS_TO_SHARE = 8
 
 
 @dataclass(frozen=True)
@@ -79,15 +82,15 @@ class TrainingSet:
     def of(
         cls, rows: DataFrame, features: Sequence[str], key: str = "row_id", keep: Sequence[str] = (), fits: int = 1
     ) -> "TrainingSet":
-        """The labelled rows, placed by ``key`` so that a rerun fits the same model.
+        """The labelled rows, placed by ``key`` so that a rerun fits the same model, on any cluster.
 
-        ``keep`` names further columns to filter on. The cluster's cores are shared among ``fits`` fits.
+        ``keep`` names further columns to filter on. ``fits`` says how many fits will follow.
         Each caches a binned copy of its own, so the larger the table, the fewer run at once.
         """
         require_columns(rows, [key, LABEL, *features])
         labelled = rows.where(F.col(LABEL).isin(LEGITIMATE, FRAUD))
         size, cores = labelled.count(), rows.sparkSession.sparkContext.defaultParallelism
-        share = math.ceil(cores / min(fits, _MOST_FITS_AT_ONCE))
+        share = math.ceil(_TASKS_TO_SHARE / fits)
         tasks = max(min(size // _FEWEST_ROWS_PER_TASK, share), size // _MOST_ROWS_PER_TASK + 1)
         placed = labelled.repartition(tasks, key).sortWithinPartitions(key)
         # Every pass of a fit sends its input's lineage to every task, so that is cut here.
@@ -97,9 +100,12 @@ class TrainingSet:
     def where(self, condition: Column) -> "TrainingSet":
         return replace(self, vectors=self.vectors.where(condition))
 
+    @cached_property
+    def sizes(self) -> dict[int, int]:
+        return class_sizes(self.vectors)
+
     def fit(self, spec: ModelSpec) -> FittedModel:
-        sizes = class_sizes(self.vectors)
-        total_weight = sizes[LEGITIMATE] + spec.fraud_weight * sizes[FRAUD]
+        total_weight = self.sizes[LEGITIMATE] + spec.fraud_weight * self.sizes[FRAUD]
         if not total_weight:
             raise ValueError("the training data is empty")
         # Declaring both classes keeps the output two wide when the rows happen to hold only one.

@@ -24,8 +24,7 @@ def distinct_payments(payments: DataFrame, *columns: str) -> DataFrame:
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Per key the whole row with the greatest ``version``, and the number of distinct ``versions``."""
-    by_key = rows.groupBy(F.struct(*keys).alias("_key"))
-    # A distinct count takes two shuffles. Done apart, only keys and versions go through the second.
-    latest = by_key.agg(F.max_by(F.struct(*rows.columns), version).alias("_row"))
-    versions = by_key.agg(F.count_distinct(version).alias("versions"))
-    return latest.join(versions, "_key").select("_row.*", "versions")
+    row = F.first(F.struct(*rows.columns)).alias("_row")
+    by_key = rows.groupBy(F.struct(*keys).alias("_key"), version).agg(row).groupBy("_key")
+    latest = by_key.agg(F.max_by("_row", version).alias("_row"), F.count(version).alias("versions"))
+    return latest.select("_row.*", "versions")

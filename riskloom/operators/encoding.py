@@ -11,6 +11,7 @@ from riskloom.operators.joins import broadcast_if_small
 from riskloom.operators.ordering import number_within
 from riskloom.sources.files import Location
 
+_ENCODER_LAYOUT = "column_name string, label string, label_index int, label_count bigint"
 _ENCODER_ROW_BYTES = 48
 
 
@@ -19,7 +20,8 @@ def fit_encoders(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The encoders stay a table, because a dirty column can have any number of labels.
     """
-    labels = rows.select(*columns).unpivot([], list(columns), "column_name", "label").dropna()
+    texts = rows.select(*(F.col(name).cast("string") for name in columns))
+    labels = texts.unpivot([], list(columns), "column_name", "label").dropna()
     counted = labels.groupBy("column_name", "label").agg(F.count("*").alias("label_count"))
     indexed = number_within(counted, ["column_name"], [F.desc("label_count"), "label"], "label_index")
     return indexed.select("column_name", "label", F.col("label_index").cast("int"), "label_count")
@@ -28,7 +30,12 @@ def fit_encoders(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def save_encoders(encoders: DataFrame, location: Location) -> DataFrame:
     """Store each column's encoder in a folder of its own, and read them back."""
     encoders.write.partitionBy("column_name").parquet(location.path)
-    return location.spark.read.schema(encoders.schema).parquet(location.path).select(*encoders.columns)
+    return load_encoders(location)
+
+
+def load_encoders(location: Location) -> DataFrame:
+    stored = location.spark.read.schema(_ENCODER_LAYOUT).parquet(location.path)
+    return stored.select("column_name", "label", "label_index", "label_count")
 
 
 def one_hot_encode(rows: DataFrame, encoders: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,9 +60,9 @@ def indicator_columns(vocabulary: Mapping[str, Sequence[str]]) -> dict[str, Colu
     }
 
 
-def cohort_code_columns() -> dict[str, Column]:
+def cohort_code_columns(cohorts: Mapping[str, Sequence[Bin]] = COHORTS) -> dict[str, Column]:
     """The cohort codes under their names as model features, ``<column>_binned``."""
-    return {f"{name}_binned": bin_code(F.col(name), bins) for name, bins in COHORTS.items()}
+    return {f"{name}_binned": bin_code(F.col(name), bins) for name, bins in cohorts.items()}
 
 
 def bin_columns(rows: DataFrame, cohorts: Mapping[str, Sequence[Bin]] = COHORTS) -> DataFrame:

@@ -55,7 +55,7 @@ def score_curve(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     return curve.withColumn("fn", F.col("tp_total") - F.col("tp")).withColumns(quality_columns())
 
 
-def evaluate(scores: DataFrame, groups: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def evaluate(scores: DataFrame, groups: Sequence[str], threshold: float | Column = DEFAULT_THRESHOLD) -> DataFrame:
     """Per group: counts and quality at ``threshold``, and the exact ROC AUC and average precision."""
     frauds, legitimate = F.col("frauds"), F.col("legitimate")
     # A legitimate row is outscored by the frauds above it, and by half of those tied with it.

@@ -5,11 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import broadcast_if_small, lookup_join
+from riskloom.sources.workspace import materialize
+
 HOT_KEY_ROWS = 200_000
 
-# A key that this many others outweigh holds too small a share of the table to delay a stage.
-_MOST_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_BYTES_PER_ROW = 32
 
 
 class ByLoad(NamedTuple):
@@ -25,9 +27,10 @@ def split_hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> B
     """
     share = min(_SAMPLED_ROWS_PER_HOT_KEY / hot_rows, 1.0)
     sampled = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    hottest = sampled.where(F.col("count") > share * hot_rows).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    hot_keys = {value for value, _ in hottest.collect()}
-    if not hot_keys:
+    hot_keys = sampled.where(F.col("count") > share * hot_rows).select(key)
+    size_bytes = hot_keys.agg(F.sum(F.octet_length(F.to_json(F.struct(key))) + _BYTES_PER_ROW)).first()[0]
+    if not size_bytes:
         return ByLoad(rows, None)
-    is_hot = F.when(F.col(key).isNull(), None in hot_keys).otherwise(F.col(key).isin(hot_keys - {None}))
-    return ByLoad(rows.where(~is_hot), rows.where(is_hot))
+    # Stored, so that both parts go by the same sample.
+    hot_keys = broadcast_if_small(materialize(hot_keys, "hot_keys"), size_bytes)
+    return ByLoad(*(lookup_join(rows, hot_keys, [key], how) for how in ("left_anti", "left_semi")))

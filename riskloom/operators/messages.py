@@ -5,6 +5,7 @@ Everything here is a projection, so it works alike on a stream and on a stored t
 
 import operator
 from collections.abc import Collection
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructField
 
 from riskloom.functions.json_values import is_given, json_class, json_integer, json_number, json_string, object_layout
 from riskloom.functions.missing import is_floating, nan_to_null
-from riskloom.functions.times import iso_text, parse_date, parse_iso_time, parse_time, time_text, utc_now
+from riskloom.functions.times import iso_text, parse_date, parse_iso_time, parse_time, time_text, utc_instant, utc_now
 from riskloom.operators.shaping import with_computed_once
 from riskloom.schemas import LABEL, MESSAGE_SCHEMA, PAYMENT_DEFAULTS, PREDICTION_TOPIC, TRANSACTION_SCHEMA
 
@@ -43,11 +44,12 @@ EVENT_FIELDS = {
     "true_fraud_label": json_class,
 }
 
-_PREDICTION_LAYOUT = object_layout(
-    ["event_id", "cc_num", "processed_at"],
-    original_data=object_layout(["category", "amt", "velocity_last_24h", "true_fraud_label"]),
-    prediction=object_layout(["Prediction", "Status", "Action", "Probability", "Confidence"]),
-)
+_PREDICTION_MEMBERS = ("event_id", "cc_num", "processed_at")
+_PREDICTION_OBJECTS = {
+    "original_data": object_layout(["category", "amt", "velocity_last_24h", "true_fraud_label"]),
+    "prediction": object_layout(["Prediction", "Status", "Action", "Probability", "Confidence"]),
+}
+_SEAL = "_payload_hash"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -95,7 +97,7 @@ def parse_predictions(messages: DataFrame) -> DataFrame:
     ``prediction`` is 0, 1 or null and a missing ``probability`` is 0. Other absent or wrongly typed members are null.
     """
     asked, answer = "document.original_data", "document.prediction"
-    return _with_document(messages, _PREDICTION_LAYOUT).select(
+    return _with_document(messages, _PREDICTION_MEMBERS, **_PREDICTION_OBJECTS).select(
         *messages.columns,
         F.col(answer).isNotNull().alias("has_prediction"),
         json_string("document.event_id").alias("event_id"),
@@ -113,17 +115,18 @@ def parse_predictions(messages: DataFrame) -> DataFrame:
     )
 
 
-def payment_envelopes(payments: DataFrame, event_key: Column) -> DataFrame:
-    """``broker_time``, ``msg_key`` and ``payload`` for each stored payment, sent now.
+def payment_envelopes(payments: DataFrame, event_key: Column, moment: datetime | None = None) -> DataFrame:
+    """``broker_time``, ``msg_key`` and ``payload`` for each stored payment, sent now or at the UTC time ``moment``.
 
     The label travels as ``true_fraud_label``. The event id is ``evt_<event_key>_<epoch seconds>``.
     """
-    sent_at = iso_text(utc_now())
-    event_id = F.concat_ws("_", F.lit("evt"), event_key, F.unix_seconds(F.current_timestamp()))
+    clock = utc_now() if moment is None else F.lit(moment.isoformat()).cast("timestamp_ntz")
+    sent_at = iso_text(clock)
+    event_id = F.concat_ws("_", F.lit("evt"), event_key, F.unix_seconds(utc_instant(clock)))
     members = [_as_member(field) for field in payments.schema if field.name in TRANSACTION_SCHEMA.names]
     data = F.struct(*members, sent_at.alias("event_timestamp"), event_id.alias("event_id"))
     return payments.select(
-        utc_now().alias("broker_time"),
+        clock.alias("broker_time"),
         F.col("cc_num").cast("string").alias("msg_key"),
         _to_json(sent_at.alias("timestamp"), data.alias("data")).alias("payload"),
     )
@@ -155,20 +158,28 @@ def prediction_messages(scored: DataFrame, batch_id: int) -> DataFrame:
     return scored.withColumns(message).select(*MESSAGE_SCHEMA.names)
 
 
-def _with_document(messages: DataFrame, layout: str) -> DataFrame:
-    """Add ``document``: the payload's members in ``layout``, or null unless the payload is one JSON object."""
-    # Spark stops reading after the first value. With a value of ours behind it, it has to read to the end.
-    framed = F.concat(F.lit('{"values": ['), "payload", F.lit(", null]}"))
+def _with_document(messages: DataFrame, members: Collection[str], **objects: str) -> DataFrame:
+    """Add ``document``: the named members and inner objects, or null unless the payload is one JSON object."""
+    # Spark stops reading after the first value, so the payload is read between two of ours. Both hold the
+    # payload's own hash, which a payload that tries to close the frame or to open another cannot contain.
+    seal = F.md5("payload")
+    marker = F.concat(F.lit(f'{{"{_SEAL}": "'), seal, F.lit('"}'))
+    framed = F.concat(F.lit('{"values": ['), marker, F.lit(","), "payload", F.lit(","), marker, F.lit("]}"))
+    layout = object_layout([*members, _SEAL], **objects)
     frame = F.from_json(framed, f"values array<{layout}>, flawed_text string", _STRICT_JSON)
-    # The reader also carries on after an error, so a flawed text counts only if its syntax proves sound.
-    is_valid = F.col("frame.flawed_text").isNull() | F.try_parse_json("frame.flawed_text").isNotNull()
-    document = F.when((F.size("frame.values") == 2) & is_valid, F.get("frame.values", 0))
-    return with_computed_once(messages, "frame", frame).withColumn("document", document).drop("frame")
+
+    opening, value, closing = (F.get("frame.values", place) for place in range(3))
+    is_sealed = (opening[_SEAL].try_cast("string") == seal) & (closing[_SEAL].try_cast("string") == seal)
+    # The reader carries on after an error, be it of syntax or of type. Asked for no member, it can only meet the first.
+    reread = F.from_json("frame.flawed_text", "absent string, flawed_text string", _STRICT_JSON)
+    is_sound = F.col("frame.flawed_text").isNull() | (F.to_json(reread, {"ignoreNullFields": "true"}) == "{}")
+    document = F.when(is_sealed & is_sound, value.dropFields(_SEAL))
+    return with_computed_once(with_computed_once(messages, "frame", frame), "document", document).drop("frame")
 
 
 def _with_record(messages: DataFrame, names: Collection[str]) -> DataFrame:
     """Add ``record``: the payload's ``data`` member if that is an object, else the payload, else null."""
-    parsed = _with_document(messages, object_layout(names, data=object_layout(names)))
+    parsed = _with_document(messages, names, data=object_layout(names))
     record = F.coalesce("document.data", F.col("document").dropFields("data"))
     return with_computed_once(parsed, "record", record).drop("document")
 

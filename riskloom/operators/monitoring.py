@@ -62,14 +62,15 @@ def answers(predictions: DataFrame) -> DataFrame:
     return predictions.dropna(subset=["event_id", "prediction"])
 
 
-def reconcile(events: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per event id: the label of its first payment message, its latest prediction and the ``outcome``."""
+def reconcile(events: DataFrame, predictions: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Per event id: its first payment message's label, its latest prediction with ``details``, and the ``outcome``."""
     arrival = F.struct(*ARRIVAL_ORDER)
     paid = events.dropna(subset="event_id").groupBy("event_id").agg(
         F.min_by("true_fraud_label", arrival).alias("true_fraud_label"), F.count("*").alias("payment_count")
     )
     answered = answers(predictions).groupBy("event_id").agg(
-        F.max_by("prediction", arrival).alias("prediction"), F.count("*").alias("prediction_count")
+        *(F.max_by(name, arrival).alias(name) for name in ("prediction", *details)),
+        F.count("*").alias("prediction_count"),
     )
     label, prediction = F.col("true_fraud_label"), F.col("prediction")
     outcome = F.when(F.col("payment_count").isNull(), "orphan")
@@ -80,6 +81,7 @@ def reconcile(events: DataFrame, predictions: DataFrame) -> DataFrame:
         "event_id",
         label,
         prediction,
+        *details,
         F.coalesce("prediction_count", F.lit(0)).alias("prediction_count"),
         outcome.alias("outcome"),
     )
@@ -101,9 +103,9 @@ def with_batch_numbers(log: DataFrame, batch_size: int = BATCH_SIZE, hot_rows: i
     return numbered.withColumn("batch_no", F.expr(f"_place DIV {batch_size} + 1")).drop("_place")
 
 
-def batch_statistics(log: DataFrame, batch: Sequence[str]) -> DataFrame:
-    """Latency, probability, classes and risk tiers of the logged requests in each batch."""
-    return log.groupBy(*batch).agg(
+def batch_figures() -> list[Column]:
+    """The aggregates for latency, probability, classes and risk tiers of a batch of logged requests."""
+    return [
         F.count("*").alias("batch_size"),
         F.avg("inference_time_ms").alias("mean_ms"),
         F.min("inference_time_ms").alias("min_ms"),
@@ -112,7 +114,12 @@ def batch_statistics(log: DataFrame, batch: Sequence[str]) -> DataFrame:
         F.stddev_pop("fraud_probability").alias("std_probability"),
         *_logged_class_counts(),
         *risk_tier_counts(F.col("fraud_probability")),
-    )
+    ]
+
+
+def batch_statistics(log: DataFrame, batch: Sequence[str]) -> DataFrame:
+    """The ``batch_figures`` of each batch."""
+    return log.groupBy(*batch).agg(*batch_figures())
 
 
 def run_summary(log: DataFrame) -> DataFrame:

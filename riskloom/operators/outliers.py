@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import add_up, as_number, flag
-from riskloom.operators.moments import Moments
+from riskloom.operators.moments import Moments, fit_moments
 from riskloom.operators.quantiles import exact_quantiles
 
 IQR_FACTOR = 1.5
@@ -39,6 +39,11 @@ def fit_iqr_bounds(rows: DataFrame, columns: Sequence[str], factor: float = IQR_
     return {name: iqr_bounds(q1, q3, factor) for name, (q1, q3) in quartiles.items()}
 
 
+def fit_sigma_bounds(rows: DataFrame, columns: Sequence[str], factor: float = SIGMA_FACTOR) -> dict[str, Bounds]:
+    """Bounds from each column's mean and sample deviation."""
+    return {name: sigma_bounds(moments, factor) for name, moments in fit_moments(rows, columns).items()}
+
+
 def flag_outliers(rows: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
     """Add ``<column>_outlier``, which is null where the value is missing."""
     return rows.withColumns({f"{name}_outlier": _is_outside(name, limits) for name, limits in bounds.items()})

@@ -14,16 +14,21 @@ from riskloom.sources.files import Location
 SCALER_FILE = "scaler.json"
 SCALING_TYPES = ("standard", "minmax")
 
+_OPTIONS = ("scaling_type", "with_mean", "with_std")
+
 
 @dataclass(frozen=True)
 class Scaler:
     """``standard`` scaling gives mean 0 and deviation 1; ``minmax`` gives the range 0 to 1.
 
     A column without spread becomes the middle of that scale, 0 or 0.5. Null stays null.
+    ``with_mean`` and ``with_std`` switch standard scaling's centring and dividing separately.
     """
 
     moments: Mapping[str, Moments]
     scaling_type: str = "standard"
+    with_mean: bool = True
+    with_std: bool = True
 
     def __post_init__(self):
         if self.scaling_type not in SCALING_TYPES:
@@ -37,7 +42,10 @@ class Scaler:
         """``value`` on the scale fitted for the column ``name``."""
         fitted = self.moments[name]
         if self.scaling_type == "standard":
-            return (value - fitted.mean) / fitted.std if fitted.std else F.when(value.isNotNull(), 0.0)
+            centred = value - (fitted.mean or 0.0) if self.with_mean else value
+            if not self.with_std:
+                return centred
+            return centred / fitted.std if fitted.std else F.when(value.isNotNull(), 0.0)
         if fitted.min_value == fitted.max_value:
             return F.when(value.isNotNull(), 0.5)
         return (value - fitted.min_value) / (fitted.max_value - fitted.min_value)
@@ -45,8 +53,8 @@ class Scaler:
     def save(self, folder: Location) -> None:
         """Write ``scaler.json``: the column names, and a parallel list for each statistic."""
         lists = {field: [getattr(fitted, field) for fitted in self.moments.values()] for field in Moments._fields}
-        document = {"scaling_type": self.scaling_type, "columns_to_scale": list(self.moments), **lists}
-        (folder / SCALER_FILE).write_json(document)
+        options = {name: getattr(self, name) for name in _OPTIONS}
+        (folder / SCALER_FILE).write_json({**options, "columns_to_scale": list(self.moments), **lists})
 
     @classmethod
     def load(cls, folder: Location) -> "Scaler":
@@ -57,7 +65,7 @@ class Scaler:
         columns = document["columns_to_scale"]
         lists = [document.get(field, [None] * len(columns)) for field in Moments._fields]
         moments = {name: Moments(*figures) for name, *figures in zip(columns, *lists, strict=True)}
-        return cls(moments, document.get("scaling_type", "standard"))
+        return cls(moments, **{name: document[name] for name in _OPTIONS if name in document})
 
 
 def fit_scaler(

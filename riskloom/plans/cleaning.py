@@ -9,8 +9,7 @@ from riskloom.functions.missing import null_cells
 from riskloom.operators.dedup import count_copies
 from riskloom.operators.features import FEATURE_INPUTS, MEASURES, with_flags, with_measures
 from riskloom.operators.imputation import Fills, fill_missing, fit_medians, fit_modes
-from riskloom.operators.moments import fit_moments
-from riskloom.operators.outliers import Bounds, cap_outliers, sigma_bounds, with_logarithms
+from riskloom.operators.outliers import Bounds, cap_outliers, fit_sigma_bounds, with_logarithms
 from riskloom.operators.shaping import require_columns
 from riskloom.operators.velocity import with_velocity
 from riskloom.schemas import CLEAN_COLUMNS, LABEL, SKEWED_COLUMNS
@@ -74,7 +73,7 @@ def write_cleaned(payments: DataFrame, output: Location) -> DataFrame:
 
 
 def fit_caps(cleaned: DataFrame) -> dict[str, Bounds]:
-    return {name: sigma_bounds(moments) for name, moments in fit_moments(cleaned, CAPPED).items()}
+    return fit_sigma_bounds(cleaned, CAPPED)
 
 
 def tame_outliers(cleaned: DataFrame, caps: Mapping[str, Bounds]) -> DataFrame:

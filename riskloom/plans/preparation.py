@@ -5,10 +5,10 @@ fit the statistics, and a last pass applies them while counting the figures of e
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ from riskloom.schemas import (
 from riskloom.session import run_together
 from riskloom.sources.deliveries import ingest_deliveries
 from riskloom.sources.files import Location, report
-from riskloom.sources.run_store import DATA_AREA, SPLIT_TABLES, RunArea, require_outputs, unfinished_outputs
+from riskloom.sources.run_store import DATA_AREA, KEPT_RUNS, SPLIT_TABLES, RunArea, require_outputs, unfinished_outputs
 from riskloom.sources.tables import format_of, observed, read_table, save_parquet, small_table, write_table
 
 log = logging.getLogger(__name__)
@@ -58,9 +58,10 @@ _STAGE_LAYOUT = "stage string, row_count bigint, column_count int, null_cells bi
 class PreparationSettings:
     """How to prepare. A finished run is reused only by a job with equal settings.
 
-    ``source`` says where the payments are from. ``fit_on`` is ``all``, or ``train`` to keep test
-    rows out of every statistic. ``formats`` are those in which features and labels of each split
-    are also exported apart. For ``ids_name_rows`` see ``cleaning.engineer``.
+    ``source`` identifies the payments, as ``Location.fingerprint`` does; without it no run is taken
+    for theirs. ``fit_on`` is ``all``, or ``train`` to keep test rows out of every statistic. ``formats``
+    are those in which features and labels of each split are also exported apart. For ``ids_name_rows``
+    see ``cleaning.engineer``.
     """
 
     source: str = ""
@@ -165,13 +166,14 @@ def newest_prepared_run(root: Location) -> PreparedRun | None:
 
 
 def reusable_run(root: Location, settings: PreparationSettings, run_id: str | None = None) -> PreparedRun | None:
-    """The run ``run_id``, by default the newest, if it is complete and was made with these settings."""
-    area = RunArea(root, DATA_AREA)
-    run_id = run_id or area.latest()
-    if run_id is None or PreparedRun(area.folder(run_id)).settings() != settings:
+    """The run ``run_id``, or for a known source the newest complete one, if it was made with these settings."""
+    if not (run_id or settings.source):
+        return None
+    run = PreparedRun(RunArea(root, DATA_AREA).folder(run_id)) if run_id else newest_prepared_run(root)
+    if run is None or run.settings() != settings:
         return None
-    log.info("reusing the prepared run %s", run_id)
-    return PreparedRun(area.folder(run_id))
+    log.info("reusing the prepared run %s", run.run_id)
+    return run
 
 
 def prepare(
@@ -195,7 +197,7 @@ def prepare(
 
     keys = ["row_id"] if settings.ids_name_rows else ["row_id", "row_key"]
     rows = _write_rows(engineered, Statistics.load(folder), keys, len(payments.columns), folder)
-    _export_splits(rows, keys, settings.formats, folder)
+    export_splits(rows, keys, FEATURE_COLUMNS, settings.formats, folder)
     require_outputs(folder, settings.outputs)
     (folder / _SETTINGS_FILE).write_json(asdict(settings))
     return PreparedRun(folder)
@@ -203,7 +205,7 @@ def prepare(
 
 def prepare_deliveries(source: Location, root: Location, force: bool = False, **settings: Any) -> PreparedRun:
     """Prepare the sound lines of delivered CSV files; corrupt ones are quarantined under the same run id."""
-    chosen = PreparationSettings(source=source.path, ids_name_rows=False, **settings)
+    chosen = PreparationSettings(source=source.fingerprint(), ids_name_rows=False, **settings)
     if not force and (finished := reusable_run(root, chosen)):
         return finished
     area = RunArea(root, DATA_AREA)
@@ -215,7 +217,27 @@ def prepare_source(source: Location, root: Location, force: bool = False, **sett
     """Prepare what lies at ``source``, be it CSV deliveries or a typed table of payments."""
     if format_of(source.require()) == "csv":
         return prepare_deliveries(source, root, force, **settings)
-    return prepare(read_table(source), root, PreparationSettings(source=source.path, **settings), force=force)
+    return prepare(read_table(source), root, PreparationSettings(source=source.fingerprint(), **settings), force=force)
+
+
+class Refreshed(NamedTuple):
+    """Run ids are in ascending order."""
+
+    run: PreparedRun
+    reused: bool
+    kept: list[str]
+    newly_expired: list[str]
+
+
+def refresh(source: Location, root: Location, keep: int = KEPT_RUNS, force: bool = False) -> Refreshed:
+    """One scheduled invocation: prepare ``source`` if it has changed, and let all but the newest runs expire."""
+    if not any(file.size for file in source.require().data_files()):
+        raise ValueError(f"the input is empty: {source}")
+    area = RunArea(root, DATA_AREA)
+    earlier, known = area.runs(), area.expired()
+    run = prepare_source(source, root, force)
+    newly_expired = [run_id for run_id in area.expire(keep) if run_id not in known]
+    return Refreshed(run, run.run_id in earlier, sorted(area.runs()[:keep]), newly_expired)
 
 
 def _write_rows(
@@ -247,11 +269,13 @@ def _stage_figures(stage: str, width: int, nulls: str, label: str, rows: str = "
     )
 
 
-def _export_splits(rows: DataFrame, keys: list[str], formats: tuple[str, ...], folder: Location) -> None:
+def export_splits(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], formats: Sequence[str], folder: Location
+) -> None:
     """Write each split's features and labels apart. Both carry the key; their row order means nothing."""
     writes = []
     for table in SPLIT_TABLES:
         side, split = table.split("_")
-        export = rows.where(F.col("split") == split).select(*keys, *(FEATURE_COLUMNS if side == "X" else [LABEL]))
+        export = rows.where(F.col("split") == split).select(*keys, *(features if side == "X" else [LABEL]))
         writes += [partial(write_table, export, folder / f"{table}.{kind}", "overwrite") for kind in formats]
     run_together(rows.sparkSession, writes)

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from riskloom.operators.messages import payment_envelopes
 from riskloom.operators.ordering import Numbered, number_rows
 from riskloom.schemas import PAYMENT_TOPIC
 from riskloom.sources.files import Location
-from riskloom.sources.topics import append_to_topic, send_to_kafka
+from riskloom.sources.topics import TopicWriter, send_to_kafka
+from riskloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -21,16 +23,16 @@ Sender = Callable[[DataFrame], int]
 
 
 def sender_to_topic(topic: Location) -> Sender:
-    return lambda messages: append_to_topic(messages, topic, PAYMENT_TOPIC)
+    return TopicWriter(topic, PAYMENT_TOPIC).append
 
 
 def sender_to_kafka(servers: str, topic: str = PAYMENT_TOPIC) -> Sender:
     return lambda messages: send_to_kafka(messages.withColumn("topic", F.lit(topic)), servers)
 
 
-def publish_payments(payments: DataFrame, send: Sender) -> int:
-    """Send each distinct payment once, and return the number of messages."""
-    return send(payment_envelopes(payments.distinct(), F.col("row_id")))
+def publish_payments(payments: DataFrame, send: Sender, sent_at: datetime | None = None) -> int:
+    """Send each distinct payment once, stamped now or with the UTC time ``sent_at``, and return the count."""
+    return send(payment_envelopes(payments.distinct(), F.col("row_id"), sent_at))
 
 
 def replay_payments(
@@ -51,18 +53,22 @@ def replay_payments(
     if not pool.size:
         raise ValueError("there are no payments to replay")
     events = pool.size if events is None else events
+    drawn = _draw(pool, events, seed)
+    if per_second:
+        # Stored in the order of sending, an instalment reads only the row groups that hold it.
+        drawn = materialize(drawn.orderBy("draw"), "replay")
     sent, started = 0, time.monotonic()
     while sent < events:
         due = events
         if per_second:
             time.sleep(max(started + (sent + 1) / per_second - time.monotonic(), 0))
             due = min(max(int((time.monotonic() - started) * per_second), sent + 1), events)
-        sent += send(_draw(pool, sent, due, seed))
+        instalment = drawn.where(F.col("draw").between(sent, due - 1))
+        sent += send(payment_envelopes(instalment, F.concat_ws("-", "row_id", "draw")))
         log.info("replayed %d of %d events", sent, events)
     return sent
 
 
-def _draw(pool: Numbered, first: int, end: int, seed: int) -> DataFrame:
-    draws = pool.rows.sparkSession.range(first, end).toDF("draw")
-    drawn = draws.withColumn("place", random_index(F.col("draw"), pool.size, seed, "replay")).join(pool.rows, "place")
-    return payment_envelopes(drawn, F.concat_ws("-", "row_id", "draw"))
+def _draw(pool: Numbered, events: int, seed: int) -> DataFrame:
+    draws = pool.rows.sparkSession.range(events).toDF("draw")
+    return draws.withColumn("place", random_index(F.col("draw"), pool.size, seed, "replay")).join(pool.rows, "place")

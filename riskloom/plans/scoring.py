@@ -1,12 +1,11 @@
 """Batch scoring: of the stored payment history, of logged requests, and of a single payment."""
 
 import json
-import time
 from collections.abc import Mapping
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import utc_now
@@ -38,22 +37,22 @@ def score_and_track(
 ) -> DataFrame:
     """Score requests and log them, in order of ``request_id``, as one JSON line per numbered batch.
 
-    Statistics per batch are stored beside the log. Requests are scored in bulk, so a request's
-    ``inference_time_ms`` is its even share of the time that scoring took.
+    Statistics per batch are stored beside the log. A task scores one request after another, and reads
+    its clock before and after each for that request's ``inference_time_ms``.
     """
     area = RunArea(root, INFERENCE_AREA)
     folder = area.folder(area.new_run_id())
-    numbered, size = number_rows(requests.select("request_id", *REQUEST_FIELDS), ["request_id"], "position")
-    started = time.monotonic()
-    scored = save_parquet(bundle.score(numbered), folder / "predictions.parquet")
-    share_ms = 1000 * (time.monotonic() - started) / max(size, 1)
+    numbered = number_rows(requests.select("request_id", *REQUEST_FIELDS), ["request_id"], "position").rows
+    scored = bundle.score(numbered.withColumn("started_ns", _clock_ns()))
+    timed = scored.withColumn("inference_time_ms", (_clock_ns() - F.col("started_ns")) / 1e6).drop("started_ns")
+    scored = save_parquet(timed, folder / "predictions.parquet")
 
     entries = scored.select(
         F.expr(f"position DIV {batch_size} + 1").alias("batch_no"),
         "request_id",
         F.struct(*REQUEST_FIELDS).alias("input_data"),
         prediction_struct().alias("prediction"),
-        F.lit(share_ms).alias("inference_time_ms"),
+        "inference_time_ms",
         F.col("probability").alias("fraud_probability"),
         F.col("prediction").alias("predicted_class"),
     )
@@ -76,3 +75,8 @@ def score_payment(spark: SparkSession, bundle: ScoringBundle, payment: Mapping[s
     if decision["parse_status"] != "ok":
         raise ValueError("the payment has a wrongly typed field or an impossible date")
     return decision[1].asDict()
+
+
+def _clock_ns() -> Column:
+    """The executor's monotonic clock. Spark neither moves nor merges an expression that is not deterministic."""
+    return F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")

@@ -13,12 +13,15 @@ from riskloom.sources.tables import small_table
 SNAPSHOT_AREA = "payment_snapshots"
 
 
-def store_snapshots(snapshots: Mapping[str, DataFrame], root: Location, keep: int = KEPT_RUNS) -> None:
-    """Write each run's payments under its run id, oldest first, then remove those beyond the newest ``keep``."""
+def store_snapshots(snapshots: Mapping[str, DataFrame], root: Location, keep: int = KEPT_RUNS) -> list[str]:
+    """Write each run's payments under its run id, oldest first, then remove those beyond the newest ``keep``.
+
+    Expired runs that earlier calls wrote are not removed. Their ids are returned and written to the store.
+    """
     store = SnapshotStore(root, SNAPSHOT_AREA)
     for run_id in sorted(snapshots):
         store.write(run_id, snapshots[run_id])
-    store.retain(keep)
+    return store.retain(keep)
 
 
 def describe_snapshots(root: Location) -> DataFrame:

@@ -41,8 +41,10 @@ FROM paid FULL JOIN answered USING (event_id)
 _CLASSES = """count(*) FILTER (predicted_class = 1) AS fraud_count,
     count(*) FILTER (predicted_class <> 1) AS legitimate_count"""
 
-BATCH_STATISTICS = f"""
-SELECT tracker_run, batch_no, count(*) AS batch_size, avg(inference_time_ms) AS mean_ms,
+TRACKED_BATCHES = f"""
+SELECT tracker_run, batch_no, first(request_id ORDER BY logged_at, request_id) AS first_request_id,
+    last(request_id ORDER BY logged_at, request_id) AS last_request_id,
+    count(*) AS batch_size, avg(inference_time_ms) AS mean_ms,
     min(inference_time_ms) AS min_ms, max(inference_time_ms) AS max_ms, avg(fraud_probability) AS mean_probability,
     stddev_pop(fraud_probability) AS std_probability, {_CLASSES}, {risk_tiers("fraud_probability")}
 FROM (
@@ -52,6 +54,8 @@ FROM (
 GROUP BY tracker_run, batch_no
 """
 
+BATCH_STATISTICS = f"SELECT * EXCLUDE (first_request_id, last_request_id) FROM ({TRACKED_BATCHES})"
+
 RUN_SUMMARY = f"""
 SELECT tracker_run, count(*) AS prediction_count, {_CLASSES}, fraud_count / prediction_count AS fraud_share,
     avg(fraud_probability) AS mean_probability, {risk_tiers("fraud_probability")}

@@ -1,31 +1,59 @@
 """The preparation job, and what is built on its output before any model is fitted."""
 
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.binning import COHORTS, bins_from_settings
+from riskloom.operators.features import MEASURES
+from riskloom.operators.imputation import fill_from_lookup, latest_answers
 from riskloom.operators.neighbours import nearest_neighbours
-from riskloom.operators.splits import FRAUD
+from riskloom.operators.splits import FRAUD, with_random_split
+from riskloom.plans.configured import USUAL_FILLS, ConfiguredRun, FeatureSettings, Fill, prepare_configured
 from riskloom.plans.preparation import PreparationSettings, PreparedRun, complete_model_rows, prepare
 from riskloom.plans.resampling import split_and_oversample
+from riskloom.queries.cleaning import HOLDER_NAME
+from riskloom.queries.features import REPORT_AGE_CODES, REPORT_AGE_RANGES
 from riskloom.schemas import LABEL, LOG_COLUMNS, NOMINAL_COLUMNS
 from riskloom.sources.files import Location
-from riskloom.sources.tables import load_payments
+from riskloom.sources.tables import load, load_payments, save_parquet, table_location
 from riskloom.sources.workspace import checkpoint, new_workspace
 
 # The approximate neighbour search is exact for at least this share of the frauds.
 EXACT_SHARE = 0.92
 
+REPORT_SETTINGS = FeatureSettings(
+    fills=USUAL_FILLS | dict.fromkeys(MEASURES, Fill("mean")) | {"merchant_category": Fill("constant", "misc_pos")},
+    outlier_rule="iqr",
+    bins=COHORTS | {"customer_age": bins_from_settings(REPORT_AGE_RANGES, REPORT_AGE_CODES)},
+    with_mean=False,
+)
+
 
 def prepare_model_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 29 model features, label and split of each distinct payment, saved as a run."""
     root = new_workspace(spark, "prepare_model_data")
-    return prepare(load_payments(spark, data_dir), root, PreparationSettings(source=data_dir)).rows()
+    return prepare(load_payments(spark, data_dir), root, settings_for(spark, data_dir)).rows()
 
 
 def prepare_model_data_fit_on_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``prepare_model_data``, but free of leakage: every statistic is fitted on train rows alone."""
     root = new_workspace(spark, "prepare_model_data_fit_on_train")
-    return prepare(load_payments(spark, data_dir), root, PreparationSettings(source=data_dir, fit_on="train")).rows()
+    return prepare(load_payments(spark, data_dir), root, settings_for(spark, data_dir, fit_on="train")).rows()
+
+
+def prepare_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features with mean fills, looked-up genders, interquartile caps, other age bins and learned labels."""
+    return _configured_run(data_dir, new_workspace(spark, "prepare_from_settings")).rows()
+
+
+def serve_from_saved_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged request's features, from nothing but what a run like ``prepare_from_settings`` has saved."""
+    root = new_workspace(spark, "serve_from_saved_settings")
+    _configured_run(data_dir, root)
+    return ConfiguredRun.newest(root).serve(load(spark, data_dir, "inference_log").select("request_id", "input_data.*"))
 
 
 def preparation_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +87,31 @@ def approximate_fraud_neighbours(spark: SparkSession, data_dir: str) -> DataFram
     return nearest_neighbours(_frauds(spark, data_dir), "row_id", LOG_COLUMNS, NOMINAL_COLUMNS, exact_share=EXACT_SHARE)
 
 
+def settings_for(spark: SparkSession, data_dir: str, **choices: Any) -> PreparationSettings:
+    return PreparationSettings(source=table_location(spark, data_dir, "card_transactions").fingerprint(), **choices)
+
+
 def prepared_run(data_dir: str, root: Location) -> PreparedRun:
-    """The newest run of these payments in the store, prepared now, without the exports, if there is none."""
-    return prepare(load_payments(root.spark, data_dir), root, PreparationSettings(source=data_dir, formats=()))
+    """The newest run of these payments in the store, prepared now if there is none."""
+    return prepare(load_payments(root.spark, data_dir), root, settings_for(root.spark, data_dir))
+
+
+def study_rows(data_dir: str, root: Location) -> DataFrame:
+    """The complete rows and the split that a prepared run would hold, for a study that needs no run."""
+    rows = with_random_split(complete_model_rows(load_payments(root.spark, data_dir)))
+    return save_parquet(rows, root / "model_rows.parquet")
 
 
 def oversampled_rows(data_dir: str, root: Location) -> DataFrame:
     return split_and_oversample(complete_model_rows(load_payments(root.spark, data_dir)), root / "oversampled")
 
 
+def _configured_run(data_dir: str, root: Location) -> ConfiguredRun:
+    lookup = latest_answers(load(root.spark, data_dir, "name_genders"), HOLDER_NAME, "gender", "looked_up_at")
+    impute = partial(fill_from_lookup, lookup=lookup, keys=HOLDER_NAME, column="gender", source="lookup")
+    return prepare_configured(load_payments(root.spark, data_dir), root, REPORT_SETTINGS, impute)
+
+
 def _frauds(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = complete_model_rows(load_payments(spark, data_dir))
     return checkpoint(rows.where(F.col(LABEL) == FRAUD).select("row_id", *LOG_COLUMNS, *NOMINAL_COLUMNS))

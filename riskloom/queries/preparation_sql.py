@@ -1,7 +1,30 @@
 """The results of ``preparation``, apart from its random split, in DuckDB SQL."""
 
-from riskloom.queries.common_sql import AGE_CODE, CAPPED_STEPS, DISTANCE_CODE, HOUR_CODE, each, flag
-from riskloom.schemas import CLEAN_COLUMNS, FEATURE_COLUMNS, LOG_COLUMNS, MERCHANT_CATEGORIES, TRANSACTION_SCHEMA
+from riskloom.operators.features import MEASURES
+from riskloom.plans.cleaning import CAPPED
+from riskloom.queries.cleaning_sql import GENDERS_FROM_LOOKUP
+from riskloom.queries.common_sql import (
+    AGE,
+    AGE_CODE,
+    ANGLE,
+    CAPPED_STEPS,
+    DISTANCE_CODE,
+    ENGINEERED_STEPS,
+    HOUR_CODE,
+    PAID_AT,
+    each,
+    flag,
+    logarithm,
+    number,
+)
+from riskloom.schemas import (
+    CLEAN_COLUMNS,
+    FEATURE_COLUMNS,
+    LOG_COLUMNS,
+    MERCHANT_CATEGORIES,
+    SKEWED_COLUMNS,
+    TRANSACTION_SCHEMA,
+)
 
 _STANDARDIZED = """CASE WHEN max(@) OVER () > min(@) OVER () THEN (@ - avg(@) OVER ()) / stddev_samp(@) OVER ()
     WHEN @ IS NOT NULL THEN 0 END AS @"""
@@ -33,3 +56,57 @@ STAGE_METRICS = f"WITH {_ENCODED_STEPS} " + " UNION ALL ".join(
     FROM {table}"""
     for stage, (table, columns) in _STAGES.items()
 )
+
+_MEAN_FILLED = "coalesce(@, (SELECT avg(@) FROM derived WHERE trains)) AS @"
+_MODE_FILLED = """CASE WHEN @::VARCHAR <> '' THEN @ ELSE (
+    SELECT @ FROM derived WHERE trains AND @::VARCHAR <> '' GROUP BY @ ORDER BY count(*) DESC, @ LIMIT 1) END AS @"""
+_FENCE = "(SELECT 2.5 * quantile_disc(@, {}) - 1.5 * quantile_disc(@, {}) FROM filled WHERE trains)"
+_FENCED = f"least(greatest(@, {_FENCE.format(0.25, 0.75)}), {_FENCE.format(0.75, 0.25)}) AS @"
+_DIVIDED = f"""{logarithm("@")} * coalesce((
+    SELECT CASE WHEN max(@) > min(@) THEN 1 / stddev_samp({logarithm("@")}) END FROM filled WHERE trains AND @ > -1
+), 0) AS @_log"""
+_INDICATORS = """list_transform((
+    SELECT coalesce(list(label ORDER BY n DESC, label), []) FROM (
+        SELECT @ AS label, count(*) AS n FROM filled WHERE trains AND @ IS NOT NULL GROUP BY @)
+), lambda known: (known = @)::INTEGER)"""
+
+# Payments and requests take the same steps, whose statistics come from the rows that train.
+_CONFIGURED_STEPS = f"""{ENGINEERED_STEPS},
+derived AS (
+    SELECT true AS trains, engineered.* EXCLUDE (gender), looked_up.gender
+    FROM engineered JOIN (SELECT DISTINCT row_id, gender FROM ({GENDERS_FROM_LOOKUP})) looked_up USING (row_id)
+    UNION ALL BY NAME
+    SELECT false AS trains, request_id AS row_id, {number("amt")} AS amount, {number("city_pop")} AS city_population,
+        category AS merchant_category, gender, 6371 * {ANGLE} AS distance_to_merchant, {AGE} AS customer_age,
+        hour({PAID_AT})::INTEGER AS transaction_hour, (isodow({PAID_AT}) - 1)::INTEGER AS day_of_week,
+        {flag("day_of_week IN (5, 6)")} AS is_weekend, {flag("distance_to_merchant > 80")} AS location_mismatch,
+        {flag("distance_to_merchant > 150")} AS foreign_transaction,
+        coalesce({number("velocity_last_24h")}, 0) AS velocity_last_24h
+    FROM (SELECT request_id, unnest(input_data) FROM inference_log)
+),
+filled AS (
+    SELECT * REPLACE ({each(_MEAN_FILLED, MEASURES)},
+        {each(_MODE_FILLED, ["transaction_hour", "day_of_week", "gender", "is_fraud"])},
+        coalesce(nullif(merchant_category, ''), 'misc_pos') AS merchant_category)
+    FROM derived
+),
+configured AS (
+    SELECT trains, row_id, day_of_week, is_weekend, location_mismatch, velocity_last_24h, foreign_transaction,
+        {each("@", MEASURES)}, {each(_DIVIDED, SKEWED_COLUMNS)},
+        CASE WHEN customer_age >= 0 AND customer_age < 100 THEN floor(customer_age / 25)::INTEGER END
+            AS customer_age_binned,
+        {HOUR_CODE} AS transaction_hour_binned, {DISTANCE_CODE} AS distance_to_merchant_binned,
+        {each(_INDICATORS, ["merchant_category"])} AS category_indicators,
+        {each(_INDICATORS, ["gender"])} AS gender_indicators, is_fraud
+    FROM (SELECT * REPLACE ({each(_FENCED, CAPPED)}) FROM filled)
+)"""
+
+CONFIGURED_FEATURES = f"""
+WITH {_CONFIGURED_STEPS}
+SELECT * EXCLUDE (trains) REPLACE (velocity_last_24h::BIGINT AS velocity_last_24h) FROM configured WHERE trains
+"""
+
+CONFIGURED_REQUEST_FEATURES = f"""
+WITH {_CONFIGURED_STEPS}
+SELECT row_id AS request_id, * EXCLUDE (trains, row_id, is_fraud) FROM configured WHERE NOT trains
+"""

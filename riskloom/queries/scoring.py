@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.decisions import decision_columns
 from riskloom.models.bundle import NoTrainedModel, ScoringBundle
 from riskloom.operators.evaluation import is_scored
+from riskloom.plans.backtest import backtest
 from riskloom.plans.scoring import score_and_track, score_history
 from riskloom.sources.tables import load, load_payments, small_table
 from riskloom.sources.workspace import new_workspace
@@ -50,6 +51,12 @@ def score_stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_history(load_payments(spark, data_dir), bundle, new_workspace(spark, "score_stored_transactions"))
 
 
+def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workload and quality of every saved model version over the whole payment history, and the best of them."""
+    output = new_workspace(spark, "backtest_saved_models")
+    return backtest(load_payments(spark, data_dir), load(spark, data_dir, "saved_artifacts"), output)
+
+
 def saved_bundle(spark: SparkSession, data_dir: str) -> ScoringBundle:
     return ScoringBundle.from_table(load(spark, data_dir, "saved_artifacts"))
 

@@ -15,6 +15,9 @@ from riskloom.sources.files import Location, report
 from riskloom.sources.tables import load, load_payments, observed, read_table, save_parquet, write_table
 from riskloom.sources.workspace import new_workspace
 
+# A CSV file whose fields may hold line breaks cannot be split among tasks, so none may be large.
+EXPORT_FILE_ROWS = 500_000
+
 
 def export_and_reload_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct payment rows that come back from a CSV, a JSON and a Parquet export, with their ``copies``."""
@@ -23,8 +26,9 @@ def export_and_reload_transactions(spark: SparkSession, data_dir: str) -> DataFr
 
     def export_and_reload(file_format: str) -> DataFrame:
         target = output / f"transactions.{file_format}"
-        write_table(payments, target, "overwrite")
-        return read_table(target, payments.schema).select(F.lit(file_format).alias("file_format"), "*")
+        write_table(payments, target, "overwrite", maxRecordsPerFile=EXPORT_FILE_ROWS)
+        reloaded = read_table(target, payments.schema, multiLine=file_format == "csv")
+        return reloaded.select(F.lit(file_format).alias("file_format"), "*")
 
     reloaded = run_together(spark, [partial(export_and_reload, name) for name in ("csv", "json", "parquet")])
     return count_copies(reduce(DataFrame.unionByName, reloaded))

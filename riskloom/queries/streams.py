@@ -1,25 +1,28 @@
 """The streaming jobs, each run over a stored topic until it is drained."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.velocity import VELOCITY
 from riskloom.plans.lifecycle import retrain_and_score
-from riskloom.plans.preparation import PreparationSettings
+from riskloom.plans.message_loop import run_message_loop
 from riskloom.plans.publishing import publish_payments, replay_payments, sender_to_topic
 from riskloom.plans.scoring import DECISION_COLUMNS
+from riskloom.queries.preparation import settings_for
 from riskloom.queries.scoring import saved_bundle
 from riskloom.sources.files import Location, report
 from riskloom.sources.tables import load, load_payments, table_location
 from riskloom.sources.topics import read_topic, stream_topic
 from riskloom.sources.workspace import new_workspace
-from riskloom.streaming.analytics import ActionTotals, HourlyStatistics
+from riskloom.streaming.analytics import ActionTotals, HourlyStatistics, RiskiestPayments
 from riskloom.streaming.cards import CardSessions, CardVelocity, LiveVelocityScorer
 from riskloom.streaming.events import UniqueEvents
 from riskloom.streaming.job import running
 from riskloom.streaming.matching import PredictionMatcher
-from riskloom.streaming.replay import drain_in_arrival_order
 from riskloom.streaming.scoring import CONSUMER_GROUP, ContinuousScorer, RequestParser, Scorer
+from riskloom.streaming.tracking import BatchTracker
 
 PAYMENTS = "transaction_messages"
 PREDICTIONS = "prediction_messages"
@@ -49,13 +52,13 @@ def replay_sampled_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment message as a typed scoring request with defaults filled in, or why it is a dead letter."""
     parser = RequestParser(new_workspace(spark, "parse_transaction_messages"))
-    return parser.drain(_stream(spark, data_dir, PAYMENTS))
+    return parser.catch_up(table_location(spark, data_dir, PAYMENTS))
 
 
 def score_message_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision published for each sound message that was waiting on the payment topic."""
     scorer = Scorer(new_workspace(spark, "score_message_backlog"), saved_bundle(spark, data_dir))
-    return scorer.drain(_stream(spark, data_dir, PAYMENTS)).select(*_PUBLISHED_COLUMNS)
+    return scorer.catch_up(table_location(spark, data_dir, PAYMENTS)).select(*_PUBLISHED_COLUMNS)
 
 
 def resume_continuous_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,7 @@ def resume_continuous_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stream_with_live_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decision per payment event, using the card's real velocity as known when the event arrived."""
     scorer = LiveVelocityScorer(new_workspace(spark, "score_stream_with_live_velocity"), saved_bundle(spark, data_dir))
-    decisions = drain_in_arrival_order(scorer, table_location(spark, data_dir, PAYMENTS))
+    decisions = scorer.catch_up(table_location(spark, data_dir, PAYMENTS))
     return decisions.select("event_id", "cc_num", VELOCITY, "probability", "action")
 
 
@@ -85,7 +88,7 @@ def retrain_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         load_payments(spark, data_dir),
         _stream(spark, data_dir, PAYMENTS),
         new_workspace(spark, "retrain_and_score_stream"),
-        settings=PreparationSettings(source=data_dir, formats=()),
+        settings=settings_for(spark, data_dir),
     )
     threshold = F.lit(scorer.bundle.thresholds.decision).alias("decision_threshold")
     return scorer.result().select(
@@ -93,39 +96,62 @@ def retrain_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_score_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored payment's decision and outcome, after being published on 1 June 2024 and scored off the topic."""
+    folder, bundle = new_workspace(spark, "publish_score_and_reconcile"), saved_bundle(spark, data_dir)
+    outcomes = run_message_loop(load_payments(spark, data_dir), bundle, folder, datetime(2024, 6, 1))
+    row_id = F.split("event_id", "_")[1].cast("bigint").alias("row_id")
+    decision = "probability", "prediction", "action"
+    return outcomes.select(row_id, "true_fraud_label", *decision, "prediction_count", "outcome")
+
+
 def stream_unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment event once, from its first arrival, however much later it is resent."""
     job = UniqueEvents(new_workspace(spark, "stream_unique_events"))
-    return drain_in_arrival_order(job, table_location(spark, data_dir, PAYMENTS))
+    return job.catch_up(table_location(spark, data_dir, PAYMENTS))
 
 
 def stream_card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed payment's 24-hour card velocity by event time, equal to the value used in training."""
     job = CardVelocity(new_workspace(spark, "stream_card_velocity"))
-    return drain_in_arrival_order(job, table_location(spark, data_dir, PAYMENTS))
+    return job.catch_up(table_location(spark, data_dir, PAYMENTS))
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's bursts of streamed payments, separated by more than half an hour of silence."""
     job = CardSessions(new_workspace(spark, "stream_card_sessions"))
-    return drain_in_arrival_order(job, table_location(spark, data_dir, PAYMENTS))
+    return job.catch_up(table_location(spark, data_dir, PAYMENTS))
 
 
 def stream_prediction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals and the five highest probabilities per action."""
-    return ActionTotals(new_workspace(spark, "stream_prediction_totals")).drain(_stream(spark, data_dir, PREDICTIONS))
+    totals = ActionTotals(new_workspace(spark, "stream_prediction_totals"))
+    return totals.catch_up(table_location(spark, data_dir, PREDICTIONS))
+
+
+def stream_top_risk_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A live list of the five riskiest scored payments."""
+    riskiest = RiskiestPayments(new_workspace(spark, "stream_top_risk_predictions"))
+    return riskiest.catch_up(table_location(spark, data_dir, PREDICTIONS))
+
+
+def stream_inference_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency, probability and risk tiers for every 100 requests of a tracking run, logged as they arrive."""
+    tracker = BatchTracker(new_workspace(spark, "stream_inference_batch_stats"))
+    tracker.catch_up(table_location(spark, data_dir, "inference_log"))
+    return tracker.close()
 
 
 def stream_hourly_prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert counts and risk tiers per hour of processing, late messages included."""
     statistics = HourlyStatistics(new_workspace(spark, "stream_hourly_prediction_stats"))
-    return statistics.drain(_stream(spark, data_dir, PREDICTIONS))
+    return statistics.catch_up(table_location(spark, data_dir, PREDICTIONS))
 
 
 def stream_match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment message with the delay of every answer within ten minutes, or with none."""
     job = PredictionMatcher(new_workspace(spark, "stream_match_predictions"))
-    return drain_in_arrival_order(job, *(table_location(spark, data_dir, topic) for topic in (PAYMENTS, PREDICTIONS)))
+    return job.catch_up(*(table_location(spark, data_dir, topic) for topic in (PAYMENTS, PREDICTIONS)))
 
 
 def _stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+import hashlib
 import json
 import logging
 from collections.abc import Iterator, Mapping
@@ -13,6 +14,7 @@ log = logging.getLogger(__name__)
 class FileInfo(NamedTuple):
     path: str
     size: int
+    modified: int
 
 
 class Location:
@@ -78,12 +80,24 @@ class Location:
             if status.isDirectory():
                 yield from child.data_files()
             else:
-                yield FileInfo(child.path, status.getLen())
+                yield FileInfo(child.path, status.getLen(), status.getModificationTime())
+
+    def fingerprint(self) -> str:
+        """A name for what is stored here now. It changes when a data file is added, removed or written again."""
+        files = json.dumps(sorted(self.require().data_files()))
+        return f"{self.uri()}#{hashlib.sha256(files.encode()).hexdigest()}"
+
+    def move_into(self, folder: "Location") -> None:
+        system, path = self.hadoop()
+        system.mkdirs(folder.hadoop()[1])
+        if not system.rename(path, (folder / self.name).hadoop()[1]):
+            raise OSError(f"could not move {self} into {folder}")
 
     def glob(self, pattern: str) -> list["Location"]:
-        """What matches a pattern below this folder, such as ``batch=*/part={1,2}``."""
+        """What matches a pattern below this folder, such as ``batch=*/part={1,2}``, sorted by path."""
         system, path = (self / pattern).hadoop()
-        return [Location(self.spark, status.getPath().toString()) for status in system.globStatus(path) or []]
+        paths = sorted(status.getPath().toString() for status in system.globStatus(path) or [])
+        return [Location(self.spark, path) for path in paths]
 
     def read_text(self) -> str:
         system, path = self.hadoop()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import utc_clock
-from riskloom.sources.files import Location
+from riskloom.sources.files import Location, report
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ EXPECTED_OUTPUTS = {
     MODEL_AREA: ("model.json",),
 }
 
+_EXPIRED = "expired_runs"
 _RUN_ID = re.compile("[0-9]{14}")
 
 
@@ -56,6 +57,19 @@ class RunArea:
             moment = max(moment, datetime.strptime(newest, RUN_ID_FORMAT) + timedelta(seconds=1))
         return moment.strftime(RUN_ID_FORMAT)
 
+    def expire(self, keep: int = KEPT_RUNS) -> list[str]:
+        """List the runs beyond the newest ``keep`` in ``expired_runs.json``, oldest first, for the store's clean-up."""
+        if keep < 1:
+            raise ValueError(f"at least one run must be kept, not {keep}")
+        expired = sorted(self.runs()[keep:])
+        report(self.location, _EXPIRED, {"run_ids": expired})
+        return expired
+
+    def expired(self) -> list[str]:
+        """What ``expire`` last listed."""
+        file = self.location / f"{_EXPIRED}.json"
+        return file.read_json()["run_ids"] if file.size() else []
+
 
 class SnapshotStore(RunArea):
     """Versions of one table, a run each."""
@@ -81,17 +95,13 @@ class SnapshotStore(RunArea):
     def retain(self, keep: int = KEPT_RUNS) -> list[str]:
         """Remove the runs beyond the newest ``keep``, as far as this object created them.
 
-        Older runs of other writers are not its to remove; their ids are returned and logged.
+        Older runs of other writers are not its to remove; their ids are returned, and listed as by ``expire``.
         """
-        if keep < 1:
-            raise ValueError(f"at least one run must be kept, not {keep}")
-        expired = self.runs()[keep:]
-        left = [run_id for run_id in expired if run_id not in self._created]
-        for run_id in self._created.intersection(expired):
+        for run_id in self._created.intersection(self.expire(keep)):
             system, path = self.folder(run_id).hadoop()
             system.delete(path, True)
             self._created.remove(run_id)
-        if left:
+        if left := self.expire(keep):
             log.warning("expired runs of other writers are left in %s: %s", self.location, ", ".join(left))
         return left
 

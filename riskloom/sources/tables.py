@@ -16,7 +16,7 @@ FORMAT_BY_EXTENSION = {".csv": "csv", ".json": "json", ".parquet": "parquet"}
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
 
 _CSV_DIALECT = {"header": True, "quote": '"', "escape": '"'}
-_READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True}}
+_READ_OPTIONS = {"csv": _CSV_DIALECT}
 _WRITE_OPTIONS = {
     "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
@@ -50,8 +50,8 @@ def read_table(
 ) -> DataFrame:
     """Read a file or folder, choosing the reader by extension. Without ``schema``, types are inferred.
 
-    CSV fields may hold line breaks, so each CSV file is one task. Pass ``multiLine=False`` to split
-    large files that have none.
+    Large CSV files are split at line ends. Pass ``multiLine=True`` if fields may hold line breaks; each
+    file is then one task.
     """
     location.require()
     file_format = file_format or format_of(location)

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.times import utc_clock
 from riskloom.schemas import MESSAGE_SCHEMA
@@ -27,37 +28,47 @@ def read_payloads(topic: Location) -> DataFrame:
     return _spread_for_decoding(read_topic(topic), topic)
 
 
-def stream_topic(topic: Location, batch_bytes: int | None = None) -> DataFrame:
+def stream_topic(
+    topic: Location, batch_bytes: int | None = None, schema: StructType | str = MESSAGE_SCHEMA
+) -> DataFrame:
     """A stored topic as a stream from its start, oldest file first, including files that arrive later.
 
     A micro-batch takes whole files up to ``batch_bytes``, and at least one.
     """
-    reader = topic.require().spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+    reader = topic.require().spark.readStream.schema(schema).option("recursiveFileLookup", True)
     reader = reader.option("maxBytesPerTrigger", batch_bytes or default_batch_bytes(topic.spark))
     # Files may be of any age: by default the source ignores those a week older than the newest.
     reader = reader.option("maxFileAge", "36500d")
     # The source takes a single file only if its name is written as a pattern.
     path = topic.path if topic.is_folder() else re.sub(r"([^/]+)$", r"{\1}", topic.path)
-    return _spread_for_decoding(reader.parquet(path), topic)
-
-
-def append_to_topic(messages: DataFrame, topic: Location, name: str, partitions: int = TOPIC_PARTITIONS) -> int:
-    """Store messages, given as ``broker_time``, ``msg_key`` and ``payload``, and return how many were sent.
-
-    The key picks the partition. Offsets are unique and follow those already stored, with gaps. A
-    topic takes one writer at a time.
-    """
-    last_offset = read_topic(topic).agg(F.max("msg_offset")).first()[0] if topic.exists() else None
-    placed = messages.withColumns(
-        {
-            "msg_offset": F.monotonically_increasing_id() + (0 if last_offset is None else last_offset + 1),
-            "partition_id": F.pmod(F.xxhash64("msg_key"), F.lit(partitions)),
-            "topic": F.lit(name),
-        }
-    )
-    placed, sent = observed(placed.select(*MESSAGE_SCHEMA.names), {"messages": F.count("*")})
-    placed.write.mode("append").parquet(topic.path)
-    return sent.get["messages"]
+    stream = reader.parquet(path)
+    return _spread_for_decoding(stream, topic) if "payload" in stream.columns else stream
+
+
+class TopicWriter:
+    """Appends to a stored topic, which takes one writer at a time. The topic is searched for its end only once."""
+
+    def __init__(self, topic: Location, name: str, partitions: int = TOPIC_PARTITIONS):
+        self.topic, self.name, self.partitions = topic, name, partitions
+        self._next_offset = topic.exists() and read_topic(topic).agg(F.max("msg_offset") + 1).first()[0] or 0
+
+    def append(self, messages: DataFrame) -> int:
+        """Store messages, given as ``broker_time``, ``msg_key`` and ``payload``, and return how many were sent.
+
+        The key picks the partition. Offsets are unique and follow those already stored, with gaps.
+        """
+        placed = messages.withColumns(
+            {
+                "msg_offset": F.monotonically_increasing_id() + self._next_offset,
+                "partition_id": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
+                "topic": F.lit(self.name),
+            }
+        )
+        figures = {"messages": F.count("*"), "next_offset": F.max("msg_offset") + 1}
+        placed, sent = observed(placed.select(*MESSAGE_SCHEMA.names), figures)
+        placed.write.mode("append").parquet(self.topic.path)
+        self._next_offset = sent.get["next_offset"] or self._next_offset
+        return sent.get["messages"]
 
 
 def stream_kafka(

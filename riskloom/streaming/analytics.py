@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.decisions import risk_tier_counts
 from riskloom.functions.times import utc_instant
 from riskloom.operators.messages import parse_predictions
+from riskloom.operators.monitoring import riskiest_predictions
 from riskloom.operators.ordering import top_per_group
 from riskloom.sources.files import Location
 from riskloom.streaming.job import StreamJob, cached
@@ -58,6 +59,32 @@ class ActionTotals(StreamJob):
         return self.totals.read().select("action", "scored_count", "fraud_count", mean, "top_probabilities")
 
 
+class RiskiestPayments(StreamJob):
+    """Keeps the five scored payments of highest probability, with the card, category and amount to act on."""
+
+    _ONLY_PART = 0
+
+    def __init__(self, folder: Location):
+        super().__init__(folder)
+        self.riskiest = CurrentTable(
+            folder / "riskiest",
+            "risk_rank int, partition_id bigint, msg_offset bigint, cc_num string, category string, amount double,"
+            f" probability double, status string, {PART} int",
+        )
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return parse_predictions(messages).where("has_prediction").drop("payload")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        as_parsed = {"has_prediction": F.lit(True), "prediction": (F.col("status") == "FRAUD").cast("int")}
+        stored = self.riskiest.read_before(batch_id, [self._ONLY_PART]).withColumns(as_parsed)
+        riskiest = riskiest_predictions(stored.unionByName(batch, allowMissingColumns=True))
+        self.riskiest.replace([self._ONLY_PART], riskiest.withColumn(PART, F.lit(self._ONLY_PART)), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.riskiest.read()
+
+
 class HourlyStatistics(StreamJob):
     """Keeps alert counts and risk tiers per hour of processing.
 

@@ -2,58 +2,47 @@
 
 Events count however late they come, so no watermark can retire a card's history, and one card may
 be too busy for a single entry of the state store. The history is therefore kept in tables divided
-by event day. A batch reads just the days around its events and hands them to the batch operators,
-which spread a busy card over many tasks.
+into parts by event day and card bucket. A batch reads just the parts around its events and hands them
+to the batch operators, which spread a busy card over many tasks.
 """
 
-from abc import abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.bundle import ScoringBundle
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.live_velocity import with_velocity_on_arrival
-from riskloom.operators.messages import (
-    REQUEST_FIELDS,
-    parse_predictions,
-    parse_requests,
-    payment_events,
-    prediction_messages,
-)
+from riskloom.operators.messages import parse_predictions, parse_requests, payment_events, prediction_messages
 from riskloom.operators.sessions import card_sessions
 from riskloom.operators.velocity import VELOCITY, with_velocity
 from riskloom.schemas import ARRIVAL_ORDER, MESSAGE_SCHEMA, REQUEST_SCHEMA
 from riskloom.sources.files import Location
-from riskloom.streaming.events import first_arrivals
-from riskloom.streaming.job import StreamJob
-from riskloom.streaming.sinks import PART, BatchLog, CurrentTable, day_part
+from riskloom.streaming.events import FirstArrivalJob
+from riskloom.streaming.job import cached
+from riskloom.streaming.sinks import PART, BatchLog, CurrentTable, PartLog, day_part
 
 
-class _CardEventJob(StreamJob):
-    """Logs the first arrival of each event that has an id, a card and a time, and passes the new ones on."""
+class _CardEventJob(FirstArrivalJob):
+    """Works on the events that have an id, a card and a time.
 
-    output_mode = "update"
-    event_fields = "cc_num bigint, amt double"
+    More ``card_buckets`` make a late event cheaper. A job's folder must keep the number it began with.
+    """
 
-    def __init__(self, folder: Location):
-        super().__init__(folder)
-        layout = f"event_id string, unix_time bigint, {self.event_fields}, {PART} int"
-        self.events = BatchLog(folder / "events.parquet", layout)
+    event_layout = "event_id string, unix_time bigint, cc_num bigint, amt double"
+    card_buckets = 4
 
-    @abstractmethod
-    def write_events(self, events: DataFrame, days: set[int], batch_id: int) -> None:
-        """Store what follows from a batch's new events, which fall on ``days``."""
+    def decode(self, messages: DataFrame) -> DataFrame:
+        return payment_events(messages).dropna(subset=["event_id", "cc_num", "unix_time"])
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        events = payment_events(messages).dropna(subset=["event_id", "cc_num", "unix_time"])
-        return first_arrivals(events, "unix_time", "cc_num", "amt")
+    def part_at(self, time: str) -> Column:
+        bucket = F.pmod(F.hash("cc_num"), F.lit(self.card_buckets))
+        return day_part(F.col(time)) * self.card_buckets + bucket
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        events = self.events.append(batch.withColumn(PART, day_part(F.col("unix_time"))), batch_id)
-        if days := set(self.events.parts_written(batch_id)):
-            self.write_events(events, days, batch_id)
+    def with_days(self, parts: set[int], step: int) -> set[int]:
+        """The parts, and those of the same buckets so many days later."""
+        return parts | {part + step * self.card_buckets for part in parts}
 
 
 class CardVelocity(_CardEventJob):
@@ -64,11 +53,12 @@ class CardVelocity(_CardEventJob):
         layout = f"event_id string, cc_num bigint, unix_time bigint, {VELOCITY} bigint, {PART} int"
         self.velocities = CurrentTable(folder / "velocities", layout)
 
-    def write_events(self, events: DataFrame, days: set[int], batch_id: int) -> None:
-        changed = _with_neighbours(days, 1)
-        stored = self.velocities.read_before(batch_id, _with_neighbours(changed, -1))
+    def write_events(self, events: DataFrame, batch_id: int) -> None:
+        events = events.drop("amt").withColumn(PART, self.part_at("unix_time"))
+        changed = self.with_days(_parts_of(events), 1)
+        stored = self.velocities.read_before(batch_id, self.with_days(changed, -1))
         affected, unaffected = _split_by_card(stored, events)
-        recounted = with_velocity(affected.drop(VELOCITY).unionByName(events.drop("amt")), key="event_id")
+        recounted = with_velocity(affected.drop(VELOCITY).unionByName(events), key="event_id")
         self.velocities.replace(changed, recounted.drop("copies").unionByName(unaffected), batch_id)
 
     def result(self) -> DataFrame:
@@ -83,12 +73,15 @@ class CardSessions(_CardEventJob):
         fields = "cc_num bigint, first_time bigint, last_time bigint, event_count bigint, max_amount double"
         self.sessions = CurrentTable(folder / "sessions", f"{fields}, {PART} int")
 
-    def write_events(self, events: DataFrame, days: set[int], batch_id: int) -> None:
+    def write_events(self, events: DataFrame, batch_id: int) -> None:
+        touched, buckets = _parts_of(events.withColumn(PART, self.part_at("unix_time"))), self.card_buckets
         # An event can extend a session that ended the evening before, or fall inside any that ends later.
-        changed = days | {day for day in self.sessions.parts_before(batch_id) if day >= min(days) - 1}
-        affected, unaffected = _split_by_card(self.sessions.read_before(batch_id, changed), events)
-        merged = card_sessions(events, affected).withColumn(PART, day_part(F.col("last_time")))
-        self.sessions.replace(changed, merged.unionByName(unaffected), batch_id)
+        earliest = {part % buckets: part - buckets for part in sorted(touched, reverse=True)}
+        near = {part for part in self.sessions.parts_before(batch_id) if part >= earliest.get(part % buckets, part + 1)}
+        affected, unaffected = _split_by_card(self.sessions.read_before(batch_id, near), events)
+        with cached(card_sessions(events, affected).withColumn(PART, self.part_at("last_time"))) as merged:
+            changed = _parts_of(merged.unionByName(affected).groupBy(*merged.columns).count().where("count = 1"))
+            self.sessions.replace(changed, merged.unionByName(unaffected), batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -100,24 +93,27 @@ class LiveVelocityScorer(_CardEventJob):
     ``predictions`` and ``forward`` are as in ``scoring.Scorer``.
     """
 
-    event_fields = (
-        f"broker_time timestamp_ntz, partition_id bigint, msg_offset bigint, true_fraud_label int, {REQUEST_SCHEMA}"
+    event_layout = (
+        "broker_time timestamp_ntz, partition_id bigint, msg_offset bigint, event_id string, unix_time bigint,"
+        f" true_fraud_label int, {REQUEST_SCHEMA}"
     )
 
     def __init__(self, folder: Location, bundle: ScoringBundle, forward: Callable[[DataFrame], object] | None = None):
         super().__init__(folder)
         self.bundle = bundle
         self.forward = forward
+        self.history = PartLog(folder / "history.parquet", "cc_num bigint, unix_time bigint")
         self.predictions = BatchLog(folder / "prediction_messages.parquet", MESSAGE_SCHEMA)
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        requests = parse_requests(messages).dropna(subset=["event_id", "sent_cc_num", "unix_time"])
-        return first_arrivals(requests, "unix_time", "true_fraud_label", *REQUEST_FIELDS)
+    def decode(self, messages: DataFrame) -> DataFrame:
+        return parse_requests(messages).dropna(subset=["event_id", "sent_cc_num", "unix_time"])
 
-    def write_events(self, events: DataFrame, days: set[int], batch_id: int) -> None:
-        history = self.events.read_before(batch_id, _with_neighbours(days, -1))
+    def write_events(self, events: DataFrame, batch_id: int) -> None:
+        placed = events.select("cc_num", "unix_time", self.part_at("unix_time").alias(PART))
+        history = self.history.read(self.with_days(_parts_of(placed), -1), before=batch_id)
         requests = with_velocity_on_arrival(events.drop(VELOCITY), history, "event_id", ARRIVAL_ORDER)
         published = self.predictions.append(prediction_messages(self.bundle.score(requests), batch_id), batch_id)
+        self.history.append(placed.hint("rebalance", PART), batch_id)
         if self.forward:
             self.forward(published)
 
@@ -127,8 +123,8 @@ class LiveVelocityScorer(_CardEventJob):
         return decisions.withColumns({name: F.col(name).cast("bigint") for name in ("cc_num", VELOCITY)})
 
 
-def _with_neighbours(days: set[int], step: int) -> set[int]:
-    return days | {day + step for day in days}
+def _parts_of(rows: DataFrame) -> set[int]:
+    return set(rows.agg(F.collect_set(PART)).first()[0])
 
 
 def _split_by_card(stored: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:

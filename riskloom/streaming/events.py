@@ -1,49 +1,60 @@
 """Recognizing resent payment events, however much later they come."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.messages import payment_events
 from riskloom.schemas import ARRIVAL_ORDER
 from riskloom.sources.files import Location
-from riskloom.streaming.job import StreamJob
+from riskloom.streaming.replay import OrderedJob
 from riskloom.streaming.sinks import BatchLog
 
 
-def first_arrivals(events: DataFrame, *columns: str) -> DataFrame:
-    """The first message of each ``event_id`` in a stream that runs in update mode; all messages without an id.
+class FirstArrivalJob(OrderedJob):
+    """Logs the first message of each ``event_id``, and all messages without one, in ``event_layout``.
 
-    Batches must come in arrival order. There is no watermark, because a resend may be any age, so
-    the state store keeps every id. ``dropDuplicates`` would keep any of a batch's copies, not the
-    first; an aggregation does, and an id is new if the first batch to hold it is also the latest.
+    There is no watermark, because a resend may be any age, so the state store keeps every id, and nothing
+    but the id. It tells which of a batch's ids are new; which message came first is settled within the batch.
     """
-    position = F.when(F.col("event_id").isNull(), F.struct("partition_id", "msg_offset"))
-    # In a stream this is the batch's start time, which is logged, and so the same when a batch is repeated.
-    stamped = events.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy("event_id", position.alias("position")).agg(
-        F.min(F.struct(*ARRIVAL_ORDER, *columns)).alias("first"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-    return seen.where("is_new").select("event_id", "first.*")
 
-
-class UniqueEvents(StreamJob):
-    """Stores each payment event once, from its first arrival."""
-
-    output_mode = "update"
+    event_layout: str
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self.events = BatchLog(
-            folder / "events.parquet",
-            "partition_id bigint, msg_offset bigint, event_id string, trans_num string, cc_num bigint, amt double",
-        )
+        self.events = BatchLog(folder / "events.parquet", self.event_layout)
+
+    @abstractmethod
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """The messages that count as events, with the columns of ``event_layout``."""
+
+    def write_events(self, events: DataFrame, batch_id: int) -> None:
+        """Store whatever else follows from a batch's new events."""
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return first_arrivals(payment_events(messages), "trans_num", "cc_num", "amt")
+        events = self.decode(messages).select(*dict.fromkeys([*ARRIVAL_ORDER, *self.events.schema.names]))
+        new_ids = events.select("event_id").dropna().dropDuplicates().withColumn("is_new_id", F.lit(True))
+        return events.withColumn("is_new_id", F.lit(False)).unionByName(new_ids, allowMissingColumns=True)
+
+    def write_in_order(self, batch: DataFrame, batch_id: int) -> None:
+        position = F.when(F.col("event_id").isNull(), F.struct("partition_id", "msg_offset"))
+        message = F.when(~F.col("is_new_id"), F.struct(*batch.columns))
+        by_event = batch.groupBy("event_id", position.alias("position"))
+        firsts = by_event.agg(F.min(message).alias("first"), F.bool_or("is_new_id").alias("is_new_id"))
+        new = firsts.where("is_new_id OR event_id IS NULL").select("first.*")
+        self.write_events(self.events.append(new, batch_id), batch_id)
+
+
+class UniqueEvents(FirstArrivalJob):
+    """Stores each payment event once, from its first arrival."""
+
+    event_layout = (
+        "partition_id bigint, msg_offset bigint, event_id string, trans_num string, cc_num bigint, amt double"
+    )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.append(batch, batch_id)
+    def decode(self, messages: DataFrame) -> DataFrame:
+        return payment_events(messages)
 
     def result(self) -> DataFrame:
         return self.events.read()

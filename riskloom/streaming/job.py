@@ -7,9 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from riskloom.schemas import MESSAGE_SCHEMA
 from riskloom.session import is_local, session_settings
 from riskloom.sources.files import Location
+from riskloom.sources.topics import stream_topic
 
 _STREAM_SETTINGS = {
     # State lives on the executors' disks rather than their heaps, and each batch uploads only its changes.
@@ -17,8 +20,6 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A join keeps one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Inferred null filters narrow a state's schema except in a batch without data, where a restart would reject it.
     "spark.sql.constraintPropagation.enabled": "false",
     # A cached batch is read at once and dropped, which doesn't repay compressing it.
@@ -35,6 +36,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    source_schema: StructType | str = MESSAGE_SCHEMA
 
     def __init__(self, folder: Location):
         self.folder = folder
@@ -68,6 +70,10 @@ class StreamJob(ABC):
             query.awaitTermination()
         return self.result()
 
+    def catch_up(self, *topics: Location, batch_bytes: int | None = None) -> DataFrame:
+        """Drain stored topics, one for each of the job's streams, in batches of about ``batch_bytes`` at most."""
+        return self.drain(*(stream_topic(topic, batch_bytes, self.source_schema) for topic in topics))
+
 
 @contextmanager
 def running(query: StreamingQuery, grace_seconds: float = 30) -> Iterator[StreamingQuery]:

@@ -1,6 +1,6 @@
 """Joining the payment and prediction streams, to measure scoring delay and find unanswered payments."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import floor_div
@@ -9,66 +9,66 @@ from riskloom.operators.messages import parse_predictions, payment_events
 from riskloom.operators.monitoring import answers
 from riskloom.sources.files import Location
 from riskloom.streaming.job import StreamJob, cached
-from riskloom.streaming.sinks import PART, BatchLog, CurrentTable
+from riskloom.streaming.sinks import BATCH, PART, BatchLog, CurrentTable, PartLog, day_part
 
 ANSWER_SECONDS = 600
 
-_MATCH_LAYOUT = (
-    "partition_id bigint, msg_offset bigint, event_id string, true_fraud_label int, prediction int, delay_us bigint"
-)
+_ANSWER_MICROS = ANSWER_SECONDS * 1_000_000
+_PAYMENT_COLUMNS = ("partition_id", "msg_offset", "event_id", "true_fraud_label")
+_PAYMENT_LAYOUT = "partition_id bigint, msg_offset bigint, event_id string, true_fraud_label int"
 
 
 class PredictionMatcher(StreamJob):
     """Pairs each payment message with the predictions for its event that arrive within ``ANSWER_SECONDS``.
 
-    Pairs go to ``settled``, and so does a payment without an answer once both streams have passed
-    its deadline. Until then it is in ``waiting``, so the result covers the very last payments too.
-    Each stream may be out of arrival order by up to ``disorder``.
+    Both kinds of message are logged by the day of their broker time, and a batch is joined with what the
+    log holds around its own times. There is no watermark: the result does not depend on the order of the
+    messages, nor on how far one stream lags behind the other.
     """
 
-    _ONLY_PART = 0
-
-    def __init__(self, folder: Location, disorder: str = "1 minute"):
+    def __init__(self, folder: Location):
         super().__init__(folder)
-        self.disorder = disorder
-        self.settled = BatchLog(folder / "settled.parquet", _MATCH_LAYOUT)
-        self.waiting = CurrentTable(folder / "waiting", f"{_MATCH_LAYOUT}, {PART} int")
+        self.seen = PartLog(folder / "seen.parquet", f"{_PAYMENT_LAYOUT}, prediction int, micros bigint")
+        self.matched = BatchLog(folder / "matched.parquet", f"{_PAYMENT_LAYOUT}, prediction int, delay_us bigint")
+        self.unanswered = CurrentTable(folder / "unanswered", f"{_PAYMENT_LAYOUT}, {PART} int")
 
     def transform(self, payment_messages: DataFrame, prediction_messages: DataFrame) -> DataFrame:
+        """Both streams as one, in which a payment is a row without ``prediction``."""
+        payments = payment_events(payment_messages).dropna(subset="event_id").select(*_PAYMENT_COLUMNS, "broker_time")
+        replies = answers(parse_predictions(prediction_messages)).select("event_id", "prediction", "broker_time")
         arrived = utc_instant(F.col("broker_time"))
-        events = payment_events(payment_messages).dropna(subset="event_id")
-        events = events.select("partition_id", "msg_offset", "event_id", "true_fraud_label", arrived.alias("paid_at"))
-        # The time slot in the key keeps an event that is resent without end from meeting all its answers.
-        payments = events.withColumn("slot", _slot("paid_at")).withWatermark("paid_at", self.disorder)
-        replies = (
-            answers(parse_predictions(prediction_messages))
-            .select(F.col("event_id").alias("answered_id"), "prediction", arrived.alias("answered_at"))
-            .withColumn("answered_slot", F.explode(F.array(_slot("answered_at"), _slot("answered_at") - 1)))
-            .withWatermark("answered_at", self.disorder)
-        )
-        in_time = F.expr(
-            "event_id = answered_id AND slot = answered_slot"
-            f" AND answered_at >= paid_at AND answered_at <= paid_at + INTERVAL {ANSWER_SECONDS} SECONDS"
-        )
-        delay = F.unix_micros("answered_at") - F.unix_micros("paid_at")
-        payment = events.drop("paid_at").columns
-        settled = payments.join(replies, in_time, "left").select(
-            *payment, "prediction", delay.alias("delay_us"), F.lit(True).alias("is_settled")
-        )
-        return settled.unionByName(events.select(*payment, F.lit(False).alias("is_settled")), allowMissingColumns=True)
+        both = payments.unionByName(replies, allowMissingColumns=True)
+        return both.withColumns({"micros": F.unix_micros(arrived), PART: day_part(F.unix_seconds(arrived))})
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            settled = self.settled.append(batch.where("is_settled"), batch_id)
-            arrived = batch.where("NOT is_settled").drop("is_settled").withColumn(PART, F.lit(self._ONLY_PART))
-            open_payments = self.waiting.read_before(batch_id, [self._ONLY_PART]).unionByName(arrived)
-            still_open = open_payments.join(settled, ["partition_id", "msg_offset"], "left_anti")
-            self.waiting.replace([self._ONLY_PART], still_open, batch_id)
+            days, first, last = batch.agg(F.collect_set(PART), F.min("micros"), F.max("micros")).first()
+            if not days:
+                return
+            self.seen.append(batch, batch_id)
+
+        near = self.seen.read({day + step for day in days for step in (-1, 0, 1)}, before=batch_id + 1)
+        near = near.where(F.col("micros").between(first - _ANSWER_MICROS, last + _ANSWER_MICROS))
+        payments, replies = near.where("prediction IS NULL"), near.where("prediction IS NOT NULL")
+        is_new = F.col(BATCH) == batch_id
+        pairs = _pairs(payments.where(is_new), replies).union(_pairs(payments.where(~is_new), replies.where(is_new)))
+        matched = self.matched.append(pairs, batch_id)
+
+        changed = {day + step for day in days for step in (-1, 0)}
+        waiting = self.unanswered.read_before(batch_id, changed)
+        waiting = waiting.unionByName(payments.where(is_new).select(*waiting.columns))
+        self.unanswered.replace(changed, waiting.join(matched, ["partition_id", "msg_offset"], "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         """A row per pair, and one with null ``prediction`` and ``delay_us`` per payment without an answer so far."""
-        return self.settled.read().unionByName(self.waiting.read())
+        return self.matched.read().unionByName(self.unanswered.read(), allowMissingColumns=True)
 
 
-def _slot(time: str) -> Column:
-    return floor_div(F.unix_seconds(time), ANSWER_SECONDS)
+def _pairs(payments: DataFrame, replies: DataFrame) -> DataFrame:
+    """The time slot in the key keeps an event that is resent without end from meeting all its answers."""
+    micros = F.col("micros")
+    slot = floor_div(micros, _ANSWER_MICROS)
+    asked = payments.select(*_PAYMENT_COLUMNS, micros.alias("asked_at"), slot.alias("slot"))
+    answered = replies.select("event_id", "prediction", micros, F.explode(F.array(slot, slot - 1)).alias("slot"))
+    timed = asked.join(answered, ["event_id", "slot"]).withColumn("delay_us", micros - F.col("asked_at"))
+    return timed.where(F.col("delay_us").between(0, _ANSWER_MICROS))

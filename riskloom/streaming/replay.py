@@ -1,65 +1,95 @@
-"""Replaying archived topics to a job that needs its batches in arrival order.
+"""Jobs that need their batches in arrival order, and bringing stored rows into that order.
 
-A live topic gains files as messages arrive, but an archive's files may hold any messages. Jobs order
-the messages within a batch themselves, so nothing has to be sorted: the archive is cut into periods
-of about equal size, and each is copied to a staging topic and drained before the next.
+The files of a stored topic may hold any messages, for instance those of one partition each. Files that a
+job has not seen are therefore cut, in one pass, into periods of one batch each. The periods are then moved
+into the folder that the job streams from, one at a time. Within a batch, jobs order the rows themselves.
 """
 
+import logging
 import math
-from collections.abc import Sequence
-from functools import reduce
-from itertools import pairwise
+from abc import abstractmethod
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import utc_instant
-from riskloom.operators.quantiles import approximate_quantiles
-from riskloom.sources.files import Location
-from riskloom.sources.topics import default_batch_bytes, read_topic, stream_topic
-from riskloom.streaming.job import StreamJob
-
-# Every batch consults what earlier ones stored, so beyond this many, batches grow rather than multiply.
-_MOST_PERIODS = 16
-_ALL_WAITING_BYTES = 2**62
-
-
-def drain_in_arrival_order(job: StreamJob, *archives: Location, batch_bytes: int | None = None) -> DataFrame:
-    """Drain ``archives``, one for each of the job's streams, and return its result. A restart resumes the replay."""
-    staging = job.folder / "replay"
-    cuts_file = staging / "cuts.json"
-    if not cuts_file.size():
-        cuts_file.write_json(_period_cuts(archives, batch_bytes or default_batch_bytes(staging.spark)))
-    if not (cuts := cuts_file.read_json()):
-        return _drain_as_one_batch(job, archives)
-
-    topics = [staging / f"topic_{number}" for number in range(len(archives))]
-    for period, (start, end) in enumerate(pairwise([-math.inf, *cuts, math.inf])):
-        copied, drained = (staging / f"period_{period}.{step}" for step in ("copied", "drained"))
-        if not copied.exists():
-            for archive, topic in zip(archives, topics):
-                messages = read_topic(archive).where((_arrival_second() > start) & (_arrival_second() <= end))
-                messages.write.mode("overwrite").parquet((topic / f"period_{period}").path)
-            copied.write_text("")
-        if not drained.exists():
-            _drain_as_one_batch(job, topics)
-            drained.write_text("")
-    return job.result()
-
-
-def _drain_as_one_batch(job: StreamJob, topics: Sequence[Location]) -> DataFrame:
-    return job.drain(*(stream_topic(topic, _ALL_WAITING_BYTES) for topic in topics))
-
-
-def _period_cuts(archives: Sequence[Location], batch_bytes: int) -> list[float]:
-    """The last second of each period but the last. All archives are cut alike, so their streams advance together."""
-    periods = min(math.ceil(sum(archive.require().size() for archive in archives) / batch_bytes), _MOST_PERIODS)
-    if periods < 2:
-        return []
-    seconds = reduce(DataFrame.union, map(read_topic, archives)).select(_arrival_second().alias("second"))
-    cuts = approximate_quantiles(seconds, ["second"], [period / periods for period in range(1, periods)])["second"]
-    return sorted(set(cuts) - {None})
-
-
-def _arrival_second() -> Column:
-    return F.unix_seconds(utc_instant(F.col("broker_time")))
+from riskloom.schemas import ARRIVAL_ORDER
+from riskloom.sources.files import FileInfo, Location
+from riskloom.sources.topics import BATCH_BYTES_PER_CORE, default_batch_bytes
+from riskloom.streaming.job import StreamJob, cached
+
+log = logging.getLogger(__name__)
+
+# Written after a delivery's periods, so it also marks them as complete.
+_SOURCES_FILE = "sources.json"
+
+
+class OrderedJob(StreamJob):
+    """A job over one stream, whose batches keep the columns of ``arrival_order``: a time, then what breaks ties.
+
+    ``catch_up`` gives the same result whatever the file layout and batch size. Rows that reach a live
+    source only after later ones were processed are taken as arriving now. None is dropped, but each such
+    batch is logged and counted in ``arrivals``.
+    """
+
+    arrival_order: Sequence[str] = ARRIVAL_ORDER
+
+    @abstractmethod
+    def write_in_order(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch, which follows all earlier ones."""
+
+    def catch_up(self, *topics: Location, batch_bytes: int | None = None) -> DataFrame:
+        (topic,) = topics
+        released = self.folder / "replay" / "released"
+        for delivery in self._deliveries(topic, batch_bytes or default_batch_bytes(topic.spark)):
+            for period in (delivery / "periods").glob("period=*"):
+                drained, target = delivery / f"{period.name}.drained", released / delivery.name / period.name
+                if not drained.exists():
+                    for file in list(period.data_files()):
+                        Location(topic.spark, file.path).move_into(target)
+                    super().catch_up(released, batch_bytes=target.size())
+                    drained.write_text("")
+        return self.result()
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self._record_arrivals(batch, batch_id)
+            self.write_in_order(batch, batch_id)
+
+    def arrivals(self, batch_id: int) -> dict:
+        """The ``latest`` arrival up to that batch, and how many ``batches_out_of_order`` there have been."""
+        file = self.folder / "arrivals" / f"{batch_id}.json"
+        return file.read_json() if file.exists() else {"latest": [], "batches_out_of_order": 0}
+
+    def _record_arrivals(self, batch: DataFrame, batch_id: int) -> None:
+        time, *ties = self.arrival_order
+        arrival = F.array(F.unix_micros(utc_instant(F.col(time))), *ties)
+        first, last = batch.dropna(subset=list(self.arrival_order)).agg(F.min(arrival), F.max(arrival)).first()
+        record = self.arrivals(batch_id - 1)
+        if first and first < record["latest"]:
+            log.warning("batch %d of %s starts before an earlier batch ended", batch_id, self.folder)
+            record["batches_out_of_order"] += 1
+        record["latest"] = max(record["latest"], last or [])
+        (self.folder / "arrivals" / f"{batch_id}.json").write_json(record)
+
+    def _deliveries(self, topic: Location, batch_bytes: int) -> Iterator[Location]:
+        """The last delivery, which a stop may have left unfinished, and then a new one if there are new files."""
+        staging = self.folder / "replay"
+        lists = [file for file in staging.glob(f"delivery_*/{_SOURCES_FILE}") if file.size()]
+        if lists:
+            yield staging / f"delivery_{len(lists) - 1}"
+        seen = {path for file in lists for path in file.read_json()}
+        if new := [file for file in topic.require().data_files() if file.path not in seen]:
+            delivery = staging / f"delivery_{len(lists)}"
+            self._cut_into_periods(new, delivery / "periods", batch_bytes)
+            (delivery / _SOURCES_FILE).write_json([file.path for file in new])
+            yield delivery
+
+    def _cut_into_periods(self, files: Sequence[FileInfo], target: Location, batch_bytes: int) -> None:
+        size = sum(file.size for file in files) or 1
+        periods, files_each = math.ceil(size / batch_bytes), math.ceil(min(size, batch_bytes) / BATCH_BYTES_PER_CORE)
+        rows = target.spark.read.schema(self.source_schema).parquet(*(file.path for file in files))
+        period = F.format_string("%09d", F.floor(F.spark_partition_id() / files_each))
+        ranged = rows.repartitionByRange(periods * files_each, *self.arrival_order).withColumn("period", period)
+        ranged.write.partitionBy("period").mode("overwrite").parquet(target.path)

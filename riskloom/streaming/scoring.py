@@ -17,7 +17,7 @@ from riskloom.schemas import MESSAGE_SCHEMA, REQUEST_SCHEMA
 from riskloom.session import run_together
 from riskloom.sources.files import Location, report
 from riskloom.sources.run_store import RunArea
-from riskloom.sources.tables import read_table, write_table
+from riskloom.sources.tables import observed, read_table, write_table
 from riskloom.streaming.job import StreamJob, cached
 from riskloom.streaming.sinks import BatchLog
 
@@ -53,16 +53,17 @@ class _RequestJob(StreamJob):
 
     def route(self, batch: DataFrame, batch_id: int) -> None:
         sound = F.col("parse_status") == "ok"
-        counts, *_ = run_together(
+        statuses = {status: F.count_if(F.col("parse_status") == status) for status in self.counts}
+        counted, counts = observed(batch, statuses)
+        run_together(
             self.folder.spark,
             [
-                lambda: dict(batch.groupBy("parse_status").count().collect()),
                 lambda: self.write_requests(batch.where(sound), batch_id),
-                lambda: self.dead_letters.append(batch.where(~sound), batch_id),
+                lambda: self.dead_letters.append(counted.where(~sound), batch_id),
             ],
         )
-        log.info("batch %d: %s", batch_id, counts)
-        self.counts.update(counts)
+        log.info("batch %d: %s", batch_id, counts.get)
+        self.counts.update(counts.get)
 
     def drain(self, *streams: DataFrame) -> DataFrame:
         result = super().drain(*streams)

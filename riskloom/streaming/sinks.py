@@ -1,4 +1,4 @@
-"""Two kinds of Parquet output that a repeated micro-batch leaves unchanged."""
+"""Parquet outputs that a repeated micro-batch leaves unchanged."""
 
 import math
 from collections.abc import Collection, Iterable
@@ -11,6 +11,7 @@ from riskloom.functions.times import epoch_day
 from riskloom.sources.files import Location
 from riskloom.sources.tables import small_table
 
+BATCH = "batch"
 PART = "part"
 
 # 1 January 2100.
@@ -34,7 +35,7 @@ class _BatchFolders:
         return [int(name.removeprefix(f"{PART}=")) for name in names if name.startswith(f"{PART}=")]
 
     def _folder(self, batch_id: int, part: int | None = None) -> Location:
-        folder = self.location / f"batch={batch_id}"
+        folder = self.location / f"{BATCH}={batch_id}"
         return folder if part is None else folder / f"{PART}={part}"
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
@@ -45,7 +46,7 @@ class _BatchFolders:
         spark, paths = self.location.spark, [folder.path for folder in folders]
         if not paths:
             return small_table(spark, [], self.schema.toDDL())
-        return spark.read.schema(self.schema).option("basePath", self.location.path).parquet(*paths).drop("batch")
+        return spark.read.schema(self.schema).option("basePath", self.location.path).parquet(*paths).drop(BATCH)
 
 
 class BatchLog(_BatchFolders):
@@ -66,10 +67,26 @@ class BatchLog(_BatchFolders):
     def read(self) -> DataFrame:
         return self._read([self.location] if self.location.exists() else [])
 
-    def read_before(self, batch_id: int, parts: Iterable[int]) -> DataFrame:
-        """What earlier batches added to the given parts."""
-        folders = self.location.glob(f"batch=*/{PART}={{{','.join(map(str, parts))}}}")
-        return self._read(folder for folder in folders if folder.path.split("/")[-2] != self._folder(batch_id).name)
+
+class PartLog:
+    """Rows that are only ever added, in a folder per part, so that looking up a part lists no other."""
+
+    def __init__(self, location: Location, layout: str):
+        self.location = location
+        self.schema = StructType.fromDDL(f"{layout}, {PART} int, {BATCH} bigint")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        stamped = rows.withColumn(BATCH, F.lit(batch_id)).select(*self.schema.names)
+        writer = stamped.write.partitionBy(PART, BATCH).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.location.path)
+
+    def read(self, parts: Iterable[int], before: int) -> DataFrame:
+        """What the batches before that one added to the given parts."""
+        spark, wanted = self.location.spark, (self.location / f"{PART}={part}" for part in parts)
+        if not (paths := [folder.path for folder in wanted if folder.exists()]):
+            return small_table(spark, [], self.schema.toDDL())
+        rows = spark.read.schema(self.schema).option("basePath", self.location.path).parquet(*paths)
+        return rows.where(F.col(BATCH) < before)
 
 
 class CurrentTable(_BatchFolders):

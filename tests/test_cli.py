@@ -6,14 +6,16 @@ import signal
 import threading
 from functools import partial
 
+import pandas as pd
 import pytest
 
 from riskloom.cli import main
 from riskloom.queries.catalog import JOBS
+from riskloom.queries.scoring_sql import HISTORY_DECISIONS
 from riskloom.sources.run_store import DATA_AREA, INFERENCE_AREA, MODEL_AREA, RunArea, list_objects
 from riskloom.sources.tables import read_table, table_location
 from tests import awkward_tables
-from tests.support import records
+from tests.support import f1, records, roc_auc, run_sql
 
 SMALL_MODEL = ("--settings", '{"trees": 2, "max_depth": 3}')
 WRITTEN_LAST = {DATA_AREA: "settings.json", MODEL_AREA: "thresholds.json"}
@@ -98,6 +100,7 @@ def test_requests_are_logged_in_numbered_batches_of_a_hundred(riskloom, table, f
     assert logged == [list(range(100)), list(range(100, 200)), [200, 201]]
     statistics = read_table(run / "batch_statistics.parquet").where("high_risk + medium_risk + low_risk = batch_size")
     assert sorted(statistics.select("batch_no", "batch_size").collect()) == [(1, 100), (2, 100), (3, 2)]
+    assert all(0 < row.min_ms < row.max_ms for row in statistics.where("batch_size = 100").collect())
 
 
 def test_without_a_model_requests_are_skipped_and_the_stream_fails(riskloom, table, folder, caplog):
@@ -131,6 +134,41 @@ def test_a_live_table_is_brought_up_to_date(riskloom, table, folder):
     )
 
 
+def test_the_command_keeps_first_arrivals_whatever_the_order_of_the_files(riskloom, folder, tmp_path):
+    for name, offset in (("earlier_file", 9), ("later_file", 1)):
+        resent = awkward_tables.message(offset, awkward_tables.event(1))
+        awkward_tables.write_messages(tmp_path / "topic" / f"{name}.parquet", [resent])
+    command = ("maintain", "unique-events", "--store", folder, "--payments", folder / "topic", "--batch-bytes", 3000)
+    riskloom(*command)
+    riskloom(*command, "--poll-seconds", 0.1, "--stop-after", 0.3)
+    assert [row.msg_offset for row in read_table(folder / "streams/unique-events/events.parquet").collect()] == [1]
+
+
+def test_a_settings_file_drives_preparation_and_serving(riskloom, table, folder):
+    (folder / "settings.json").write_json({"scaling_type": "minmax", "encoded": {}, "capped": []})
+    riskloom("prepare-configured", table("card_transactions"), folder / "settings.json", "--store", folder)
+    riskloom("serve-features", table("inference_log"), folder / "served.parquet", "--store", folder)
+    assert read_table(folder / "served.parquet").columns[-1] == "distance_to_merchant_binned"
+
+
+def test_a_backtest_measures_each_version_as_scoring_with_it_alone_would(spark, riskloom, data_root, folder):
+    tables = str(data_root / "sf0.001")
+    payments, artifacts = (table_location(spark, tables, name) for name in ("card_transactions", "saved_artifacts"))
+    runs = json.loads(riskloom("backtest", payments, artifacts, folder))
+
+    assert len(runs) > 1 and (folder / "backtest.json").read_json()["runs_without_model"]
+    assert [run for run in runs if run["is_best"]] == [max(runs, key=lambda run: (run["f1"], run["run_id"]))]
+    for run in runs:
+        own_files = read_table(artifacts).where(f"run_id = '{run['run_id']}'").toArrow()
+        scores = pd.DataFrame(run_sql(HISTORY_DECISIONS, tables, saved_artifacts=own_files))
+        labelled = scores.dropna(subset="is_fraud")
+        assert run["review_count"] == (scores.action == "Manual Review").sum()
+        assert run["blocked_count"] + run["review_count"] + run["approved_count"] == len(scores)
+        assert run["f1"] == pytest.approx(f1(labelled.is_fraud == 1, labelled.action == "Auto-Block"))
+        assert run["roc_auc"] == pytest.approx(roc_auc(labelled.is_fraud, labelled.probability))
+        assert (folder / f"run_{run['run_id']}.json").read_json()["confusion_matrix"][1] == [run["fn"], run["tp"]]
+
+
 def test_deliveries_are_ingested_but_never_over_an_existing_table(riskloom, folder):
     sound = ",".join(map(str, awkward_tables.payment(1).values()))
     (folder / "may.csv").write_text(f"header\n{sound}\n1,2,3\n")

@@ -11,13 +11,16 @@ import pytest
 
 from riskloom.operators.messages import parse_requests
 from riskloom.plans.analytics import summarize_predictions
+from riskloom.plans.message_loop import run_message_loop
 from riskloom.plans.publishing import replay_payments, sender_to_topic
-from riskloom.queries import streams
+from riskloom.queries import streams, streams_sql
+from riskloom.queries.scoring import saved_bundle
 from riskloom.schemas import MESSAGE_SCHEMA, TRANSACTION_SCHEMA
+from riskloom.sources.tables import load_payments
 from riskloom.sources.topics import read_topic
 from tests import awkward_tables
 from tests.awkward_tables import message, write_messages
-from tests.support import by_key, make_table, records
+from tests.support import by_key, make_table, records, run_sql
 
 
 def is_json_object(text: str) -> bool:
@@ -41,6 +44,8 @@ def test_exactly_the_damaged_payloads_that_are_no_json_object_are_malformed(spar
     for place in range(len(whole) + 1):
         payloads.append(whole[:place] + whole[place + 1 :])
         payloads += [whole[:place] + noise + whole[place + draw.randint(0, 1) :] for noise in '{}[],:"\\x0\n']
+    payloads += ['{"amt":1},null]} junk', '{"amt":1}, null], "x":[1', '{"data":5,"amt":7,"z":{"a":1,"a":2}}']
+    payloads += ['{}], "values": [{}, {"amt": 1}', '{"amt": 1}, {}]} junk', '{"amt": 1}, {"amt": 2}']
     messages = make_table(spark, [message(*numbered) for numbered in enumerate(payloads)], MESSAGE_SCHEMA)
 
     status = by_key(parse_requests(messages.repartition(4)), "msg_offset", "parse_status")
@@ -84,6 +89,25 @@ def test_a_paced_replay_keeps_to_its_rate_and_continues_the_offsets(spark, folde
         replay_payments(payments.where("false"), send)
 
 
+def test_the_message_loop_decides_each_published_payment_once(spark, awkward_dir, folder):
+    payments, bundle = load_payments(spark, awkward_dir), saved_bundle(spark, awkward_dir)
+    for _ in range(2):
+        run_message_loop(payments, bundle, folder, datetime(2024, 6, 1))
+    topic = read_topic(folder / "transaction_messages.parquet").toArrow()
+    decided = {row["event_id"]: row for row in run_sql(streams_sql.BACKLOG_DECISIONS, awkward_dir, transaction_messages=topic)}
+
+    rows = records(streams.publish_score_and_reconcile(spark, awkward_dir))
+    assert {row["row_id"]: row["true_fraud_label"] for row in rows} == by_key(payments.distinct(), "row_id", "is_fraud")
+    assert 0 < len(decided) < len(rows) == len(topic)
+    for row in rows:
+        decision = decided.get(f"evt_{row['row_id']}_1717200000", {})
+        assert (row["action"], row["prediction_count"]) == (decision.get("action"), len(decision) > 0)
+        assert row["probability"] == pytest.approx(decision.get("probability"))
+    summary = (folder / "reconciliation.json").read_json()
+    assert Counter(row["outcome"] for row in rows).items() <= summary.items() and summary["orphan"] == 0
+    assert (folder / "analytics.json").read_json()["scored_count"] == len(decided)
+
+
 def test_analytics_warns_when_nothing_can_be_parsed(folder, tmp_path, caplog):
     write_messages(tmp_path / "topic" / "0.parquet", [message(0, "ping"), message(1, None)])
     assert summarize_predictions(folder / "topic").first()["skipped_count"] == 2

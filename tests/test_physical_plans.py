@@ -41,8 +41,9 @@ def test_the_hold_out_filter_reaches_the_scan(spark, data_dir):
         assert "EqualTo(holdout,test)" in final_plan(evaluation.per_class_report(spark, data_dir))
 
 
-def test_top_values_and_distinct_counts_share_one_scan(spark, data_dir):
-    assert final_plan(profiling.top_column_values(spark, data_dir)).count("FileScan") == 1
+@pytest.mark.parametrize("job", [profiling.top_column_values, cleaning.keep_latest_per_transaction])
+def test_distinct_counts_share_the_scan_of_the_other_figures(spark, data_dir, job):
+    assert final_plan(job(spark, data_dir)).count("FileScan") == 1
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark):

@@ -6,13 +6,16 @@ from pathlib import Path
 
 import pytest
 
+from riskloom.operators.inventory import missing_outputs
 from riskloom.operators.profiling import check_training_input
 from riskloom.operators.shaping import drop_columns, standardize
 from riskloom.plans.cleaning import write_cleaned
-from riskloom.plans.preparation import PreparationSettings, newest_prepared_run, prepare, prepare_source
+from riskloom.plans.preparation import PreparationSettings, newest_prepared_run, prepare, prepare_source, refresh, reusable_run
 from riskloom.queries import preparation, preparation_sql, profiling
 from riskloom.schemas import FEATURE_COLUMNS, FEATURE_NAMES, LOG_COLUMNS, TRANSACTION_SCHEMA
-from riskloom.sources.tables import load_payments, read_table
+from riskloom.sources.files import Location
+from riskloom.sources.run_store import DATA_AREA, RunArea, list_objects
+from riskloom.sources.tables import load_payments, read_table, write_table
 from tests import awkward_tables
 from tests.support import assert_same_rows, frame, make_table, records, run_sql
 
@@ -32,6 +35,32 @@ def test_features_equal_their_sql_and_a_fifth_of_each_class_is_held_out(spark, r
         assert abs((group.split == "test").sum() - 0.2 * len(group)) <= 2 * math.sqrt(len(group))
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+def test_features_from_settings_equal_their_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rows = preparation.prepare_from_settings(spark, folder)
+    assert_same_rows(records(rows.drop("split")), run_sql(preparation_sql.CONFIGURED_FEATURES, folder))
+
+
+def test_the_run_that_training_prepares_is_whole_and_studies_get_its_rows(spark, data_dir, prepared, folder):
+    store = Location(spark, prepared.folder.path.partition("/artifacts/")[0])
+    assert missing_outputs(list_objects(store)).collect() == []
+    assert_same_rows(records(preparation.study_rows(data_dir, folder)), records(prepared.complete_rows()))
+
+
+def test_new_files_rebuild_a_run_and_older_runs_expire_once(payments, folder):
+    source, store = folder / "input.parquet", folder / "store"
+    write_table(payments.where("row_id < 20"), source)
+    first, again = refresh(source, store, keep=1), refresh(source, store, keep=1)
+    write_table(payments.where("row_id >= 20"), source, "append")
+    second, last = refresh(source, store, keep=1), refresh(source, store, keep=1)
+
+    assert [call.reused for call in (first, again, second, last)] == [False, True, False, True]
+    assert first.run.rows().count() < second.run.rows().count() == payments.distinct().count()
+    assert (second.kept, second.newly_expired, last.newly_expired) == ([second.run.run_id], [first.run.run_id], [])
+    assert RunArea(store, DATA_AREA).expired() == [first.run.run_id]
+
+
 def test_fitting_on_train_standardizes_the_train_rows(spark, data_dir):
     rows = frame(preparation.prepare_model_data_fit_on_train(spark, data_dir))
     logs = rows[rows.split == "train"][list(LOG_COLUMNS)]
@@ -46,12 +75,12 @@ def test_fitting_on_train_lets_no_test_amount_reach_another_row(spark, payments,
     changed = [row | {"amt": 9e9} if row["row_id"] in held_out else row for row in awkward_tables.payments()]
 
     after = prepare(make_table(spark, changed, TRANSACTION_SCHEMA), folder / "after", settings).rows()
-    assert held_out
+    assert held_out and reusable_run(folder / "after", settings) is None
     assert_same_rows(records(after.where("split = 'train'")), [row for row in before if row["split"] == "train"])
 
 
 def test_a_run_holds_its_splits_and_is_reused_until_it_is_damaged_or_forced(payments, folder):
-    settings = PreparationSettings()
+    settings = PreparationSettings(source="the awkward payments")
     first = prepare(payments, folder, settings)
     for split, side, kind in (("train", "X", "csv"), ("test", "X", "parquet"), ("test", "Y", "csv")):
         columns = FEATURE_COLUMNS if side == "X" else ["is_fraud"]

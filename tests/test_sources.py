@@ -6,9 +6,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from riskloom.plans.compaction import FileSizing, resize_table
 from riskloom.plans.preparation import prepare_source
 from riskloom.plans.snapshots import SNAPSHOT_AREA, describe_snapshots, store_snapshots
 from riskloom.schemas import TRANSACTION_SCHEMA
+from riskloom.session import session_settings
 from riskloom.sources import workspace
 from riskloom.sources.deliveries import ingest_deliveries, read_deliveries
 from riskloom.sources.run_store import SnapshotStore, list_objects
@@ -104,6 +106,27 @@ def test_only_the_newest_snapshots_stay_and_a_rerun_changes_nothing(spark, awkwa
         assert described.collect() == [("20240102000000", 2, False), ("20240103000000", 3, True)]
 
 
+def test_separate_snapshot_calls_report_the_runs_that_have_expired(spark, folder):
+    run_ids = [f"2024010{day}000000" for day in range(1, 9)]
+    *_, expired = [store_snapshots({run_id: spark.range(1, numPartitions=1)}, folder) for run_id in run_ids]
+    assert expired == SnapshotStore(folder, SNAPSHOT_AREA).expired() == run_ids[:3]
+
+
+@pytest.mark.parametrize(("files", "action"), [(1, "split"), (2, "keep"), (8, "keep"), (9, "merge")])
+def test_only_a_badly_sized_table_is_rewritten(spark, folder, files, action):
+    write_table(spark.range(400, numPartitions=files), folder / "table.parquet")
+    resized = resize_table(folder / "table.parquet", folder / "resized.parquet", FileSizing(rows_per_file=100))
+    assert resized[:3] == (files, 4, action) and (folder / "resized.parquet").exists() == (action != "keep")
+    assert len(list(resized.table.data_files())) == (files if action == "keep" else 4)
+    assert sorted(row.id for row in read_table(resized.table).collect()) == list(range(400))
+
+
+def test_a_large_csv_file_is_split_among_tasks(spark, folder):
+    (folder / "numbers.csv").write_text("n\n" + "1\n" * 5000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        assert read_table(folder / "numbers.csv").selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_a_store_never_removes_or_touches_the_runs_of_another_writer(spark, folder):
     SnapshotStore(folder, SNAPSHOT_AREA).write("20240101000000", spark.range(3))
     before = records(list_objects(folder))

@@ -3,22 +3,22 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from riskloom.queries import streams_sql
+from riskloom.queries import monitoring_sql, streams_sql
 from riskloom.queries.scoring import saved_bundle
 from riskloom.queries.streams import PAYMENTS, PREDICTIONS
 from riskloom.schemas import PAYMENT_TOPIC
-from riskloom.sources.tables import table_location
 from riskloom.sources.topics import read_topic, stream_topic
-from riskloom.streaming.analytics import ActionTotals, HourlyStatistics
+from riskloom.streaming.analytics import ActionTotals, HourlyStatistics, RiskiestPayments
 from riskloom.streaming.cards import CardSessions, CardVelocity, LiveVelocityScorer
 from riskloom.streaming.events import UniqueEvents
 from riskloom.streaming.job import running
 from riskloom.streaming.matching import PredictionMatcher
-from riskloom.streaming.replay import drain_in_arrival_order
 from riskloom.streaming.scoring import ContinuousScorer, RequestParser, Scorer
 from riskloom.streaming.sinks import BatchLog, CurrentTable
+from riskloom.streaming.tracking import BatchTracker
 from tests.awkward_tables import CARD, START, event, message, write_messages
 from tests.support import assert_same_rows, make_table, records, run_sql
 
@@ -32,6 +32,8 @@ JOBS = [
     (ActionTotals, [PREDICTIONS], streams_sql.ACTION_TOTALS),
     (HourlyStatistics, [PREDICTIONS], streams_sql.HOURLY_STATISTICS),
     (PredictionMatcher, [PAYMENTS, PREDICTIONS], streams_sql.MATCHED_PAYMENTS),
+    (RiskiestPayments, [PREDICTIONS], monitoring_sql.RISKIEST_PREDICTIONS),
+    (BatchTracker, ["inference_log"], monitoring_sql.TRACKED_BATCHES),
 ]
 
 
@@ -50,19 +52,31 @@ def breaking_after_second_batch(kind: type) -> type:
     return Breaking
 
 
+def in_overlapping_files(table: str, data_dir: str, folder: Path) -> None:
+    """Each file spans the whole time, as the files of a topic's partitions do."""
+    rows = pq.read_table(f"{data_dir}/{table}.parquet")
+    (folder / table).mkdir()
+    for first in range(3):
+        pq.write_table(rows[first::3], folder / table / f"{first}.parquet")
+
+
 def offsets(job) -> list[int]:
     return sorted(row.msg_offset for row in job.result().select("msg_offset").collect())
 
 
 @pytest.mark.parametrize(("kind", "topics", "sql"), JOBS, ids=[kind.__name__ for kind, _, _ in JOBS])
 def test_a_job_that_breaks_off_and_restarts_in_small_batches_ends_alike(spark, data_dir, folder, kind, topics, sql):
-    archives = [table_location(spark, data_dir, topic) for topic in topics]
-    third = sum(archive.size() for archive in archives) // 3 + 1
+    for topic in topics:
+        in_overlapping_files(topic, data_dir, Path(folder.path))
+    archives = [folder / topic for topic in topics]
+    third = min(archive.size() for archive in archives) // 3 + 1
     model = [saved_bundle(spark, data_dir)] if kind in (Scorer, LiveVelocityScorer) else []
 
     with pytest.raises(Exception, match="lost before the commit"):
-        drain_in_arrival_order(breaking_after_second_batch(kind)(folder, *model), *archives, batch_bytes=third)
-    result = drain_in_arrival_order(kind(folder, *model), *archives, batch_bytes=third)
+        breaking_after_second_batch(kind)(folder, *model).catch_up(*archives, batch_bytes=third)
+    job = kind(folder, *model)
+    job.catch_up(*archives, batch_bytes=third)
+    result = job.close() if kind is BatchTracker else job.result()
 
     expected = run_sql(sql, data_dir)
     assert "2" in (folder / "checkpoint" / "commits").children()
@@ -81,6 +95,23 @@ def test_a_late_event_merges_two_sessions_across_midnight(folder, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("kind", "table", "days"), [(CardVelocity, "velocities", 2), (CardSessions, "sessions", 1)])
+def test_a_late_event_rewrites_only_its_cards_bucket_and_is_reported(spark, folder, tmp_path, kind, table, days):
+    many = [event(n, cc_num=n % 20, unix_time=(20_000 + n // 20) * 86_400) for n in range(80)]
+    write_messages(tmp_path / "topic" / "0.parquet", [message(*numbered) for numbered in enumerate(many, 10)])
+    job = kind(folder / "job")
+    job.catch_up(folder / "topic")
+    write_messages(tmp_path / "topic" / "1.parquet", [message(0, event(99, cc_num=7, unix_time=20_000 * 86_400 + 5))])
+    job.catch_up(folder / "topic")
+
+    rewritten = getattr(job, table).parts_written(1)
+    assert len(getattr(job, table).parts_written(0)) == 4 * job.card_buckets
+    assert len(rewritten) == days and len({part % job.card_buckets for part in rewritten}) == 1
+    assert [job.arrivals(batch_id)["batches_out_of_order"] for batch_id in (0, 1)] == [0, 1]
+    state = spark.read.format("statestore").load((job.folder / "checkpoint").path)
+    assert state.select("key.*").columns == ["event_id"] and "cc_num" not in state.schema.simpleString()
+
+
 def test_the_scorer_publishes_keyed_json_in_bounded_batches_and_keeps_dead_letters(folder, tmp_path, bundle):
     write_messages(tmp_path / "topic" / "0.parquet", [message(0, event(0)), message(1, "ping")])
     write_messages(tmp_path / "topic" / "1.parquet", [message(2, event(2, amt="much")), message(3, event(3))])

@@ -4,6 +4,7 @@ Studies that fit dozens of models are given short ensembles, which take the same
 """
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,11 +13,13 @@ from pyspark.sql import DataFrame
 
 from riskloom.models.bundle import NoTrainedModel, ScoringBundle
 from riskloom.models.families import BoostedTrees, DecisionTree, ModelSpec, model_spec
-from riskloom.models.fitting import FittedModel, fit_model
+from riskloom.models.fitting import FittedModel, TrainingSet, fit_model
+from riskloom.operators.splits import undersample_mark
 from riskloom.plans import experiments, training
 from riskloom.plans.resampling import OVERSAMPLED_FEATURES, split_and_oversample
 from riskloom.queries import training as jobs
 from riskloom.schemas import FEATURE_COLUMNS
+from riskloom.session import run_together
 from riskloom.sources.files import Location
 from riskloom.sources.tables import read_table
 from tests.support import f1, frame, make_table, roc_auc
@@ -97,6 +100,19 @@ def test_random_search_releases_the_candidate_of_best_mean_f1(prepared, model_ro
     assert summary["test"]["roc_auc"] == pytest.approx(held_out_auc(rows))
 
 
+def test_every_search_candidate_keeps_splitting(prepared):
+    rows = prepared.complete_rows()
+    examples = TrainingSet.of(rows.where(undersample_mark(rows)), FEATURE_COLUMNS)
+    fits = [partial(examples.fit, spec) for spec in training.draw_candidates(trees=8)]
+    for fitted in run_together(rows.sparkSession, fits):
+        assert min(tree.numNodes for tree in fitted.model.trees) > 15
+
+
+def test_a_leaf_weight_that_allows_no_split_is_refused():
+    with pytest.raises(ValueError, match="too few"):
+        BoostedTrees(min_leaf_weight=10).classifier(total_weight=20)
+
+
 def test_logistic_coefficients_come_within_a_percent_of_the_least_objective(spark, data_dir, model_rows):
     terms = frame(jobs.fit_logistic_regression(spark, data_dir))
     inputs, labels = model_rows.assign(intercept=1)[terms.term].to_numpy(float), model_rows.is_fraud.to_numpy()
