@@ -67,10 +67,17 @@ def _with_earlier_arrivals(arrivals: DataFrame, arrival: Sequence[str]) -> DataF
 
     These are today's at an earlier time of day, and yesterday's at the same or a later one. Two
     times of day are ordered by the first decimal digit in which they differ, so among the events
-    that share the digits before it, a running count for each value of that digit is enough.
+    that share the digits before it, a running count for each value of that digit is enough. In a chunk
+    without a late event, order of time is order of arrival, and one row per event does.
     """
+    chunk = Window.partitionBy(*_CHUNK)
+    marked = arrivals.withColumn("_late", F.col("_second") < F.max("_second").over(chunk.orderBy(*arrival)))
+    earlier, expired = (sum_before(F.lit(1), chunk.orderBy("_second"), seconds) for seconds in (1, DAY_SECONDS + 1))
+    timed = marked.withColumn("_by_time", F.when(~F.bool_or("_late").over(chunk), earlier - expired))
+    units = F.when(F.col("_by_time").isNull(), F.lit(_DIGIT_UNITS)).when(F.col("_second") >= 0, F.lit([1]))
+
     time_of_day = f"pmod(_second, {DAY_SECONDS})"
-    digits = arrivals.withColumn("_unit", F.explode(F.lit(_DIGIT_UNITS))).selectExpr(
+    digits = timed.withColumn("_unit", F.explode(units)).selectExpr(
         "*", f"{time_of_day} DIV (10 * _unit) AS _leading", f"{time_of_day} DIV _unit % 10 AS _digit"
     )
     alike = Window.partitionBy(*_CHUNK, "_unit", "_leading")
@@ -79,4 +86,5 @@ def _with_earlier_arrivals(arrivals: DataFrame, arrival: Sequence[str]) -> DataF
         F.expr(f"count_if(IF(_second >= 0, _digit < {own}, _digit + int(_unit = 1) > {own}))").over(so_far)
         for own in range(10)
     ]
-    return digits.withColumn("_earlier_arrivals", F.get(F.array(*counts), F.col("_digit").cast("int")))
+    by_digit = F.get(F.array(*counts), F.col("_digit").cast("int"))
+    return digits.withColumn("_earlier_arrivals", F.coalesce("_by_time", by_digit))

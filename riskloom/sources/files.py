@@ -99,22 +99,28 @@ class Location:
         paths = sorted(status.getPath().toString() for status in system.globStatus(path) or [])
         return [Location(self.spark, path) for path in paths]
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         system, path = self.hadoop()
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         system, path = self.hadoop()
         stream = system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def read_json(self) -> Any:
         return json.loads(self.read_text())
 

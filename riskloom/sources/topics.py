@@ -50,7 +50,8 @@ class TopicWriter:
 
     def __init__(self, topic: Location, name: str, partitions: int = TOPIC_PARTITIONS):
         self.topic, self.name, self.partitions = topic, name, partitions
-        self._next_offset = topic.exists() and read_topic(topic).agg(F.max("msg_offset") + 1).first()[0] or 0
+        last_offset = read_topic(topic).agg(F.max("msg_offset")).first()[0] if topic.exists() else None
+        self._next_offset = 0 if last_offset is None else last_offset + 1
 
     def append(self, messages: DataFrame) -> int:
         """Store messages, given as ``broker_time``, ``msg_key`` and ``payload``, and return how many were sent.

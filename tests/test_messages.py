@@ -94,7 +94,8 @@ def test_the_message_loop_decides_each_published_payment_once(spark, awkward_dir
     for _ in range(2):
         run_message_loop(payments, bundle, folder, datetime(2024, 6, 1))
     topic = read_topic(folder / "transaction_messages.parquet").toArrow()
-    decided = {row["event_id"]: row for row in run_sql(streams_sql.BACKLOG_DECISIONS, awkward_dir, transaction_messages=topic)}
+    decisions = run_sql(streams_sql.BACKLOG_DECISIONS, awkward_dir, transaction_messages=topic)
+    decided = {row["event_id"]: row for row in decisions}
 
     rows = records(streams.publish_score_and_reconcile(spark, awkward_dir))
     assert {row["row_id"]: row["true_fraud_label"] for row in rows} == by_key(payments.distinct(), "row_id", "is_fraud")

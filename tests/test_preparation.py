@@ -10,7 +10,14 @@ from riskloom.operators.inventory import missing_outputs
 from riskloom.operators.profiling import check_training_input
 from riskloom.operators.shaping import drop_columns, standardize
 from riskloom.plans.cleaning import write_cleaned
-from riskloom.plans.preparation import PreparationSettings, newest_prepared_run, prepare, prepare_source, refresh, reusable_run
+from riskloom.plans.preparation import (
+    PreparationSettings,
+    newest_prepared_run,
+    prepare,
+    prepare_source,
+    refresh,
+    reusable_run,
+)
 from riskloom.queries import preparation, preparation_sql, profiling
 from riskloom.schemas import FEATURE_COLUMNS, FEATURE_NAMES, LOG_COLUMNS, TRANSACTION_SCHEMA
 from riskloom.sources.files import Location

@@ -12,15 +12,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from riskloom.models.bundle import NoTrainedModel, ScoringBundle
-from riskloom.models.families import BoostedTrees, DecisionTree, ModelSpec, model_spec
+from riskloom.models.families import BoostedTrees, DecisionTree, RandomForest, model_spec
 from riskloom.models.fitting import FittedModel, TrainingSet, fit_model
 from riskloom.operators.splits import undersample_mark
 from riskloom.plans import experiments, training
-from riskloom.plans.resampling import OVERSAMPLED_FEATURES, split_and_oversample
+from riskloom.plans.resampling import OVERSAMPLED_FEATURES
 from riskloom.queries import training as jobs
+from riskloom.queries.streams import retrain_and_score_stream
 from riskloom.schemas import FEATURE_COLUMNS
 from riskloom.session import run_together
-from riskloom.sources.files import Location
+from riskloom.sources.run_store import MODEL_AREA, RunArea
 from riskloom.sources.tables import read_table
 from tests.support import f1, frame, make_table, roc_auc
 
@@ -32,13 +33,17 @@ def model_rows(prepared) -> pd.DataFrame:
     return frame(prepared.complete_rows()).set_index("row_id").sort_index()
 
 
-@pytest.fixture(scope="module")
-def oversampled(spark, prepared, tmp_path_factory) -> DataFrame:
-    return split_and_oversample(prepared.complete_rows(), Location(spark, str(tmp_path_factory.mktemp("oversampled"))))
+@pytest.fixture
+def run_short(spark, data_dir, folder, monkeypatch):
+    """Runs a ready-made job with short ensembles, and with ``folder`` for its outputs."""
+    for family in (BoostedTrees, RandomForest):
+        monkeypatch.setattr(family, "classifier", shortened(family.classifier))
+    monkeypatch.setattr(jobs, "new_workspace", lambda *_: folder)
+    return lambda job: job(spark, data_dir)
 
 
-def shortened(spec: ModelSpec) -> ModelSpec:
-    return replace(spec, trees=SHORT) if hasattr(spec, "trees") else spec
+def shortened(classifier):
+    return lambda spec, total_weight: classifier(replace(spec, trees=SHORT), total_weight)
 
 
 def per_payment(scores: DataFrame, model_rows: pd.DataFrame) -> pd.DataFrame:
@@ -84,20 +89,33 @@ def test_the_production_model_is_fitted_on_undersampled_rows_and_tuned_on_valida
     assert held_out_auc(rows) >= 0.8
 
 
-def test_random_search_releases_the_candidate_of_best_mean_f1(prepared, model_rows, folder):
+def test_random_search_releases_the_candidate_of_best_mean_f1(run_short, model_rows, folder):
     with pytest.raises(NoTrainedModel):
         ScoringBundle.from_store(folder)
-    run, winner = training.train_with_random_search(prepared, folder, training.draw_candidates(trees=SHORT))
-    rows, tried = per_payment(run.scores, model_rows), (run.folder / "search.json").read_json()["candidates"]
+    rows = per_payment(run_short(jobs.train_fraud_model_random_search), model_rows)
+    released = ScoringBundle.from_store(folder)
+    run = RunArea(folder, MODEL_AREA).folder(released.run_id)
+    tried = (run / "search.json").read_json()["candidates"]
+    winner = max(tried, key=lambda candidate: np.mean(candidate["fold_f1"]))
 
+    settings = ["max_depth", "learning_rate", "fraud_weight"]
+    outcome = ["cv_f1", "probability", "decision_threshold", "predicted"]
+    assert list(rows) == ["is_fraud", "split", "used_in_fit", *settings, *outcome]
     assert len(set(training.draw_candidates())) == len(tried) == 5
-    assert winner.mean_f1 == pytest.approx(max(np.mean(candidate["fold_f1"]) for candidate in tried))
+    assert np.allclose(rows[[*settings, "cv_f1"]], [*map(winner.get, settings), np.mean(winner["fold_f1"])])
     assert_undersampled(rows)
     assert held_out_auc(rows) >= 0.7
-    released = ScoringBundle.from_store(folder)
-    assert (released.model.spec, released.thresholds.decision) == (winner.spec, best_threshold(rows))
-    summary = (run.folder / "training_summary.json").read_json()
-    assert summary["test"]["roc_auc"] == pytest.approx(held_out_auc(rows))
+    assert released.model.spec.settings().items() <= winner.items()
+    assert released.thresholds.decision == best_threshold(rows)
+    assert (run / "training_summary.json").read_json()["test"]["roc_auc"] == pytest.approx(held_out_auc(rows))
+
+
+def test_the_retrained_model_ranks_streamed_frauds_high(spark, data_root):
+    rows = frame(retrain_and_score_stream(spark, str(data_root / "sf0.1")))
+    labelled = rows.dropna(subset="true_fraud_label")
+    assert list(rows)[3:] == ["true_fraud_label", "probability", "decision_threshold", "action"]
+    assert ((rows.action == "Auto-Block") == (rows.probability >= rows.decision_threshold)).all()
+    assert roc_auc(labelled.true_fraud_label, labelled.probability) >= 0.8
 
 
 def test_every_search_candidate_keeps_splitting(prepared):
@@ -150,12 +168,12 @@ def test_the_forest_ranks_unseen_frauds_high_and_knows_its_train_auc(spark, data
     assert held_out_auc(rows) >= 0.85
 
 
-def test_cross_validation_scores_out_of_fold_and_saves_the_best_folds_model(prepared, model_rows, folder):
+def test_cross_validation_scores_out_of_fold_and_saves_the_best_folds_model(run_short, prepared, model_rows, folder):
     complete = prepared.complete_rows()
-    scores = experiments.cross_validated_scores(BoostedTrees(trees=SHORT), complete, FEATURE_COLUMNS, folder)
-    rows = per_payment(scores, model_rows)
+    rows = per_payment(run_short(jobs.cross_validate_boosted_trees), model_rows)
     fold_f1 = {fold: f1(group.is_fraud, group.probability >= 0.5) for fold, group in rows.groupby("fold")}
 
+    assert list(rows) == ["is_fraud", "fold", "probability", "fold_f1", "best_fold"]
     assert (rows.fold == 0).equals(model_rows.split == "test")
     assert np.allclose(rows.fold_f1, rows.fold.map(fold_f1))
     assert set(rows.best_fold) == {max(range(1, 7), key=fold_f1.get)}
@@ -163,12 +181,13 @@ def test_cross_validation_scores_out_of_fold_and_saves_the_best_folds_model(prep
     assert (rescored.probability == rows.probability)[rows.fold.isin([0, *set(rows.best_fold)])].all()
 
 
-def test_imbalance_remedies_are_compared_on_one_test_split(prepared, model_rows, folder):
-    rows = per_payment(experiments.compare_imbalance_remedies(prepared.complete_rows(), folder, SHORT), model_rows)
+def test_imbalance_remedies_are_compared_on_one_test_split(run_short, model_rows, folder):
+    rows = per_payment(run_short(jobs.compare_imbalance_strategies), model_rows)
     validation, test = rows[rows.split == "validation"], rows[rows.split == "test"]
     thresholds = [percent / 100 for percent in range(1, 100)]
     tuned = max(thresholds, key=lambda at: f1(validation.is_fraud, validation.oversampled_probability >= at))
 
+    assert list(rows) == ["is_fraud", "split", "weighted_probability", "oversampled_probability", "tuned_threshold"]
     assert set(rows.tuned_threshold) == {tuned}
     assert min(held_out_auc(rows, "weighted_probability"), held_out_auc(rows, "oversampled_probability")) >= 0.7
     reported = (folder / "strategies.json").read_json()["oversampled_tuned"]
@@ -177,12 +196,12 @@ def test_imbalance_remedies_are_compared_on_one_test_split(prepared, model_rows,
     assert set(rows.split[origins.to_numpy(int).ravel()]) == {"train"}
 
 
-def test_families_share_their_folds_and_one_wins(oversampled, folder):
-    lineup = [shortened(spec) for spec in experiments.FAMILY_LINEUP]
-    lines = frame(experiments.compare_families(oversampled, OVERSAMPLED_FEATURES, folder, lineup))
+def test_families_share_their_folds_and_one_wins(run_short, folder):
+    lineup, lines = list(experiments.FAMILY_LINEUP), frame(run_short(jobs.compare_model_families))
     folds, tests = lines[lines.fold > 0], lines[lines.fold == 0]
 
-    assert len(lines) == 28
+    assert list(lines) == ["family", "fold", "tp", "fp", "fn", "tn", "f1", "roc_auc", "is_best"]
+    assert len(lines) == 28 and tests.roc_auc.min() >= 0.8
     for sizes in (folds.tp + folds.fn, folds.fp + folds.tn):
         assert (sizes.groupby(folds.fold).nunique() == 1).all() and sizes.max() - sizes.min() <= 1
     for contest in (tests, *(group for _, group in folds.groupby("family"))):
@@ -190,16 +209,34 @@ def test_families_share_their_folds_and_one_wins(oversampled, folder):
     assert [FittedModel.load(folder / spec.family).spec for spec in lineup] == lineup
 
 
-def test_grid_search_refits_and_tests_each_familys_best(oversampled, folder):
-    grid = [DecisionTree(max_depth=1), DecisionTree(max_depth=5), BoostedTrees(trees=SHORT, learning_rate=0.2)]
-    lines = frame(experiments.grid_search(oversampled, OVERSAMPLED_FEATURES, folder, grid))
-    test = frame(oversampled.where("split = 'test'"))
-
-    assert list(lines.is_best) == list(lines.tp.notna()) == [False, True, True]
-    assert np.allclose(np.stack(lines.fold_f1).mean(axis=1), lines.mean_f1) and len(lines.fold_f1[0]) == 6
-    assert set((lines.tp + lines.fn).dropna()) == {test.is_fraud.sum()}
-    assert set((lines.fp + lines.tn).dropna()) == {(test.is_fraud == 0).sum()}
-    assert FittedModel.load(folder / "decision_tree").spec == grid[1]
+def test_grid_search_refits_and_tests_each_familys_best(run_short, model_rows, folder):
+    lines = frame(run_short(jobs.grid_search_models)).set_index("candidate_no")
+    winners = lines.loc[lines.groupby("family", sort=False).mean_f1.idxmax()]
+
+    assert list(lines.fillna(0)[["family", "max_depth", "learning_rate"]].itertuples()) == [
+        (1, "logistic_regression", 0, 0),
+        (2, "decision_tree", 12, 0),
+        (3, "decision_tree", 16, 0),
+        (4, "random_forest", 8, 0),
+        (5, "random_forest", 12, 0),
+        (6, "boosted_trees", 6, 0.1),
+        (7, "boosted_trees", 6, 0.2),
+        (8, "boosted_trees", 8, 0.1),
+        (9, "boosted_trees", 8, 0.2),
+    ]
+    assert list(lines.index[lines.is_best]) == list(lines.tp.dropna().index) == list(winners.index)
+    assert np.allclose(np.stack(lines.fold_f1).mean(axis=1), lines.mean_f1) and len(lines.fold_f1[1]) == 6
+    assert np.allclose(winners.tp + winners.fn, model_rows.is_fraud.sum() / 5, atol=1)
+    assert np.allclose(winners.fp + winners.tn, (model_rows.is_fraud == 0).sum() / 5, atol=1)
+    assert (2 * winners.tp / (2 * winners.tp + winners.fp + winners.fn)).max() >= 0.5
+    for number, family in winners.family.items():
+        assert FittedModel.load(folder / family).spec == experiments.GRID[number - 1]
+
+
+def test_fifteen_features_are_ranked_by_falling_importance(run_short):
+    ranked = frame(run_short(jobs.rank_feature_importance))
+    assert list(ranked.importance_rank) == list(range(1, 16)) and ranked.importance.is_monotonic_decreasing
+    assert set(ranked.feature) <= set(OVERSAMPLED_FEATURES)
 
 
 def test_the_feature_that_decides_the_label_ranks_first(spark, folder):

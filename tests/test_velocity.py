@@ -1,6 +1,7 @@
 """Card counts equal a count of all pairs, whether a card takes the ordinary way or that of hot cards."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -70,7 +71,9 @@ def test_ordinary_cards_are_shuffled_and_sorted_once(spark):
 @pytest.mark.parametrize("count", [with_velocity, with_card_history])
 def test_hot_cards_cost_one_more_scan_only(spark, folder, count):
     payments = save_parquet(make_table(spark, crowded_payments(), LAYOUT), folder / "payments.parquet")
-    assert final_plan(count(payments, hot_rows=100).drop("copies")).count("FileScan") == 2
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(count(payments, hot_rows=100).drop("copies")))
+    of_payments = [columns for columns in scans if "unix_time" in columns]
+    assert len(of_payments) == 2 and len(scans) == 3, "the third scan is that of the stored hot cards"
 
 
 @pytest.mark.parametrize("hot_rows", [HOT_KEY_ROWS, 90, 7], ids=["no card hot", "some cards hot", "tiny chunks"])
