@@ -4,17 +4,19 @@ A stage takes the documents that the stage before kept. All but the last return
 extra ones included, whatever their names. A null text is an empty one, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.near_duplicates import drop_near_duplicates
-from riskloom.llm.packing import cut_into_pieces, pack_pieces
+from riskloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from riskloom.llm.quality_model import QualityModel
 from riskloom.llm.quality_rules import STANDARD, rule_ledger
 from riskloom.llm.secret_scan import mask_secrets, scan_secrets
 from riskloom.llm.tokenizing import Vocabulary, tokenizer_file
+from riskloom.session import build_session
 from riskloom.sources.tables import load, save_parquet
 from riskloom.sources.workspace import new_workspace
 
@@ -69,6 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder, which gets one row per sequence")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.data)).write.parquet(arguments.output)
+
+
 def _nested(docs: DataFrame) -> DataFrame:
     """All columns in one, where no result column can replace them."""
     return docs.select(F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

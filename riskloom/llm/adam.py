@@ -5,7 +5,9 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 
-def descend(parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float):
+def descend(
+    parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float
+) -> None:
     """Change ``parameters`` in place, at a rate that falls to zero. Runs are short, so both moments forget quickly."""
     moments = [(np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in parameters]
     for step in range(1, steps + 1):

@@ -98,7 +98,8 @@ def _ranked_by_length(stored: DataFrame) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     starts = salted.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row_no")) - 1
-    return salted.withColumn("within", within).join(starts, ["length", "salt"]).withColumn("rank", F.expr("before + within"))
+    numbered = salted.withColumn("within", within).join(starts, ["length", "salt"])
+    return numbered.withColumn("rank", F.col("before") + F.col("within"))
 
 
 def _slots(plan: Counter[Pattern]) -> np.ndarray:

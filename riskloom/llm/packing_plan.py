@@ -63,7 +63,9 @@ def most_valuable_patterns(prices: np.ndarray) -> list[Pattern]:
     return [tuple(sorted((length, *filling[capacity - length]), reverse=True)) for length in lengths]
 
 
-def best_fit(histogram: Mapping[int, int], capacity: int, begun: Mapping[Pattern, int] | None = None) -> Counter[Pattern]:
+def best_fit(
+    histogram: Mapping[int, int], capacity: int, begun: Mapping[Pattern, int] | None = None
+) -> Counter[Pattern]:
     """Put the pieces, longest first, into the fullest sequence with room. Equal sequences are filled together."""
     groups = sorted((capacity - sum(pattern), pattern, copies) for pattern, copies in (begun or {}).items())
     for length, waiting in sorted(histogram.items(), reverse=True):

@@ -161,7 +161,7 @@ class SpanTagger:
             np.add.at(of_weights, known[1], np.stack(by_form, axis=1)[known[0]])
             return of_weights, (expected - observed + penalty * self.transitions) * _possible_transitions(size)
 
-        descend([self.weights, self.transitions], gradients, steps=60, rate=0.3)
+        descend([self.weights, self.transitions], gradients, steps=60, rate=0.4)
 
 
 def find_personal_data(

@@ -91,7 +91,9 @@ def made_up_examples(sentences: int, seed: int) -> list[tuple[str, list[dict]]]:
                 text += value
             else:
                 text += _filled(draw.choice(source), draw)
-            text += draw.choices((" ", ". ", ", "), (8, 1, 1))[0]
+            # A capitalized word right after a name would be part of it.
+            blank = _filled(" a ", draw) if source is _PERSONAL and kind == "name" else " "
+            text += draw.choices((blank, ". ", ", "), (8, 1, 1))[0]
         examples.append((text.rstrip(), spans))
     return examples
 

@@ -1,7 +1,8 @@
 """A quality classifier: random-indexing word vectors, pooled per document and scored by a small network."""
 
+import io
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from riskloom.llm.columns import named, text_of
 from riskloom.llm.network import Network
 from riskloom.llm.random_indexing import POOLED_SIZE, context_sums, pooled, word_vectors
 from riskloom.llm.shipping import ship_library
+from riskloom.sources.files import Location
 from riskloom.sources.workspace import materialize
 
 MAX_EXAMPLES = 20_000
@@ -75,6 +77,17 @@ class QualityModel:
 
         return map_values(docs, [_utf8(text_column)], compute, "score double", keep)
 
+    def save(self, file: Location) -> None:
+        """Write the model as one NumPy archive."""
+        archive = io.BytesIO()
+        np.savez(archive, vectors=self.vectors, **asdict(self.network))
+        file.write_bytes(archive.getvalue())
+
+    @classmethod
+    def load(cls, file: Location) -> "QualityModel":
+        arrays = dict(np.load(io.BytesIO(file.read_bytes())))
+        return cls(arrays.pop("vectors"), Network(**arrays))
+
 
 def _utf8(text_column: str) -> Column:
     return text_of(text_column).cast("binary")

@@ -151,7 +151,7 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return (entry.phrase == F.get(ordered, place - 1).phrase) | (entry.phrase == F.get(ordered, place + 1).phrase)
+            return entry.phrase.isin(F.get(ordered, place - 1).phrase, F.get(ordered, place + 1).phrase)
 
         return F.sort_array(F.filter(ordered, has_twin).start)
 

@@ -18,7 +18,7 @@ from riskloom.llm.quality_rules import MINIMAL, STANDARD, rule_ablations, rule_l
 from riskloom.llm.token_files import read_token_files, write_token_files
 from riskloom.llm.tokenizing import Vocabulary, tokenizer_file
 from riskloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
-from riskloom.sources.tables import load
+from riskloom.sources.tables import load, save_parquet
 from riskloom.sources.workspace import new_workspace
 
 URL_RULES = (
@@ -95,7 +95,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, and its verdicts under the minimal and the standard policy."""
-    return rule_ledger(load(spark, data_dir, "documents")).select(
+    return _stored_ledger(spark, data_dir).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -110,7 +110,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents and words each policy would regain without each of its rules."""
-    return rule_ablations(rule_ledger(load(spark, data_dir, "documents")))
+    return rule_ablations(_stored_ledger(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +122,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return save_parquet(rule_ledger(load(spark, data_dir, "documents")), new_workspace(spark, "rule-ledger"))
+
+
 def _span_report(spans: Column, kinds: Sequence[str], base: Column, base_kinds: Sequence[str]) -> list[Column]:
     """Counts and a digest of the spans that fixed patterns found, and all spans as text."""
     return [

@@ -98,9 +98,11 @@ def scan_secrets(
     text = text_of(text_column)
     matches = F.concat(*(_matches(text, detector) for detector in DETECTORS))
     hinted = reduce(or_, (text.rlike(hint) for hint in _HINTS))
+    # The result's place is held from the start, since Parquet cannot store a struct without fields.
+    kept = F.struct(*carried(keep, ["secrets"]), F.lit(True).alias("secrets"))
     scanned = materialize(
         docs.select(
-            F.struct(*carried(keep, ["secrets"]), F.lit(True).alias("secrets")).alias("kept"),
+            kept.alias("kept"),
             F.monotonically_increasing_id().alias("row_no"),
             named(owner_column).cast("string").alias("owner"),
             named(repository_column).cast("string").alias("repository"),

@@ -26,12 +26,7 @@ def ship_library(spark: SparkSession) -> None:
 
     folder = new_workspace(spark, "library")
     target = folder / f"{folder.name}.zip"
-    system, path = target.hadoop()
-    stream = system.create(path, False)
-    try:
-        stream.write(packed.getvalue())
-    finally:
-        stream.close()
+    target.write_bytes(packed.getvalue())
     spark.sparkContext.addPyFile(target.uri())
     _SUPPLIED.add(spark.sparkContext)
 

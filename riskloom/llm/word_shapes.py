@@ -74,6 +74,7 @@ def _traits(shape: str, cue: str) -> list[str]:
         f"outline={outline}",
         f"outline={outline},digits={core.count('d')}",
         f"marks={re.sub('[Xxd]+', 'w', core)}",
+        f"letters={outline if set(outline) <= set('Xx') else ''}",
         f"end={shape[-1] if shape[-1] in '.,:' else ''}",
         f"cue={cue}",
         f"cue={cue},first={shape[0]}",

@@ -46,7 +46,7 @@ ODD_ROWS = [
 
 def documents(spark: SparkSession, rows) -> DataFrame:
     """A table of ``(doc_id, text)`` or ``(doc_id, text, source)`` rows in three partitions."""
-    full = [(doc_id, text, None, source[0] if source else None, text and len(text) or 0) for doc_id, text, *source in rows]
+    full = [dict(zip(("doc_id", "text", "source"), row), n_chars=len(row[1] or "")) for row in rows]
     return make_table(spark, full, DOCUMENTS).coalesce(3)
 
 

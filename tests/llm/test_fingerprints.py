@@ -46,7 +46,8 @@ def test_stored_fingerprints_resolve_a_small_edit_of_a_long_text_and_admit_a_lar
 
 
 def test_only_long_paragraphs_are_hashed_by_sentence():
-    assert Sketching(paragraph_bytes=10).paragraphs(b" A. B.\r\n\nOne! Two? Three") == [b"A. B.", b"One!", b"Two?", b"Three"]
+    parts = Sketching(paragraph_bytes=10).paragraphs(b" A. B.\r\n\nOne! Two? Three")
+    assert parts == [b"A. B.", b"One!", b"Two?", b"Three"]
 
 
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):

@@ -88,7 +88,8 @@ def test_components_of_a_path_and_a_hub_that_no_task_holds(spark):
     links = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 160)] + [(200, 201), (201, 200), (202, 202)]
     roots = by_key(connected_components(make_table(spark, links, "a long, b long"), 40), "node", "root")
     lowest = {root: node for node, root in sorted(roots.items(), reverse=True)}
-    assert {node: lowest[root] for node, root in roots.items()} == classes_of({n for pair in links for n in pair}, links)
+    nodes = {node for pair in links for node in pair}
+    assert {node: lowest[root] for node, root in roots.items()} == classes_of(nodes, links)
 
 
 def test_the_threshold_is_exact_and_moved_halves_are_no_copy(spark):

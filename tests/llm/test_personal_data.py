@@ -1,3 +1,5 @@
+"""Every person, address and number here is made up for the test."""
+
 import re
 from hashlib import sha256
 from itertools import pairwise, product
@@ -19,6 +21,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+TRICKY_PARTS = [*"a@._+ -(0🙂", "x@y.z", "1.2.", "256", "0025", "4111 1111 1111 1111", "+1555"]
 
 
 def plain_spans(text: str) -> list[tuple[int, int, str]]:
@@ -33,7 +36,8 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
         )
 
     matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text))
-    return sorted(((*match.span(), kind) for kind, match in matches if passes(kind, match[0])), key=lambda span: span[0])
+    spans = [(*match.span(), kind) for kind, match in matches if passes(kind, match[0])]
+    return sorted(spans, key=lambda span: span[0])
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +63,7 @@ def test_inference_equals_enumerating_all_paths():
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a@._+ -(0🙂", "x@y.z", "1.2.", "256", "0025", "4111 1111 1111 1111", "+1555"]), max_size=14))
+@given(st.lists(st.sampled_from(TRICKY_PARTS), max_size=14))
 def test_the_patterns_equal_their_plain_forms(parts):
     assert [span[:3] for span in pattern_spans("".join(parts))] == sorted(plain_spans("".join(parts)))
 
@@ -76,7 +80,6 @@ def test_the_tagger_is_accurate_on_held_out_sentences(tagger):
 
 
 def test_the_tagger_adds_what_the_patterns_miss(spark, tagger):
-    # A made-up person.
     text = (
         "🙂 Write to Dr. Jane Roe at jane@mail.example.org or call (415) 555-0134, please.\n"
         "Their SSN is 900-12-3456 and they live at 12 Maple Street. Version 3.11.2 came out on 2023-02-08."

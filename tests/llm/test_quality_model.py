@@ -16,10 +16,10 @@ LABELS = "doc_id long, quality int"
 
 
 def test_words_that_keep_the_same_company_get_close_vectors():
-    sentences = [b"my %s eats" % pet for pet in (b"cat", b"dog")] + [b"one tax rises", prose(500, 0).encode()]
+    sentences = [b"my %s eats" % pet for pet in (b"fox", b"dog")] + [b"one tax rises", prose(500, 0).encode()]
     vectors = word_vectors(context_sums(sentences * 3))
-    cat, dog, tax = (pooled(word, vectors)[:DIMENSIONS] for word in (b"cat", b"dog", b"tax"))
-    assert cat @ dog > 0.9 > 0.5 > cat @ tax
+    fox, dog, tax = (pooled(word, vectors)[:DIMENSIONS] for word in (b"fox", b"dog", b"tax"))
+    assert fox @ dog > 0.9 > 0.5 > fox @ tax
 
 
 def test_the_hidden_layer_learns_what_no_line_separates():
@@ -36,12 +36,14 @@ def test_the_temperature_undoes_overconfidence():
     assert best_temperature(3 * logits, labels) == pytest.approx(3, rel=0.1)
 
 
-def test_odd_rows_and_odd_labels(spark):
+def test_a_saved_model_from_odd_labels_scores_odd_rows(spark, folder):
     # Deliberately corrupted text is the bad class.
     examples = [(n, prose(40, n) if n % 2 else prose(40, n).upper().replace(" ", "!! ")) for n in range(100, 160)]
-    marks = [(n, n % 2) for n, _ in examples[:40]] * 2 + [(None, 1), (7, 0), (3, None), (4, 9), (5, 0), (5, 1), (999, 1)]
+    marks = [(n, n % 2) for n, _ in examples[:40]] * 2
+    marks += [(None, 1), (7, 0), (3, None), (4, 9), (5, 0), (5, 1), (999, 1)]
     docs = with_clashing_columns(documents(spark, ODD_ROWS + examples))
-    rows = QualityModel.fit(docs, make_table(spark, marks, LABELS), max_examples=30).score(docs, docs.columns).collect()
+    QualityModel.fit(docs, make_table(spark, marks, LABELS), max_examples=30).save(folder / "model.npz")
+    rows = QualityModel.load(folder / "model.npz").score(docs, docs.columns).collect()
     assert len(rows) == len(ODD_ROWS + examples) and all(0 <= row.score <= 1 for row in rows)
     scores = {(row.text or "", row.score) for row in rows}
     assert len(scores) == len(dict(scores))
@@ -65,6 +67,7 @@ def test_the_job_is_accurate_on_held_out_labels_and_never_reads_them(spark, data
     flipped = F.when(F.col("doc_id").isin([row.doc_id for row in held_out]), 1 - F.col("quality"))
     changed = load(spark, data_dir, "labels").withColumn("quality", F.coalesce(flipped, "quality"))
     changed.write.parquet(str(tmp_path / "labels.parquet"))
-    load(spark, data_dir, "documents").select("doc_id", "text").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    texts = load(spark, data_dir, "documents").select("doc_id", "text")
+    texts.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     again = by_key(quality_scores(spark, str(tmp_path)), "doc_id", "score")
     assert again == pytest.approx({row.doc_id: row.score for row in rows})

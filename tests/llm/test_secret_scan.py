@@ -38,7 +38,8 @@ def scanned(spark, rows):
 def test_spans_and_masks_equal_brute_force_on_odd_rows(spark):
     draw = random.Random(0)
     parts = [*" =:'\"\n🙂\ufeffzK", "token", "API_KEY", "toKen: ", "ſecret=", "AKIA", "A1" * 8, "0af" * 7, "abc"]
-    rows = [*ODD_ROWS, *((n // 2, "".join(draw.choices(parts, k=25))) for n in range(400)), (1, "é token=abcdef" * 20_000)]
+    scrambled = [(n // 2, "".join(draw.choices(parts, k=25))) for n in range(400)]
+    rows = [*ODD_ROWS, *scrambled, (1, "é token=abcdef" * 20_000)]
     found = scanned(spark, rows + rows[-5:-1])
     results = found.collect()
     assert in_any_order(row[:2] for row in results) == in_any_order(rows + rows[-5:-1])

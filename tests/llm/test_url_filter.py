@@ -62,7 +62,8 @@ def test_the_job_judges_every_page_and_obeys_the_rules(spark, data_dir):
     rows = url_verdicts(spark, data_dir).collect()
     assert len({row.page_id for row in rows}) == len(rows) == spark.read.parquet(f"{data_dir}/pages.parquet").count()
     for row in rows:
-        fitting = [rule for rule in URL_RULES if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)]
+        of_host = [rule for rule in URL_RULES if f".{row.host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in of_host if row.path.startswith(rule.path)]
         rule = max(fitting, key=lambda rule: len(rule.name), default=None)
         learned = "block" if row.purity >= 0.7 else "allow"
         assert (row.rule, row.verdict) == ((rule.name, rule.verdict) if rule else (None, learned))
