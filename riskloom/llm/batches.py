@@ -86,7 +86,7 @@ def bounded(batches: Iterable[pa.RecordBatch], inputs: int, limit: int) -> Itera
 def map_values(
     rows: DataFrame,
     inputs: Sequence[Column],
-    compute: Callable[..., Sequence],
+    compute: Callable[..., Iterable],
     schema: str,
     keep: Iterable[str],
     batch_bytes: int = BATCH_BYTES,

@@ -7,7 +7,7 @@ the rows that have nothing left to merge leave it.
 
 import base64
 import heapq
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -30,16 +30,26 @@ _BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 
 
 def encode_texts(
-    docs: DataFrame, codec: "BytePairCodec", keep: Iterable[str] = ("doc_id",), text_column: str = "text"
+    docs: DataFrame,
+    codec: "BytePairCodec",
+    keep: Iterable[str] = ("doc_id",),
+    round_trip: bool = False,
+    text_column: str = "text",
 ) -> DataFrame:
-    """The columns to ``keep``, ``n_tokens`` and ``ids``, one row per input row. A null or empty text has no ids."""
+    """The columns to ``keep``, ``n_tokens`` and ``ids``, one row per input row. A null or empty text has no ids.
+
+    ``round_trip`` adds what ``decode_ids`` would, without a second Python worker for every task.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
-    def encode(texts: pa.Array) -> tuple:
+    def encode(texts: pa.Array) -> Iterator:
         ids = shared.value.encode(texts)
-        return ids.lengths, ids.to_binary()
+        yield from (ids.lengths, ids.to_binary())
+        if round_trip:
+            yield shared.value.decode(ids).to_binary()
 
-    return map_values(docs, [text_of(text_column)], encode, "n_tokens long, ids binary", keep, ENCODING_BATCH_BYTES)
+    schema = "n_tokens long, ids binary" + (", decoded binary" if round_trip else "")
+    return map_values(docs, [text_of(text_column)], encode, schema, keep, ENCODING_BATCH_BYTES)
 
 
 def decode_ids(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import secret_scan
-from riskloom.llm.byte_bpe import BytePairCodec, decode_ids, encode_texts
+from riskloom.llm.byte_bpe import BytePairCodec, encode_texts
 from riskloom.llm.columns import format_spans
 from riskloom.llm.fingerprints import fingerprint_documents
 from riskloom.llm.near_duplicates import near_duplicate_classes
@@ -48,9 +48,9 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode its ids again, with a digest of either result."""
     codec = BytePairCodec.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = encode_texts(load(spark, data_dir, "documents"), codec).withColumn("ids_sha256", F.sha2("ids", 256))
-    decoded = decode_ids(encoded, codec, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    both = encode_texts(load(spark, data_dir, "documents"), codec, round_trip=True)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return both.select("doc_id", "n_tokens", *digests)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
