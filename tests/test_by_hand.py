@@ -1,12 +1,29 @@
 """Jobs on a few made-up rows, against answers worked out by hand instead of by SQL."""
 
+import json
+import logging
+import math
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
-from riskloom.queries import cleaning, evaluation, monitoring, sampling, scoring
-from riskloom.schemas import MESSAGE_SCHEMA, PAYMENT_TOPIC, TRANSACTION_SCHEMA
-from tests.awkward_tables import START, message, payment
+from riskloom.queries import (
+    cleaning,
+    evaluation,
+    features,
+    monitoring,
+    outliers,
+    preparation,
+    profiling,
+    sampling,
+    scoring,
+    storage,
+    streams,
+)
+from riskloom.schemas import MESSAGE_SCHEMA, PAYMENT_TOPIC, REQUEST_SCHEMA, TRANSACTION_SCHEMA
+from riskloom.session import run_together
+from tests.awkward_tables import START, answer, event, message, payment
 from tests.support import by_key, make_table
 
 LAYOUTS = {
@@ -15,12 +32,14 @@ LAYOUTS = {
     "prediction_messages": MESSAGE_SCHEMA,
     "name_genders": "first string, last string, gender string, looked_up_at timestamp_ntz",
     "holdout_scores": "row_id bigint, model_name string, holdout string, probability double, is_fraud int",
+    "artifact_objects": "object_key string, size_bytes bigint, modified_at timestamp_ntz",
+    "saved_artifacts": "run_id string, file_name string, content string",
     "consumer_commits": (
         "group_name string, topic string, partition_id bigint, next_offset bigint, committed_at timestamp_ntz"
     ),
     "inference_log": (
         "request_id bigint, tracker_run string, logged_at timestamp_ntz, inference_time_ms double,"
-        " fraud_probability double, predicted_class int"
+        f" fraud_probability double, predicted_class int, input_data struct<{REQUEST_SCHEMA}>"
     ),
 }
 LATER = START + timedelta(seconds=1)
@@ -38,6 +57,122 @@ def run(spark, tmp_path):
     return run_job
 
 
+@pytest.fixture
+def check(spark, run, caplog):
+    """Checks cases of a job, a condition, columns and the values of the one row that meets the condition.
+
+    Returns the folders that the jobs wrote to, by job name.
+    """
+
+    def check_case(job, condition: str, columns: str, expected: tuple) -> None:
+        (row,) = run(job).where(condition).selectExpr(*columns.split()).collect()
+        assert tuple(row) == pytest.approx(expected), job.__name__
+
+    def check_cases(cases, **tables) -> dict:
+        run(lambda *_: None, **tables)
+        with caplog.at_level(logging.INFO, "riskloom.sources.workspace"):
+            run_together(spark, [partial(check_case, *case) for case in cases])
+        return dict(record.args for record in caplog.records if record.name == "riskloom.sources.workspace")
+
+    return check_cases
+
+
+def test_five_payments_one_degree_from_home(check):
+    amounts, categories = (1.0, 3.0, 7.0, 1023.0, None), ("home", "home", "travel", " Kids & Pets", None)
+    same = {"dob": "2004-01-01", "merch_lat": 41.5}
+    payments = [
+        payment(n, amt=amounts[n], category=categories[n], city_pop=1000 if n == 3 else 10, unix_time=n, **same)
+        for n in range(5)
+    ]
+    km, ln2, spread = 6371 * math.pi / 180, math.log(2), 990 / math.sqrt(5)
+    calendar = "transaction_hour day_of_week customer_age night_transaction"
+    cases = [
+        (cleaning.drop_incomplete_rows, "row_id >= 3 AND policy = 'any_column'", "row_id", (3,)),
+        (cleaning.fill_missing_with_constants, "row_id = 4", "amt category", (0, "misc_pos")),
+        (cleaning.standardize_transactions, "row_id = 3", "merchant_category amount", ("kids___pets", 1023)),
+        (cleaning.clean_transactions, "row_id = 4", "amount merchant_category velocity_last_24h", (3, "home", 4)),
+        (features.engineer_features, "row_id = 2", f"{calendar} amount_log", (2, 6, 20, 1, 3 * ln2)),
+        (features.card_velocity_by_position, "row_id = 3", "velocity_by_position", (3,)),
+        (features.merchant_distance, "row_id = 0", "*", (0, km, 3958.8 * math.pi / 180, 1, 0)),
+        (features.assemble_feature_vectors, "row_id >= 3", "features[0] features[1] features[4]", (1023, 1000, 41.5)),
+        (features.bin_age_by_config, "row_id = 0", "*", (0, 20, "Youth", 0)),
+        (features.bin_feature_cohorts, "row_id = 0", "*", (0, "Youth", 0, "Night", 3, "Far", 2)),
+        (features.fit_category_encoders, "label = 'travel'", "label_index label_count", (2, 1)),
+        (features.one_hot_encode_categories, "row_id = 4", "category_index category_vector[3]", (3, 1)),
+        (features.fit_scaler_from_raw, "column_name = 'amount_log'", "mean std", (4 * ln2, math.sqrt(50 / 3) * ln2)),
+        (features.minmax_scale_columns, "row_id = 2", "amount_log city_population_log", (2 / 9, 0)),
+        (features.standard_scale_population, "row_id = 3", "velocity_last_24h city_population", (math.sqrt(0.5), 2)),
+        (outliers.flag_and_cap_iqr_outliers, "amount_outlier", "amount_capped city_population_capped", (16, 10)),
+        (outliers.remove_outlier_rows, "row_id >= 3", "row_id outlier_count", (4, 0)),
+        (outliers.flag_sigma_outliers, "row_id = 3", "city_population_zscore", (792 / spread,)),
+        (outliers.sigma_cap_report, "measure = 'city_population'", "mean upper_bound", (208, 208 + 3 * spread)),
+        (outliers.log_and_cap_features, "row_id = 4", "amount_log distance_to_merchant", (2 * ln2, km)),
+        (outliers.feature_box_plots, "column_name = 'amount'", "*", ("amount", 1, 3, 3, 7, 7, 0, 1)),
+        (profiling.profile_numeric_columns, "column_name = 'amt'", "missing_percent mean q1 q3", (20, 258.5, 1, 7)),
+        (profiling.count_missing_values, "missing_count > 0 AND column_name != 'amt'", "*", ("category", 1, 0, 0, 1)),
+        (profiling.top_column_values, "column_value = 'travel'", "value_rank distinct_count", (4, 4)),
+        (profiling.validate_training_input, "failed_rows > 1", "*", ("category", 5, 2, False)),
+        (preparation.preparation_stage_metrics, "stage = 'engineered'", "*", ("engineered", 5, 13, 2, 0)),
+        (storage.export_and_reload_transactions, "category = 'Kids & Pets'", "file_format copies", ("csv", 1)),
+        (storage.rejoin_features_and_labels, "row_id = 3", "amt city_pop is_fraud", (1023, 1000, 0)),
+    ]
+    written = check(cases, card_transactions=payments)
+    assert set((written["drop_incomplete_rows"] / "rows_dropped.json").read_json().values()) == {1}
+    assert (written["remove_outlier_rows"] / "outliers.json").read_json() == {"rows_kept": 4, "rows_removed": 1}
+    assert (written["log_and_cap_features"] / "capping.json").read_json()["limits"]["customer_age"] == [20, 20]
+    assert (written["rejoin_features_and_labels"] / "feature_rows.json").read_json() == {"unlabelled": 0}
+    assert written["bin_feature_cohorts"].children() == ["binned.parquet", "rows_per_cohort.json"]
+    assert written["minmax_scale_columns"].children() == written["fit_scaler_from_raw"].children() == ["scaler.json"]
+
+
+def test_six_runs_of_a_store(check):
+    objects = [(f"artifacts/model_artifacts/2024010{day}000000/scores.csv", day, START) for day in range(1, 7)]
+    objects += [(f"artifacts/model_artifacts/2024010{day}000000/model.json", day % 6, START) for day in range(1, 7)]
+    cases = [
+        (storage.latest_run_artifacts, "artifact_name = 'scores.csv'", "run_id total_bytes", ("20240106000000", 6)),
+        (storage.artifact_version_inventory, "version_no = 2", "run_id", ("20240105000000",)),
+        (storage.expire_old_runs, "true", "run_id object_count freed_bytes", ("20240101000000", 2, 2)),
+        (storage.validate_run_outputs, "true", "run_id problem", ("20240106000000", "empty")),
+    ]
+    written = check(cases, artifact_objects=objects)
+    assert len((written["expire_old_runs"] / "objects.parquet").glob("fate=*")) == 2
+
+
+def test_a_one_split_model_on_a_short_stream(check):
+    tree = [{"feature": "velocity_last_24h", "threshold": 1, "left": 1, "right": 2}, {"leaf": -2.0}, {"leaf": 0.0}]
+    files = {
+        "model.json": {"base_margin": 0.0, "trees": [tree]},
+        "features.json": ["velocity_last_24h"],
+        "scaler.json": {"columns_to_scale": []},
+        **{f"{column}_encoder.json": {"categories": []} for column in ("merchant_category", "gender")},
+    }
+    # The second event is late, and the third message is the first event again.
+    sent = [event(0, unix_time=100), event(1, unix_time=50), event(0, unix_time=100), event(2, unix_time=1901), "ping"]
+    replies = [message(0, answer("evt_1"), seconds=601), message(1, answer("evt_2", 0, 0.1), seconds=604)]
+    cases = [
+        (streams.parse_transaction_messages, "parse_status != 'ok'", "msg_offset parse_status", (4, "malformed")),
+        (streams.stream_unique_events, "event_id = 'evt_0'", "msg_offset", (0,)),
+        (streams.stream_card_velocity, "event_id = 'evt_0'", "velocity_last_24h", (1,)),
+        (streams.score_stream_with_live_velocity, "velocity_last_24h > 0", "event_id action", ("evt_2", "Auto-Block")),
+        (streams.stream_card_sessions, "event_count = 2", "first_time last_time", (50, 100)),
+        (streams.stream_match_predictions, "prediction IS NOT NULL", "event_id delay_us", ("evt_1", 600_000_000)),
+        (streams.stream_prediction_totals, "true", "scored_count fraud_count mean_probability", (2, 1, 0.5)),
+        (streams.stream_hourly_prediction_stats, "true", "high_risk medium_risk low_risk", (1, 0, 1)),
+        (streams.score_message_backlog, "msg_offset = 3", "probability", (1 / (1 + math.e**2),)),
+        (scoring.score_stored_transactions, "action = 'Auto-Block'", "row_id confidence", (1, 50)),
+        (scoring.build_serving_features, "true", "features[0]", (3,)),
+        (scoring.score_and_track_requests, "true", "run_id probability", ("only", 0.5)),
+    ]
+    check(
+        cases,
+        transaction_messages=[message(*numbered) for numbered in enumerate(sent)],
+        prediction_messages=replies,
+        card_transactions=[payment(n, unix_time=n) for n in range(2)],
+        inference_log=[(1, "run", START, 1.0, 0.0, 0, {"velocity_last_24h": 3.0})],
+        saved_artifacts=[("only", name, json.dumps(content)) for name, content in files.items()],
+    )
+
+
 def test_lag_follows_the_latest_commit_and_no_surplus_offsets_it(run):
     messages = [message(offset, "") | {"partition_id": partition} for partition, offset in ((0, 5), (0, 9), (1, 3))]
     commits = [("g", PAYMENT_TOPIC, *commit) for commit in ((0, 8, START), (0, 6, LATER), (1, 7, START))]
@@ -49,11 +184,8 @@ def test_lag_follows_the_latest_commit_and_no_surplus_offsets_it(run):
 def test_the_latest_prediction_meets_the_first_label(run):
     labels = [("hit", 1), ("hit", 0), ("miss", 1), ("alarm", 0), ("silent", 0), ("blank", None)]
     calls = [("hit", 0), ("hit", 1), ("miss", 0), ("alarm", 1), ("blank", 0), ("stray", 1)]
-    payments = [message(n, {"event_id": event, "true_fraud_label": label}) for n, (event, label) in enumerate(labels)]
-    predictions = [
-        message(n, {"event_id": event, "prediction": {"Prediction": call, "Probability": n / 10}})
-        for n, (event, call) in enumerate(calls)
-    ]
+    payments = [message(n, {"event_id": name, "true_fraud_label": label}) for n, (name, label) in enumerate(labels)]
+    predictions = [message(n, answer(name, call, n / 10)) for n, (name, call) in enumerate(calls)]
     outcomes = run(monitoring.reconcile_predictions, transaction_messages=payments, prediction_messages=predictions)
     assert by_key(outcomes, "event_id", "outcome") == {
         "hit": "true_positive",
@@ -67,7 +199,7 @@ def test_the_latest_prediction_meets_the_first_label(run):
     assert by_key(run(monitoring.top_risk_predictions), "risk_rank", "msg_offset") == {1: 5, 2: 4, 3: 3, 4: 2, 5: 1}
 
 
-def test_reports_on_five_scores(run):
+def test_reports_on_five_scores(run, check):
     scored = [(0.9, 1), (0.6, 0), (0.4, 1), (0.3, 0), (0.1, 0)]
     rows = [(n, "m", ("test", "validation")[n // 5], *scored[n % 5]) for n in range(10)]
     classes = run(evaluation.per_class_report, holdout_scores=rows).select("precision", "recall", "f1", "support")
@@ -83,6 +215,13 @@ def test_reports_on_five_scores(run):
     assert run(evaluation.tune_threshold_for_precision).first().decision_threshold == 0.9
     actions = ["Auto-Block", "Auto-Block", "Manual Review", "Manual Review", "Auto-Approve"]
     assert by_key(run(scoring.decide_actions), "row_id", "action") == dict(enumerate(actions * 2))
+    check(
+        [
+            (evaluation.sweep_f1_thresholds, "is_best", "threshold_percent f1", (31, 0.8)),
+            (evaluation.compare_default_and_tuned_threshold, "setting = 'tuned'", "threshold tp fp", (0.31, 2, 1)),
+            (evaluation.holdout_class_distribution, "holdout = 'test' AND class_name = 'fraud'", "percent", (40,)),
+        ]
+    )
 
 
 def test_genders_from_the_newest_answer_and_from_namesakes(run):
@@ -107,7 +246,7 @@ def test_repeats_versions_means_and_weights(run):
 
 
 def test_risk_tiers_include_their_upper_edges(run):
-    rows = [(n, "run", START, 1.0 + n, probability, n // 2) for n, probability in enumerate((0.5, 0.7, 0.9))]
+    rows = [(n, "run", START, 1.0 + n, probability, n // 2, None) for n, probability in enumerate((0.5, 0.7, 0.9))]
     batch = run(monitoring.inference_batch_stats, inference_log=rows).first()
     assert batch[1:] == pytest.approx((1, 3, 2, 1, 3, 0.7, (0.08 / 3) ** 0.5, 1, 2, 1, 1, 1))
     assert run(monitoring.inference_run_summary).first()[1:] == pytest.approx((3, 1, 2, 1 / 3, 0.7, 1, 1, 1))
