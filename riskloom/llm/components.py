@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Every task contracts its share of the links, and the roots that different tasks gave one node are
     the links of a smaller graph. Nodes are ranked anew at random each time, so even a path shrinks by a
-    constant factor. A hub's links are divided among tasks like any others.
+    constant factor, until one task can finish. A hub's links are divided among tasks like any others.
     """
     ship_library(links.sparkSession)
     return _contract(links, links_per_task, seed=0)
@@ -33,11 +33,10 @@ def _contract(links: DataFrame, links_per_task: int, seed: int) -> DataFrame:
 
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in links.columns]
     ranked = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    shares = ranked.repartitionByRange(-(-size // links_per_task), "high", "low")
-    local = materialize(shares.mapInArrow(_local_roots, "node long, root long"), "local-roots")
     if size <= links_per_task:
-        return local
+        return _roots_within_tasks(ranked.repartition(1))
 
+    local = _roots_within_tasks(ranked.repartitionByRange(-(-size // links_per_task), "high", "low"))
     parents = materialize(local.groupBy("node").agg(F.min("root").alias("parent")), "parents")
     disagreements = lookup_join(local, parents, ["node"]).where("root != parent").select("root", "parent").distinct()
     above = _contract(disagreements, links_per_task, seed + 1).withColumnRenamed("node", "parent")
@@ -45,6 +44,10 @@ def _contract(links: DataFrame, links_per_task: int, seed: int) -> DataFrame:
     return materialize(roots, "roots")
 
 
+def _roots_within_tasks(ranked: DataFrame) -> DataFrame:
+    return materialize(ranked.mapInArrow(_local_roots, "node long, root long"), "local-roots")
+
+
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each node of a task's links the lowest-ranked node that they connect it with."""
     if not (batches := list(batches)):
