@@ -84,9 +84,11 @@ def right_size(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def save_parquet(rows: DataFrame, location: Location, folders_by: Sequence[str] = (), mode: str = "error") -> DataFrame:
+def save_parquet(
+    rows: DataFrame, location: Location, folders_by: Sequence[str] = (), mode: str = "error", **options: Any
+) -> DataFrame:
     """Store a job's output and read it back. A job that may be repeated in its own folder passes ``overwrite``."""
-    rows.write.partitionBy(*folders_by).mode(mode).parquet(location.path)
+    rows.write.partitionBy(*folders_by).mode(mode).options(**options).parquet(location.path)
     return location.spark.read.schema(rows.schema).parquet(location.path).select(*rows.columns)
 
 

@@ -3,6 +3,7 @@
 import logging
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **options: Any) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later passes read only the columns they need."""
-    return save_parquet(rows, new_workspace(rows.sparkSession, purpose))
+    return save_parquet(rows, new_workspace(rows.sparkSession, purpose), **options)
