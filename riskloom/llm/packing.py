@@ -64,7 +64,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     spark = pieces.sparkSession
     row = F.struct(*carried(pieces.columns, ["sequence_id", "offset"])).alias("row")
-    stored = materialize(pieces.select(row, "length", F.monotonically_increasing_id().alias("row_no")), "pieces")
+    numbered = pieces.select(row, "length", F.monotonically_increasing_id().alias("row_no"))
+    stored = materialize(numbered, "pieces", compression="zstd")
     plan = plan_sequences(dict(stored.groupBy("length").count().collect()), capacity)
     slots = spark.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, _slots(plan).T.copy(), strict=True))))
 

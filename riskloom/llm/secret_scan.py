@@ -109,6 +109,8 @@ def scan_secrets(
             F.explode(F.array(F.when(hinted, matches).otherwise(F.array()))).alias("matches"),
         ).withColumn("suspect", F.size("matches") > 0),
         "secret-candidates",
+        folders_by=["suspect"],
+        compression="zstd",
     )
     suspects = scanned.where("suspect")
     found = _reported(_judged(_placed(suspects), ownership))
