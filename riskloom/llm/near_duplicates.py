@@ -9,13 +9,13 @@ the Jaccard similarity as long as nothing is moved, and less once something is.
    every candidate pair lies in some neighbourhood, though no pair is ever listed.
 3. A task links the nodes of a neighbourhood, skipping pairs that are connected already. A crowded
    neighbourhood is cut into blocks of bounded size, which all get the pivot.
-4. Pairs across such blocks matter only where they would join two classes. Counting shingles rules out
-   the nodes that share too little with other classes, and the rest meet block by block.
+4. Pairs across such blocks matter only where they would join two classes. Two texts that are similar
+   enough share one of their rarest shingles, so the crowded nodes are gathered anew by those, which
+   a common passage or template is not among. In these neighbourhoods, blocks meet each other.
 
 No bucket is capped and no candidate is passed over.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -25,11 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.alignment import aligns
-from riskloom.llm.batches import BATCH_BYTES, Ragged, bounded, map_values
+from riskloom.llm.batches import Ragged, map_values
 from riskloom.llm.columns import named, text_of
 from riskloom.llm.components import LINKS_PER_TASK, connected_components
 from riskloom.llm.hashing import label_occurrences
 from riskloom.llm.order_minhash import OrderMinHash, word_hashes
+from riskloom.llm.prefix_filter import rarest_shingles
 from riskloom.operators.joins import lookup_join
 from riskloom.sources.workspace import materialize
 
@@ -102,7 +103,9 @@ def _leaders(keyed: DataFrame, sketched: DataFrame, matching: Matching) -> DataF
     node, key = F.monotonically_increasing_id().alias("node"), F.struct("id", "digest").alias("key")
     nodes = materialize(distinct.select(node, key, "size", "buckets"), "texts")
 
-    members = _neighbourhoods(nodes, matching)
+    members = _neighbourhoods(nodes.select("node", "size", F.explode("buckets").alias("bucket")), differing="node")
+    sizes = members.groupBy("pivot").agg(_blocks_for(F.lit(True), matching).alias("blocks"))
+    members = materialize(lookup_join(members, sizes, ["pivot"]), "blocks")
     contents = _contents(keyed, nodes.join(members.select("node").distinct(), "node"))
     every_block = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = members.withColumn("task", F.explode(every_block.otherwise(F.array(_block_among("blocks")))))
@@ -110,8 +113,11 @@ def _leaders(keyed: DataFrame, sketched: DataFrame, matching: Matching) -> DataF
     roots = connected_components(links, matching.links_per_task)
 
     crowded = members.where("blocks > 1")
-    if not crowded.isEmpty():
-        links = _links(_meetings(_undecided(crowded, roots, contents, matching), matching), contents, matching)
+    if batches := crowded.agg(_blocks_for(F.lit(True), matching)).first()[0]:
+        texts = _crowded_texts(crowded, roots, contents).withColumn("batch", F.pmod(F.xxhash64("node"), F.lit(batches)))
+        rarest = rarest_shingles(materialize(texts, "crowded"), matching.sketch, matching.aligned_share)
+        undecided = _neighbourhoods(materialize(rarest, "rarest").withColumnRenamed("shingle", "bucket"), "root")
+        links = _links(_meetings(undecided, matching), contents, matching)
         roots = connected_components(roots.unionByName(links), matching.links_per_task)
 
     linked = nodes.join(roots, "node")
@@ -120,14 +126,11 @@ def _leaders(keyed: DataFrame, sketched: DataFrame, matching: Matching) -> DataF
     return led.select("key", F.coalesce("leader", "key").alias("leader"))
 
 
-def _neighbourhoods(nodes: DataFrame, matching: Matching) -> DataFrame:
-    """Each ``pivot`` with each ``node`` of its shared buckets, itself included, and the ``blocks`` that they fill."""
-    entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    members = lookup_join(entries, pivots, ["bucket"], "inner").select("pivot", "node", "size").distinct()
-    members = materialize(members, "neighbourhoods")
-    sizes = members.groupBy("pivot").agg(_blocks_for(F.lit(True), matching).alias("blocks"))
-    return materialize(lookup_join(members, sizes, ["pivot"]), "blocks")
+def _neighbourhoods(entries: DataFrame, differing: str) -> DataFrame:
+    """The distinct entries with their ``pivot`` in place of their ``bucket``, for buckets with ``differing`` values."""
+    is_mixed = (F.min(differing) < F.max(differing)).alias("mixed")
+    pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), is_mixed).where("mixed").drop("mixed")
+    return materialize(lookup_join(entries, pivots, ["bucket"], "inner").drop("bucket").distinct(), "neighbourhoods")
 
 
 def _blocks_for(included: Column, matching: Matching) -> Column:
@@ -149,39 +152,12 @@ def _contents(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     return materialize(map_values(texts, [F.col("text")], hashed, "words binary", ["node", "buckets"]), "words")
 
 
-def _undecided(crowded: DataFrame, roots: DataFrame, contents: DataFrame, matching: Matching) -> DataFrame:
-    """The members that share enough shingles with other classes for a link to be possible, with their ``root``."""
-    nodes = crowded.select("node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    foreign = nodes.join(_foreign_shingles(nodes.join(contents, "node"), matching.sketch), "node")
+def _crowded_texts(crowded: DataFrame, roots: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each crowded node with its ``root``, its ``words`` and the size of its ``shortest`` neighbour."""
     shortest = crowded.groupBy("pivot").agg(F.min("size").alias("shortest"))
-    share, partner_size = matching.aligned_share, F.greatest("n", "shortest")
-    may_link = F.col("n") * share.denominator >= (F.col("size") + partner_size) * share.numerator
-    undecided = lookup_join(crowded.join(foreign, "node"), shortest, ["pivot"]).where(may_link)
-    return materialize(undecided.select("pivot", "node", "root", "size"), "undecided")
-
-
-def _foreign_shingles(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """The number ``n`` of each node's shingles that another class holds too.
-
-    A batch sends one row per distinct shingle, so a passage that all its texts share travels once.
-    """
-
-    def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, 1, BATCH_BYTES):
-            own = [label_occurrences(sketch.shingles(row)) for row in Ragged.of_binary(batch["words"], "u4").rows()]
-            holders = pa.table(batch.select(["node", "root"])).take(np.repeat(np.arange(len(own)), list(map(len, own))))
-            grouped = holders.append_column("shingle", [np.concatenate(own).view(np.int64)]).group_by("shingle", False)
-            yield from grouped.aggregate([("root", "min"), ("root", "max"), ("node", "list")]).to_batches()
-
-    def by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(list(np.unique(batch["node_list"].flatten(), return_counts=True)), ["node", "n"])
-
-    layout = "shingle long, root_min long, root_max long, node_list array<long>"
-    shingles = materialize(texts.select("node", "root", "words").mapInArrow(by_shingle, layout), "shingles")
-    mixed = shingles.groupBy("shingle").agg((F.min("root_min") < F.max("root_max")).alias("mixed")).where("mixed")
-    holders = lookup_join(shingles, mixed, ["shingle"], "left_semi").select("node_list")
-    return holders.mapInArrow(by_node, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
+    nodes = lookup_join(crowded, shortest, ["pivot"]).groupBy("node", "size").agg(F.min("shortest").alias("shortest"))
+    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return rooted.join(contents.select("node", "words"), "node")
 
 
 def _meetings(members: DataFrame, matching: Matching) -> DataFrame:
