@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and stream batches repeat many small plans, more than the default cache holds the generated code of.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _SETTINGS_LOCK = threading.RLock()

@@ -20,6 +20,12 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Tests run each plan once on a few rows, which never repays the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Lets the session of a stream reuse the code that was generated for an earlier one.
+            "spark.sql.artifact.isolation.enabled": "false",
+            # The default manager starts several processes for every file that it renames on a local disk.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "America/St_Johns",
         },
