@@ -103,6 +103,15 @@ def _leaders(keyed: DataFrame, sketched: DataFrame, matching: Matching) -> DataF
     node, key = F.monotonically_increasing_id().alias("node"), F.struct("id", "digest").alias("key")
     nodes = materialize(distinct.select(node, key, "size", "buckets"), "texts")
 
+    roots = _roots(keyed, nodes, matching)
+    linked = nodes.join(roots, "node")
+    leaders = linked.groupBy("root").agg(F.min_by("key", F.struct(F.isnull("key.id"), "key")).alias("leader"))
+    led = nodes.join(lookup_join(roots, leaders, ["root"]), "node", "left")
+    return led.select("key", F.coalesce("leader", "key").alias("leader"))
+
+
+def _roots(keyed: DataFrame, nodes: DataFrame, matching: Matching) -> DataFrame:
+    """Each linked ``node`` with the ``root`` of its class: from links within blocks, then from those across them."""
     members = _neighbourhoods(nodes.select("node", "size", F.explode("buckets").alias("bucket")), differing="node")
     sizes = members.groupBy("pivot").agg(_blocks_for(F.lit(True), matching).alias("blocks"))
     members = materialize(lookup_join(members, sizes, ["pivot"]), "blocks")
@@ -119,11 +128,7 @@ def _leaders(keyed: DataFrame, sketched: DataFrame, matching: Matching) -> DataF
         undecided = _neighbourhoods(materialize(rarest, "rarest").withColumnRenamed("shingle", "bucket"), "root")
         links = _links(_meetings(undecided, matching), contents, matching)
         roots = connected_components(roots.unionByName(links), matching.links_per_task)
-
-    linked = nodes.join(roots, "node")
-    leaders = linked.groupBy("root").agg(F.min_by("key", F.struct(F.isnull("key.id"), "key")).alias("leader"))
-    led = nodes.join(lookup_join(roots, leaders, ["root"]), "node", "left")
-    return led.select("key", F.coalesce("leader", "key").alias("leader"))
+    return roots
 
 
 def _neighbourhoods(entries: DataFrame, differing: str) -> DataFrame:
