@@ -1,6 +1,7 @@
 """A quality classifier: random-indexing word vectors, pooled per document and scored by a small network."""
 
 import io
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 
@@ -19,7 +20,7 @@ from riskloom.sources.workspace import materialize
 
 MAX_EXAMPLES = 20_000
 
-# Each task that learns from the sample sends back one table of context sums, of 11 MB.
+# Each task that learns from the sample sends back one table of context sums, of 11 MB before it is compressed.
 _FITTING_TASKS = 6
 
 
@@ -53,7 +54,7 @@ class QualityModel:
 
         sums = context_sums([])
         for part in examples.select("text").mapInArrow(_summed_contexts, "sums binary").toArrow()["sums"]:
-            sums += np.frombuffer(part.as_buffer(), np.int64).reshape(sums.shape)
+            sums += np.frombuffer(zlib.decompress(part.as_py()), np.int64).reshape(sums.shape)
         vectors = word_vectors(sums)
 
         def pool(column: pa.Array) -> tuple:
@@ -104,4 +105,4 @@ def _sample(texts: DataFrame, marks: DataFrame, size: int) -> DataFrame:
 
 def _summed_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = context_sums(text.as_py() for batch in batches for text in batch["text"])
-    yield pa.record_batch({"sums": [sums.tobytes()]})
+    yield pa.record_batch({"sums": [zlib.compress(sums, level=1)]})
