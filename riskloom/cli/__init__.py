@@ -11,6 +11,7 @@ from riskloom.cli import models, streams, tables
 from riskloom.cli.arguments import locate_paths
 from riskloom.models.bundle import NoTrainedModel
 from riskloom.session import build_session
+from riskloom.sources.workspace import temporary_intermediates
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("riskloom").setLevel(logging.INFO)
     spark = spark or build_session(arguments.master)
     try:
-        arguments.handler(spark, locate_paths(arguments, spark))
+        with temporary_intermediates():
+            arguments.handler(spark, locate_paths(arguments, spark))
     except (AnalysisException, FileNotFoundError, NoTrainedModel, ValueError) as refusal:
         log.error("%s", refusal)
         return 1

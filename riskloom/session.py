@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,12 +57,12 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once:
     """Run independent Spark actions concurrently and return their results in order.
 
     One job's idle tail, or the gaps between the many short stages of a model fit, are then filled
-    by the others. The threads inherit the caller's job group, so cancelling it cancels them all.
+    by the others. The threads inherit the caller's context and job group, so cancelling that cancels them all.
     After the first failure no further job starts.
     """
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         for future in as_completed(futures):
             future.result()
         return [future.result() for future in futures]

@@ -3,16 +3,27 @@
 import logging
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.session import is_local
 from riskloom.sources.files import Location
-from riskloom.sources.tables import save_parquet
+from riskloom.sources.tables import observed, save_parquet
 
 log = logging.getLogger(__name__)
 
+_temporary: ContextVar[list[Location]] = ContextVar("temporary_intermediates")
+
+
+class Counted(NamedTuple):
+    rows: DataFrame
+    row_count: int
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -45,4 +56,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str, **options: Any) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later passes read only the columns they need."""
-    return save_parquet(rows, new_workspace(rows.sparkSession, purpose), **options)
+    folder = new_workspace(rows.sparkSession, purpose)
+    _temporary.get([]).append(folder)
+    return save_parquet(rows, folder, **options)
+
+
+def materialize_counted(rows: DataFrame, purpose: str) -> Counted:
+    """Like ``materialize``, and count the rows while they are written."""
+    counting, figures = observed(rows, {"rows": F.count("*")})
+    stored = materialize(counting, purpose)
+    return Counted(stored, figures.get["rows"])
+
+
+@contextmanager
+def temporary_intermediates() -> Iterator[None]:
+    """Remove the tables that ``materialize`` creates within a block or a decorated function, once that ends or fails.
+
+    Whatever is needed afterwards must have been stored in another way. Nothing else is touched: neither
+    tables made before the block, nor those of a job that runs beside it.
+    """
+    created: list[Location] = []
+    outer = _temporary.set(created)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in created:
+            system, path = folder.hadoop()
+            system.delete(path, True)
