@@ -5,6 +5,7 @@ no value to learn from.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,11 @@ def fit_means(rows: DataFrame, columns: Sequence[str] | None = None) -> Fills:
     return {name: moments.mean for name, moments in fit_moments(rows, columns or numeric_columns(rows)).items()}
 
 
-def fit_medians(rows: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> Fills:
-    """The lower median of each column, by default of every numeric one."""
-    quantiles = exact_quantiles if exact else approximate_quantiles
+def fit_medians(
+    rows: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, most_rows: int | None = None
+) -> Fills:
+    """The lower median of each column, by default of every numeric one. For ``most_rows`` see ``exact_quantiles``."""
+    quantiles = partial(exact_quantiles, most_rows=most_rows) if exact else approximate_quantiles
     medians = {}
     for name, (median,) in quantiles(rows, columns or numeric_columns(rows), [0.5]).items():
         whole = median is not None and isinstance(rows.schema[name].dataType, IntegralType)

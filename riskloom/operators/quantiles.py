@@ -49,14 +49,16 @@ def exact_quantiles(
     probabilities: Sequence[float],
     sketch_error: float = 0.00025,
     list_limit: int = 200_000,
+    most_rows: int | None = None,
 ) -> Quantiles:
     """Per column, value number ``ceil(p * n)`` of its ``n`` values for each probability ``p``.
 
     ``sketch_error`` and ``list_limit`` trade the number of passes against the size of what each
-    gathers. They never change the result, which rests on exact counts alone.
+    gathers. They never change the result, which rests on exact counts alone. A caller that knows
+    the table to have ``most_rows`` rows at most spares it being counted.
     """
     values = _numbers(rows, columns)
-    row_count = values.count()
+    row_count = values.count() if most_rows is None else most_rows
     searches = [_Search(name, p, share=p, size=row_count) for name in columns for p in probabilities if row_count]
     found = {}
     while searches:

@@ -16,14 +16,14 @@ from riskloom.schemas import CLEAN_COLUMNS, LABEL, SKEWED_COLUMNS
 from riskloom.session import run_together
 from riskloom.sources.files import Location, report
 from riskloom.sources.tables import observed, save_parquet
-from riskloom.sources.workspace import materialize
+from riskloom.sources.workspace import Counted, materialize_counted, temporary_intermediates
 
 # Gaps in the measures take the median, and gaps in these the commonest value.
 MODE_FILLED = ("transaction_hour", "day_of_week", "merchant_category", "gender", LABEL)
 CAPPED = ("customer_age", "distance_to_merchant")
 
 
-def engineer(payments: DataFrame, ids_name_rows: bool = True, audit: bool = False) -> DataFrame:
+def engineer(payments: DataFrame, ids_name_rows: bool = True, audit: bool = False) -> Counted:
     """The distinct payments with ``CLEAN_COLUMNS``, gaps still open, stored for the passes that fit on them.
 
     Input that already has those columns is only freed of repeats. Each row also gets ``copies`` and
@@ -43,22 +43,22 @@ def engineer(payments: DataFrame, ids_name_rows: bool = True, audit: bool = Fals
     else:
         measured = with_measures(keyed).select("row_id", "cc_num", "unix_time", *MEASURES, *MODE_FILLED, *bookkeeping)
         derived = with_flags(with_velocity(measured, key="row_key"))
-    return materialize(derived.select("row_id", *CLEAN_COLUMNS, *bookkeeping, "copies"), "engineered")
+    return materialize_counted(derived.select("row_id", *CLEAN_COLUMNS, *bookkeeping, "copies"), "engineered")
 
 
-def fit_fills(engineered: DataFrame) -> Fills:
-    medians, modes = run_together(
-        engineered.sparkSession, [lambda: fit_medians(engineered, MEASURES), lambda: fit_modes(engineered, MODE_FILLED)]
-    )
+def fit_fills(engineered: DataFrame, most_rows: int | None = None) -> Fills:
+    fits = [lambda: fit_medians(engineered, MEASURES, most_rows=most_rows), lambda: fit_modes(engineered, MODE_FILLED)]
+    medians, modes = run_together(engineered.sparkSession, fits)
     return medians | modes
 
 
 def clean(payments: DataFrame) -> DataFrame:
     """The rows of ``engineer`` with their gaps filled."""
-    engineered = engineer(payments)
-    return fill_missing(engineered, fit_fills(engineered))
+    engineered, row_count = engineer(payments)
+    return fill_missing(engineered, fit_fills(engineered, row_count))
 
 
+@temporary_intermediates()
 def write_cleaned(payments: DataFrame, output: Location) -> DataFrame:
     """Store the cleaned table, and report the repeats dropped and the values still missing."""
     figures = {

@@ -21,12 +21,13 @@ from riskloom.operators.serving import FEATURES_FILE
 from riskloom.operators.splits import TEST_SHARE, require_share, with_random_split
 from riskloom.operators.velocity import VELOCITY
 from riskloom.plans.cleaning import CAPPED, MODE_FILLED, engineer, tame_outliers
-from riskloom.plans.preparation import export_splits
+from riskloom.plans.preparation import export_splits, save_by_split
 from riskloom.schemas import CLEAN_COLUMNS, LABEL, LOG_COLUMNS
 from riskloom.session import run_together
 from riskloom.sources.files import Location
 from riskloom.sources.run_store import RunArea
-from riskloom.sources.tables import read_table, save_parquet
+from riskloom.sources.tables import read_table
+from riskloom.sources.workspace import temporary_intermediates
 
 CONFIGURED_AREA = "configured_data_artifacts"
 
@@ -123,6 +124,7 @@ class ConfiguredRun:
         return _with_features(derived, settings, self.folder).select(*keep, *settings.features)
 
 
+@temporary_intermediates()
 def prepare_configured(
     payments: DataFrame,
     root: Location,
@@ -130,14 +132,14 @@ def prepare_configured(
     impute: Callable[[DataFrame], DataFrame] | None = None,
 ) -> ConfiguredRun:
     """Prepare ``payments`` as a new run. ``impute`` is a step of the caller's, which gets the raw payments first."""
-    engineered = engineer(payments.transform(impute) if impute else payments)
+    engineered = engineer(payments.transform(impute) if impute else payments).rows
     area = RunArea(root, CONFIGURED_AREA)
     folder = area.folder(area.new_run_id())
     _fit(engineered, settings, folder)
 
     split = with_random_split(engineered, settings.test_share, "row_key", settings.seed)
     rows = _with_features(split, settings, folder).select("row_id", *settings.features, LABEL, "split")
-    export_splits(save_parquet(rows, folder / _ROWS_TABLE), ["row_id"], settings.features, ["parquet"], folder)
+    export_splits(save_by_split(rows, folder / _ROWS_TABLE), ["row_id"], settings.features, ["parquet"], folder)
     (folder / FEATURES_FILE).write_json(settings.features)
     (folder / _SETTINGS_FILE).write_json(asdict(settings))
     return ConfiguredRun(folder)

@@ -38,6 +38,7 @@ from riskloom.sources.deliveries import ingest_deliveries
 from riskloom.sources.files import Location, report
 from riskloom.sources.run_store import DATA_AREA, KEPT_RUNS, SPLIT_TABLES, RunArea, require_outputs, unfinished_outputs
 from riskloom.sources.tables import format_of, observed, read_table, save_parquet, small_table, write_table
+from riskloom.sources.workspace import temporary_intermediates
 
 log = logging.getLogger(__name__)
 
@@ -93,8 +94,8 @@ class Statistics:
     scaler: Scaler
 
     @classmethod
-    def fit(cls, engineered: DataFrame) -> "Statistics":
-        fills = fit_fills(engineered)
+    def fit(cls, engineered: DataFrame, most_rows: int | None = None) -> "Statistics":
+        fills = fit_fills(engineered, most_rows)
         logged = with_logarithms(fill_missing(engineered, fills), SKEWED_COLUMNS)
         moments = fit_moments(logged, [*CAPPED, *LOG_COLUMNS])
         caps = {name: sigma_bounds(moments[name]) for name in CAPPED}
@@ -151,8 +152,8 @@ class PreparedRun:
 
 def complete_model_rows(payments: DataFrame) -> DataFrame:
     """The complete rows that preparing ``payments`` would give, unsplit and unsaved, for a job that stores its own."""
-    engineered = engineer(payments)
-    statistics = Statistics.fit(engineered)
+    engineered, row_count = engineer(payments)
+    statistics = Statistics.fit(engineered, row_count)
     logged = with_logarithms(fill_missing(engineered, statistics.fills), SKEWED_COLUMNS)
     # Only these can leave a feature null. A filter on the features themselves would compute them all twice.
     complete = logged.dropna(subset=[*LOG_COLUMNS, *COHORTS, "day_of_week", LABEL])
@@ -176,6 +177,7 @@ def reusable_run(root: Location, settings: PreparationSettings, run_id: str | No
     return run
 
 
+@temporary_intermediates()
 def prepare(
     payments: DataFrame,
     root: Location,
@@ -186,14 +188,14 @@ def prepare(
     """Prepare ``payments`` as a run in the store at ``root``, reusing a complete one unless ``force`` is set."""
     if not force and (finished := reusable_run(root, settings, run_id)):
         return finished
-    engineered = engineer(payments, settings.ids_name_rows, audit=True)
+    engineered, row_count = engineer(payments, settings.ids_name_rows, audit=True)
     engineered = with_random_split(engineered, settings.test_share, "row_key", settings.seed)
 
     area = RunArea(root, DATA_AREA)
     folder = area.folder(run_id or area.new_run_id())
     (folder / _SETTINGS_FILE).write_text("")
     fit_rows = engineered.where(F.col("split") == "train") if settings.fit_on == "train" else engineered
-    Statistics.fit(fit_rows).save(folder)
+    Statistics.fit(fit_rows, row_count).save(folder)
 
     keys = ["row_id"] if settings.ids_name_rows else ["row_id", "row_key"]
     rows = _write_rows(engineered, Statistics.load(folder), keys, len(payments.columns), folder)
@@ -254,7 +256,7 @@ def _write_rows(
         _stage_figures("encoded", len(_MODEL_COLUMNS), "encoded_nulls", LABEL),
     )
     staged, observation = observed(staged, {"stages": stages, **split_class_counts(["train", "test"])})
-    rows = save_parquet(staged.select(*keys, *_MODEL_COLUMNS, "split"), folder / _ROWS_TABLE, mode="overwrite")
+    rows = save_by_split(staged.select(*keys, *_MODEL_COLUMNS, "split"), folder / _ROWS_TABLE, mode="overwrite")
     figures = observation.get
     report(folder, _METRICS, {**figures, "stages": [stage.asDict() for stage in figures["stages"]]})
     return rows
@@ -269,6 +271,15 @@ def _stage_figures(stage: str, width: int, nulls: str, label: str, rows: str = "
     )
 
 
+def save_by_split(rows: DataFrame, location: Location, mode: str = "error") -> DataFrame:
+    """Store rows in a folder per ``split``, so that reading one split opens no file of the other."""
+    stored = save_parquet(rows, location, ["split"], mode)
+    if not any(location.data_files()):
+        # No rows leave no file, and readers would not learn the columns.
+        stored.drop("split").write.parquet((location / "split=train").path)
+    return stored
+
+
 def export_splits(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], formats: Sequence[str], folder: Location
 ) -> None:

@@ -1,6 +1,7 @@
 """The preparation job: its features, what it saves, and when it reuses or rebuilds a run."""
 
 import math
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -23,8 +24,9 @@ from riskloom.schemas import FEATURE_COLUMNS, FEATURE_NAMES, LOG_COLUMNS, TRANSA
 from riskloom.sources.files import Location
 from riskloom.sources.run_store import DATA_AREA, RunArea, list_objects
 from riskloom.sources.tables import load_payments, read_table, write_table
+from riskloom.sources.workspace import shared_folder
 from tests import awkward_tables
-from tests.support import assert_same_rows, frame, make_table, records, run_sql
+from tests.support import assert_same_rows, final_plan, frame, make_table, records, run_sql
 
 
 @pytest.fixture
@@ -55,6 +57,18 @@ def test_the_run_that_training_prepares_is_whole_and_studies_get_its_rows(spark,
     assert_same_rows(records(preparation.study_rows(data_dir, folder)), records(prepared.complete_rows()))
 
 
+def test_one_split_is_read_without_the_files_of_the_other(prepared):
+    assert re.search(r"PartitionFilters: \[[^]]*split#\d+ = test", final_plan(prepared.rows().where("split = 'test'")))
+
+
+def test_a_finished_run_leaves_nothing_in_the_shared_folder(spark, payments, folder):
+    scratch = shared_folder(spark) / "riskloom"
+    before = scratch.children()
+    run = prepare(payments, folder, PreparationSettings(formats=()))
+    assert scratch.children() == before
+    assert run.rows().count() == payments.distinct().count()
+
+
 def test_new_files_rebuild_a_run_and_older_runs_expire_once(payments, folder):
     source, store = folder / "input.parquet", folder / "store"
     write_table(payments.where("row_id < 20"), source)
