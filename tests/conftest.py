@@ -12,9 +12,12 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with a half-hour offset and daylight saving, which no result may depend on."""
+    """A session in a zone with a half-hour offset and daylight saving, which no result may depend on.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
