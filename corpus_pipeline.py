@@ -18,7 +18,7 @@ from riskloom.llm.secret_scan import mask_secrets, scan_secrets
 from riskloom.llm.tokenizing import Vocabulary, tokenizer_file
 from riskloom.session import build_session
 from riskloom.sources.tables import load, save_parquet
-from riskloom.sources.workspace import new_workspace
+from riskloom.sources.workspace import new_workspace, temporary_intermediates
 
 
 def keep_good_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +63,15 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read again.
+
+    The results stay; the tables that a stage needed on the way are removed before the next one starts.
+    """
     folder = new_workspace(spark, "corpus-pipeline")
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = save_parquet(stage(spark, docs, sf_dir), folder / name)
+        with temporary_intermediates():
+            docs = save_parquet(stage(spark, docs, sf_dir), folder / name)
     return docs
 
 
