@@ -159,6 +159,9 @@ def test_a_one_split_model_on_a_short_stream(check):
         (streams.stream_prediction_totals, "true", "scored_count fraud_count mean_probability", (2, 1, 0.5)),
         (streams.stream_hourly_prediction_stats, "true", "high_risk medium_risk low_risk", (1, 0, 1)),
         (streams.score_message_backlog, "msg_offset = 3", "probability", (1 / (1 + math.e**2),)),
+        (streams.resume_continuous_scoring, "true", "msg_offset event_id action", (3, "evt_2", "Auto-Approve")),
+        (streams.stream_top_risk_predictions, "risk_rank = 2", "msg_offset probability status", (1, 0.1, "CLEAN")),
+        (scoring.backtest_saved_models, "is_best", "blocked_count review_count tp fp fn tn", (1, 0, 0, 1, 0, 1)),
         (scoring.score_stored_transactions, "action = 'Auto-Block'", "row_id confidence", (1, 50)),
         (scoring.build_serving_features, "true", "features[0]", (3,)),
         (scoring.score_and_track_requests, "true", "run_id probability", ("only", 0.5)),
@@ -167,6 +170,7 @@ def test_a_one_split_model_on_a_short_stream(check):
         cases,
         transaction_messages=[message(*numbered) for numbered in enumerate(sent)],
         prediction_messages=replies,
+        consumer_commits=[("continuous_scorer", PAYMENT_TOPIC, partition, 3, START) for partition in range(3)],
         card_transactions=[payment(n, unix_time=n) for n in range(2)],
         inference_log=[(1, "run", START, 1.0, 0.0, 0, {"velocity_last_24h": 3.0})],
         saved_artifacts=[("only", name, json.dumps(content)) for name, content in files.items()],
@@ -217,6 +221,7 @@ def test_reports_on_five_scores(run, check):
     assert by_key(run(scoring.decide_actions), "row_id", "action") == dict(enumerate(actions * 2))
     check(
         [
+            (evaluation.score_histogram, "percent BETWEEN 11 AND 39", "percent frauds legitimate", (30, 0, 1)),
             (evaluation.sweep_f1_thresholds, "is_best", "threshold_percent f1", (31, 0.8)),
             (evaluation.compare_default_and_tuned_threshold, "setting = 'tuned'", "threshold tp fp", (0.31, 2, 1)),
             (evaluation.holdout_class_distribution, "holdout = 'test' AND class_name = 'fraud'", "percent", (40,)),
@@ -250,3 +255,5 @@ def test_risk_tiers_include_their_upper_edges(run):
     batch = run(monitoring.inference_batch_stats, inference_log=rows).first()
     assert batch[1:] == pytest.approx((1, 3, 2, 1, 3, 0.7, (0.08 / 3) ** 0.5, 1, 2, 1, 1, 1))
     assert run(monitoring.inference_run_summary).first()[1:] == pytest.approx((3, 1, 2, 1 / 3, 0.7, 1, 1, 1))
+    streamed = run(streams.stream_inference_batch_stats).first()
+    assert streamed[1:] == pytest.approx((1, 0, 2, *batch[2:]))

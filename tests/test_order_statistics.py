@@ -56,7 +56,10 @@ def test_a_hot_tracking_run_is_cut_into_the_same_batches(spark, awkward_dir):
     assert as_hot == by_key(with_batch_numbers(log, 7), "request_id", "batch_no")
 
 
-@pytest.mark.parametrize("effort", [{}, {"sketch_error": 0.02, "list_limit": 3}, {"sketch_error": 0.1}])
+@pytest.mark.parametrize(
+    "effort",
+    [{}, {"sketch_error": 0.02, "list_limit": 3}, {"sketch_error": 0.1}, {"sketch_error": 0.02, "most_rows": 10**9}],
+)
 def test_exact_quantiles_do_not_depend_on_the_sketch(spark, effort):
     draw, shares = random.Random(2), [0.0, 0.25, 0.5, 0.75, 1.0]
     rows = [
