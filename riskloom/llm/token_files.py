@@ -91,7 +91,9 @@ def write_token_files(
 
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(named(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text"))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The input partition divides a much repeated row among ranges, and is the same when a task is run again.
+    ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ordered = ranges.drop("origin").sortWithinPartitions(*order)
     shards = materialize(ordered.mapInArrow(write, "file string, n_documents long, n_tokens long"), "token-shards")
     first_token = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     return save_parquet(shards.withColumn("first_token", first_token), folder / MANIFEST)

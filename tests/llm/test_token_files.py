@@ -13,6 +13,7 @@ from riskloom.llm.bit_packing import bits_for, pack_bits, unpack_bits
 from riskloom.llm.queries import stored_token_ids
 from riskloom.llm.token_files import ShardLayout, TokenShard, read_token_files, read_token_range, write_token_files
 from riskloom.llm.tokenizing import Vocabulary, tokenizer_file
+from riskloom.session import session_settings
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose
 
 WORDS = tokenizer_file("word_bpe_49k.json")
@@ -93,6 +94,15 @@ def test_a_full_shard_is_followed_by_another(spark, folder):
     assert [row.first_token for row in manifest.orderBy("file").collect()] == [0, 1_000_002]
 
 
+def test_a_much_repeated_row_is_divided_among_tasks(spark, folder):
+    docs = spark.range(1200, numPartitions=12).selectExpr("if(id % 2 = 0, 600, id) AS doc_id", "'word' AS text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        manifest = write_token_files(docs, folder, Vocabulary(WORDS), 2)
+    assert max(row.n_documents for row in manifest.collect()) < 300
+    stored = read_token_files(folder).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == sorted(row.doc_id for row in docs.collect())
+
+
 def test_a_cut_off_shard_is_refused():
     with pytest.raises(ValueError):
         TokenShard(pa.BufferReader(bytes(100)))
