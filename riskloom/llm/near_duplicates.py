@@ -76,7 +76,7 @@ def drop_near_duplicates(
     """Exactly one row of each class, with all its columns: the lowest id, null last, then the lowest text digest."""
     keyed = _keyed(docs, id_column, text_column)
     leaders = _leaders(keyed, _sketched(keyed, matching), matching).where("key = leader")
-    return keyed.join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return _one_row_for_each(leaders.select("key"), keyed).select("row.*")
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -87,6 +87,11 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(key.alias("key"), text.alias("text"), F.struct("*").alias("row"))
 
 
+def _one_row_for_each(wanted: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Repeated rows share a key, so each task combines its own before the shuffle, which the join then reuses."""
+    return keyed.dropDuplicates(["key"]).join(wanted, "key")
+
+
 def _sketched(keyed: DataFrame, matching: Matching) -> DataFrame:
     def sketch(texts: pa.Array) -> tuple:
         shingled = [matching.sketch.shingles(word_hashes(text)) for text in texts.to_pylist()]
@@ -153,7 +158,7 @@ def _contents(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     def hashed(texts: pa.Array) -> tuple:
         return ([word_hashes(text).tobytes() for text in texts.to_pylist()],)
 
-    texts = keyed.join(wanted, "key").dropDuplicates(["key"])
+    texts = _one_row_for_each(wanted, keyed)
     return materialize(map_values(texts, [F.col("text")], hashed, "words binary", ["node", "buckets"]), "words")
 
 

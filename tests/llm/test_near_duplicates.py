@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -11,8 +12,9 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from riskloom.llm.order_minhash import OrderMinHash, word_hashes
 from riskloom.llm.queries import duplicate_classes
+from riskloom.session import session_settings
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose
-from tests.support import by_key, make_table
+from tests.support import by_key, final_plan, make_table
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=25)
 
@@ -121,6 +123,14 @@ def test_exactly_one_row_of_a_class_stays_with_all_its_columns(odd_docs):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(expected)
 
 
+def test_a_much_repeated_row_is_combined_before_its_text_is_shuffled(spark):
+    docs = documents(spark, [(1, prose(40, 1))] * 300 + [(2, prose(40, 2))])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+        assert re.search(r"Exchange hashpartitioning\(key#.*\n.*partial_first\(row#", final_plan(kept))
+
+
 def test_an_empty_table(no_docs):
     assert near_duplicate_classes(no_docs).collect() == []
 
