@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.llm.columns import carried
-from riskloom.llm.shipping import ship_library
+from riskloom.sources.shipping import ship_library
 
 BATCH_BYTES = 2 * 2**20
 TOKEN = np.dtype("<u4")

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.shipping import ship_library
 from riskloom.operators.joins import lookup_join
+from riskloom.sources.shipping import ship_library
 from riskloom.sources.workspace import materialize
 
 LINKS_PER_TASK = 1_000_000

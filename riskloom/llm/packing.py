@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from riskloom.llm.batches import Ragged, bounded
 from riskloom.llm.columns import carried, named, text_of
 from riskloom.llm.packing_plan import Pattern, plan_sequences
-from riskloom.llm.shipping import ship_library
 from riskloom.llm.tokenizing import ENCODING_BATCH_BYTES, Vocabulary
+from riskloom.sources.shipping import ship_library
 from riskloom.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048

@@ -14,8 +14,8 @@ from riskloom.llm.batches import Ragged, map_values
 from riskloom.llm.columns import named, text_of
 from riskloom.llm.network import Network
 from riskloom.llm.random_indexing import POOLED_SIZE, context_sums, pooled, word_vectors
-from riskloom.llm.shipping import ship_library
 from riskloom.sources.files import Location
+from riskloom.sources.shipping import ship_library
 from riskloom.sources.workspace import materialize
 
 MAX_EXAMPLES = 20_000

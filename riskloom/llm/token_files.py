@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import TOKEN, Ragged, bounded, runs_of_size
 from riskloom.llm.bit_packing import GROUP, bits_for, pack_bits, unpack_bits
 from riskloom.llm.columns import named, text_of
-from riskloom.llm.shipping import ship_library
 from riskloom.llm.tokenizing import ENCODING_BATCH_BYTES, Vocabulary
 from riskloom.sources.files import Location
+from riskloom.sources.shipping import ship_library
 from riskloom.sources.tables import read_table, save_parquet
 from riskloom.sources.workspace import materialize
 
