@@ -8,12 +8,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import BROADCAST_LIMIT_BYTES
+from riskloom.sources.workspace import materialize_counted
+
+_MOST_BROADCAST_IDS = BROADCAST_LIMIT_BYTES // 16
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, with the number of times each occurs in ``copies``."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def count_rare_copies(
+    rows: DataFrame, key: str, within: Sequence[str] = (), most_ids: int = _MOST_BROADCAST_IDS
+) -> DataFrame:
+    """As ``count_copies``, for wide rows whose integer ``key`` seldom repeats among those equal in ``within``.
+
+    A row with a key of its own has no copy, and is not shuffled. That takes three passes over ``rows``.
+    If over ``most_ids`` keys repeat, all rows are shuffled after all.
+    """
+    shared = rows.groupBy(key, *within).count().where(F.col("count") > 1).select(key).distinct()
+    repeated, ids = materialize_counted(shared.withColumn("_repeats", F.lit(True)), "repeated_keys")
+    if ids > most_ids:
+        return count_copies(rows)
+    marked = rows.join(F.broadcast(repeated), key, "left")
+    is_alone = F.col("_repeats").isNull() & F.col(key).isNotNull()
+    alone, others = (marked.where(side).select(*rows.columns) for side in (is_alone, ~is_alone))
+    return count_copies(others).unionByName(alone.withColumn("copies", F.lit(1).cast("long")))
+
+
 def distinct_payments(payments: DataFrame, *columns: str) -> DataFrame:
     """``row_id`` and ``columns`` of each distinct payment.
 

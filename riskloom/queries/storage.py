@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import as_number
 from riskloom.operators import inventory
-from riskloom.operators.dedup import count_copies, distinct_payments
+from riskloom.operators.dedup import count_rare_copies, distinct_payments
 from riskloom.operators.shaping import cast_columns
 from riskloom.schemas import LABEL
 from riskloom.session import run_together
 from riskloom.sources.files import Location, report
-from riskloom.sources.tables import load, load_payments, observed, read_table, save_parquet, write_table
+from riskloom.sources.tables import FAST_GZIP, load, load_payments, observed, read_table, save_parquet, write_table
 from riskloom.sources.workspace import new_workspace
 
 # A CSV file whose fields may hold line breaks cannot be split among tasks, so none may be large.
@@ -26,12 +26,14 @@ def export_and_reload_transactions(spark: SparkSession, data_dir: str) -> DataFr
 
     def export_and_reload(file_format: str) -> DataFrame:
         target = output / f"transactions.{file_format}"
-        write_table(payments, target, "overwrite", maxRecordsPerFile=EXPORT_FILE_ROWS)
+        # Every line of JSON repeats all column names, which makes it twice the size of the CSV.
+        packing = FAST_GZIP if file_format == "json" else {}
+        write_table(payments, target, "overwrite", maxRecordsPerFile=EXPORT_FILE_ROWS, **packing)
         reloaded = read_table(target, payments.schema, multiLine=file_format == "csv")
         return reloaded.select(F.lit(file_format).alias("file_format"), "*")
 
     reloaded = run_together(spark, [partial(export_and_reload, name) for name in ("csv", "json", "parquet")])
-    return count_copies(reduce(DataFrame.unionByName, reloaded))
+    return count_rare_copies(reduce(DataFrame.unionByName, reloaded), "row_id", within=["file_format"])
 
 
 def rejoin_features_and_labels(spark: SparkSession, data_dir: str) -> DataFrame:
