@@ -6,7 +6,7 @@ fit the statistics, and a last pass applies them while counting the figures of e
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -37,7 +37,7 @@ from riskloom.session import run_together
 from riskloom.sources.deliveries import ingest_deliveries
 from riskloom.sources.files import Location, report
 from riskloom.sources.run_store import DATA_AREA, KEPT_RUNS, SPLIT_TABLES, RunArea, require_outputs, unfinished_outputs
-from riskloom.sources.tables import format_of, observed, read_table, save_parquet, small_table, write_table
+from riskloom.sources.tables import FAST_GZIP, format_of, observed, read_table, save_parquet, small_table, write_table
 from riskloom.sources.workspace import temporary_intermediates
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ class PreparationSettings:
     ``source`` identifies the payments, as ``Location.fingerprint`` does; without it no run is taken
     for theirs. ``fit_on`` is ``all``, or ``train`` to keep test rows out of every statistic. ``formats``
     are those in which features and labels of each split are also exported apart. For ``ids_name_rows``
-    see ``cleaning.engineer``.
+    see ``cleaning.engineer``. ``gzip_csv`` packs the CSV exports; it changes no row, and so prevents no reuse.
     """
 
     source: str = ""
@@ -71,6 +71,7 @@ class PreparationSettings:
     fit_on: str = "all"
     formats: tuple[str, ...] = EXPORT_FORMATS
     ids_name_rows: bool = True
+    gzip_csv: bool = field(default=False, compare=False)
 
     def __post_init__(self):
         require_share("the test share", self.test_share)
@@ -199,7 +200,7 @@ def prepare(
 
     keys = ["row_id"] if settings.ids_name_rows else ["row_id", "row_key"]
     rows = _write_rows(engineered, Statistics.load(folder), keys, len(payments.columns), folder)
-    export_splits(rows, keys, FEATURE_COLUMNS, settings.formats, folder)
+    export_splits(rows, keys, FEATURE_COLUMNS, settings.formats, folder, settings.gzip_csv)
     require_outputs(folder, settings.outputs)
     (folder / _SETTINGS_FILE).write_json(asdict(settings))
     return PreparedRun(folder)
@@ -232,12 +233,15 @@ class Refreshed(NamedTuple):
 
 
 def refresh(source: Location, root: Location, keep: int = KEPT_RUNS, force: bool = False) -> Refreshed:
-    """One scheduled invocation: prepare ``source`` if it has changed, and let all but the newest runs expire."""
+    """One scheduled invocation: prepare ``source`` if it has changed, and let all but the newest runs expire.
+
+    Each run holds the whole history once more, so its CSV exports, most of its bytes, are packed.
+    """
     if not any(file.size for file in source.require().data_files()):
         raise ValueError(f"the input is empty: {source}")
     area = RunArea(root, DATA_AREA)
     earlier, known = area.runs(), area.expired()
-    run = prepare_source(source, root, force)
+    run = prepare_source(source, root, force, gzip_csv=True)
     newly_expired = [run_id for run_id in area.expire(keep) if run_id not in known]
     return Refreshed(run, run.run_id in earlier, sorted(area.runs()[:keep]), newly_expired)
 
@@ -281,12 +285,19 @@ def save_by_split(rows: DataFrame, location: Location, mode: str = "error") -> D
 
 
 def export_splits(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], formats: Sequence[str], folder: Location
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    formats: Sequence[str],
+    folder: Location,
+    gzip_csv: bool = False,
 ) -> None:
     """Write each split's features and labels apart. Both carry the key; their row order means nothing."""
     writes = []
     for table in SPLIT_TABLES:
         side, split = table.split("_")
         export = rows.where(F.col("split") == split).select(*keys, *(features if side == "X" else [LABEL]))
-        writes += [partial(write_table, export, folder / f"{table}.{kind}", "overwrite") for kind in formats]
+        for kind in formats:
+            packing = FAST_GZIP if gzip_csv and kind == "csv" else {}
+            writes.append(partial(write_table, export, folder / f"{table}.{kind}", "overwrite", **packing))
     run_together(rows.sparkSession, writes)

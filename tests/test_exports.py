@@ -5,7 +5,9 @@ import re
 import pytest
 
 from riskloom.operators.dedup import count_copies, count_rare_copies
+from riskloom.plans.preparation import prepare_source, refresh
 from riskloom.queries import storage
+from riskloom.sources.tables import read_table, table_location
 from tests.support import assert_same_rows, final_plan, make_table, records
 
 
@@ -23,3 +25,13 @@ def test_an_export_packs_its_json_and_shuffles_only_repeated_payments(spark, awk
 
     assert re.search(r"Exchange hashpartitioning.*Filter.*_repeats", plan, re.DOTALL)
     assert {file.path[-8:] for file in (folder / "transactions.json").data_files()} == {".json.gz"}
+
+
+def test_a_scheduled_run_packs_its_csv_without_loss_and_is_still_reused(spark, awkward_dir, folder):
+    source = table_location(spark, awkward_dir, "card_transactions")
+    run = refresh(source, folder).run
+    packed, typed = run.folder / "X_train.csv", read_table(run.folder / "X_train.parquet")
+
+    assert {file.path[-7:] for file in packed.data_files()} == {".csv.gz"}
+    assert_same_rows(records(read_table(packed, typed.schema)), records(typed))
+    assert prepare_source(source, folder).run_id == run.run_id
