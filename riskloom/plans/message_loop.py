@@ -8,12 +8,16 @@ from riskloom.models.bundle import ScoringBundle
 from riskloom.operators.messages import parse_predictions, payment_events
 from riskloom.operators.monitoring import outcome_summary, prediction_totals, reconcile, riskiest_predictions
 from riskloom.plans.publishing import publish_payments, sender_to_topic
+from riskloom.schemas import ARRIVAL_ORDER
 from riskloom.sources.files import Location, report
 from riskloom.sources.tables import save_parquet
 from riskloom.sources.topics import read_payloads
 from riskloom.sources.workspace import materialize
 from riskloom.streaming.scoring import Scorer
 
+# What analytics and reconciliation read of a decision. Its other members need not be converted.
+_USED = ("has_prediction", "event_id", "cc_num", "category", "amount", "prediction", "action", "probability")
+
 
 def run_message_loop(
     payments: DataFrame, bundle: ScoringBundle, folder: Location, sent_at: datetime | None = None
@@ -29,7 +33,7 @@ def run_message_loop(
     scorer = Scorer(folder / "scoring", bundle)
     scorer.catch_up(topic)
 
-    decisions = materialize(parse_predictions(scorer.predictions.read()).drop("payload"), "decisions")
+    decisions = materialize(parse_predictions(scorer.predictions.read()).select(*ARRIVAL_ORDER, *_USED), "decisions")
     riskiest = [payment.asDict() for payment in riskiest_predictions(decisions).collect()]
     report(folder, "analytics", {**prediction_totals(decisions).first().asDict(), "riskiest": riskiest})
 

@@ -14,6 +14,8 @@ from riskloom.sources.tables import observed
 # By default a micro-batch gives each core this much of a stored topic.
 BATCH_BYTES_PER_CORE = 32 * 2**20
 _FEWEST_BYTES_PER_TASK = 2**19
+# Tasks divide a file by whole row groups. With large ones, a batch of a few files would leave most cores idle.
+_ROW_GROUP_BYTES = BATCH_BYTES_PER_CORE // 16
 
 TOPIC_PARTITIONS = 16
 
@@ -67,7 +69,7 @@ class TopicWriter:
         )
         figures = {"messages": F.count("*"), "next_offset": F.max("msg_offset") + 1}
         placed, sent = observed(placed.select(*MESSAGE_SCHEMA.names), figures)
-        placed.write.mode("append").parquet(self.topic.path)
+        placed.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self.topic.path)
         self._next_offset = sent.get["next_offset"] or self._next_offset
         return sent.get["messages"]
 

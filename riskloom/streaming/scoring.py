@@ -14,7 +14,6 @@ from riskloom.operators.joins import broadcast_if_small
 from riskloom.operators.messages import parse_predictions, parse_requests, prediction_messages
 from riskloom.operators.monitoring import TOPIC_PARTITION, current_offsets, end_offsets
 from riskloom.schemas import MESSAGE_SCHEMA, REQUEST_SCHEMA
-from riskloom.session import run_together
 from riskloom.sources.files import Location, report
 from riskloom.sources.run_store import RunArea
 from riskloom.sources.tables import observed, read_table, write_table
@@ -55,13 +54,9 @@ class _RequestJob(StreamJob):
         sound = F.col("parse_status") == "ok"
         statuses = {status: F.count_if(F.col("parse_status") == status) for status in self.counts}
         counted, counts = observed(batch, statuses)
-        run_together(
-            self.folder.spark,
-            [
-                lambda: self.write_requests(batch.where(sound), batch_id),
-                lambda: self.dead_letters.append(counted.where(~sound), batch_id),
-            ],
-        )
+        # The first write fills the cache. Side by side, two executors could each decode the same messages.
+        self.dead_letters.append(counted.where(~sound), batch_id)
+        self.write_requests(batch.where(sound), batch_id)
         log.info("batch %d: %s", batch_id, counts.get)
         self.counts.update(counts.get)
 
