@@ -109,6 +109,10 @@ class TrainingSet:
     def fit(self, spec: ModelSpec) -> FittedModel:
         if isinstance(spec, BoostedTrees):
             return self.fit_each([spec], [F.lit(True)])[spec, 0]
+        return self.fit_by_mllib(spec)
+
+    def fit_by_mllib(self, spec: ModelSpec) -> FittedModel:
+        """Needs no Python on the executors. For boosted trees it suits a single fit of a short ensemble."""
         total_weight = self._total_weight(spec)
         # Declaring both classes keeps the output two wide when the rows happen to hold only one.
         label = F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})

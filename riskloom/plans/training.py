@@ -11,7 +11,7 @@ from riskloom.functions.decisions import TARGET_PRECISION, Thresholds
 from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.models.bundle import BUNDLE_FILES, THRESHOLDS_FILE
 from riskloom.models.families import BoostedTrees, ModelSpec
-from riskloom.models.fitting import FittedModel, fit_model
+from riskloom.models.fitting import FittedModel, TrainingSet, fit_model
 from riskloom.models.validation import CrossValidation, best_candidate, cross_validate
 from riskloom.operators.evaluation import choose_thresholds, evaluate, score_curve
 from riskloom.operators.splits import stratified_split, undersample_mark, with_validation_rows
@@ -56,7 +56,7 @@ def train(
 ) -> TrainedRun:
     """Hold validation rows out of the train split, undersample the rest, fit on it and release the model."""
     rows = _with_fit_mark(with_validation_rows(prepared.complete_rows()))
-    model = fit_model(spec, rows.where("used_in_fit"), FEATURE_COLUMNS)
+    model = TrainingSet.of(rows.where("used_in_fit"), FEATURE_COLUMNS).fit_by_mllib(spec)
     return _release(model, rows, prepared, _run_folder(root, run_id), target_precision)
 
 

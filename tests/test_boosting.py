@@ -12,6 +12,7 @@ from riskloom.models.families import BoostedTrees, ModelSpec
 from riskloom.models.fitting import FittedModel, TrainingSet
 from riskloom.models.validation import cross_validate
 from riskloom.operators.splits import with_class_weights
+from riskloom.plans.training import train
 from riskloom.sources.files import Location
 from riskloom.sources.tables import read_table
 
@@ -107,3 +108,8 @@ def test_all_folds_grow_a_level_in_one_pass(spark):
 def test_boosting_on_one_class_calls_nothing_fraud(spark):
     rows = examples(spark, 20).withColumn("is_fraud", F.lit(0))
     assert probabilities(TrainingSet.of(rows, FEATURES).fit(BoostedTrees(trees=2)), rows).max() < 0.5
+
+
+def test_plain_training_leaves_its_fit_to_mllib(prepared, folder, monkeypatch):
+    monkeypatch.delattr("riskloom.models.fitting.boost")
+    assert train(prepared, folder, BoostedTrees(trees=1, max_depth=2)).scores.count() > 0
