@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.families import BoostedTrees, ModelSpec
+from riskloom.models.families import BoostedTrees, DecisionTree, ModelSpec
 from riskloom.models.fitting import FittedModel, TrainingSet
 from riskloom.models.validation import cross_validate
 from riskloom.operators.splits import with_class_weights
@@ -113,3 +113,14 @@ def test_boosting_on_one_class_calls_nothing_fraud(spark):
 def test_plain_training_leaves_its_fit_to_mllib(prepared, folder, monkeypatch):
     monkeypatch.delattr("riskloom.models.fitting.boost")
     assert train(prepared, folder, BoostedTrees(trees=1, max_depth=2)).scores.count() > 0
+
+
+def test_boosting_shares_its_passes_beside_another_family(spark):
+    training, parts = TrainingSet.of(examples(spark, 600), FEATURES), [F.col("is_fraud") == label for label in (0, 1)]
+    tree, boosted = DecisionTree(max_depth=1), BoostedTrees(trees=1, max_depth=1)
+    fitted = training.fit_each([tree, boosted], parts)
+
+    assert fitted[boosted, 0].fit_seconds == fitted[boosted, 1].fit_seconds
+    for (spec, label), model in fitted.items():
+        assert isinstance(model.model, spec.fitted_type)
+        assert set(probabilities(model, examples(spark, 9)).round()) == {label}
