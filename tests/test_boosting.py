@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from riskloom.models.families import BoostedTrees, DecisionTree, ModelSpec
 from riskloom.models.fitting import FittedModel, TrainingSet
 from riskloom.models.validation import cross_validate
 from riskloom.operators.splits import with_class_weights
+from riskloom.plans.experiments import grid_search
 from riskloom.plans.training import train
 from riskloom.sources.files import Location
 from riskloom.sources.tables import read_table
@@ -124,3 +126,10 @@ def test_boosting_shares_its_passes_beside_another_family(spark):
     for (spec, label), model in fitted.items():
         assert isinstance(model.model, spec.fitted_type)
         assert set(probabilities(model, examples(spark, 9)).round()) == {label}
+
+
+def test_the_winners_of_a_grid_share_one_layout_of_the_train_rows(spark, folder):
+    specs = [DecisionTree(max_depth=1), BoostedTrees(trees=1, max_depth=1)]
+    with patch.object(TrainingSet, "of", wraps=TrainingSet.of) as lay_out:
+        grid_search(examples(spark, 200), FEATURES, folder, specs)
+    assert lay_out.call_count == 2
