@@ -133,3 +133,16 @@ def test_the_winners_of_a_grid_share_one_layout_of_the_train_rows(spark, folder)
     with patch.object(TrainingSet, "of", wraps=TrainingSet.of) as lay_out:
         grid_search(examples(spark, 200), FEATURES, folder, specs)
     assert lay_out.call_count == 2
+
+
+def test_unlike_candidates_grow_together_as_they_would_alone(spark):
+    rows = examples(spark, 600)
+    training = TrainingSet.of(rows, FEATURES)
+    specs = [
+        BoostedTrees(trees=3, max_depth=1, learning_rate=0.2),
+        BoostedTrees(trees=2, max_depth=3),
+        BoostedTrees(trees=1, max_depth=2, fraud_weight=5, min_leaf_weight=10),
+    ]
+    together = training.fit_each(specs, [F.lit(True)])
+    for spec in specs:
+        assert np.array_equal(probabilities(together[spec, 0], rows), probabilities(training.fit(spec), rows))
