@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
@@ -146,3 +147,10 @@ def test_unlike_candidates_grow_together_as_they_would_alone(spark):
     together = training.fit_each(specs, [F.lit(True)])
     for spec in specs:
         assert np.array_equal(probabilities(together[spec, 0], rows), probabilities(training.fit(spec), rows))
+
+
+def test_a_class_weighted_fit_is_the_same_however_its_rows_are_divided(spark):
+    rows, spec = examples(spark, 900), BoostedTrees(trees=3, max_depth=3, fraud_weight=53.27)
+    whole = TrainingSet.of(rows, FEATURES)
+    divided = replace(whole, vectors=whole.vectors.repartition(5).localCheckpoint())
+    assert np.array_equal(probabilities(whole.fit(spec), rows), probabilities(divided.fit(spec), rows))
