@@ -154,3 +154,13 @@ def test_a_class_weighted_fit_is_the_same_however_its_rows_are_divided(spark):
     whole = TrainingSet.of(rows, FEATURES)
     divided = replace(whole, vectors=whole.vectors.repartition(5).localCheckpoint())
     assert np.array_equal(probabilities(whole.fit(spec), rows), probabilities(divided.fit(spec), rows))
+
+
+def test_a_long_ensemble_shuffles_for_no_level_and_has_mllibs_importances(spark):
+    training, spec, fitted = TrainingSet.of(examples(spark, 900), FEATURES[1:]), BoostedTrees(trees=27, max_depth=1), []
+    jobs = jobs_of(spark, lambda: fitted.append(training.fit(spec)))
+    ran = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
+    described = filter(None, map(spark.sparkContext.statusTracker().getStageInfo, ran))
+
+    assert sum(stage.numCompletedTasks > 0 for stage in described) < 2 * spec.trees
+    assert dict(fitted[0].importances()) == pytest.approx(dict(training.fit_by_mllib(spec).importances()))
