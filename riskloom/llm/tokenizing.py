@@ -48,7 +48,9 @@ def cut_into_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     data, text_offsets = Ragged.of_binary(texts)
     classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8)
-    first, second = classes[:-1], classes[1:]
+    first, second = classes[:-1], classes[1:].copy()
+    # The next text's first character does not follow this one's last.
+    second[text_offsets[(text_offsets > 0) & (text_offsets < len(data))] - 1] = _UNSURE
     last_break = (first == _NEWLINE) & (second >= _LETTER)
     starts = np.zeros(len(data) + 1, bool)
     starts[:-2] = last_break | (first == _SPACE) & (second >= _LETTER)

@@ -117,3 +117,8 @@ def test_the_job_reports_what_the_library_encodes(spark, data_dir, sample_texts)
     encoded = [np.array([*ids, 2], "<u4") for ids in library_ids(WORDS, sample_texts.values())]
     expected = zip(sample_texts, accumulate(map(len, encoded), initial=0), map(len, encoded), map(zlib.crc32, encoded))
     assert in_any_order(stored_token_ids(spark, data_dir).collect()) == in_any_order(expected)
+
+
+def test_trailing_white_space_is_encoded_regardless_of_the_next_text():
+    path, texts = tokenizer_file("byte_bpe_50k.json"), ["", "\n\n", "'", "a\n\n", "", "b", ""]
+    assert [row.tolist() for row in Vocabulary(path).encode(pa.array(texts)).rows()] == library_ids(path, texts)
