@@ -110,7 +110,8 @@ class TrainingSet:
         return class_sizes(self.vectors)
 
     def fit(self, spec: ModelSpec) -> FittedModel:
-        if isinstance(spec, BoostedTrees):
+        """One model on all the rows. A single tree has nothing to share its passes with, and is left to MLlib."""
+        if _shared_method(spec) and not isinstance(spec, DecisionTree):
             return self.fit_each([spec], [F.lit(True)])[spec, 0]
         return self.fit_by_mllib(spec)
 

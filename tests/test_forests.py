@@ -1,6 +1,7 @@
 """Forests and single trees that grow in shared passes, against MLlib's own fit."""
 
 from dataclasses import dataclass, replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -56,3 +57,13 @@ def test_the_forests_and_trees_of_all_folds_grow_a_level_in_one_pass(spark):
         return len(jobs_of(spark, lambda: training.fit_each(specs, parts)))
 
     assert passes(depth=4) - passes(depth=1) < 2 * 3
+
+
+def test_a_lone_forest_is_mllibs_without_its_fit_unless_it_is_weighted(spark):
+    rows, spec = examples(spark, 600), RandomForest(trees=5, max_depth=4)
+    training = TrainingSet.of(rows, FEATURES)
+    with patch.object(TrainingSet, "fit_by_mllib") as by_mllib:
+        fitted = training.fit(spec)
+        training.fit(replace(spec, fraud_weight=2.5))
+    by_mllib.assert_called_once_with(replace(spec, fraud_weight=2.5))
+    assert_same_trees(fitted, training.fit_by_mllib(spec), rows)
